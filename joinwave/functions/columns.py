@@ -1,10 +1,12 @@
-"""Small helpers for building expressions over columns that are known only by name."""
+"""Small helpers for building expressions over columns that are known only by name.
+
+They write SQL text where they can: each ``Column`` operation is a dozen calls into the JVM, which
+adds up in jobs that build a plan per step.
+"""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,36 +16,38 @@ from joinwave.errors import SchemaError
 
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
+_VARIABLE_LENGTH_TYPES = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType, T.VariantType)
 
 
-def col(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or spaces."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """The name as a SQL identifier, even if it holds dots or spaces."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def cols(names: Iterable[str]) -> list[Column]:
-    """The named columns, each once, in order of first mention."""
-    return [col(name) for name in dict.fromkeys(names)]
+def text_literal(text: str) -> str:
+    """The text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True where every condition is; there must be at least one."""
-    return reduce(operator.and_, conditions)
+def col(name: str) -> Column:
+    """The column with exactly this name."""
+    return F.expr(quoted(name))
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True where some condition is; there must be at least one."""
-    return reduce(operator.or_, conditions)
+def cols(names: Iterable[str]) -> list[Column]:
+    """The named columns, each once, in order of first mention."""
+    return [col(name) for name in dict.fromkeys(names)]
 
 
 def none_null(names: Iterable[str]) -> Column:
     """True where all named columns have a value."""
-    return all_of(column.isNotNull() for column in cols(names))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
-def equal_pairs(pairs: Iterable[tuple[str, str]]) -> Column:
-    """The condition of an equi-join on pairs of column names. Null matches nothing."""
-    return all_of(col(left) == col(right) for left, right in pairs)
+def equal_pairs(pairs: Iterable[tuple[str, str]], null_matches_null: bool = False) -> Column:
+    """The condition of an equi-join on pairs of column names."""
+    equals = "<=>" if null_matches_null else "="
+    return F.expr(" AND ".join(f"{quoted(left)} {equals} {quoted(right)}" for left, right in pairs))
 
 
 def numbered(prefix: str, count: int) -> list[str]:
@@ -53,18 +57,16 @@ def numbered(prefix: str, count: int) -> list[str]:
 
 def renamed(names: Iterable[str], new_names: Iterable[str]) -> list[Column]:
     """The named columns under new names, paired by position."""
-    return [col(name).alias(new_name) for name, new_name in zip(names, new_names, strict=True)]
+    return [F.expr(f"{quoted(old)} AS {quoted(new)}") for old, new in zip(names, new_names, strict=True)]
 
 
 def row_bytes(schema: T.StructType) -> Column:
     """The approximate uncompressed size of each row."""
-    size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(schema)).cast("long")
+    sizes = [f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(schema)}L"]
     for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.coalesce(F.octet_length(col(field.name)), F.lit(0))
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
-            size += F.coalesce(F.octet_length(col(field.name).cast("string")), F.lit(0))
-    return size
+        if isinstance(field.dataType, _VARIABLE_LENGTH_TYPES):
+            sizes.append(f"coalesce(octet_length(CAST({quoted(field.name)} AS string)), 0)")
+    return F.expr(" + ".join(sizes))
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:

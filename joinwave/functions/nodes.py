@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from joinwave.functions.columns import quoted, text_literal
+
 
 class NodeNames:
     """Writes a (module, key) pair as a *node*: the module's number followed by the key's text.
@@ -18,21 +20,21 @@ class NodeNames:
         self._modules = sorted(set(modules))
         self._width = len(str(len(self._modules)))
 
-    def node(self, module: str, key: Column) -> Column:
-        """The node of a key of one module; null where the key is null."""
-        return F.concat(F.lit(self._tag(module)), key.cast("string"))
+    def node(self, module: str, key: str) -> Column:
+        """The node of each value in a key column of one module; null where the key is null."""
+        return F.expr(f"concat('{self._tag(module)}', CAST({quoted(key)} AS string))")
 
-    def encode(self, module: str = "module", pk: str = "pk") -> Column:
-        """The node of the pair in two columns; null for modules that are not known here."""
-        tags = F.create_map(*[F.lit(text) for name in self._modules for text in (name, self._tag(name))])
-        return F.concat(F.try_element_at(tags, F.col(module)), F.col(pk))
+    def encode(self) -> Column:
+        """The node of the columns ``module`` and ``pk``; null for modules that are not known here."""
+        cases = " ".join(f"WHEN {text_literal(name)} THEN '{self._tag(name)}'" for name in self._modules)
+        return F.expr(f"concat(CASE module {cases} END, pk)")
 
     def decode(self, node: str = "node", prefix: str = "") -> list[Column]:
         """The columns ``<prefix>module`` and ``<prefix>pk`` of a column of nodes."""
-        number = F.substring(node, 1, self._width).cast("int")
+        cases = " ".join(f"WHEN '{self._tag(name)}' THEN {text_literal(name)}" for name in self._modules)
         return [
-            F.get(F.lit(self._modules), number).alias(f"{prefix}module"),
-            F.substr(F.col(node), F.lit(self._width + 1)).alias(f"{prefix}pk"),
+            F.expr(f"CASE left({node}, {self._width}) {cases} END AS {prefix}module"),
+            F.expr(f"substr({node}, {self._width + 1}) AS {prefix}pk"),
         ]
 
     def _tag(self, module: str) -> str:

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joinwave.functions.columns import col
+from joinwave.functions.nodes import NodeNames
 from joinwave.operators.deltas import delta_join, narrow_to_partners
 from joinwave.operators.groups import KeyGroups
 from joinwave.operators.impact import affected_keys
 from joinwave.operators.joins import semi_join
 from joinwave.operators.keysets import KeySet
 from joinwave.operators.merge import aligned_union, merge_distinct
-from joinwave.operators.ties import find_ties, has_condition_across_modules
+from joinwave.operators.ties import KeyGraph, Tie, both_ways, has_condition_across_modules
 from joinwave.plans.model import Workflow
 from joinwave.sources.changelogs import ChangeLog, usable_changes
 from joinwave.sources.scratch import materialize, scratch_scope, write_scratch
@@ -58,7 +59,7 @@ def _midnight(day: date) -> datetime:
 def _separate_search(workflow: Workflow, seeds: DataFrame) -> Callable[[date], DataFrame]:
     return lambda day: affected_keys(
         workflow, KeySet.pin(seeds.where(F.col("batch_day") == day), workflow.module_names)
-    )
+    ).rows
 
 
 def _group_lookup(workflow: Workflow, seeds: DataFrame) -> Callable[[date], DataFrame]:
@@ -73,17 +74,7 @@ def _group_lookup(workflow: Workflow, seeds: DataFrame) -> Callable[[date], Data
     located = write_scratch(delta_join(nodes, groups.members, [("seed", "node")]).drop("node"))
     deleted = located.where("group IS NULL").drop("group")
 
-    pointers = [
-        tie.far.module.rows.select(
-            names.node(
-                tie.near.module.name, col(tie.far.columns[0]).try_cast(tie.near.module.key_type)
-            ).alias("target"),
-            names.node(tie.far.module.name, col(tie.far.module.key)).alias("pointer"),
-        )
-        for either in find_ties(workflow)
-        for tie in (either, either.reversed())
-        if tie.near.columns == (tie.near.module.key,)
-    ]
+    pointers = [_pointers(tie, names) for tie in both_ways(KeyGraph.of(workflow).ties) if tie.near.is_key]
     touched = [located.select("batch_day", "group")]
     if pointers:
         orphans = narrow_to_partners(aligned_union(*pointers), deleted, [("seed", "target")])
@@ -97,3 +88,12 @@ def _group_lookup(workflow: Workflow, seeds: DataFrame) -> Callable[[date], Data
         return members.select("node").union(deleted.where(on_day).select("seed")).select(names.decode())
 
     return keys_of
+
+
+def _pointers(tie: Tie, names: NodeNames) -> DataFrame:
+    """For each row at the far end, its own node (``pointer``) and the node that it names (``target``)."""
+    target, source = tie.near.module, tie.far.module
+    rows = source.rows.withColumn("_target", col(tie.far.columns[0]).try_cast(target.key_type))
+    return rows.select(
+        names.node(target.name, "_target").alias("target"), names.node(source.name, source.key).alias("pointer")
+    )

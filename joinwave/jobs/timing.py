@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joinwave.functions.columns import row_bytes
+from joinwave.operators.impact import affected_in_views
 from joinwave.operators.joins import columns_of, evaluate
 from joinwave.operators.keysets import KeySet
 from joinwave.operators.merge import aligned_union
-from joinwave.operators.refresh import apply_impact, impact_on
+from joinwave.operators.refresh import replace_affected
 from joinwave.plans.model import View
 from joinwave.sources.scratch import input_bytes, scratch_scope
 from joinwave.sources.store import ResultStore
@@ -33,14 +34,15 @@ def time_refresh(store: ResultStore, view: View, seeds: KeySet) -> DataFrame:
         started = time.perf_counter()
         store.publish({"rebuild": evaluate(view.link, view.columns)})
         rebuilt = time.perf_counter()
-        impact = impact_on([view], seeds)
-        results = store.publish({"refresh": apply_impact(view, impact).rows})
+        keys = affected_in_views([view], seeds)
+        results = store.publish({"refresh": replace_affected(view, keys).rows})
         refreshed = time.perf_counter()
 
-        affected = [impact.key_set.restrict(rows, module) for rows, module in zip(whole, modules)]
+        affected = [keys.restrict(rows, module) for rows, module in zip(whole, modules)]
+        refresh_inputs = [*whole, view.stored, seeds.rows]
         report = aligned_union(
             _costs("rebuild", rebuilt - started, whole, whole, results.read("rebuild")),
-            _costs("refresh", refreshed - rebuilt, [*whole, view.stored, seeds.rows], affected, results.read("refresh")),
+            _costs("refresh", refreshed - rebuilt, refresh_inputs, affected, results.read("refresh")),
         )
         return store.publish({TIMING_TABLE: report}).read(TIMING_TABLE)
 

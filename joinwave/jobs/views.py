@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from joinwave.concurrency import side_by_side
 from joinwave.functions.columns import col, cols
+from joinwave.operators.impact import affected_in_views
 from joinwave.operators.joins import evaluate
 from joinwave.operators.keysets import KeySet
 from joinwave.operators.merge import aligned_union, merge_distinct
-from joinwave.operators.refresh import apply_impact, impact_on, impacted_rows, upsert
+from joinwave.operators.refresh import impacted_rows, replace_affected, split_stored_rows, upsert
 from joinwave.plans.model import Link, Module, View, Workflow
 from joinwave.sources.scratch import scratch_scope, write_scratch
 from joinwave.sources.store import ResultStore, Version
@@ -52,14 +53,15 @@ def refresh_views(
     affected, since little is then left to keep.
     """
     with scratch_scope(store.spark), store.next_version() as draft:
-        impact = impact_on(views, seeds)
+        keys = affected_in_views(views, seeds)
 
         def update(view: View) -> ViewReport:
-            stored, affected = side_by_side(store.spark, DataFrame.count, [view.stored, impact.touched(view)])
+            _, touched = split_stored_rows(view, keys)
+            stored, affected = side_by_side(store.spark, DataFrame.count, [view.stored, touched])
             if rebuild_above is not None and stored and affected / stored > rebuild_above:
                 mode, rows = "rebuild", evaluate(view.link, view.columns)
             else:
-                mode, rows = "refresh", apply_impact(view, impact).rows
+                mode, rows = "refresh", replace_affected(view, keys).rows
             return ViewReport(view.name, mode, stored, affected, draft.replace(view.name, rows).count())
 
         reports = side_by_side(store.spark, update, views)
@@ -77,13 +79,13 @@ def refresh_partitions(
     """
     with scratch_scope(store.spark), store.next_version() as draft:
         view = View(link, draft.read(link.name).drop(column))
-        impact = impact_on([view], seeds)
-        added = write_scratch(impacted_rows(link, impact.key_set, view.columns))
+        affected = affected_in_views([view], seeds)
+        added = write_scratch(impacted_rows(link, affected, view.columns))
         name = partition_of.cast("string").alias("name")
-        touched = merge_distinct(impact.touched(view).select(name), added.select(name))
-        rewritten = [row.name for row in touched.collect()]
+        _, dropped = split_stored_rows(view, affected)
+        rewritten = [row.name for row in merge_distinct(dropped.select(name), added.select(name)).collect()]
 
-        kept = impact.untouched(View(link, draft.read(link.name, rewritten).drop(column)))
+        kept, _ = split_stored_rows(View(link, draft.read(link.name, rewritten).drop(column)), affected)
         rows = aligned_union(kept, added).withColumn(column, partition_of)
         draft.replace_partitions(link.name, rows, column, emptied=rewritten)
     return rewritten
@@ -103,7 +105,7 @@ def refresh_totals(
     keys that have no rows any more disappear. ``recomputed`` marks the totals of this run.
     """
     with scratch_scope(store.spark), store.next_version() as draft:
-        affected = impact_on([view], seeds).key_set
+        affected = affected_in_views([view], seeds)
         kept = affected.exclude(draft.read(table), module)
         fresh = totals_by(impacted_rows(view.link, affected, view.columns), module, aggregates)
         marked = kept.withColumn("recomputed", F.lit(False)), fresh.withColumn("recomputed", F.lit(True))

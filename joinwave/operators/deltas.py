@@ -7,12 +7,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from joinwave.concurrency import side_by_side
-from joinwave.functions.columns import col, cols, none_null, numbered, renamed, require_columns
-from joinwave.operators.joins import ColumnPairs, columns_of, equi_join, evaluate, semi_join
+from joinwave.functions.columns import col, cols, equal_pairs, none_null, numbered, renamed, require_columns
+from joinwave.operators.joins import ColumnPairs, anti_join, columns_of, equi_join, evaluate, semi_join
 from joinwave.operators.keysets import KeySet, harvest_keys
 from joinwave.operators.merge import aligned_union
 from joinwave.plans.model import Input, Link, Module, Workflow
-from joinwave.sources.scratch import is_small_input, materialize, write_scratch
+from joinwave.sources.scratch import Measured, is_small_input, materialize, write_scratch
 
 LeftJoin = Callable[[DataFrame, DataFrame, ColumnPairs], DataFrame]
 
@@ -21,23 +21,33 @@ def narrow_to_partners(table: DataFrame, delta: DataFrame, on: ColumnPairs) -> D
     """Cut a large table down to the rows that match ``delta``; ``on`` names the delta's column first.
 
     This takes a single scan and no shuffle of the table whenever the delta's distinct join values
-    can be broadcast.
+    can be broadcast. A small table is returned as it is.
     """
-    if is_small_input(table):
-        return table
-    near, far = zip(*on)
-    wanted = delta.where(none_null(near)).select(renamed(near, numbered("value", len(on))))
-    partners = semi_join(table, far, materialize(wanted.distinct()).for_join())
-    return write_scratch(partners.hint("rebalance"))
+    return table if is_small_input(table) else _partners(table, delta, on).rows
 
 
-def delta_join(delta: DataFrame, table: DataFrame, on: ColumnPairs) -> DataFrame:
-    """Left-join a few changed rows to a whole table.
+def delta_join(delta: DataFrame, table: DataFrame, on: ColumnPairs, how: str = "left") -> DataFrame:
+    """Join changed rows to a whole table, keeping those without a match unless ``how`` is inner.
 
-    Spark cannot broadcast the preserved side of an outer join and would shuffle the whole table,
-    so the table is narrowed first.
+    Spark cannot broadcast the preserved side of an outer join and would shuffle the whole table.
+    So a small delta is broadcast into an inner join and its unmatched rows are added afterwards,
+    and for a large delta the table is narrowed first.
     """
-    return equi_join(delta, narrow_to_partners(table, delta, on), on, "left")
+    if is_small_input(table):
+        return delta.join(table, equal_pairs(on), how)
+    changed = materialize(delta)
+    if changed.is_small:
+        matched = changed.for_join().join(table, equal_pairs(on))
+        if how == "inner":
+            return matched
+        matched = write_scratch(matched)
+        near = [name for name, _ in on]
+        unmatched = anti_join(changed.rows, near, matched.select(*map(col, near)).distinct())
+        return aligned_union(matched, unmatched)
+    partners = _partners(table, changed.rows, on)
+    if partners.is_small:
+        return changed.rows.join(partners.for_join(), equal_pairs(on), how)
+    return equi_join(changed.rows, partners.rows, on, how)
 
 
 def prefilter(changed: DataFrame, table: DataFrame, key: str, table_key: str | None = None) -> DataFrame:
@@ -125,3 +135,9 @@ def propagate_once(
     """``module`` and ``pk`` of the given keys and of all that share a joined row with one."""
     deltas = LinkDeltas(workflow, stored).of_keys(keys)
     return aligned_union(*[harvest_keys(deltas[link], link.modules) for link in workflow.outputs]).distinct()
+
+
+def _partners(table: DataFrame, delta: DataFrame, on: ColumnPairs) -> Measured:
+    near, far = zip(*on)
+    values = delta.where(none_null(near)).select(renamed(near, numbered("value", len(on))))
+    return materialize(semi_join(table, far, materialize(values.distinct()).for_join()))

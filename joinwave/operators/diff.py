@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joinwave.functions.columns import all_of, col, cols, numbered, renamed, require_columns
+from joinwave.functions.columns import col, cols, equal_pairs, numbered, renamed, require_columns
 from joinwave.functions.fingerprints import plain_fingerprint, safe_fingerprint
 from joinwave.operators.joins import equi_join
 from joinwave.operators.merge import aligned_union
-from joinwave.sources.scratch import materialize, reusable, write_scratch
+from joinwave.sources.scratch import join_side, reusable, write_scratch
 
 
 def changeset(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -93,9 +93,9 @@ def column_drift(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     names = numbered("_key", len(keys))
     shared = compare_by_key(old, new, keys).where("old_rows > 0 AND new_rows > 0")
     shared = write_scratch(shared.select(*renamed(keys, names), F.expr("surplus_rows + missing_rows AS differences")))
-    differing = materialize(shared.where("differences > 0").select(names).hint("rebalance")).for_join()
+    differing = join_side(shared.where("differences > 0").select(names))
 
-    same_key = all_of(col(key).eqNullSafe(col(name)) for key, name in zip(keys, names))
+    same_key = equal_pairs(zip(keys, names), null_matches_null=True)
     old, new = (rows.join(differing, same_key, "left_semi") for rows in (old, new))
     drifted = compare_value_sets(old, new, keys, [[name] for name in columns]).select("differs")
     totals = aligned_union(shared.select("differences"), drifted).agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from joinwave.errors import WorkflowError
 from joinwave.functions.columns import col, cols
-from joinwave.operators.impact import find_impact
+from joinwave.operators.impact import affected_keys
 from joinwave.operators.joins import columns_of, evaluate, mark_join
 from joinwave.operators.keysets import KeySet, harvest_keys
 from joinwave.operators.merge import aligned_union, merge_distinct
@@ -26,7 +26,7 @@ def estimate_affected_share(workflow: Workflow, seeds: KeySet, sample_rows: int
     for a leaf at most ``50 / sqrt(sample_rows)`` points.
     """
     thinned = {leaf: _thinned(workflow, leaf, seeds, sample_rows) for leaf in _leaves(workflow)}
-    affected = find_impact(workflow.with_rows(lambda module: thinned.get(module, module.rows)), seeds).key_set
+    affected = affected_keys(workflow.with_rows(lambda module: thinned.get(module, module.rows)), seeds)
 
     counts = []
     for module in workflow.modules_by_name.values():

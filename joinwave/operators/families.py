@@ -1,12 +1,11 @@
-"""Shrinking the graph of joined keys before it is searched.
+"""Shrinking a key graph before it is searched.
 
-Most joins are hierarchies: spend belongs to a contract, which belongs to a project, which belongs
-to a supplier. One pass down the hierarchy gives each row a *head*, the topmost key above it, and
-the rows under one head are a *family*. A change reaches a whole family at once, and passes to
-another only through a key that has rows in both: a *bridge*.
+One pass along the ties gives each row a *head*: the head of a row that it matches further up, or
+else its own key. The rows under one head are a *family*. A change reaches a whole family at once,
+and passes to another only through a key that has rows in both: a *bridge*.
 
-So the large tables are shuffled a fixed number of times, however far changes travel, and only
-the bridges, which are far fewer, are searched step by step. Every join here is many-to-one, so a
+So the rows are shuffled a fixed number of times, however far changes travel, and only the
+bridges, which are far fewer, are searched step by step. Every join here is many-to-one, so a
 many-to-many link costs the sum of its sides and not their product.
 """
 
@@ -17,94 +16,98 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joinwave.functions.columns import col, cols, equal_pairs, none_null, numbered
-from joinwave.functions.nodes import NodeNames
-from joinwave.operators.joins import lookup_table
+from joinwave.functions.columns import cols, none_null, numbered
+from joinwave.operators.joins import equi_join, lookup_table
 from joinwave.operators.merge import aligned_union
-from joinwave.operators.ties import End, Tie, find_ties
-from joinwave.plans.model import Link, Module, View, Workflow
-from joinwave.sources.scratch import Measured, input_bytes, materialize, reusable, write_scratch
-
-_HEAD = "_head"
+from joinwave.operators.ties import KeyGraph, StoredKeys, Tie, both_ways, modules_of
+from joinwave.plans.model import Module
+from joinwave.sources.scratch import (
+    Measured,
+    input_bytes,
+    is_small_input,
+    join_side,
+    materialize,
+    reusable,
+    write_scratch,
+)
 
 
 class Families:
-    """The families of a workflow's current rows and of the stored rows of some views."""
-
-    def __init__(self, workflow: Workflow, views: Sequence[View] = ()) -> None:
-        self.names = NodeNames(workflow.module_names)
-        ties = _downwards(find_ties(workflow))
-        self._ranking = [end.module.name for tie in ties for end in (tie.near, tie.far)]
-        parts = [*self._current_members(ties), *map(self._stored_members, views)]
-        self.members = write_scratch(aligned_union(*parts))
-
-    def head_of(self, link: Link) -> Column:
-        """The head of each stored row of ``link``: the topmost key that the row holds."""
-        ranked = sorted(link.modules, key=lambda module: self._ranking.index(module.name))
-        return F.coalesce(*map(self._node, ranked))
-
-    def head_ranges(self, marked: DataFrame | None = None) -> DataFrame:
-        """Each ``node`` with its ``lowest`` and ``highest`` head, and whether it is ``marked``."""
-        members = self.members.withColumn("marked", F.lit(False))
-        if marked is not None:
-            members = aligned_union(members, marked.withColumn("marked", F.lit(True)))
-        return members.groupBy("node").agg(
-            F.min("head").alias("lowest"), F.max("head").alias("highest"), F.max("marked").alias("marked")
-        )
-
-    def bridges(self, ranges: Measured) -> Measured:
-        """Edges between heads. ``ranges`` must cover the nodes that have more than one."""
-        shared = ranges.for_join().where("lowest != highest")
-        edges = self.members.join(shared, "node").where("head != lowest")
-        return materialize(edges.selectExpr("head AS high", "lowest AS low").distinct())
+    """The families of a key graph. ``members`` has a row for each ``node`` and each ``head`` of it."""
+
+    def __init__(self, graph: KeyGraph) -> None:
+        self._names = graph.names
+        ties = _downwards(graph.ties)
+        ranking = [module.name for module in modules_of(ties)]
+        stored = [self._stored_members(rows, ranking) for rows in graph.stored]
+        self.members = write_scratch(aligned_union(*self._current_members(ties), *stored))
+
+    def bridges(self, more_members: DataFrame | None = None) -> Measured:
+        """Edges (``high``, ``low``) from each head of a key to that key's lowest head."""
+        members = self.members if more_members is None else self.members.unionByName(more_members)
+        if not is_small_input(members):
+            shared = with_several_values(members.selectExpr("xxhash64(node) AS digest", "xxhash64(head) AS value"))
+            members = members.join(materialize(shared).for_join(), F.expr("xxhash64(node) = digest"), "left_semi")
+            members = write_scratch(members.distinct())
+        ranges = members.groupBy("node").agg(F.expr("min(head) AS low"), F.expr("max(head) AS highest"))
+        edges = members.join(join_side(ranges.where("low != highest").drop("highest")), "node")
+        return materialize(edges.where("head != low").selectExpr("head AS high", "low").distinct())
 
     def _current_members(self, ties: Sequence[Tie]) -> list[DataFrame]:
         """``node`` and ``head`` for each module row, and for heads whose families a tie unites."""
         headed: dict[Module, DataFrame] = {}
         unions = []
         for index, tie in enumerate(ties):
-            near, far = tie.near.module, tie.far.module
+            near, far = tie.modules
             if near not in headed:
-                headed[near] = near.rows.withColumn(_HEAD, self._node(near))
+                headed[near] = near.rows.withColumn("_head", self._node(near))
             if far in headed:
                 unions.append(_united_heads(headed, tie))
             else:
-                matched = _with_partner_head(far.rows, tie.far, headed[near], tie.near)
-                rows = matched.withColumn(_HEAD, F.coalesce("_partner", self._node(far))).drop("_partner")
-                read_again = not tie.near.names_one_key or any(
-                    far in (later.near.module, later.far.module) for later in ties[index + 1 :]
-                )
+                matched = _with_partner_head(far.rows, headed[near], tie)
+                rows = matched.withColumn("_head", F.coalesce("_partner", self._node(far))).drop("_partner")
+                read_again = not tie.near.names_one_key or far in modules_of(ties[index + 1 :])
                 headed[far] = reusable(rows) if read_again else rows
             if not tie.near.names_one_key:
                 unions.append(_united_heads(headed, tie.reversed()))
         members = [
-            rows.select(self._node(module).alias("node"), F.col(_HEAD).alias("head"))
-            for module, rows in headed.items()
+            rows.select(self._node(module).alias("node"), F.expr("_head AS head")) for module, rows in headed.items()
         ]
         return members + unions
 
-    def _stored_members(self, view: View) -> DataFrame:
-        nodes = F.array(*map(self._node, view.link.modules))
-        members = view.stored.select(F.explode(nodes).alias("node"), self.head_of(view.link).alias("head"))
+    def _stored_members(self, stored: StoredKeys, ranking: Sequence[str]) -> DataFrame:
+        """The keys of a stored row are a family under the topmost of them."""
+        nodes = [self._node(module) for module in sorted(stored.modules, key=lambda module: ranking.index(module.name))]
+        members = stored.rows.select(F.explode(F.array(*nodes)).alias("node"), F.coalesce(*nodes).alias("head"))
         return members.where("node IS NOT NULL")
 
     def _node(self, module: Module) -> Column:
-        return self.names.node(module.name, col(module.key))
+        return self._names.node(module.name, module.key)
+
+
+def with_several_values(pairs: DataFrame) -> DataFrame:
+    """Each ``digest`` that occurs with more than one ``value``, both 64-bit hashes.
+
+    Sixteen bytes per row are shuffled and nothing is sorted. A key is missed only if all its values
+    hash alike, a chance of 2^-64 for each key that has several.
+    """
+    ranges = pairs.groupBy("digest").agg(F.expr("min(value) != max(value) AS several"))
+    return ranges.where("several").select("digest")
 
 
-def _with_partner_head(rows: DataFrame, end: End, partners: DataFrame, partner_end: End) -> DataFrame:
-    """``rows`` with ``_partner``: the smallest head among the partner rows that each one matches."""
-    names = numbered("_value", len(end.columns))
-    heads = lookup_table(partners, partner_end.columns, names, F.min(_HEAD).alias("_partner"))
-    return rows.join(heads, equal_pairs(zip(end.columns, names)), "left").drop(*names)
+def _with_partner_head(rows: DataFrame, partners: DataFrame, tie: Tie) -> DataFrame:
+    """Rows of the far end with ``_partner``: the smallest head among the near rows that each matches."""
+    names = numbered("_value", len(tie.far.columns))
+    heads = lookup_table(partners, tie.near.columns, names, F.expr("min(_head) AS _partner"))
+    return equi_join(rows, heads, list(zip(tie.far.columns, names)), "left", salt_right=False).drop(*names)
 
 
 def _united_heads(headed: dict[Module, DataFrame], tie: Tie) -> DataFrame:
     """Make each head at the far end a member of a family that its rows match at the near end."""
-    rows = headed[tie.far.module].where(none_null(tie.far.columns))
-    heads = rows.select(cols([*tie.far.columns, _HEAD])).distinct()
-    matched = _with_partner_head(heads, tie.far, headed[tie.near.module], tie.near)
-    return matched.where(F.col(_HEAD) != F.col("_partner")).selectExpr(f"{_HEAD} AS node", "_partner AS head")
+    near, far = tie.modules
+    heads = headed[far].where(none_null(tie.far.columns)).select(cols([*tie.far.columns, "_head"])).distinct()
+    matched = _with_partner_head(reusable(heads), headed[near], tie)
+    return matched.where("_head != _partner").selectExpr("_head AS node", "_partner AS head")
 
 
 def _downwards(ties: Sequence[Tie]) -> list[Tie]:
@@ -113,15 +116,11 @@ def _downwards(ties: Sequence[Tie]) -> list[Tie]:
     Any order gives the same result. The fewest bridges remain when most ties lead from a key to
     the rows that point at it, starting from a small module.
     """
-    remaining = list(ties)
     ordered: list[Tie] = []
-    while remaining:
-        modules = dict.fromkeys(end.module for tie in remaining for end in (tie.near, tie.far))
-        tops = sorted(modules, key=lambda module: input_bytes(module.rows))
+    while remaining := [tie for tie in ties if not tie.is_among(ordered)]:
+        tops = sorted(modules_of(remaining), key=lambda module: input_bytes(module.rows))
         walks = [_walk_from(top, remaining) for top in tops]
-        best = max(walks, key=lambda walk: sum(tie.near.names_one_key for tie in walk))
-        ordered += best
-        remaining = [tie for tie in remaining if tie not in best and tie.reversed() not in best]
+        ordered += max(walks, key=lambda walk: sum(tie.near.names_one_key for tie in walk))
     return ordered
 
 
@@ -129,8 +128,8 @@ def _walk_from(top: Module, ties: Sequence[Tie]) -> list[Tie]:
     """The ties connected to ``top``, breadth first, each with the end that is met first as near."""
     visited, walk = [top], []
     for module in visited:
-        for tie in [*ties, *map(Tie.reversed, ties)]:
-            if tie.near.module is module and tie not in walk and tie.reversed() not in walk:
+        for tie in both_ways(ties):
+            if tie.near.module is module and not tie.is_among(walk):
                 walk.append(tie)
                 if tie.far.module not in visited:
                     visited.append(tie.far.module)

@@ -2,61 +2,96 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from joinwave.operators.joins import lookup_table, semi_join
-from joinwave.operators.merge import aligned_union, merge_distinct
+from joinwave.functions.columns import text_literal
+from joinwave.operators.joins import lookup_table
 from joinwave.operators.skew import HotValues
 from joinwave.sources.scratch import Measured, materialize, write_scratch
 
-# After this many single steps a search switches to contraction, which halves long paths.
-_STEPS_BEFORE_CONTRACTION = 10
+# How many rounds one Spark query takes when the graph is small enough to broadcast.
+_ROUNDS_PER_QUERY = 4
 
+# After this many rounds ``reachable`` switches to contraction, which halves long paths.
+_ROUNDS_BEFORE_CONTRACTION = 16
 
-class Adjacency:
-    """Rows of ``node`` and ``neighbours`` (an array), to be joined to one frontier after another.
 
-    A node can have any number of rows. They are shuffled at most once: a small frontier is
-    broadcast to them, and the first large one has them partitioned by node, with busy nodes
-    salted, after which only frontiers move.
+class Search:
+    """A breadth-first search that never looks at a node's neighbours twice.
+
+    ``graph`` has any number of rows per ``node``, each with an array of ``neighbours``. It is
+    shuffled at most once: a small graph is broadcast, a small frontier is broadcast to a large
+    graph, and the first large frontier has the graph partitioned by node, with busy nodes salted,
+    after which only frontiers move.
+
+    ``found`` starts as one table per round so far, with ``node`` and ``found_round``. If they also
+    have ``via`` and ``origin``, each new node gets the smallest node that reached it and that
+    node's origin. In a ``mutual`` graph no edge leads back more than one round, so earlier rounds
+    need not be read again.
     """
 
-    def __init__(self, rows: DataFrame) -> None:
-        self._rows = rows
+    def __init__(self, graph: Measured, found: Sequence[Measured], mutual: bool = True) -> None:
+        self.found = list(found)
+        self.last_round = len(found) - 1
+        self.finished = not found[-1].count
+        self._graph = graph
+        self._mutual = mutual
+        self._traced = "origin" in found[0].rows.columns
         self._busy: HotValues | None = None
         self._partitioned: DataFrame | None = None
 
-    def __enter__(self) -> Adjacency:
+    def __enter__(self) -> Search:
         return self
 
     def __exit__(self, *_: object) -> None:
         if self._partitioned is not None:
             self._partitioned.unpersist()
 
-    def step(self, frontier: Measured, known: Sequence[DataFrame]) -> DataFrame:
-        """The neighbours of ``frontier`` that none of the ``known`` tables holds.
-
-        If the frontier has an ``origin`` column, each new node gets ``via``, the smallest node
-        that reached it, and that node's origin.
-        """
-        traced = "origin" in frontier.rows.columns
-        path = [F.struct(F.col("node").alias("via"), "origin").alias("path")] if traced else []
-        found = self._rows_of(frontier).select(*path, F.explode("neighbours").alias("reached"))
-        stacked = aligned_union(
-            found.withColumn("is_new", F.lit(True)),
-            *[rows.select(F.col("node").alias("reached"), F.lit(False).alias("is_new")) for rows in known],
-        )
-        shortest = [F.min("path").alias("path")] if traced else []
-        grouped = stacked.groupBy("reached").agg(F.bool_and("is_new").alias("is_new"), *shortest)
-        return grouped.where("is_new").select(F.col("reached").alias("node"), *(["path.*"] if traced else []))
-
-    def _rows_of(self, frontier: Measured) -> DataFrame:
+    def advance(self, at_most: int | None = None, write: Callable[[DataFrame], DataFrame] = write_scratch) -> None:
+        """Run one round or a few, and add a table of their new nodes to ``found``."""
+        rounds = min(at_most or _ROUNDS_PER_QUERY, _ROUNDS_PER_QUERY) if self._graph.is_small else 1
+        nodes = Measured.union(self.found[-2:] if self._mutual else self.found).rows
+        for current in range(self.last_round, self.last_round + rounds):
+            nodes = self._earliest(self._with_neighbours(nodes, current))
+
+        observation = Observation()
+        new = nodes.where(f"found_round > {self.last_round}")
+        self.found.append(materialize(new.observe(observation, F.expr("max(found_round) AS deepest")), write))
+        deepest = observation.get["deepest"] or self.last_round
+        self.finished = deepest < self.last_round + rounds
+        self.last_round = deepest + 1 if self.finished else deepest
+
+    def _with_neighbours(self, nodes: DataFrame, current: int) -> DataFrame:
+        """``nodes``, and a row for each neighbour of those that round ``current`` found."""
+        if self._graph.is_small:
+            # One join that passes ``nodes`` through keeps the plan linear in the number of rounds.
+            graph = self._graph.for_join().withColumnRenamed("node", "source")
+            joined = nodes.join(graph, F.expr(f"node = source AND found_round = {current}"), "left")
+            reached = "explode(array_append(coalesce(neighbours, array()), NULL)) AS reached"
+            return self._arrivals(joined.selectExpr("*", reached))
+        joined = self._join_large_graph(self.found[-1])
+        return nodes.unionByName(self._arrivals(joined.selectExpr("*", "explode(neighbours) AS reached")))
+
+    def _arrivals(self, steps: DataFrame) -> DataFrame:
+        """The row of each ``reached`` node, or the unchanged row where that is null."""
+        columns = ["coalesce(reached, node) AS node", "found_round + if(reached IS NULL, 0, 1) AS found_round"]
+        path = ["if(reached IS NULL, via, node) AS via", "origin"] if self._traced else []
+        return steps.selectExpr(*columns, *path)
+
+    def _earliest(self, arrivals: DataFrame) -> DataFrame:
+        if not self._traced:
+            return arrivals.groupBy("node").agg(F.expr("min(found_round) AS found_round"))
+        best = arrivals.groupBy("node").agg(F.expr("min(struct(found_round, via, origin)) AS best"))
+        return best.select("node", "best.*")
+
+    def _join_large_graph(self, frontier: Measured) -> DataFrame:
         if frontier.is_small:
-            return self._rows.join(frontier.for_join(), "node")
+            return self._graph.rows.join(frontier.for_join(), "node")
         if self._partitioned is None:
             self._partition()
         if self._busy is None:
@@ -64,34 +99,32 @@ class Adjacency:
         return self._partitioned.join(self._busy.replicate(frontier.rows, ["node"], "salt"), ["node", "salt"])
 
     def _partition(self) -> None:
-        rows, layout = self._rows, ["node"]
+        """Cache the graph by node. Lost blocks are recomputed from the written table."""
+        rows, layout = self._graph.rows, ["node"]
         self._busy = HotValues.find(rows, ["node"])
         if self._busy is not None:
             rows, layout = self._busy.scatter(rows, ["node"], "salt"), ["node", "salt"]
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         ordered = rows.repartition(partitions, *layout).sortWithinPartitions(*layout)
         self._partitioned = ordered.persist(StorageLevel.DISK_ONLY)
+        # Spark knows a cache's partitioning only once the cache is filled.
+        self._partitioned.count()
 
 
-def reachable(edges: Measured, start: Measured) -> Measured:
-    """The nodes that undirected ``edges`` (``high``, ``low``) connect to the nodes in ``start``."""
-    if not edges.count:
-        return start
-    levels = [start]
-    neighbours = _both_ways(edges.rows).select("node", F.array("neighbour").alias("neighbours"))
-    with Adjacency(neighbours) as adjacency:
-        for _ in range(_STEPS_BEFORE_CONTRACTION):
-            # An undirected edge cannot lead back further than the level before the frontier.
-            level = materialize(adjacency.step(levels[-1], [known.rows for known in levels[-2:]]))
-            if not level.count:
-                return Measured.union(levels)
-            levels.append(level)
+def reachable(edges: Measured, source: str) -> Measured:
+    """The nodes that undirected ``edges`` (``high``, ``low``) connect to ``source``, the smallest node."""
+    at_source = f"low = {text_literal(source)}"
+    start = edges.rows.where(at_source).selectExpr("high AS node", "0 AS found_round")
+    both_ways = "stack(2, high, array(low), low, array(high)) AS (node, neighbours)"
+    graph = Measured(edges.rows.where(f"NOT {at_source}").selectExpr(both_ways), 2 * edges.count, 2 * edges.size)
 
-    leaders = component_leaders(edges.rows)
-    frontier = levels[-1].rows.join(leaders, "node", "left").select(F.coalesce("leader", "node").alias("node"))
-    touched = materialize(frontier.distinct())
-    followers = semi_join(leaders, ["leader"], touched.for_join()).select("node")
-    return materialize(merge_distinct(Measured.union(levels).rows, touched.rows, followers))
+    with Search(graph, [replace(edges, rows=start) if graph.is_small else materialize(start)]) as search:
+        while not search.finished and search.last_round < _ROUNDS_BEFORE_CONTRACTION:
+            search.advance()
+    if search.finished:
+        found = Measured.union(search.found)
+        return replace(found, rows=found.rows.select("node"))
+    return materialize(component_leaders(edges.rows).where(F.col("leader") == source).select("node"))
 
 
 def component_leaders(edges: DataFrame) -> DataFrame:
@@ -109,23 +142,19 @@ def component_leaders(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("leader"))
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
-
-
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return lookup_table(edges, ["high"], ["centre"], F.min("low").alias("smallest"))
+    return lookup_table(edges, ["high"], ["centre"], F.expr("min(low) AS smallest"))
 
 
 def _rewire_larger(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to its smallest neighbour."""
-    joined = edges.join(_smallest_neighbours(edges), F.col("low") == F.col("centre"), "left")
+    joined = edges.join(_smallest_neighbours(edges), F.expr("low = centre"), "left")
     return joined.selectExpr("high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved")
 
 
 def _rewire_smaller(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(_smallest_neighbours(edges), F.col("high") == F.col("centre"))
+    joined = edges.join(_smallest_neighbours(edges), F.expr("high = centre"))
     rewired = joined.selectExpr(
         "if(low = smallest, high, low) AS high", "smallest AS low", "moved OR low != smallest AS moved"
     )

@@ -12,8 +12,9 @@ from joinwave.operators.families import Families
 from joinwave.operators.graph import component_leaders
 from joinwave.operators.joins import mark_join
 from joinwave.operators.keysets import KeySet, with_key_only_rows
+from joinwave.operators.ties import KeyGraph
 from joinwave.plans.model import View, Workflow
-from joinwave.sources.scratch import materialize, write_scratch
+from joinwave.sources.scratch import join_side, write_scratch
 
 
 class KeyGroups:
@@ -24,20 +25,19 @@ class KeyGroups:
     """
 
     def __init__(self, workflow: Workflow, views: Sequence[View] = ()) -> None:
-        families = Families(workflow, views)
-        ranges = write_scratch(families.head_ranges())
-        bridges = families.bridges(materialize(ranges.where("lowest != highest").hint("rebalance")))
-        leaders = component_leaders(bridges.rows).withColumnRenamed("node", "lowest")
-        group = F.coalesce("leader", "lowest").alias("group")
-        self.names = families.names
-        self.members = write_scratch(ranges.join(leaders, "lowest", "left").select("node", group))
+        graph = KeyGraph.of(workflow, views)
+        families = Families(graph)
+        leaders = component_leaders(families.bridges().rows).withColumnRenamed("node", "head")
+        grouped = families.members.join(leaders, "head", "left").selectExpr("node", "coalesce(leader, head) AS group")
+        self.names = graph.names
+        self.members = write_scratch(grouped.distinct())
 
     def labelled(self) -> DataFrame:
         """Each key with its group's smallest key (``group_module``, ``group_pk``) and ``group_size``."""
         summary = self.members.groupBy("group").agg(
             F.min("node").alias("smallest"), F.count("*").alias("group_size")
         )
-        labelled = self.members.join(materialize(summary).for_join(), "group")
+        labelled = self.members.join(join_side(summary), "group")
         return labelled.select(*self.names.decode(), *self.names.decode("smallest", "group_"), "group_size")
 
 
@@ -47,12 +47,12 @@ def seed_reach(workflow: Workflow, seeds: KeySet) -> DataFrame:
     Seeds of one group reach the same keys, so each group is counted once, however many it holds.
     """
     groups = KeyGroups(with_key_only_rows(workflow, seeds))
-    seed_nodes = seeds.whole().for_join().select(groups.names.encode())
+    seed_nodes = seeds.whole(workflow.module_names).for_join().select(groups.names.encode())
     members = mark_join(groups.members, ["node"], seed_nodes, "is_seed")
     members = members.select("group", "is_seed", *groups.names.decode())
 
     counts = {f"reached_{name}": F.count_if(F.col("module") == name) for name in workflow.module_names}
     counts["reached_seeds"] = F.count_if("is_seed")
     reach = members.groupBy("group").agg(*[count.alias(name) for name, count in counts.items()])
-    reach = materialize(reach.where("reached_seeds > 0"))
-    return members.where("is_seed").join(reach.for_join(), "group").select("module", "pk", *map(col, counts))
+    reach = join_side(reach.where("reached_seeds > 0"))
+    return members.where("is_seed").join(reach, "group").select("module", "pk", *map(col, counts))

@@ -2,67 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from joinwave.operators.branches import Branches
 from joinwave.operators.families import Families
 from joinwave.operators.graph import reachable
-from joinwave.operators.joins import anti_join, semi_join
+from joinwave.operators.joins import semi_join
 from joinwave.operators.keysets import KeySet, with_key_only_rows
-from joinwave.plans.model import Link, View, Workflow
-from joinwave.sources.scratch import Measured, materialize
+from joinwave.operators.ties import KeyGraph
+from joinwave.plans.model import View, Workflow
 
+# The head of one more family, that of the seeds. It sorts before every node.
+_CHANGED = ""
 
-@dataclass
-class Impact:
-    """A set of keys that no joined or stored row leads out of.
 
-    All keys of a row are thus affected or none is, and looking up one of them, the row's head,
-    tells which. There are far fewer heads than keys, so they can usually be broadcast.
-    """
-
-    keys: DataFrame
-    modules: Sequence[str]
-    heads: Measured
-    head_of: Callable[[Link], Column]
-
-    @cached_property
-    def key_set(self) -> KeySet:
-        return KeySet.pin(self.keys, self.modules)
-
-    def touched(self, view: View) -> DataFrame:
-        """The stored rows that hold an affected key, for a view that the search followed."""
-        return semi_join(self._with_heads(view), ["_head"], self.heads.for_join()).drop("_head")
-
-    def untouched(self, view: View) -> DataFrame:
-        """The stored rows that hold no affected key, for a view that the search followed."""
-        return anti_join(self._with_heads(view), ["_head"], self.heads.for_join()).drop("_head")
-
-    def _with_heads(self, view: View) -> DataFrame:
-        return view.stored.withColumn("_head", self.head_of(view.link))
-
-
-def find_impact(workflow: Workflow, seeds: KeySet, views: Sequence[View] = ()) -> Impact:
-    """Find the seeds and, transitively, all keys that share a row with an affected key.
+def affected_keys(workflow: Workflow, seeds: KeySet, views: Sequence[View] = ()) -> KeySet:
+    """The seeds and, transitively, all keys that share a row with an affected key.
 
     The rows are those of the workflow's links taken as full outer joins, and the stored rows of
-    ``views``. Only the stored rows still lead to the former partners of deleted and re-pointed
-    rows, so a refresh must pass the view that it refreshes.
+    ``views`` over the workflow's modules. Only the stored rows still lead to the former partners
+    of deleted and re-pointed rows, so a refresh must pass the view that it refreshes.
+
+    The result is *closed*: of the keys in any such row, all are in it or none is.
     """
-    families = Families(with_key_only_rows(workflow, seeds), views)
-    seed_nodes = seeds.rows.select(families.names.encode().alias("node")).dropna()
-    ranges = materialize(families.head_ranges(seed_nodes).where("marked OR lowest != highest"))
-    start = ranges.rows.where("marked").select(F.explode(F.array("lowest", "highest")).alias("node"))
-    heads = reachable(families.bridges(ranges), materialize(start.distinct()))
+    branches = Branches(KeyGraph.of(with_key_only_rows(workflow, seeds), views))
+    return branches.fill_in(_connected_to(seeds, branches.core(seeds)))
+
 
-    nodes = semi_join(families.members, ["head"], heads.for_join()).select("node").distinct()
-    return Impact(nodes.select(families.names.decode()), workflow.module_names, heads, families.head_of)
+def affected_in_views(views: Sequence[View], seeds: KeySet) -> KeySet:
+    """One set of affected keys for several views, which keeps them consistent when all are refreshed."""
+    return affected_keys(Workflow(*[view.link for view in views]), seeds, views)
 
 
-def affected_keys(workflow: Workflow, seeds: KeySet, views: Sequence[View] = ()) -> DataFrame:
-    """``module`` and ``pk`` of each key that ``find_impact`` finds."""
-    return find_impact(workflow, seeds, views).keys
+def _connected_to(seeds: KeySet, graph: KeyGraph) -> KeySet:
+    families = Families(graph)
+    changed = seeds.rows.select(graph.names.encode().alias("node"), F.lit(_CHANGED).alias("head"))
+    heads = reachable(families.bridges(changed.dropna()), _CHANGED)
+    members = semi_join(families.members, ["head"], heads.for_join())
+    return KeySet.pin(members.select(graph.names.decode()), [module.name for module in graph.modules])

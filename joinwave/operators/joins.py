@@ -11,21 +11,23 @@ from pyspark.sql import types as T
 from joinwave.functions.columns import col, cols, equal_pairs, none_null, numbered, renamed
 from joinwave.operators.skew import HotValues
 from joinwave.plans.model import Input, Link, Module, require_unambiguous
+from joinwave.sources.scratch import reusable
 
 ColumnPairs = Sequence[tuple[str, str]]
 
 
-def equi_join(left: DataFrame, right: DataFrame, on: ColumnPairs, how: str) -> DataFrame:
-    """Join two tables that share no column name.
+def equi_join(
+    left: DataFrame, right: DataFrame, on: ColumnPairs, how: str, salt_left: bool = True, salt_right: bool = True
+) -> DataFrame:
+    """Join two tables that share no column name, salting the hot values of either side.
 
-    Adaptive execution splits skewed partitions on both sides of an inner join and on the preserved
-    side of a one-sided outer join. It cannot split the other side, nor either side of a full
-    join, so hot values are salted there.
+    Finding them costs one more pass over a large side's join columns. Turn that off for a side
+    that has one row per value, or that is costly to compute.
     """
     left_columns, right_columns = zip(*on)
     saltable = _compares_exactly(left, right, on)
-    hot_left = HotValues.find(left, left_columns) if saltable and how in ("right", "full") else None
-    hot_right = HotValues.find(right, right_columns) if saltable and how in ("left", "full") else None
+    hot_left = HotValues.find(left, left_columns) if saltable and salt_left else None
+    hot_right = HotValues.find(right, right_columns) if saltable and salt_right else None
 
     salts = []
     if hot_left:
@@ -59,11 +61,21 @@ def evaluate(
     require_unambiguous(source, columns)
     if isinstance(source, Module):
         return source.rows.select(cols(columns))
-    if ready and source in ready and set(columns) <= set(ready[source].columns):
+    if _is_ready(source, columns, ready):
         return ready[source].select(cols(columns))
-    left = evaluate(source.left, columns_of(source.left, columns) + source.left_columns, how, ready)
-    right = evaluate(source.right, columns_of(source.right, columns) + source.right_columns, how, ready)
-    return equi_join(left, right, source.on, how or source.how).select(cols(columns))
+
+    join_type = how or source.how
+    inputs, salted = [], []
+    for name, side, joined in ("left", source.left, source.left_columns), ("right", source.right, source.right_columns):
+        needed = columns_of(side, columns) + joined
+        rows = evaluate(side, needed, how, ready)
+        is_table = isinstance(side, Module) or _is_ready(side, needed, ready)
+        # Adaptive execution splits skew on either side of an inner join and on the preserved side
+        # of a one-sided one. Anywhere else an earlier join's result is written, to be profiled.
+        left_to_spark = not is_table and join_type in ("inner", name)
+        inputs.append(rows if is_table or left_to_spark else reusable(rows))
+        salted.append(not left_to_spark)
+    return equi_join(*inputs, source.on, join_type, *salted).select(cols(columns))
 
 
 def columns_of(source: Input, names: Sequence[str]) -> list[str]:
@@ -103,6 +115,10 @@ def lookup_table(
     return grouped.select("_value.*", *[col(name) for name in grouped.columns[1:]])
 
 
+def _is_ready(link: Link, columns: Sequence[str], ready: Mapping[Link, DataFrame] | None) -> bool:
+    return ready is not None and link in ready and set(columns) <= set(ready[link].columns)
+
+
 def _filter_join(rows: DataFrame, columns: Sequence[str], values: DataFrame, how: str) -> DataFrame:
     names = numbered("_wanted", len(columns))
     return rows.join(values.toDF(*names), equal_pairs(zip(columns, names)), how)

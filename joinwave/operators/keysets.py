@@ -8,12 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from joinwave.functions.columns import col, cols, row_bytes
+from joinwave.functions.columns import cols, numbered, quoted, text_literal
 from joinwave.operators.joins import anti_join, mark_join, semi_join
 from joinwave.operators.merge import aligned_union
 from joinwave.plans.model import Module, Workflow
 from joinwave.sources.scratch import Measured, write_scratch
 
+# What a key takes in a broadcast besides its text.
+_KEY_OVERHEAD_BYTES = 32
+
 
 @dataclass(frozen=True)
 class KeySet:
@@ -31,33 +34,46 @@ class KeySet:
     def pin(cls, keys: DataFrame, modules: Iterable[str]) -> KeySet:
         """Keep the distinct non-null keys that ``keys`` has for the named modules."""
         names = list(dict.fromkeys(modules))
-        keys = keys.where(F.col("module").isin(names) & F.col("pk").isNotNull())
-        keys = keys.select("module", F.col("pk").cast("string").alias("pk")).distinct()
-        size = row_bytes(keys.schema)
-        belongs = [F.col("module") == name for name in names]
+        literals = [text_literal(name) for name in names]
+        keys = keys.where(f"module IN ({', '.join(literals)}) AND pk IS NOT NULL")
+        keys = keys.selectExpr("module", "CAST(pk AS string) AS pk").distinct()
+        totals = [
+            F.expr(f"coalesce(sum(if(module = {literal}, {amount}, 0)), 0) AS {metric}_{index}")
+            for index, literal in enumerate(literals)
+            for metric, amount in (("count", "1"), ("size", f"octet_length(pk) + {_KEY_OVERHEAD_BYTES}"))
+        ]
         observation = Observation()
-        rows = write_scratch(
-            keys.observe(
-                observation,
-                *[F.count_if(own).alias(f"count_{index}") for index, own in enumerate(belongs)],
-                *[F.sum(F.when(own, size)).alias(f"size_{index}") for index, own in enumerate(belongs)],
-            )
-        )
+        rows = write_scratch(keys.observe(observation, *totals))
         measured = observation.get
         counts = {name: measured[f"count_{index}"] for index, name in enumerate(names)}
-        sizes = {name: measured[f"size_{index}"] or 0 for index, name in enumerate(names)}
+        sizes = {name: measured[f"size_{index}"] for index, name in enumerate(names)}
         return cls(rows, counts, sizes)
 
-    def whole(self) -> Measured:
-        """The keys of all modules."""
-        return Measured(self.rows, sum(self.counts.values()), sum(self.sizes.values()))
+    def whole(self, modules: Iterable[str]) -> Measured:
+        """``module`` and ``pk`` of the keys of the named modules."""
+        names = set(modules)
+        return Measured(
+            self.rows.where(f"module IN ({', '.join(map(text_literal, sorted(names)))})"),
+            sum(self.counts.get(name, 0) for name in names),
+            sum(self.sizes.get(name, 0) for name in names),
+        )
 
     def of(self, module: Module) -> Measured:
         """One module's keys, with the name and type of its key column."""
-        own = self.rows.where(F.col("module") == module.name)
-        typed = own.select(F.col("pk").try_cast(module.key_type).alias(module.key))
+        own = self.rows.where(f"module = {text_literal(module.name)}")
+        typed = own.selectExpr(f"try_cast(pk AS {module.key_type.simpleString()}) AS {quoted(module.key)}")
         return Measured(typed, self.counts.get(module.name, 0), self.sizes.get(module.name, 0))
 
+    def replacing(self, module: Module, keys: Measured) -> KeySet:
+        """The set with other keys, distinct and non-null, for one module."""
+        name = text_literal(module.name)
+        own = keys.rows.selectExpr(f"{name} AS module", f"CAST({quoted(module.key)} AS string) AS pk")
+        return KeySet(
+            self.rows.where(f"module != {name}").unionByName(own),
+            {**self.counts, module.name: keys.count},
+            {**self.sizes, module.name: keys.size},
+        )
+
     def restrict(self, rows: DataFrame, module: Module) -> DataFrame:
         """The rows whose key of ``module`` is in the set."""
         return semi_join(rows, [module.key], self.of(module).for_join())
@@ -75,7 +91,7 @@ class KeySet:
 
         A single join on "this key or that key" would be a nested loop, so each key gets its own.
         """
-        flags = [f"_holds_{index}" for index in range(len(modules))]
+        flags = numbered("_holds", len(modules))
         for module, flag in zip(modules, flags):
             rows = self.mark(rows, module, flag)
         return rows.where(" OR ".join(flags)).drop(*flags)
@@ -101,7 +117,7 @@ def with_key_only_rows(workflow: Workflow, seeds: KeySet) -> Workflow:
 def harvest_keys(rows: DataFrame, modules: Iterable[Module], keep: Sequence[str] = ()) -> DataFrame:
     """The distinct non-null keys that joined rows hold: the ``keep`` columns, ``module``, ``pk``."""
     pairs = [
-        F.struct(F.lit(module.name).alias("module"), col(module.key).cast("string").alias("pk"))
+        F.expr(f"struct({text_literal(module.name)} AS module, CAST({quoted(module.key)} AS string) AS pk)")
         for module in modules
     ]
     return rows.select(*cols(keep), F.inline(F.array(*pairs))).where("pk IS NOT NULL").distinct()

@@ -1,29 +1,28 @@
 """Propagation one round at a time, for when the distance from a change matters.
 
 Round 0 finds the seeds, and each later round the new keys that share a joined row with a key of
-the round before. To get just the final keys, ``find_impact`` is cheaper.
+the round before. To get just the final keys, ``affected_keys`` is cheaper.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from joinwave.errors import ConfigurationError, RoundLimitError
-from joinwave.functions.columns import col
 from joinwave.functions.nodes import NodeNames
 from joinwave.operators.deltas import LinkDeltas
-from joinwave.operators.graph import Adjacency
+from joinwave.operators.graph import Search
 from joinwave.operators.joins import equi_join, evaluate
 from joinwave.operators.keysets import KeySet, with_key_only_rows
 from joinwave.operators.merge import aligned_union
 from joinwave.plans.model import Link, Workflow
-from joinwave.sources.scratch import Measured, materialize, write_scratch
+from joinwave.sources.scratch import Measured, materialize, reusable
 from joinwave.sources.store import ResultStore
 
 logger = logging.getLogger(__name__)
@@ -73,77 +72,82 @@ def propagate(
     ``stored`` gives stored results to use, stale as they are, wherever a link is joined as a whole.
     If round ``max_rounds`` still finds keys, a ``RoundLimitError`` is raised rather than a partial
     result returned. With ``progress``, each finished round is saved there and a second call
-    carries on after the last one, over the joined keys as the first call saw them; use a new store
-    for each batch of changes.
+    carries on after the last one, over the joined keys as the first call saw them. It must be given
+    the same seeds, so give their window an end while the logs are still growing.
     """
     names = NodeNames(workflow.module_names)
-    settings = {"modules": sorted(workflow.module_names), "stored": sorted(stored or {}), "trace": trace}
-    rounds = _Rounds() if progress is None else _SavedRounds(progress, settings)
-    if not rounds.levels:
-        nodes = seeds.rows.select(names.encode().alias("node")).dropna()
+    saved = progress and _Progress(progress, _signature(workflow, seeds, stored, trace))
+    if saved and saved.has_begun():
+        graph, found = saved.load()
+    else:
+        neighbours = _neighbours(workflow, seeds, stored, names)
+        start = seeds.rows.select(names.encode().alias("node"), F.lit(0).alias("found_round")).dropna()
         if trace:
-            nodes = nodes.selectExpr("node", "CAST(NULL AS string) AS via", "node AS origin")
-        rounds.start(_neighbours(workflow, seeds, stored, names), nodes)
-
-    with Adjacency(rounds.neighbours) as adjacency:
-        while rounds.levels[-1].count:
-            if max_rounds is not None and len(rounds.levels) > max_rounds:
-                raise RoundLimitError(f"propagation was still finding keys in round {max_rounds}")
-            # Sharing a current row is mutual, so a step cannot lead back more than one round.
-            # Stale stored rows lead one way only and can.
-            known = rounds.levels if stored else rounds.levels[-2:]
-            rounds.add(adjacency.step(rounds.levels[-1], [level.rows for level in known]))
-            logger.info("round %d found %d keys", len(rounds.levels) - 1, rounds.levels[-1].count)
+            start = start.selectExpr("*", "CAST(NULL AS string) AS via", "node AS origin")
+        if saved:
+            graph, found = saved.begin(neighbours, start)
+        else:
+            graph, found = materialize(neighbours), [replace(seeds.whole(workflow.module_names), rows=start)]
+
+    # Sharing a current row is mutual, but a stale stored row leads one way only.
+    with Search(graph, found, mutual=not stored) as search:
+        while not search.finished:
+            if max_rounds is not None and search.last_round >= max_rounds:
+                raise RoundLimitError(f"propagation was still finding keys in round {search.last_round}")
+            if saved:
+                saved.advance(search)
+            else:
+                search.advance(at_most=max_rounds and max_rounds - search.last_round)
+            logger.info("%d more keys found by round %d", search.found[-1].count, search.last_round)
 
     path = [*names.decode("via", "via_"), *names.decode("origin", "seed_")] if trace else []
-    keys = Measured.union(rounds.levels).rows.select(*names.decode(), "found_round", *path)
-    return Propagation(keys, workflow.module_names, max(1, len(rounds.levels) - 1))
+    keys = Measured.union(search.found).rows.select(*names.decode(), "found_round", *path)
+    return Propagation(keys, workflow.module_names, max(1, search.last_round))
 
 
-class _Rounds:
-    """The neighbour table and the nodes of each round, in scratch space."""
+class _Progress:
+    """A search kept in a result store, one version per round, so a half-written round does not count."""
 
-    def __init__(self) -> None:
-        self.neighbours: DataFrame | None = None
-        self.levels: list[Measured] = []
-
-    def start(self, neighbours: DataFrame, seeds: DataFrame) -> None:
-        self.neighbours = write_scratch(neighbours)
-        self.add(seeds)
-
-    def add(self, nodes: DataFrame) -> None:
-        self.levels.append(materialize(self._numbered(nodes)))
+    def __init__(self, store: ResultStore, signature: dict) -> None:
+        self._store = store
+        self._signature = signature
 
-    def _numbered(self, nodes: DataFrame) -> DataFrame:
-        return nodes.withColumn("found_round", F.lit(len(self.levels)))
+    def has_begun(self) -> bool:
+        return "rounds" in self._store.latest().state
 
+    def begin(self, neighbours: DataFrame, start: DataFrame) -> tuple[Measured, list[Measured]]:
+        with self._store.next_version() as draft:
+            graph = materialize(neighbours, partial(draft.replace, "neighbours"))
+            seeds = materialize(start, partial(draft.append, "keys", partition="0"))
+            draft.state.update(
+                signature=self._signature, graph=[graph.count, graph.size], rounds=[[seeds.count, seeds.size]]
+            )
+        return graph, [seeds]
+
+    def load(self) -> tuple[Measured, list[Measured]]:
+        saved = self._store.latest()
+        if saved.state["signature"] != self._signature:
+            raise ConfigurationError(f"{self._store.root.path} holds the progress of a different propagation")
+        found = [
+            Measured(saved.read("keys", [str(number)]), count, size)
+            for number, (count, size) in enumerate(saved.state["rounds"])
+        ]
+        return Measured(saved.read("neighbours"), *saved.state["graph"]), found
+
+    def advance(self, search: Search) -> None:
+        with self._store.next_version() as draft:
+            search.advance(at_most=1, write=partial(draft.append, "keys", partition=str(search.last_round + 1)))
+            draft.state["rounds"].append([search.found[-1].count, search.found[-1].size])
 
-class _SavedRounds(_Rounds):
-    """The same in a result store, one version per round, so a half-written round does not count."""
 
-    def __init__(self, store: ResultStore, settings: dict) -> None:
-        super().__init__()
-        self._store = store
-        self._settings = settings
-        saved = store.latest()
-        if saved.state.get("settings", settings) != settings:
-            raise ConfigurationError(f"{store.root.path} holds the progress of a different propagation")
-        for number, (count, size) in enumerate(saved.state.get("rounds", [])):
-            self.levels.append(Measured(saved.read("keys", [str(number)]), count, size))
-        if self.levels:
-            self.neighbours = saved.read("neighbours")
-
-    def start(self, neighbours: DataFrame, seeds: DataFrame) -> None:
-        version = self._store.publish({"neighbours": neighbours}, settings=self._settings, rounds=[])
-        self.neighbours = version.read("neighbours")
-        self.add(seeds)
-
-    def add(self, nodes: DataFrame) -> None:
-        with self._store.next_version() as draft:
-            write = partial(draft.append, "keys", partition=str(len(self.levels)))
-            level = materialize(self._numbered(nodes), write)
-            draft.state["rounds"].append([level.count, level.size])
-        self.levels.append(level)
+def _signature(workflow: Workflow, seeds: KeySet, stored: Mapping[str, DataFrame] | None, trace: bool) -> dict:
+    """What must be the same for one propagation to continue another."""
+    return {
+        "links": [[link.left.name, link.right.name, link.left_columns, link.right_columns] for link in workflow.links],
+        "seeds": seeds.rows.selectExpr("bit_xor(xxhash64(module, pk))").first()[0],
+        "stored": sorted(stored or {}),
+        "trace": trace,
+    }
 
 
 def _neighbours(
@@ -152,19 +156,19 @@ def _neighbours(
     """For each key and each joined row that it leads to, ``node`` and the row's keys as ``neighbours``."""
 
     def nodes_of(link: Link) -> Column:
-        nodes = [names.node(module.name, col(module.key)) for module in link.modules]
+        nodes = [names.node(module.name, module.key) for module in link.modules]
         return F.array_compact(F.array(*nodes)).alias("neighbours")
 
-    seeded = with_key_only_rows(workflow, seeds).with_rows(lambda module: module.rows.distinct())
+    seeded = with_key_only_rows(workflow, seeds).with_rows(lambda module: reusable(module.rows.distinct()))
     if not stored:
         rows = [evaluate(link, link.keys, how="full").select(nodes_of(link)) for link in seeded.outputs]
         return aligned_union(*rows).select(F.explode("neighbours").alias("node"), "neighbours")
 
-    real = workflow.with_rows(lambda module: workflow.key_projection(module).distinct())
+    real = workflow.with_rows(lambda module: reusable(workflow.key_projection(module).distinct()))
     deltas = LinkDeltas(real, stored, left_join=partial(equi_join, how="left"))
     parts = []
     for module, seeded_module in zip(real.modules, seeded.modules):
-        node = names.node(module.name, col(module.key)).alias("node")
+        node = names.node(module.name, module.key).alias("node")
         reached = deltas.of_rows({module: seeded_module.rows})
         parts += [reached[link].select(node, nodes_of(link)) for link in real.outputs if link in reached]
     return aligned_union(*parts)

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from joinwave.concurrency import side_by_side
 from joinwave.errors import WorkflowError
-from joinwave.functions.columns import col, cols, numbered, renamed
-from joinwave.operators.deltas import narrow_to_partners
+from joinwave.functions.columns import col, cols, numbered, quoted, renamed
+from joinwave.functions.nodes import NodeNames
+from joinwave.operators.deltas import delta_join
 from joinwave.operators.diff import changeset
-from joinwave.operators.impact import Impact, find_impact
-from joinwave.operators.joins import anti_join, columns_of, equi_join, evaluate, mark_join
+from joinwave.operators.impact import affected_in_views
+from joinwave.operators.joins import anti_join, columns_of, evaluate, mark_join, semi_join
 from joinwave.operators.keysets import KeySet
 from joinwave.operators.merge import aligned_union, merge_distinct
 from joinwave.plans.model import Input, Link, Module, View, Workflow
@@ -55,8 +56,8 @@ class Refresh:
 def impacted_rows(link: Link, affected: KeySet, columns: Sequence[str] | None = None) -> DataFrame:
     """The rows of the declared join that hold an affected key.
 
-    ``affected`` must be the result of a propagation over this link, so that affected rows match
-    only each other. Modules can then be cut down before they are joined.
+    ``affected`` must be closed over this link, as the result of ``affected_keys`` is. Affected rows
+    then match only each other, and modules can be cut down before they are joined.
     """
     columns = link.columns if columns is None else list(columns)
     anchors = _anchors(link, affected)
@@ -71,20 +72,36 @@ def impacted_rows(link: Link, affected: KeySet, columns: Sequence[str] | None =
     return evaluate(_over(link, parts.__getitem__), columns)
 
 
-def impact_on(views: Sequence[View], seeds: KeySet) -> Impact:
-    """One impact for several views, so that refreshing them keeps them consistent with each other."""
-    return find_impact(Workflow(*[view.link for view in views]), seeds, views)
+def split_stored_rows(view: View, affected: KeySet) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that hold no affected key, and those that hold one.
+
+    ``affected`` must be closed over the view's stored rows. One key per row then decides, so the
+    view is joined once, against the keys of as few and as small modules as possible.
+    """
+    names = NodeNames(module.name for module in view.link.modules)
+    anchors = _anchors(view.link, affected)
+    others = [module for module in view.link.modules if module not in anchors]
+    has_anchor = F.expr(" OR ".join(f"{quoted(module.key)} IS NOT NULL" for module in anchors))
+    # A sound view has no row without an anchor's key, but a stored table need not be sound.
+    parts = [(view.stored.where(has_anchor), anchors), (view.stored.where(~has_anchor), others)]
+
+    kept, dropped = [], []
+    for rows, modules in parts if others else [(view.stored, anchors)]:
+        rows = rows.withColumn("_node", F.coalesce(*[names.node(module.name, module.key) for module in modules]))
+        nodes = affected.whole(module.name for module in modules).for_join().select(names.encode())
+        kept.append(anti_join(rows, ["_node"], nodes))
+        dropped.append(semi_join(rows, ["_node"], nodes))
+    return aligned_union(*kept).drop("_node"), aligned_union(*dropped).drop("_node")
 
 
-def apply_impact(view: View, impact: Impact) -> Refresh:
-    """Replace the rows that hold an affected key, given an impact that covers the view."""
-    added = impacted_rows(view.link, impact.key_set, view.columns)
-    return Refresh(impact.untouched(view), impact.touched(view), added)
+def replace_affected(view: View, affected: KeySet) -> Refresh:
+    """Replace the rows that hold an affected key, given keys that are closed over the view."""
+    return Refresh(*split_stored_rows(view, affected), impacted_rows(view.link, affected, view.columns))
 
 
 def refresh_view(view: View, seeds: KeySet) -> Refresh:
     """Refresh a view of any shape and join types by replacing all rows that the seeds affect."""
-    return apply_impact(view, impact_on([view], seeds))
+    return replace_affected(view, affected_in_views([view], seeds))
 
 
 def refresh_inner_view(view: View, seeds: KeySet) -> Refresh:
@@ -167,13 +184,8 @@ def _rows_holding_seeds(source: Input, seeds: KeySet, columns: Sequence[str]) ->
     left_keys = [module.key for module in source.left.modules]
     left_columns = columns_of(source.left, columns) + source.left_columns + left_keys
     right_columns = columns_of(source.right, columns) + source.right_columns
-    changed_left = reusable(_rows_holding_seeds(source.left, seeds, left_columns))
-    changed_right = reusable(_rows_holding_seeds(source.right, seeds, right_columns))
-
-    any_right = narrow_to_partners(evaluate(source.right, right_columns), changed_left, source.on)
-    any_left = narrow_to_partners(evaluate(source.left, left_columns), changed_right, source.reversed_on)
-    unchanged_left = reduce(seeds.exclude, source.left.modules, any_left)
-    return aligned_union(
-        equi_join(changed_left, any_right, source.on, "inner"),
-        equi_join(unchanged_left, changed_right, source.on, "inner"),
-    ).select(cols(columns))
+    changed_left = _rows_holding_seeds(source.left, seeds, left_columns)
+    changed_right = _rows_holding_seeds(source.right, seeds, right_columns)
+    from_left = delta_join(changed_left, evaluate(source.right, right_columns), source.on, "inner")
+    from_right = delta_join(changed_right, evaluate(source.left, left_columns), source.reversed_on, "inner")
+    return aligned_union(from_left, reduce(seeds.exclude, source.left.modules, from_right)).select(cols(columns))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from joinwave.functions.columns import all_of, col, equal_pairs, numbered, renamed
+from joinwave.functions.columns import col, equal_pairs, numbered, renamed
 from joinwave.settings import HOT_VALUE_ROWS
 from joinwave.sources.scratch import Measured, is_small_input, materialize
 
@@ -50,7 +50,7 @@ class HotValues:
         """Give each hot row one salt. It depends on the row alone, so a retried task repeats it."""
         names = numbered("_hot", len(columns))
         # Null is scattered like any other value, since outer joins keep the rows that hold it.
-        is_hot = all_of(col(column).eqNullSafe(col(name)) for column, name in zip(columns, names))
+        is_hot = equal_pairs(zip(columns, names), null_matches_null=True)
         content = F.xxhash64(*[col(field.name) for field in rows.schema if _is_hashable(field)])
         chosen = F.when(F.col("_salts").isNotNull(), F.pmod(content, F.col("_salts")) + 1).otherwise(0)
         marked = rows.join(self.values.for_join(), is_hot, "left")

@@ -1,4 +1,4 @@
-"""A workflow seen as direct ties between modules.
+"""A workflow seen as direct ties between keys.
 
 A full outer join keeps every matched pair of rows. Two keys are therefore connected through
 joined rows exactly when a chain of matched pairs connects them, and propagation can look at each
@@ -7,15 +7,16 @@ link's two ends without ever building the joined rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from joinwave.functions.columns import cols
+from joinwave.functions.nodes import NodeNames
 from joinwave.operators.joins import columns_of, equi_join
-from joinwave.plans.model import Input, Module, Workflow
-from joinwave.sources.scratch import write_scratch
+from joinwave.plans.model import Input, Module, View, Workflow
+from joinwave.sources.scratch import reusable, write_scratch
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,11 @@ class End:
         """Whether all rows that agree in these columns belong to the same key."""
         return self.module.key in self.columns
 
+    @property
+    def is_key(self) -> bool:
+        """Whether the key alone is compared, so that even a key-only row can match."""
+        return self.columns == (self.module.key,)
+
 
 @dataclass(frozen=True)
 class Tie:
@@ -38,31 +44,79 @@ class Tie:
     near: End
     far: End
 
+    @property
+    def modules(self) -> tuple[Module, Module]:
+        return self.near.module, self.far.module
+
     def reversed(self) -> Tie:
         return Tie(self.far, self.near)
 
+    def is_among(self, ties: Sequence[Tie]) -> bool:
+        """Whether one of ``ties`` is this one, in either direction."""
+        return self in ties or self.reversed() in ties
+
+
+@dataclass(frozen=True, eq=False)
+class StoredKeys:
+    """Stored joined rows. Each ties together the keys that it holds, whether or not they still exist."""
+
+    rows: DataFrame
+    modules: Sequence[Module]
+
+    @property
+    def keys(self) -> list[str]:
+        return [module.key for module in self.modules]
+
+
+@dataclass(frozen=True)
+class KeyGraph:
+    """Everything through which a change can pass: ties between current rows, and stored rows."""
+
+    ties: Sequence[Tie]
+    stored: Sequence[StoredKeys]
+
+    @classmethod
+    def of(cls, workflow: Workflow, views: Sequence[View] = ()) -> KeyGraph:
+        """The graph of a workflow's links and of the stored rows of some views.
+
+        Where a condition draws on several modules of one input, the value combinations that occur
+        together become further rows of one of those modules, tied to it by its key.
+        """
+        ties: list[Tie] = []
+        for link in workflow.with_rows(workflow.key_projection).links:
+            ends = []
+            for side, columns in (link.left, link.left_columns), (link.right, link.right_columns):
+                *others, owner = _owners(side, columns)
+                if others:
+                    combined = replace(owner, rows=write_scratch(_combinations(side, [owner.key, *columns])))
+                    ties.append(Tie(End(owner, (owner.key,)), End(combined, (owner.key,))))
+                    owner = combined
+                ends.append(End(owner, tuple(columns)))
+            if not Tie(*ends).is_among(ties):
+                ties.append(Tie(*ends))
+        return cls(ties, [StoredKeys(view.stored, view.link.modules) for view in views])
+
+    @property
+    def modules(self) -> list[Module]:
+        return modules_of(self.ties)
+
+    @property
+    def names(self) -> NodeNames:
+        return NodeNames(module.name for module in self.modules)
+
+    def with_rows(self, rows: Mapping[Module, DataFrame], stored: Sequence[StoredKeys]) -> KeyGraph:
+        """The same ties over other rows of some modules, and other stored rows."""
+        modules = {module: replace(module, rows=rows.get(module, module.rows)) for module in self.modules}
+        ties = [Tie(*[End(modules[end.module], end.columns) for end in (tie.near, tie.far)]) for tie in self.ties]
+        return KeyGraph(ties, stored)
+
+
+def both_ways(ties: Iterable[Tie]) -> list[Tie]:
+    return [directed for tie in ties for directed in (tie, tie.reversed())]
+
 
-def find_ties(workflow: Workflow) -> list[Tie]:
-    """The distinct ties of a workflow's links.
-
-    Where a condition draws on several modules of one input, the value combinations that occur
-    together become further rows of one of those modules, tied to it by its key.
-    """
-    ties: list[Tie] = []
-    for link in workflow.with_rows(workflow.key_projection).links:
-        ends = []
-        for side, columns in (link.left, link.left_columns), (link.right, link.right_columns):
-            *others, owner = _owners(side, columns)
-            if others:
-                rows = write_scratch(_combinations(side, [owner.key, *columns]))
-                combined = Module(owner.name, rows, owner.key)
-                ties.append(Tie(End(owner, (owner.key,)), End(combined, (owner.key,))))
-                owner = combined
-            ends.append(End(owner, tuple(columns)))
-        tie = Tie(*ends)
-        if tie not in ties and tie.reversed() not in ties:
-            ties.append(tie)
-    return ties
+def modules_of(ties: Iterable[Tie]) -> list[Module]:
+    return list(dict.fromkeys(module for tie in ties for module in tie.modules))
 
 
 def has_condition_across_modules(workflow: Workflow) -> bool:
@@ -84,6 +138,6 @@ def _combinations(source: Input, columns: Sequence[str]) -> DataFrame:
     on_left, on_right = columns_of(source.left, columns), columns_of(source.right, columns)
     if not on_left or not on_right:
         return _combinations(source.left if on_left else source.right, columns)
-    left = _combinations(source.left, on_left + source.left_columns)
-    right = _combinations(source.right, on_right + source.right_columns)
+    left = reusable(_combinations(source.left, on_left + source.left_columns))
+    right = reusable(_combinations(source.right, on_right + source.right_columns))
     return equi_join(left, right, source.on, "inner").select(cols(columns)).distinct()

@@ -51,7 +51,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.schema(f"{DOCUMENT_FIELDS}, _malformed string").options(**_STRICT_JSON)
     files = reader.json(str(path), multiLine=True)
     name = F.regexp_replace("_metadata.file_name", r"\.json$", "")
-    return _documents(files, name, F.struct("_malformed", "AdditionalAttributes"), "_malformed IS NULL", "AdditionalAttributes")
+    content = F.struct("_malformed", "AdditionalAttributes")
+    return _documents(files, name, content, "_malformed IS NULL", "AdditionalAttributes")
 
 
 def parse_documents(texts: DataFrame, name: str = "workflow", text: str = "document") -> DataFrame:

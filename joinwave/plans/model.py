@@ -146,7 +146,8 @@ class Workflow:
 
     def key_projection(self, module: Module) -> DataFrame:
         """The module cut down to the columns that decide what it joins to."""
-        return module.rows.select(cols(self.key_columns(module)))
+        columns = self.key_columns(module)
+        return module.rows if columns == module.columns else module.rows.select(cols(columns))
 
     def with_rows(self, rows_of: Callable[[Module], DataFrame]) -> Workflow:
         """The same joins over other rows."""

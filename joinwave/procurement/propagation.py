@@ -70,7 +70,7 @@ def affected_keys_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     amendments = Link("amendments", contracts, contracts.aliased("amended_"), [("c_parent_id", "amended_contract_id")])
     seeds = platform.changes(contracts)
     affected = impact.affected_keys(Workflow(amendments), seeds)
-    return seeds.mark(affected.select(F.col("pk").alias(contracts.key)), contracts, "is_seed")
+    return seeds.mark(affected.rows.select(F.col("pk").alias(contracts.key)), contracts, "is_seed")
 
 
 def former_partners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def former_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     without_view, with_view = side_by_side(
         spark, lambda views: impact.affected_keys(workflow, seeds, views), [[], [platform.view(platform.portfolio)]]
     )
-    former = KeySet.pin(accumulate_keys(without_view, with_view).where("is_new"), workflow.module_names)
+    former = KeySet.pin(accumulate_keys(without_view.rows, with_view.rows).where("is_new"), workflow.module_names)
     return former.with_presence(workflow.modules, "still_exists")
 
 
@@ -89,7 +89,7 @@ def savings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each portfolio module's rows that a refresh skips."""
     platform = Procurement(spark, data_dir)
     workflow = Workflow(platform.portfolio)
-    affected = impact.find_impact(workflow, platform.changes(workflow)).key_set
+    affected = impact.affected_keys(workflow, platform.changes(workflow))
     return profile.savings_report(workflow.modules, affected)
 
 
@@ -100,7 +100,7 @@ def publish_results(spark: SparkSession, data_dir: str, out_dir: str | None = No
     sourcing = Link("sourcing", projects, suppliers, platform.sourcing.on)
     portfolio = Link("portfolio", sourcing, contracts, BY_PROJECT)
     workflow = Workflow(portfolio)
-    tables = result_tables(workflow, impact.find_impact(workflow, platform.changes(workflow)).key_set)
+    tables = result_tables(workflow, impact.affected_keys(workflow, platform.changes(workflow)))
     published = result_store(spark, out_dir, "publish_results").publish(tables)
     rows = [published.read(name).withColumn("result_name", F.lit(name)) for name in tables]
     return aligned_union(*rows).select("result_name", *portfolio.keys)
@@ -154,4 +154,4 @@ def refresh_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _affected(platform: Procurement, link: Link) -> DataFrame:
-    return impact.affected_keys(Workflow(link), platform.changes(link))
+    return impact.affected_keys(Workflow(link), platform.changes(link)).rows

@@ -46,7 +46,8 @@ AWARD_ROWS = """(seeded_projects FULL JOIN
 
 def for_each_module(template: str, modules: Sequence[str] = tuple(MODULES), separator: str = " UNION ALL ") -> str:
     """The template once per module, with ``{module}``, ``{key}`` and ``{log}`` filled in."""
-    return separator.join(template.format(module=name, key=MODULES[name].key, log=MODULES[name].log) for name in modules)
+    texts = [template.format(module=name, key=MODULES[name].key, log=MODULES[name].log) for name in modules]
+    return separator.join(texts)
 
 
 _FEED = for_each_module("SELECT '{module}' AS module, CAST({key} AS VARCHAR) AS pk, update_ts FROM {log}")

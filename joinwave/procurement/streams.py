@@ -16,7 +16,7 @@ from joinwave.streaming.propagation import (
     JOINED_TABLE,
     follow_affected_keys,
     follow_delta_join,
-    follow_view,
+    follow_views,
 )
 from joinwave.streaming.sinks import run_to_end
 
@@ -43,7 +43,9 @@ def stream_delta_join(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = result_store(spark, out_dir, "stream_delta_join")
     [log] = Procurement(spark, data_dir).log_streams([SPEND], **BATCH_LIMIT)
     columns = ["o_contract_id", "o_amount", "contract_id", "c_project_id", "c_status"]
-    run_to_end(follow_delta_join(log, LAST_REFRESH, lambda: Procurement(spark, data_dir).billing.mirrored(), columns, store))
+    run_to_end(
+        follow_delta_join(log, LAST_REFRESH, lambda: Procurement(spark, data_dir).billing.mirrored(), columns, store)
+    )
     return store.read(JOINED_TABLE)
 
 
@@ -62,5 +64,5 @@ def stream_refresh_view(spark: SparkSession, data_dir: str, out_dir: str | None
     if "portfolio_view" not in store.latest():
         store.publish({"portfolio_view": platform.tables["portfolio_view"]})
     logs = platform.log_streams([PROJECTS, SUPPLIERS, CONTRACTS], **BATCH_LIMIT)
-    run_to_end(follow_view(logs, LAST_REFRESH, lambda: Procurement(spark, data_dir).portfolio, store))
+    run_to_end(follow_views(logs, LAST_REFRESH, lambda: [Procurement(spark, data_dir).portfolio], store))
     return store.read("portfolio_view")

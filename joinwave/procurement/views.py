@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from joinwave.jobs import views
 from joinwave.operators import refresh
-from joinwave.operators.impact import find_impact
+from joinwave.operators.impact import affected_keys
 from joinwave.operators.merge import aligned_union
 from joinwave.plans.model import View, Workflow
 from joinwave.procurement.platform import PORTFOLIO_COLUMNS, SOURCING_COLUMNS, Procurement, result_store
@@ -27,8 +27,8 @@ def full_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def impacted_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the changed and impacted portfolio rows with all columns of their three modules."""
     platform = Procurement(spark, data_dir)
-    impact = find_impact(Workflow(platform.portfolio), platform.changes(platform.portfolio))
-    return _published(out_dir, "impacted_rows", refresh.impacted_rows(platform.portfolio, impact.key_set))
+    affected = affected_keys(Workflow(platform.portfolio), platform.changes(platform.portfolio))
+    return _published(out_dir, "impacted_rows", refresh.impacted_rows(platform.portfolio, affected))
 
 
 def refresh_view(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from joinwave.concurrency import side_by_side
 from joinwave.errors import WorkflowError
 from joinwave.jobs.publish import run_workflow
-from joinwave.operators.impact import affected_keys, find_impact
+from joinwave.operators.impact import affected_keys
 from joinwave.operators.merge import aligned_union
 from joinwave.operators.profile import joinable_rows
 from joinwave.operators.refresh import impacted_rows
@@ -97,7 +97,7 @@ def multi_workflow_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     seeds = platform.seeds(MODULES, LAST_REFRESH)
 
     def keys_of(name: str) -> DataFrame:
-        return affected_keys(workflows[name], seeds).select(F.lit(name).alias("workflow"), "module", "pk")
+        return affected_keys(workflows[name], seeds).rows.select(F.lit(name).alias("workflow"), "module", "pk")
 
     return aligned_union(*side_by_side(spark, keys_of, workflows))
 
@@ -106,8 +106,8 @@ def workflow_impacted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impacted rows of the ``awards`` document, under the join types that it declares."""
     platform = Procurement(spark, data_dir)
     workflow = load_workflows(platform.documents, ["awards"], platform)["awards"]
-    impact = find_impact(workflow, platform.changes(workflow))
-    return impacted_rows(workflow.outputs[-1], impact.key_set, AWARD_COLUMNS)
+    affected = affected_keys(workflow, platform.changes(workflow))
+    return impacted_rows(workflow.outputs[-1], affected, AWARD_COLUMNS)
 
 
 def module_scan(spark: SparkSession, data_dir: str, workflow: str = "ledger") -> DataFrame:

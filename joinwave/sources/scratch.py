@@ -21,12 +21,15 @@ from joinwave.functions.columns import row_bytes
 from joinwave.settings import BROADCAST_BYTES, SMALL_INPUT_BYTES
 from joinwave.sources.files import Location, OwnFolder
 
+# Key columns compress so well that, split by bytes alone, one task would read millions of rows.
+_ROWS_PER_FILE = 500_000
+
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 @dataclass(frozen=True)
 class Measured:
-    """Written rows together with their number and uncompressed size."""
+    """Written rows with their number and uncompressed size, which are upper bounds for any part of them."""
 
     rows: DataFrame
     count: int
@@ -77,14 +80,14 @@ def write_scratch(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of the written table."""
     spark = rows.sparkSession
     folder = OwnFolder(_scope.get() or _application_folder(spark), "table")
-    rows.write.parquet(folder.path)
+    rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = write_scratch) -> Measured:
     """Write ``rows`` and measure them in the same pass. ``write`` returns them as read back."""
     observation = Observation()
-    totals = F.count(F.lit(1)).alias("count"), F.sum(row_bytes(rows.schema)).alias("size")
+    totals = F.expr("count(*) AS count"), F.sum(row_bytes(rows.schema)).alias("size")
     written = write(rows.observe(observation, *totals))
     measured = observation.get
     return Measured(written, measured["count"], measured["size"] or 0)
@@ -105,5 +108,10 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small_input(rows) else write_scratch(rows)
 
 
+def join_side(rows: DataFrame) -> DataFrame:
+    """Rows to be joined to a large table: measured first, so that a broadcast can spare it a shuffle."""
+    return rows if is_small_input(rows) else materialize(rows).for_join()
+
+
 def _application_folder(spark: SparkSession) -> Location:
     return shared_folder(spark) / "joinwave-scratch" / spark.sparkContext.applicationId

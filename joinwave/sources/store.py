@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from joinwave.concurrency import side_by_side
 from joinwave.errors import ConcurrentWriteError, MissingTableError
-from joinwave.functions.columns import col
+from joinwave.functions.columns import col, quoted
 from joinwave.sources.files import Location
 
 _VERSION_FILE = re.compile(r"(\d+)\.json")
@@ -69,7 +69,7 @@ class Version:
     def register_views(self, prefix: str = "") -> None:
         """Offer every table to SQL as the temporary view ``<prefix><name>``."""
         for name in self.names:
-            self.read(name).createOrReplaceTempView("`" + (prefix + name).replace("`", "``") + "`")
+            self.read(name).createOrReplaceTempView(quoted(prefix + name))
 
 
 class Draft(Version):

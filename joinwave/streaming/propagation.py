@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from joinwave.functions.columns import cols
+from joinwave.functions.columns import cols, none_null
 from joinwave.operators.deltas import delta_join, narrow_to_partners, prefilter
-from joinwave.operators.impact import affected_keys
+from joinwave.operators.impact import affected_in_views, affected_keys
 from joinwave.operators.joins import anti_join, columns_of, evaluate
 from joinwave.operators.keysets import KeySet
-from joinwave.operators.refresh import refresh_view
+from joinwave.operators.refresh import replace_affected
 from joinwave.plans.model import Link, View, Workflow
 from joinwave.sources.changelogs import ChangeLog, changed_since
-from joinwave.sources.scratch import reusable
 from joinwave.sources.store import Draft, ResultStore
 from joinwave.streaming.sinks import version_per_batch
 
@@ -37,7 +36,7 @@ def follow_delta_join(
     The log belongs to the link's left input. A plain stream-static join would shuffle both whole
     tables for every batch; here each batch narrows them first.
     """
-    changes = log.between(since).rows.select(cols([log.key, log.time])).dropna()
+    changes = log.between(since).rows.select(cols([log.key, log.time])).where(none_null([log.key]))
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         link = open_link()
@@ -60,7 +59,7 @@ def follow_affected_keys(
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         workflow = open_workflow()
-        found = reusable(affected_keys(workflow, KeySet.pin(batch, workflow.module_names)))
+        found = affected_keys(workflow, KeySet.pin(batch, workflow.module_names)).rows
         known = narrow_to_partners(draft.read(AFFECTED_TABLE), found, same_key)
         draft.append(AFFECTED_TABLE, anti_join(found, changes.columns, known))
 
@@ -68,14 +67,16 @@ def follow_affected_keys(
     return version_per_batch(changes, store, apply)
 
 
-def follow_view(
-    logs: Iterable[ChangeLog], since: datetime, open_link: Callable[[], Link], store: ResultStore
+def follow_views(
+    logs: Iterable[ChangeLog], since: datetime, open_links: Callable[[], Sequence[Link]], store: ResultStore
 ) -> DataStreamWriter:
-    """After each batch, refresh the view that ``store`` already holds under the link's name."""
+    """After each batch, refresh the views that ``store`` already holds under the links' names."""
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        link = open_link()
-        seeds = KeySet.pin(batch, [module.name for module in link.modules])
-        draft.replace(link.name, refresh_view(View(link, draft.read(link.name)), seeds).rows)
+        links = open_links()
+        views = [View(link, draft.read(link.name)) for link in links]
+        affected = affected_in_views(views, KeySet.pin(batch, Workflow(*links).module_names))
+        for view in views:
+            draft.replace(view.name, replace_affected(view, affected).rows)
 
     return version_per_batch(changed_since(logs, since), store, apply)
