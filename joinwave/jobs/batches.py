@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from joinwave.functions.columns import col
 from joinwave.functions.nodes import NodeNames
-from joinwave.operators.deltas import delta_join, narrow_to_partners
+from joinwave.operators.deltas import delta_join
 from joinwave.operators.groups import KeyGroups
 from joinwave.operators.impact import affected_keys
 from joinwave.operators.joins import semi_join
@@ -77,14 +77,14 @@ def _group_lookup(workflow: Workflow, seeds: DataFrame) -> Callable[[date], Data
     pointers = [_pointers(tie, names) for tie in both_ways(KeyGraph.of(workflow).ties) if tie.near.is_key]
     touched = [located.select("batch_day", "group")]
     if pointers:
-        orphans = narrow_to_partners(aligned_union(*pointers), deleted, [("seed", "target")])
-        orphans = deleted.join(orphans, F.col("seed") == F.col("target"))
+        orphans = delta_join(deleted, aligned_union(*pointers), [("seed", "target")], "inner")
         touched.append(delta_join(orphans, groups.members, [("pointer", "node")]).select("batch_day", "group"))
-    daily_groups = materialize(merge_distinct(*touched).dropna()).for_join()
+    daily_groups = materialize(merge_distinct(*touched).dropna())
 
     def keys_of(day: date) -> DataFrame:
         on_day = F.col("batch_day") == day
-        members = semi_join(groups.members, ["group"], daily_groups.where(on_day).select("group"))
+        own_groups = daily_groups.transform(lambda rows: rows.where(on_day).select("group"))
+        members = semi_join(groups.members, ["group"], own_groups)
         return members.select("node").union(deleted.where(on_day).select("seed")).select(names.decode())
 
     return keys_of

@@ -76,7 +76,7 @@ def _load_report(rows: DataFrame) -> DataFrame:
 
 def _merged(latest: DataFrame, incoming: DataFrame) -> DataFrame:
     measured = materialize(incoming)
-    mentioned = measured.for_join().select(_KEY)
+    mentioned = measured.transform(lambda rows: rows.select(_KEY))
     kept = anti_join(latest, _KEY, mentioned).withColumn("outcome", F.lit("kept"))
     upserted = aligned_union(semi_join(latest, _KEY, mentioned), measured.rows).groupBy(_KEY).agg(
         F.max("last_ts").alias("last_ts"),

@@ -25,7 +25,7 @@ from joinwave.operators.keysets import KeySet
 from joinwave.operators.merge import aligned_union, merge_distinct
 from joinwave.operators.ties import KeyGraph, StoredKeys, Tie, both_ways, modules_of
 from joinwave.plans.model import Module
-from joinwave.sources.scratch import is_small_input, join_side, materialize, write_scratch
+from joinwave.sources.scratch import Measured, is_small_input, materialize, write_scratch
 
 
 class Branches:
@@ -83,13 +83,13 @@ class Branches:
     def _below(self, module: Module) -> list[Tie]:
         return [branch for branch in self._branches if branch.near.module is module]
 
-    def _affected_values(self, branch: Tie, affected: KeySet) -> DataFrame:
+    def _affected_values(self, branch: Tie, affected: KeySet) -> Measured:
         parent = branch.near.module
         # A key that only a stored row still holds is affected, but matches no current row.
         if branch.near.is_key and not self._graph.stored:
-            return affected.of(parent).for_join()
+            return affected.of(parent)
         names = numbered("value", len(branch.near.columns))
-        return join_side(affected.restrict(parent.rows, parent).select(renamed(branch.near.columns, names)))
+        return materialize(affected.restrict(parent.rows, parent).select(renamed(branch.near.columns, names)))
 
 
 def _outermost_first(graph: KeyGraph) -> list[Tie]:
@@ -145,11 +145,11 @@ def _with_several_parents(child: Module, branch: Tie | None, stored: Sequence[St
 
 
 def _rows_with_digests(tables: Sequence[DataFrame], module: Module, digests: DataFrame) -> list[DataFrame]:
-    wanted = materialize(digests).for_join().toDF("_digest")
+    wanted = materialize(digests)
 
     def write_rows(rows: DataFrame) -> DataFrame:
-        rows = rows.where(none_null([module.key]))
-        return write_scratch(rows.join(wanted, _digest(module.key, module) == col("_digest"), "left_semi").distinct())
+        rows = rows.where(none_null([module.key])).withColumn("_digest", _digest(module.key, module))
+        return write_scratch(semi_join(rows, ["_digest"], wanted).drop("_digest").distinct())
 
     return side_by_side(digests.sparkSession, write_rows, tables)
 

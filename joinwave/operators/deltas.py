@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -42,8 +43,9 @@ def delta_join(delta: DataFrame, table: DataFrame, on: ColumnPairs, how: str = "
             return matched
         matched = write_scratch(matched)
         near = [name for name, _ in on]
-        unmatched = anti_join(changed.rows, near, matched.select(*map(col, near)).distinct())
-        return aligned_union(matched, unmatched)
+        # The matched values are some of the delta's, so its measured size bounds theirs.
+        matched_values = replace(changed, rows=matched.select(*map(col, near)).distinct())
+        return aligned_union(matched, anti_join(changed.rows, near, matched_values))
     partners = _partners(table, changed.rows, on)
     if partners.is_small:
         return changed.rows.join(partners.for_join(), equal_pairs(on), how)
@@ -140,4 +142,4 @@ def propagate_once(
 def _partners(table: DataFrame, delta: DataFrame, on: ColumnPairs) -> Measured:
     near, far = zip(*on)
     values = delta.where(none_null(near)).select(renamed(near, numbered("value", len(on))))
-    return materialize(semi_join(table, far, materialize(values.distinct()).for_join()))
+    return materialize(semi_join(table, far, values.distinct()))

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joinwave.functions.columns import col, cols, equal_pairs, numbered, renamed, require_columns
+from joinwave.functions.columns import col, cols, require_columns
 from joinwave.functions.fingerprints import plain_fingerprint, safe_fingerprint
-from joinwave.operators.joins import equi_join
+from joinwave.operators.joins import equi_join, semi_join
 from joinwave.operators.merge import aligned_union
-from joinwave.sources.scratch import join_side, reusable, write_scratch
+from joinwave.sources.scratch import materialize, reusable, write_scratch
 
 
 def changeset(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -90,15 +90,14 @@ def column_drift(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     Whole rows are compared first, and only keys that differ at all are taken apart by column.
     """
     columns = [name for name in new.columns if name not in keys]
-    names = numbered("_key", len(keys))
+    digest = F.xxhash64(*[col(key).cast("string") for key in keys]).alias("_digest")
     shared = compare_by_key(old, new, keys).where("old_rows > 0 AND new_rows > 0")
-    shared = write_scratch(shared.select(*renamed(keys, names), F.expr("surplus_rows + missing_rows AS differences")))
-    differing = join_side(shared.where("differences > 0").select(names))
-
-    same_key = equal_pairs(zip(keys, names), null_matches_null=True)
-    old, new = (rows.join(differing, same_key, "left_semi") for rows in (old, new))
-    drifted = compare_value_sets(old, new, keys, [[name] for name in columns]).select("differs")
-    totals = aligned_union(shared.select("differences"), drifted).agg(
+    shared = write_scratch(shared.select(digest, F.expr("surplus_rows + missing_rows AS differences")))
+    # A key that merely shares the digest of a differing one is examined too, and adds nothing.
+    differing = materialize(shared.where("differences > 0").select("_digest"))
+    old, new = (semi_join(rows.select("*", digest), ["_digest"], differing).drop("_digest") for rows in (old, new))
+    drifted = compare_value_sets(old, new, keys, [[name] for name in columns]).where("in_old AND in_new")
+    totals = aligned_union(shared.select("differences"), drifted.select("differs")).agg(
         F.count("differences").alias("compared_keys"),
         F.array(*[F.count_if(F.col("differs")[index]) for index in range(len(columns))]).alias("changed"),
     )

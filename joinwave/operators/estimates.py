@@ -110,7 +110,7 @@ def _thinned(workflow: Workflow, leaf: Module, seeds: KeySet, sample_rows: int)
     rows = workflow.key_projection(leaf)
     repeated = rows.groupBy(col(leaf.key)).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
     carriers = materialize(merge_distinct(repeated, seeds.of(leaf).rows))
-    marked = mark_join(rows, [leaf.key], carriers.for_join(), "_carrier")
+    marked = mark_join(rows, [leaf.key], carriers, "_carrier")
     others = marked.where("NOT _carrier").count()
     kept = marked.where(F.col("_carrier") | _is_sampled([col(leaf.key)], sample_rows, others))
     return write_scratch(kept.withColumn("_sampled", ~F.col("_carrier")).drop("_carrier").hint("rebalance"))

@@ -17,19 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joinwave.functions.columns import cols, none_null, numbered
-from joinwave.operators.joins import equi_join, lookup_table
+from joinwave.operators.joins import equi_join, lookup_join, per_value, semi_join
 from joinwave.operators.merge import aligned_union
 from joinwave.operators.ties import KeyGraph, StoredKeys, Tie, both_ways, modules_of
 from joinwave.plans.model import Module
-from joinwave.sources.scratch import (
-    Measured,
-    input_bytes,
-    is_small_input,
-    join_side,
-    materialize,
-    reusable,
-    write_scratch,
-)
+from joinwave.sources.scratch import Measured, input_bytes, is_small_input, materialize, reusable, write_scratch
 
 
 class Families:
@@ -46,11 +38,12 @@ class Families:
         """Edges (``high``, ``low``) from each head of a key to that key's lowest head."""
         members = self.members if more_members is None else self.members.unionByName(more_members)
         if not is_small_input(members):
-            shared = with_several_values(members.selectExpr("xxhash64(node) AS digest", "xxhash64(head) AS value"))
-            members = members.join(materialize(shared).for_join(), F.expr("xxhash64(node) = digest"), "left_semi")
-            members = write_scratch(members.distinct())
+            members = members.withColumn("digest", F.xxhash64("node"))
+            shared = with_several_values(members.selectExpr("digest", "xxhash64(head) AS value"))
+            members = write_scratch(semi_join(members, ["digest"], shared).drop("digest").distinct())
         ranges = members.groupBy("node").agg(F.expr("min(head) AS low"), F.expr("max(head) AS highest"))
-        edges = members.join(join_side(ranges.where("low != highest").drop("highest")), "node")
+        lowest = ranges.where("low != highest").selectExpr("node AS bridge", "low")
+        edges = lookup_join(members, lowest, [("node", "bridge")], "inner")
         return materialize(edges.where("head != low").selectExpr("head AS high", "low").distinct())
 
     def _current_members(self, ties: Sequence[Tie]) -> list[DataFrame]:
@@ -98,7 +91,7 @@ def with_several_values(pairs: DataFrame) -> DataFrame:
 def _with_partner_head(rows: DataFrame, partners: DataFrame, tie: Tie) -> DataFrame:
     """Rows of the far end with ``_partner``: the smallest head among the near rows that each matches."""
     names = numbered("_value", len(tie.far.columns))
-    heads = lookup_table(partners, tie.near.columns, names, F.expr("min(_head) AS _partner"))
+    heads = per_value(partners, tie.near.columns, names, F.expr("min(_head) AS _partner"))
     return equi_join(rows, heads, list(zip(tie.far.columns, names)), "left", salt_right=False).drop(*names)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark import StorageLevel
@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from joinwave.functions.columns import text_literal
-from joinwave.operators.joins import lookup_table
+from joinwave.operators.joins import equi_join, per_value
 from joinwave.operators.skew import HotValues
-from joinwave.sources.scratch import Measured, materialize, write_scratch
+from joinwave.sources.scratch import Measured, Writer, materialize, write_scratch
 
 # How many rounds one Spark query takes when the graph is small enough to broadcast.
 _ROUNDS_PER_QUERY = 4
@@ -52,7 +52,7 @@ class Search:
         if self._partitioned is not None:
             self._partitioned.unpersist()
 
-    def advance(self, at_most: int | None = None, write: Callable[[DataFrame], DataFrame] = write_scratch) -> None:
+    def advance(self, at_most: int | None = None, write: Writer = write_scratch) -> None:
         """Run one round or a few, and add a table of their new nodes to ``found``."""
         rounds = min(at_most or _ROUNDS_PER_QUERY, _ROUNDS_PER_QUERY) if self._graph.is_small else 1
         nodes = Measured.union(self.found[-2:] if self._mutual else self.found).rows
@@ -122,8 +122,7 @@ def reachable(edges: Measured, source: str) -> Measured:
         while not search.finished and search.last_round < _ROUNDS_BEFORE_CONTRACTION:
             search.advance()
     if search.finished:
-        found = Measured.union(search.found)
-        return replace(found, rows=found.rows.select("node"))
+        return Measured.union(search.found).transform(lambda found: found.select("node"))
     return materialize(component_leaders(edges.rows).where(F.col("leader") == source).select("node"))
 
 
@@ -143,12 +142,12 @@ def component_leaders(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return lookup_table(edges, ["high"], ["centre"], F.expr("min(low) AS smallest"))
+    return per_value(edges, ["high"], ["centre"], F.expr("min(low) AS smallest"))
 
 
 def _rewire_larger(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to its smallest neighbour."""
-    joined = edges.join(_smallest_neighbours(edges), F.expr("low = centre"), "left")
+    joined = equi_join(edges, _smallest_neighbours(edges), [("low", "centre")], "left", salt_right=False)
     return joined.selectExpr("high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved")
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from joinwave.functions.columns import col
 from joinwave.operators.families import Families
 from joinwave.operators.graph import component_leaders
-from joinwave.operators.joins import mark_join
+from joinwave.operators.joins import lookup_join, mark_join
 from joinwave.operators.keysets import KeySet, with_key_only_rows
 from joinwave.operators.ties import KeyGraph
 from joinwave.plans.model import View, Workflow
-from joinwave.sources.scratch import join_side, write_scratch
+from joinwave.sources.scratch import scratch_scope
 
 
 class KeyGroups:
@@ -26,18 +26,19 @@ class KeyGroups:
 
     def __init__(self, workflow: Workflow, views: Sequence[View] = ()) -> None:
         graph = KeyGraph.of(workflow, views)
-        families = Families(graph)
-        leaders = component_leaders(families.bridges().rows).withColumnRenamed("node", "head")
-        grouped = families.members.join(leaders, "head", "left").selectExpr("node", "coalesce(leader, head) AS group")
         self.names = graph.names
-        self.members = write_scratch(grouped.distinct())
+        with scratch_scope(workflow.spark) as keep:
+            families = Families(graph)
+            leaders = component_leaders(families.bridges().rows).toDF("follower", "leader")
+            led = lookup_join(families.members, leaders, [("head", "follower")], "left")
+            self.members = keep(led.selectExpr("node", "coalesce(leader, head) AS group").distinct())
 
     def labelled(self) -> DataFrame:
         """Each key with its group's smallest key (``group_module``, ``group_pk``) and ``group_size``."""
-        summary = self.members.groupBy("group").agg(
+        summary = self.members.groupBy(F.col("group").alias("summarised")).agg(
             F.min("node").alias("smallest"), F.count("*").alias("group_size")
         )
-        labelled = self.members.join(join_side(summary), "group")
+        labelled = lookup_join(self.members, summary, [("group", "summarised")], "inner")
         return labelled.select(*self.names.decode(), *self.names.decode("smallest", "group_"), "group_size")
 
 
@@ -47,12 +48,13 @@ def seed_reach(workflow: Workflow, seeds: KeySet) -> DataFrame:
     Seeds of one group reach the same keys, so each group is counted once, however many it holds.
     """
     groups = KeyGroups(with_key_only_rows(workflow, seeds))
-    seed_nodes = seeds.whole(workflow.module_names).for_join().select(groups.names.encode())
+    seed_nodes = seeds.whole(workflow.module_names).transform(lambda keys: keys.select(groups.names.encode()))
     members = mark_join(groups.members, ["node"], seed_nodes, "is_seed")
     members = members.select("group", "is_seed", *groups.names.decode())
 
     counts = {f"reached_{name}": F.count_if(F.col("module") == name) for name in workflow.module_names}
     counts["reached_seeds"] = F.count_if("is_seed")
-    reach = members.groupBy("group").agg(*[count.alias(name) for name, count in counts.items()])
-    reach = join_side(reach.where("reached_seeds > 0"))
-    return members.where("is_seed").join(reach, "group").select("module", "pk", *map(col, counts))
+    per_group = members.groupBy(F.col("group").alias("counted"))
+    reach = per_group.agg(*[count.alias(name) for name, count in counts.items()]).where("reached_seeds > 0")
+    reaching = lookup_join(members.where("is_seed"), reach, [("group", "counted")], "inner")
+    return reaching.select("module", "pk", *map(col, counts))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joinwave.operators.branches import Branches
@@ -13,6 +14,7 @@ from joinwave.operators.joins import semi_join
 from joinwave.operators.keysets import KeySet, with_key_only_rows
 from joinwave.operators.ties import KeyGraph
 from joinwave.plans.model import View, Workflow
+from joinwave.sources.scratch import scratch_scope
 
 # The head of one more family, that of the seeds. It sorts before every node.
 _CHANGED = ""
@@ -28,7 +30,9 @@ def affected_keys(workflow: Workflow, seeds: KeySet, views: Sequence[View] = ())
     The result is *closed*: of the keys in any such row, all are in it or none is.
     """
     branches = Branches(KeyGraph.of(with_key_only_rows(workflow, seeds), views))
-    return branches.fill_in(_connected_to(seeds, branches.core(seeds)))
+    with scratch_scope(seeds.rows.sparkSession) as keep:
+        in_core = KeySet.pin(_connected_to(seeds, branches.core(seeds)), workflow.module_names, keep)
+    return branches.fill_in(in_core)
 
 
 def affected_in_views(views: Sequence[View], seeds: KeySet) -> KeySet:
@@ -36,9 +40,8 @@ def affected_in_views(views: Sequence[View], seeds: KeySet) -> KeySet:
     return affected_keys(Workflow(*[view.link for view in views]), seeds, views)
 
 
-def _connected_to(seeds: KeySet, graph: KeyGraph) -> KeySet:
+def _connected_to(seeds: KeySet, graph: KeyGraph) -> DataFrame:
     families = Families(graph)
     changed = seeds.rows.select(graph.names.encode().alias("node"), F.lit(_CHANGED).alias("head"))
     heads = reachable(families.bridges(changed.dropna()), _CHANGED)
-    members = semi_join(families.members, ["head"], heads.for_join())
-    return KeySet.pin(members.select(graph.names.decode()), [module.name for module in graph.modules])
+    return semi_join(families.members, ["head"], heads).select(graph.names.decode())

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from joinwave.functions.columns import col, cols, equal_pairs, none_null, numbered, renamed
 from joinwave.operators.skew import HotValues
 from joinwave.plans.model import Input, Link, Module, require_unambiguous
-from joinwave.sources.scratch import reusable
+from joinwave.sources.scratch import Measured, is_small_input, materialize, reusable
 
 ColumnPairs = Sequence[tuple[str, str]]
 
@@ -41,69 +41,45 @@ def equi_join(
 
     joined = left.join(right, equal_pairs([*on, *salts]), how)
     for salt, copy in salts:
-        # A replicated row has partners under some salt, so its unmatched copies are no padding.
-        spare = F.coalesce(F.col(copy) > 0, F.lit(False)) & F.col(salt).isNull()
-        joined = joined.where(~spare).drop(salt, copy)
+        if how in ("left", "right", "full"):
+            # A replicated row has partners under some salt, so its unmatched copies are no padding.
+            joined = joined.where(f"{salt} IS NOT NULL OR {copy} = 0")
+        joined = joined.drop(salt, copy)
     return joined
 
 
-def evaluate(
-    source: Input,
-    columns: Sequence[str] | None = None,
-    how: str | None = None,
-    ready: Mapping[Link, DataFrame] | None = None,
-) -> DataFrame:
-    """The rows of a module or link, with the declared join types or with ``how`` throughout.
+def lookup_join(rows: DataFrame, lookup: Measured | DataFrame, on: ColumnPairs, how: str) -> DataFrame:
+    """Join many rows to a table that has few rows per value, or that only filters them.
 
-    A result in ``ready`` stands in for its link, provided that it has the columns needed.
+    The lookup is broadcast if its measured size allows, which spares ``rows`` a shuffle. Otherwise
+    both are shuffled, with the hot values of ``rows`` salted.
     """
-    columns = source.columns if columns is None else list(dict.fromkeys(columns))
-    require_unambiguous(source, columns)
-    if isinstance(source, Module):
-        return source.rows.select(cols(columns))
-    if _is_ready(source, columns, ready):
-        return ready[source].select(cols(columns))
-
-    join_type = how or source.how
-    inputs, salted = [], []
-    for name, side, joined in ("left", source.left, source.left_columns), ("right", source.right, source.right_columns):
-        needed = columns_of(side, columns) + joined
-        rows = evaluate(side, needed, how, ready)
-        is_table = isinstance(side, Module) or _is_ready(side, needed, ready)
-        # Adaptive execution splits skew on either side of an inner join and on the preserved side
-        # of a one-sided one. Anywhere else an earlier join's result is written, to be profiled.
-        left_to_spark = not is_table and join_type in ("inner", name)
-        inputs.append(rows if is_table or left_to_spark else reusable(rows))
-        salted.append(not left_to_spark)
-    return equi_join(*inputs, source.on, join_type, *salted).select(cols(columns))
+    if isinstance(lookup, DataFrame):
+        if is_small_input(rows):
+            return rows.join(lookup, equal_pairs(on), how)
+        lookup = materialize(lookup)
+    if lookup.is_small:
+        return rows.join(lookup.for_join(), equal_pairs(on), how)
+    return equi_join(rows, lookup.rows, on, how, salt_right=False)
 
 
-def columns_of(source: Input, names: Sequence[str]) -> list[str]:
-    """Those of the names that are columns of ``source``."""
-    own = set(source.columns)
-    return [name for name in names if name in own]
-
-
-def semi_join(rows: DataFrame, columns: Sequence[str], values: DataFrame) -> DataFrame:
+def semi_join(rows: DataFrame, columns: Sequence[str], values: Measured | DataFrame) -> DataFrame:
     """The rows whose ``columns`` equal some row of ``values``, paired by position."""
     return _filter_join(rows, columns, values, "left_semi")
 
 
-def anti_join(rows: DataFrame, columns: Sequence[str], values: DataFrame) -> DataFrame:
+def anti_join(rows: DataFrame, columns: Sequence[str], values: Measured | DataFrame) -> DataFrame:
     """The rows that ``semi_join`` leaves out, those with a null included."""
     return _filter_join(rows, columns, values, "left_anti")
 
 
-def mark_join(rows: DataFrame, columns: Sequence[str], values: DataFrame, flag: str) -> DataFrame:
+def mark_join(rows: DataFrame, columns: Sequence[str], values: Measured | DataFrame, flag: str) -> DataFrame:
     """All rows, with ``flag`` true for those that ``semi_join`` keeps. ``values`` must be distinct."""
     names = numbered("_wanted", len(columns))
-    joined = _filter_join(rows, columns, values, "left")
-    return joined.withColumn(flag, F.col(names[0]).isNotNull()).drop(*names)
+    return _filter_join(rows, columns, values, "left").withColumn(flag, none_null(names)).drop(*names)
 
 
-def lookup_table(
-    rows: DataFrame, columns: Sequence[str], names: Sequence[str], *aggregates: Column
-) -> DataFrame:
+def per_value(rows: DataFrame, columns: Sequence[str], names: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per non-null value of ``columns``, under ``names``, for many-to-one joins.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
@@ -115,13 +91,53 @@ def lookup_table(
     return grouped.select("_value.*", *[col(name) for name in grouped.columns[1:]])
 
 
-def _is_ready(link: Link, columns: Sequence[str], ready: Mapping[Link, DataFrame] | None) -> bool:
-    return ready is not None and link in ready and set(columns) <= set(ready[link].columns)
+def evaluate(
+    source: Input,
+    columns: Sequence[str] | None = None,
+    how: str | None = None,
+    ready: Mapping[Link, DataFrame] | None = None,
+) -> DataFrame:
+    """The rows of a module or link, with the declared join types or with ``how`` throughout.
+
+    A result in ``ready`` stands in for its link, provided that it has the columns needed.
+    """
+    columns = source.columns if columns is None else list(dict.fromkeys(columns))
+    require_unambiguous(source, columns)
+    table = _table_of(source, columns, ready or {})
+    if table is not None:
+        return table.select(cols(columns))
+    join_type = how or source.how
+
+    def prepare(side: Input, position: str, join_columns: list[str]) -> tuple[DataFrame, bool]:
+        """An input's rows, and whether to salt them."""
+        needed = columns_of(side, columns) + join_columns
+        rows = evaluate(side, needed, how, ready)
+        if _table_of(side, needed, ready or {}) is not None:
+            return rows, True
+        # Profiling an earlier join means writing it. That is needless where adaptive execution
+        # splits skew itself: in an inner join, and on the preserved side of a one-sided one.
+        return (rows, False) if join_type in ("inner", position) else (reusable(rows), True)
+
+    left, salt_left = prepare(source.left, "left", source.left_columns)
+    right, salt_right = prepare(source.right, "right", source.right_columns)
+    return equi_join(left, right, source.on, join_type, salt_left, salt_right).select(cols(columns))
+
+
+def columns_of(source: Input, names: Sequence[str]) -> list[str]:
+    """Those of the names that are columns of ``source``."""
+    own = set(source.columns)
+    return [name for name in names if name in own]
+
+
+def _table_of(source: Input, columns: Sequence[str], ready: Mapping[Link, DataFrame]) -> DataFrame | None:
+    """The table that holds these columns of ``source`` without a join, if there is one."""
+    table = source.rows if isinstance(source, Module) else ready.get(source)
+    return table if table is not None and set(columns) <= set(table.columns) else None
 
 
-def _filter_join(rows: DataFrame, columns: Sequence[str], values: DataFrame, how: str) -> DataFrame:
+def _filter_join(rows: DataFrame, columns: Sequence[str], values: Measured | DataFrame, how: str) -> DataFrame:
     names = numbered("_wanted", len(columns))
-    return rows.join(values.toDF(*names), equal_pairs(zip(columns, names)), how)
+    return lookup_join(rows, values.transform(lambda table: table.toDF(*names)), list(zip(columns, names)), how)
 
 
 def _compares_exactly(left: DataFrame, right: DataFrame, on: ColumnPairs) -> bool:

@@ -12,7 +12,7 @@ from joinwave.functions.columns import cols, numbered, quoted, text_literal
 from joinwave.operators.joins import anti_join, mark_join, semi_join
 from joinwave.operators.merge import aligned_union
 from joinwave.plans.model import Module, Workflow
-from joinwave.sources.scratch import Measured, write_scratch
+from joinwave.sources.scratch import Measured, Writer, write_scratch
 
 # What a key takes in a broadcast besides its text.
 _KEY_OVERHEAD_BYTES = 32
@@ -31,7 +31,7 @@ class KeySet:
     sizes: Mapping[str, int]
 
     @classmethod
-    def pin(cls, keys: DataFrame, modules: Iterable[str]) -> KeySet:
+    def pin(cls, keys: DataFrame, modules: Iterable[str], write: Writer = write_scratch) -> KeySet:
         """Keep the distinct non-null keys that ``keys`` has for the named modules."""
         names = list(dict.fromkeys(modules))
         literals = [text_literal(name) for name in names]
@@ -43,7 +43,7 @@ class KeySet:
             for metric, amount in (("count", "1"), ("size", f"octet_length(pk) + {_KEY_OVERHEAD_BYTES}"))
         ]
         observation = Observation()
-        rows = write_scratch(keys.observe(observation, *totals))
+        rows = write(keys.observe(observation, *totals))
         measured = observation.get
         counts = {name: measured[f"count_{index}"] for index, name in enumerate(names)}
         sizes = {name: measured[f"size_{index}"] for index, name in enumerate(names)}
@@ -76,15 +76,15 @@ class KeySet:
 
     def restrict(self, rows: DataFrame, module: Module) -> DataFrame:
         """The rows whose key of ``module`` is in the set."""
-        return semi_join(rows, [module.key], self.of(module).for_join())
+        return semi_join(rows, [module.key], self.of(module))
 
     def exclude(self, rows: DataFrame, module: Module) -> DataFrame:
         """The rows whose key of ``module`` is null or not in the set."""
-        return anti_join(rows, [module.key], self.of(module).for_join())
+        return anti_join(rows, [module.key], self.of(module))
 
     def mark(self, rows: DataFrame, module: Module, flag: str) -> DataFrame:
         """All rows, with a column that says whether their key of ``module`` is in the set."""
-        return mark_join(rows, [module.key], self.of(module).for_join(), flag)
+        return mark_join(rows, [module.key], self.of(module), flag)
 
     def holding_any(self, rows: DataFrame, modules: Sequence[Module]) -> DataFrame:
         """The joined rows in which the key of at least one module is in the set.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +22,7 @@ from joinwave.operators.joins import equi_join, evaluate
 from joinwave.operators.keysets import KeySet, with_key_only_rows
 from joinwave.operators.merge import aligned_union
 from joinwave.plans.model import Link, Workflow
-from joinwave.sources.scratch import Measured, materialize, reusable
+from joinwave.sources.scratch import Measured, materialize, reusable, scratch_scope
 from joinwave.sources.store import ResultStore
 
 logger = logging.getLogger(__name__)
@@ -77,28 +77,24 @@ def propagate(
     """
     names = NodeNames(workflow.module_names)
     saved = progress and _Progress(progress, _signature(workflow, seeds, stored, trace))
-    if saved and saved.has_begun():
-        graph, found = saved.load()
-    else:
-        neighbours = _neighbours(workflow, seeds, stored, names)
-        start = seeds.rows.select(names.encode().alias("node"), F.lit(0).alias("found_round")).dropna()
-        if trace:
-            start = start.selectExpr("*", "CAST(NULL AS string) AS via", "node AS origin")
-        if saved:
-            graph, found = saved.begin(neighbours, start)
+    with scratch_scope(seeds.rows.sparkSession) as keep:
+        if saved and saved.has_begun():
+            rows, found = saved.load()
         else:
-            graph, found = materialize(neighbours), [replace(seeds.whole(workflow.module_names), rows=start)]
-
-    # Sharing a current row is mutual, but a stale stored row leads one way only.
-    with Search(graph, found, mutual=not stored) as search:
-        while not search.finished:
-            if max_rounds is not None and search.last_round >= max_rounds:
-                raise RoundLimitError(f"propagation was still finding keys in round {search.last_round}")
-            if saved:
-                saved.advance(search)
-            else:
-                search.advance(at_most=max_rounds and max_rounds - search.last_round)
-            logger.info("%d more keys found by round %d", search.found[-1].count, search.last_round)
+            joined = _rows_reached(workflow, seeds, stored, names) if stored else _joined_rows(workflow, seeds, names)
+            start = _start(seeds.whole(workflow.module_names), names, trace)
+            rows, found = saved.begin(joined, start.rows) if saved else (materialize(joined), [start])
+
+        # Sharing a current row is mutual, but a stale stored row leads one way only.
+        with Search(rows if stored else _from_every_key(rows, workflow), found, mutual=not stored) as search:
+            while not search.finished:
+                if max_rounds is not None and search.last_round >= max_rounds:
+                    raise RoundLimitError(f"propagation was still finding keys in round {search.last_round}")
+                if saved:
+                    saved.advance(search)
+                else:
+                    search.advance(at_most=max_rounds and max_rounds - search.last_round, write=keep)
+                logger.info("%d more keys found by round %d", search.found[-1].count, search.last_round)
 
     path = [*names.decode("via", "via_"), *names.decode("origin", "seed_")] if trace else []
     keys = Measured.union(search.found).rows.select(*names.decode(), "found_round", *path)
@@ -150,25 +146,44 @@ def _signature(workflow: Workflow, seeds: KeySet, stored: Mapping[str, DataFrame
     }
 
 
-def _neighbours(
-    workflow: Workflow, seeds: KeySet, stored: Mapping[str, DataFrame] | None, names: NodeNames
-) -> DataFrame:
-    """For each key and each joined row that it leads to, ``node`` and the row's keys as ``neighbours``."""
+def _start(seeds: Measured, names: NodeNames, trace: bool) -> Measured:
+    columns = [names.encode().alias("node"), F.lit(0).alias("found_round")]
+    if trace:
+        columns += [F.lit(None).cast("string").alias("via"), names.encode().alias("origin")]
+    return Measured(seeds.rows.select(columns), seeds.count, seeds.size * (2 if trace else 1))
 
-    def nodes_of(link: Link) -> Column:
-        nodes = [names.node(module.name, module.key) for module in link.modules]
-        return F.array_compact(F.array(*nodes)).alias("neighbours")
 
-    seeded = with_key_only_rows(workflow, seeds).with_rows(lambda module: reusable(module.rows.distinct()))
-    if not stored:
-        rows = [evaluate(link, link.keys, how="full").select(nodes_of(link)) for link in seeded.outputs]
-        return aligned_union(*rows).select(F.explode("neighbours").alias("node"), "neighbours")
+def _joined_rows(workflow: Workflow, seeds: KeySet, names: NodeNames) -> DataFrame:
+    """The keys of each row of the full outer joins, as ``neighbours``."""
+    outputs = _without_copies(with_key_only_rows(workflow, seeds)).outputs
+    rows = [evaluate(link, link.keys, how="full").select(_nodes_of(link, names)) for link in outputs]
+    return aligned_union(*rows).where("array_size(neighbours) > 1")
 
-    real = workflow.with_rows(lambda module: reusable(workflow.key_projection(module).distinct()))
-    deltas = LinkDeltas(real, stored, left_join=partial(equi_join, how="left"))
+
+def _from_every_key(rows: Measured, workflow: Workflow) -> Measured:
+    """Each joined row once per ``node`` in it. Repeating rows as they are read keeps the table small."""
+    width = max(len(link.modules) for link in workflow.outputs)
+    repeated = rows.rows.selectExpr("explode(neighbours) AS node", "neighbours")
+    return Measured(repeated, width * rows.count, (width + 1) * rows.size)
+
+
+def _rows_reached(workflow: Workflow, seeds: KeySet, stored: Mapping[str, DataFrame], names: NodeNames) -> DataFrame:
+    """Each key as ``node``, with the keys of each row of the delta that it alone would give."""
+    real = _without_copies(workflow)
+    deltas = LinkDeltas(real, stored, left_join=partial(equi_join, how="left", salt_left=False))
     parts = []
-    for module, seeded_module in zip(real.modules, seeded.modules):
+    for module, seeded in zip(real.modules, with_key_only_rows(real, seeds).modules):
         node = names.node(module.name, module.key).alias("node")
-        reached = deltas.of_rows({module: seeded_module.rows})
-        parts += [reached[link].select(node, nodes_of(link)) for link in real.outputs if link in reached]
+        reached = deltas.of_rows({module: seeded.rows})
+        parts += [reached[link].select(node, _nodes_of(link, names)) for link in real.outputs if link in reached]
     return aligned_union(*parts)
+
+
+def _without_copies(workflow: Workflow) -> Workflow:
+    """The workflow over distinct key projections, so that repeated rows do not multiply."""
+    return workflow.with_rows(lambda module: reusable(workflow.key_projection(module).distinct()), concurrently=True)
+
+
+def _nodes_of(link: Link, names: NodeNames) -> Column:
+    nodes = [names.node(module.name, module.key) for module in link.modules]
+    return F.array_compact(F.array(*nodes)).alias("neighbours")

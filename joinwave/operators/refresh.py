@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joinwave.concurrency import side_by_side
 from joinwave.errors import WorkflowError
 from joinwave.functions.columns import col, cols, numbered, quoted, renamed
 from joinwave.functions.nodes import NodeNames
@@ -68,8 +67,7 @@ def impacted_rows(link: Link, affected: KeySet, columns: Sequence[str] | None =
         needed = columns_of(module, [module.key, *columns, *link.join_columns])
         return reusable(affected.restrict(module.rows.select(cols(needed)), module))
 
-    parts = dict(zip(link.modules, side_by_side(affected.rows.sparkSession, affected_part, link.modules)))
-    return evaluate(_over(link, parts.__getitem__), columns)
+    return evaluate(_over(link, affected_part), columns)
 
 
 def split_stored_rows(view: View, affected: KeySet) -> tuple[DataFrame, DataFrame]:
@@ -88,7 +86,7 @@ def split_stored_rows(view: View, affected: KeySet) -> tuple[DataFrame, DataFram
     kept, dropped = [], []
     for rows, modules in parts if others else [(view.stored, anchors)]:
         rows = rows.withColumn("_node", F.coalesce(*[names.node(module.name, module.key) for module in modules]))
-        nodes = affected.whole(module.name for module in modules).for_join().select(names.encode())
+        nodes = affected.whole(module.name for module in modules).transform(lambda keys: keys.select(names.encode()))
         kept.append(anti_join(rows, ["_node"], nodes))
         dropped.append(semi_join(rows, ["_node"], nodes))
     return aligned_union(*kept).drop("_node"), aligned_union(*dropped).drop("_node")
@@ -136,7 +134,7 @@ def refresh_pair_view(view: View, seeds: KeySet) -> Refresh:
     sides = {link.left: link.left_columns, link.right: link.right_columns}
     old_values = seeds.holding_any(stored, link.modules).select(names)
     new_values = [seeds.restrict(side.rows, side).select(renamed(sides[side], names)) for side in sides]
-    values = materialize(merge_distinct(old_values, *new_values).dropna()).for_join()
+    values = materialize(merge_distinct(old_values, *new_values).dropna())
 
     def replaced(rows: DataFrame, columns: Sequence[str], modules: Sequence[Module]) -> DataFrame:
         # A seed's row with a null join value is found by its key alone.
@@ -164,7 +162,7 @@ def upsert(copy: DataFrame, module: Module, seeds: KeySet) -> DataFrame:
 
 
 def _over(link: Link, rows_of: Callable[[Module], DataFrame]) -> Link:
-    return Workflow(link).with_rows(rows_of).outputs[0]
+    return Workflow(link).with_rows(rows_of, concurrently=True).outputs[0]
 
 
 def _anchors(source: Input, affected: KeySet) -> list[Module]:

@@ -47,11 +47,15 @@ class HotValues:
         return cls(values) if values.count else None
 
     def scatter(self, rows: DataFrame, columns: Sequence[str], salt: str) -> DataFrame:
-        """Give each hot row one salt. It depends on the row alone, so a retried task repeats it."""
+        """Give each hot row one salt.
+
+        It depends on the row's content and, so that exact copies spread too, on its partition.
+        It never depends on order or chance, so a retried task gives each row the same salt again.
+        """
         names = numbered("_hot", len(columns))
         # Null is scattered like any other value, since outer joins keep the rows that hold it.
         is_hot = equal_pairs(zip(columns, names), null_matches_null=True)
-        content = F.xxhash64(*[col(field.name) for field in rows.schema if _is_hashable(field)])
+        content = F.xxhash64(F.spark_partition_id(), *[col(field.name) for field in rows.schema if _is_hashable(field)])
         chosen = F.when(F.col("_salts").isNotNull(), F.pmod(content, F.col("_salts")) + 1).otherwise(0)
         marked = rows.join(self.values.for_join(), is_hot, "left")
         return marked.withColumn(salt, chosen).drop("_salts", *names)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
+from joinwave.concurrency import side_by_side
 from joinwave.errors import SchemaError, WorkflowError
 from joinwave.functions.columns import cols, require_columns
 
@@ -127,6 +128,10 @@ class Workflow:
         self.outputs = [link for link in self.links if link not in inputs]
         self.modules = list(dict.fromkeys(module for link in self.outputs for module in link.modules))
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.modules[0].rows.sparkSession
+
     @property
     def module_names(self) -> list[str]:
         return list(self.modules_by_name)
@@ -149,11 +154,10 @@ class Workflow:
         columns = self.key_columns(module)
         return module.rows if columns == module.columns else module.rows.select(cols(columns))
 
-    def with_rows(self, rows_of: Callable[[Module], DataFrame]) -> Workflow:
-        """The same joins over other rows."""
-        rebuilt: dict[Input, Input] = {
-            module: replace(module, rows=rows_of(module)) for module in self.modules
-        }
+    def with_rows(self, rows_of: Callable[[Module], DataFrame], concurrently: bool = False) -> Workflow:
+        """The same joins over other rows. If ``rows_of`` runs Spark jobs, they can run ``concurrently``."""
+        tables = side_by_side(self.spark, rows_of, self.modules) if concurrently else map(rows_of, self.modules)
+        rebuilt: dict[Input, Input] = {module: replace(module, rows=rows) for module, rows in zip(self.modules, tables)}
         for link in self.links:
             rebuilt[link] = replace(link, left=rebuilt[link.left], right=rebuilt[link.right])
         return Workflow(*[rebuilt[link] for link in self.outputs])

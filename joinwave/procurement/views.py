@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple
+import json
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joinwave.concurrency import side_by_side
 from joinwave.jobs import views
 from joinwave.operators import refresh
 from joinwave.operators.impact import affected_keys
 from joinwave.operators.merge import aligned_union
-from joinwave.plans.model import View, Workflow
+from joinwave.plans.model import Link, View, Workflow
 from joinwave.procurement.platform import PORTFOLIO_COLUMNS, SOURCING_COLUMNS, Procurement, result_store
 
 _REPORT_SCHEMA = "view_name string, mode string, stored_rows bigint, affected_rows bigint, result_rows bigint"
@@ -75,10 +77,12 @@ def refresh_or_rebuild(
     """Update sourcing and billing, each in its own store, rebuilding one that is affected too much."""
     platform = Procurement(spark, data_dir)
     seeds = platform.changes(platform.ledger)
-    reports = []
-    for link in platform.sourcing, platform.billing:
+
+    def update(link: Link) -> views.ViewReport:
         store = result_store(spark, out_dir and f"{out_dir}/{link.name}", link.name)
-        reports += views.refresh_views(store, [platform.view(link)], seeds, rebuild_above)
+        return views.refresh_views(store, [platform.view(link)], seeds, rebuild_above)[0]
+
+    reports = side_by_side(spark, update, [platform.sourcing, platform.billing])
     return _as_table(spark, reports).select("view_name", "stored_rows", "affected_rows", "mode", "result_rows")
 
 
@@ -97,8 +101,9 @@ def refresh_partitions(spark: SparkSession, data_dir: str, out_dir: str | None =
             draft.replace_partitions(billing.name, by_month, "posted_month")
 
     rewritten = views.refresh_partitions(store, billing, platform.changes(billing), "posted_month", month)
-    markers = spark.createDataFrame([(name, True) for name in rewritten], "posted_month string, marker boolean")
-    return aligned_union(store.read(billing.name), markers).groupBy("posted_month").agg(
+    markers = _literal_rows(spark, "posted_month string", [{"posted_month": name} for name in rewritten])
+    rows = aligned_union(store.read(billing.name), markers.withColumn("marker", F.lit(True)))
+    return rows.groupBy("posted_month").agg(
         (F.count("marker") > 0).alias("rewritten"),
         F.count_if(F.col("marker").isNull()).alias("row_count"),
         F.sum("o_amount").alias("total_amount"),
@@ -115,4 +120,10 @@ def _published(out_dir: str | None, name: str, rows: DataFrame) -> DataFrame:
 
 
 def _as_table(spark: SparkSession, reports: list[views.ViewReport]) -> DataFrame:
-    return spark.createDataFrame(map(astuple, reports), _REPORT_SCHEMA)
+    return _literal_rows(spark, _REPORT_SCHEMA, [asdict(report) for report in reports])
+
+
+def _literal_rows(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:
+    """A few rows as a table that, unlike one from ``createDataFrame``, needs no Python workers."""
+    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

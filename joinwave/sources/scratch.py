@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,9 @@ from joinwave.sources.files import Location, OwnFolder
 # Key columns compress so well that, split by bytes alone, one task would read millions of rows.
 _ROWS_PER_FILE = 500_000
 
+# Writes rows somewhere and returns them as read back.
+Writer = Callable[[DataFrame], DataFrame]
+
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -43,6 +46,10 @@ class Measured:
         """The rows, marked for broadcast only if they are small enough."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def transform(self, narrow: Callable[[DataFrame], DataFrame]) -> Measured:
+        """The result of a filter or projection, under the same bounds."""
+        return Measured(narrow(self.rows), self.count, self.size)
+
     @classmethod
     def union(cls, parts: Sequence[Measured]) -> Measured:
         rows = reduce(DataFrame.unionByName, [part.rows for part in parts])
@@ -62,15 +69,17 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Writer]:
     """Remove the intermediate results made inside the block when it ends.
 
-    DataFrames built inside may depend on them, so write or collect results before leaving.
+    DataFrames built inside may depend on them, so results must be written or collected before
+    leaving. The block is given a writer for results that should stay in the scope around it.
     """
-    folder = OwnFolder(_application_folder(spark), "scope")
+    keep = partial(_write_in, _current_folder(spark))
+    folder = OwnFolder(_current_folder(spark), "scope")
     token = _scope.set(folder)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
         folder.remove()
@@ -78,14 +87,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def write_scratch(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of the written table."""
-    spark = rows.sparkSession
-    folder = OwnFolder(_scope.get() or _application_folder(spark), "table")
-    rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _write_in(_current_folder(rows.sparkSession), rows)
 
 
-def materialize(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = write_scratch) -> Measured:
-    """Write ``rows`` and measure them in the same pass. ``write`` returns them as read back."""
+def materialize(rows: DataFrame, write: Writer = write_scratch) -> Measured:
+    """Write ``rows`` and measure them in the same pass."""
     observation = Observation()
     totals = F.expr("count(*) AS count"), F.sum(row_bytes(rows.schema)).alias("size")
     written = write(rows.observe(observation, *totals))
@@ -108,10 +114,11 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small_input(rows) else write_scratch(rows)
 
 
-def join_side(rows: DataFrame) -> DataFrame:
-    """Rows to be joined to a large table: measured first, so that a broadcast can spare it a shuffle."""
-    return rows if is_small_input(rows) else materialize(rows).for_join()
+def _current_folder(spark: SparkSession) -> Location:
+    return _scope.get() or shared_folder(spark) / "joinwave-scratch" / spark.sparkContext.applicationId
 
 
-def _application_folder(spark: SparkSession) -> Location:
-    return shared_folder(spark) / "joinwave-scratch" / spark.sparkContext.applicationId
+def _write_in(parent: Location, rows: DataFrame) -> DataFrame:
+    folder = OwnFolder(parent, "table")
+    rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
