@@ -8,17 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from joinwave.functions.columns import col
+from joinwave.functions.columns import col, quoted
 
 # The text between values in a plain fingerprint.
 SEPARATOR = "||"
 
 # JSON drops microseconds unless told otherwise.
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-}
+_EXACT_JSON = """map(
+    'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS',
+    'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS',
+    'timeZone', 'UTC')"""
 
 
 def plain_fingerprint(names: Iterable[str]) -> Column:
@@ -31,29 +30,30 @@ def plain_fingerprint(names: Iterable[str]) -> Column:
 
 
 def safe_fingerprint(fields: Iterable[T.StructField]) -> Column:
-    """A hash that two rows share exactly when all their values are equal, null equal to null.
+    """A hash that two rows share exactly when all their values are equal, null equal to null."""
+    return F.sha2(unambiguous_text(fields), 256)
 
-    Each value is preceded by its length and each null leaves a mark, so values cannot run together.
-    """
+
+def unambiguous_text(fields: Iterable[T.StructField]) -> Column:
+    """All values in one text. Each is preceded by its length and each null leaves a mark."""
     parts = []
     for field in fields:
         text = _exact_text(field)
-        sized = F.concat(F.octet_length(text).cast("string"), F.lit(":"), text)
-        parts.append(F.coalesce(sized, F.lit("-")))
-    return F.sha2(F.concat(*parts), 256)
+        parts.append(f"coalesce(concat(CAST(octet_length({text}) AS string), ':', {text}), '-')")
+    return F.expr(f"concat({', '.join(parts)})")
 
 
-def _exact_text(field: T.StructField) -> Column:
-    """Text that differs whenever the value does, whatever the session's time zone."""
-    value = col(field.name)
+def _exact_text(field: T.StructField) -> str:
+    """SQL for text that differs whenever the value does, whatever the session's time zone."""
+    value = quoted(field.name)
     match field.dataType:
         case T.BinaryType():
-            return F.hex(value)
+            return f"hex({value})"
         case T.TimestampType():
-            return F.unix_micros(value).cast("string")
+            return f"CAST(unix_micros({value}) AS string)"
         case T.MapType():
-            return F.to_json(F.array_sort(F.map_entries(value)), _EXACT_JSON)
+            return f"to_json(array_sort(map_entries({value})), {_EXACT_JSON})"
         case T.ArrayType() | T.StructType():
-            return F.to_json(value, _EXACT_JSON)
+            return f"to_json({value}, {_EXACT_JSON})"
         case _:
-            return value.cast("string")
+            return f"CAST({value} AS string)"

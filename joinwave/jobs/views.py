@@ -14,7 +14,7 @@ from joinwave.operators.impact import affected_in_views
 from joinwave.operators.joins import evaluate
 from joinwave.operators.keysets import KeySet
 from joinwave.operators.merge import aligned_union, merge_distinct
-from joinwave.operators.refresh import impacted_rows, replace_affected, split_stored_rows, upsert
+from joinwave.operators.refresh import Refresh, impacted_rows, split_stored_rows, upsert
 from joinwave.plans.model import Link, Module, View, Workflow
 from joinwave.sources.scratch import scratch_scope, write_scratch
 from joinwave.sources.store import ResultStore, Version
@@ -56,12 +56,12 @@ def refresh_views(
         keys = affected_in_views(views, seeds)
 
         def update(view: View) -> ViewReport:
-            _, touched = split_stored_rows(view, keys)
-            stored, affected = side_by_side(store.spark, DataFrame.count, [view.stored, touched])
+            kept, dropped = split_stored_rows(view, keys)
+            stored, affected = side_by_side(store.spark, DataFrame.count, [view.stored, dropped])
             if rebuild_above is not None and stored and affected / stored > rebuild_above:
                 mode, rows = "rebuild", evaluate(view.link, view.columns)
             else:
-                mode, rows = "refresh", replace_affected(view, keys).rows
+                mode, rows = "refresh", Refresh(kept, dropped, impacted_rows(view.link, keys, view.columns)).rows
             return ViewReport(view.name, mode, stored, affected, draft.replace(view.name, rows).count())
 
         reports = side_by_side(store.spark, update, views)

@@ -49,7 +49,8 @@ def dangling_references(foreign_keys: Iterable[ForeignKey]) -> DataFrame:
     reports = []
     for target, pointers in _by_target(foreign_keys).items():
         counts = _pointing_rows(pointers).groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
-        missing = counts.join(target.rows.select(col(target.key).alias("_key")), F.expr("value = _key"), "left_anti")
+        keys = target.rows.select(col(target.key).alias("_key")).distinct()
+        missing = counts.join(keys, F.expr("value = _key"), "left_anti")
         reports.append(missing.selectExpr("column_name", "CAST(value AS string) AS missing_key", "row_count"))
     return aligned_union(*reports)
 

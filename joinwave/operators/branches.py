@@ -40,6 +40,10 @@ class Branches:
         while self._branches and is_small_input(self._branches[-1].far.module.rows):
             self._branches.pop()
 
+    @property
+    def found(self) -> bool:
+        return bool(self._branches)
+
     def core(self, seeds: KeySet) -> KeyGraph:
         """The graph without the rows that cannot carry a change from one key to another."""
         core_rows: dict[Module, DataFrame] = {}

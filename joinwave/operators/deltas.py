@@ -74,7 +74,7 @@ class LinkDeltas:
     A link's delta unites each input's delta left-joined to the whole other input, whatever the
     declared join type, so that a changed row without a partner is not lost. The whole of a link
     is its table in ``stored`` if there is one, and otherwise the full outer join of its inputs.
-    Only key and join columns take part.
+    Only key and join columns take part, and a row that both directions find comes twice.
     """
 
     def __init__(
@@ -84,35 +84,32 @@ class LinkDeltas:
         left_join: LeftJoin = delta_join,
     ) -> None:
         self._workflow = workflow
-        self._stored = stored or {}
         self._left_join = left_join
+        self._stored = stored_key_columns(workflow, stored or {})
 
     def of_keys(self, keys: KeySet) -> dict[Link, DataFrame]:
-        """The distinct rows of every link's delta, given the changed keys."""
+        """Every link's delta, given the changed keys."""
         modules = self._workflow.modules
         deltas = side_by_side(
-            keys.rows.sparkSession,
-            lambda module: module_delta(module, keys, self._workflow.key_columns(module)),
-            modules,
+            self._workflow.spark, lambda module: module_delta(module, keys, self._workflow.key_columns(module)), modules
         )
-        return {link: rows.distinct() for link, rows in self.of_rows(dict(zip(modules, deltas))).items()}
+        return self.of_rows(dict(zip(modules, deltas)))
 
     def of_rows(self, changed: Mapping[Module, DataFrame]) -> dict[Link, DataFrame]:
-        """The deltas, with repeats, of the links above some changed rows. Extra columns pass through."""
+        """The deltas of the links above the changed rows of some modules."""
         deltas: dict[Input, DataFrame] = dict(changed)
         for link in self._workflow.links:
-            directions = (link.left, link.right, link.on), (link.right, link.left, link.reversed_on)
-            found = [self._extend(deltas[near], far, on) for near, far, on in directions if near in deltas]
-            if found:
+            both = (link.left, link.right, link.on), (link.right, link.left, link.reversed_on)
+            if directions := [(deltas[near], far, on) for near, far, on in both if near in deltas]:
+                found = side_by_side(self._workflow.spark, lambda direction: self._extend(*direction), directions)
                 deltas[link] = aligned_union(*found)
         return {link: deltas[link] for link in self._workflow.links if link in deltas}
 
     def _extend(self, delta: DataFrame, whole: Input, on: ColumnPairs) -> DataFrame:
         """``delta`` left-joined to the whole of an input."""
-        columns = [name for module in whole.modules for name in self._workflow.key_columns(module)]
         if isinstance(whole, Link):
             if whole.name in self._stored:
-                return self._left_join(delta, self._stored_rows(whole, columns), on)
+                return self._left_join(delta, self._stored[whole.name], on)
             # Entering a link through one input and then crossing to the other gives the rows of
             # its full outer join without computing that join.
             entry = [far for _, far in on]
@@ -120,15 +117,24 @@ class LinkDeltas:
                 return self._extend(self._extend(delta, whole.left, on), whole.right, whole.on)
             if columns_of(whole.right, entry) == entry:
                 return self._extend(self._extend(delta, whole.right, on), whole.left, whole.reversed_on)
+        columns = [name for module in whole.modules for name in self._workflow.key_columns(module)]
         return self._left_join(delta, evaluate(whole, columns, how="full"), on)
 
-    def _stored_rows(self, link: Link, columns: Sequence[str]) -> DataFrame:
-        """A stored result needs the keys and what later links join on, but not its own join columns."""
-        stored = self._stored[link.name]
-        above = [other for other in self._workflow.links if other is not link and link in other.links]
-        joined_later = columns_of(link, [name for other in above for pair in other.on for name in pair])
-        require_columns(stored, [*link.keys, *joined_later], link.name)
-        return stored.select(cols(name for name in columns if name in stored.columns))
+
+def stored_key_columns(workflow: Workflow, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The stored results of a workflow's links, cut down to key and join columns.
+
+    Each must hold its modules' keys and what later links join on, but not its own join columns.
+    """
+    projections = {}
+    for link in workflow.links:
+        if (table := stored.get(link.name)) is not None:
+            above = [other for other in workflow.links if other is not link and link in other.links]
+            joined_later = columns_of(link, [name for other in above for pair in other.on for name in pair])
+            require_columns(table, [*link.keys, *joined_later], link.name)
+            wanted = [name for module in link.modules for name in workflow.key_columns(module)]
+            projections[link.name] = table.select(cols(name for name in wanted if name in table.columns))
+    return projections
 
 
 def propagate_once(

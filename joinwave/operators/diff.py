@@ -10,59 +10,75 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from joinwave.functions.columns import col, cols, require_columns
-from joinwave.functions.fingerprints import plain_fingerprint, safe_fingerprint
-from joinwave.operators.joins import equi_join, semi_join
+from joinwave.functions.fingerprints import plain_fingerprint, safe_fingerprint, unambiguous_text
+from joinwave.operators.joins import equi_join, mark_join, semi_join
 from joinwave.operators.merge import aligned_union
 from joinwave.sources.scratch import materialize, reusable, write_scratch
 
+# A checksum of 96 bits, in parts so short that even 10^12 rows of one key cannot overflow a sum.
+_CHECKSUM_PARTS = 4
+_CHECKSUM_PART_BITS = 24
+
 
 def changeset(old: DataFrame, new: DataFrame) -> DataFrame:
     """What turns ``old`` into ``new``: ``operation`` (delete or insert), ``copies`` and the row."""
-    gained = F.sum(F.when(F.col("_is_new"), 1).otherwise(-1)).alias("_gained")
-    balance = _stacked(old, new).groupBy(cols(new.columns)).agg(gained).where("_gained != 0")
-    return balance.select(
-        F.when(F.col("_gained") < 0, "delete").otherwise("insert").alias("operation"),
-        F.abs("_gained").alias("copies"),
-        *cols(new.columns),
+    balance = _stacked(old, new).groupBy(cols(new.columns)).agg(F.expr("sum(_sign) AS _gained"))
+    return balance.where("_gained != 0").select(
+        F.expr("if(_gained < 0, 'delete', 'insert') AS operation"), F.expr("abs(_gained) AS copies"), *cols(new.columns)
     )
 
 
-def compare_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Compare whole rows, counting copies, for each combination of ``keys`` (null equal to null).
+def apply_changeset(copy: DataFrame, changes: DataFrame) -> DataFrame:
+    """A copy of a view after the deletes and inserts of a ``changeset``.
 
-    Gives ``old_rows``, ``new_rows``, ``surplus_rows`` (copies only in ``old``) and
-    ``missing_rows`` (copies only in ``new``).
+    Only rows that hash like a deleted one are shuffled. Deleting a row that the copy lacks does nothing.
     """
-    stacked = _stacked(old, new)
-    values = [stacked.schema[name] for name in new.columns if name not in keys]
-    copies = stacked.groupBy(*cols(keys), F.unhex(safe_fingerprint(values))).agg(
-        F.count_if(~F.col("_is_new")).alias("_old"), F.count_if("_is_new").alias("_new")
-    )
-    return copies.groupBy(cols(keys)).agg(
-        F.sum("_old").alias("old_rows"),
-        F.sum("_new").alias("new_rows"),
-        F.expr("sum(greatest(_old - _new, 0)) AS surplus_rows"),
-        F.expr("sum(greatest(_new - _old, 0)) AS missing_rows"),
-    )
+    require_columns(changes, ["operation", "copies", *copy.columns], "the change set")
+    digest = F.xxhash64(*[col(name).cast("string") for name in copy.columns]).alias("_digest")
+
+    def rows_to(operation: str) -> DataFrame:
+        repeated = changes.where(F.col("operation") == operation).selectExpr("*", "explode(sequence(1, copies)) AS _n")
+        return repeated.select([col(field.name).cast(field.dataType).alias(field.name) for field in copy.schema])
+
+    marked = mark_join(copy.select("*", digest), ["_digest"], rows_to("delete").select(digest).distinct(), "_listed")
+    listed, unlisted = (marked.where(test).select(cols(copy.columns)) for test in ("_listed", "NOT _listed"))
+    return aligned_union(unlisted, listed.exceptAll(rows_to("delete")), rows_to("insert"))
 
 
 def disagreements(actual: DataFrame, expected: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The key combinations for which ``actual`` has ``surplus_rows`` or ``missing_rows``."""
-    compared = compare_by_key(actual, expected, keys)
-    return compared.where("surplus_rows + missing_rows > 0").drop("old_rows", "new_rows")
+    """The key combinations with rows that only ``actual`` has (``surplus_rows``) or lacks (``missing_rows``)."""
+    stacked = _stacked(actual, expected)
+    fingerprint = F.unhex(safe_fingerprint(_value_fields(stacked, keys)))
+    balance = stacked.groupBy(*cols(keys), fingerprint).agg(F.expr("sum(_sign) AS _gained")).where("_gained != 0")
+    return balance.groupBy(cols(keys)).agg(
+        F.expr("sum(greatest(-_gained, 0)) AS surplus_rows"), F.expr("sum(greatest(_gained, 0)) AS missing_rows")
+    )
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key combination's row counts and ``status``: added, removed, changed or unchanged."""
-    status = (
-        F.when(F.col("old_rows") == 0, "added")
-        .when(F.col("new_rows") == 0, "removed")
-        .when(F.col("surplus_rows") + F.col("missing_rows") == 0, "unchanged")
-        .otherwise("changed")
+    """Each key combination's ``old_rows``, ``new_rows`` and ``status``: added, removed, changed or unchanged.
+
+    New rows add their hash to their key's checksum and old rows subtract it, so equal rows cancel
+    out in any order and one shuffle is enough.
+    """
+    stacked = _stacked(old, new)
+    texts = stacked.select(*cols(keys), "_sign", unambiguous_text(_value_fields(stacked, keys)).alias("_text"))
+    checksums = [
+        f"sum(_sign * shiftright(xxhash64({part}, _text), {64 - _CHECKSUM_PART_BITS})) = 0"
+        for part in range(_CHECKSUM_PARTS)
+    ]
+    counted = texts.groupBy(cols(keys)).agg(
+        F.expr("count_if(_sign < 0) AS old_rows"),
+        F.expr("count_if(_sign > 0) AS new_rows"),
+        F.expr(" AND ".join(checksums)).alias("_balanced"),
     )
-    return compare_by_key(old, new, keys).select(*cols(keys), "old_rows", "new_rows", status.alias("status"))
+    status = F.expr("""
+        CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed'
+             WHEN old_rows = new_rows AND _balanced THEN 'unchanged' ELSE 'changed' END""")
+    return counted.withColumn("status", status).drop("_balanced")
 
 
 def compare_value_sets(
@@ -74,9 +90,9 @@ def compare_value_sets(
     """
     stacked = _stacked(old, new)
     digests = [F.unhex(safe_fingerprint(stacked.schema[name] for name in aspect)) for aspect in aspects]
-    values = stacked.select(*cols(keys), "_is_new", F.posexplode(F.array(*digests)).alias("_aspect", "_value"))
+    values = stacked.select(*cols(keys), "_sign", F.posexplode(F.array(*digests)).alias("_aspect", "_value"))
     sides = values.groupBy(*cols(keys), "_aspect", "_value").agg(
-        F.bool_or(~F.col("_is_new")).alias("_old"), F.bool_or("_is_new").alias("_new")
+        F.expr("bool_or(_sign < 0) AS _old"), F.expr("bool_or(_sign > 0) AS _new")
     )
     differs = [F.expr(f"bool_or(_aspect = {index} AND _old != _new)") for index in range(len(aspects))]
     return sides.groupBy(cols(keys)).agg(
@@ -91,14 +107,14 @@ def column_drift(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     """
     columns = [name for name in new.columns if name not in keys]
     digest = F.xxhash64(*[col(key).cast("string") for key in keys]).alias("_digest")
-    shared = compare_by_key(old, new, keys).where("old_rows > 0 AND new_rows > 0")
-    shared = write_scratch(shared.select(digest, F.expr("surplus_rows + missing_rows AS differences")))
+    shared = snapshot_diff(old, new, keys).where("old_rows > 0 AND new_rows > 0")
+    shared = write_scratch(shared.select(digest, "status"))
     # A key that merely shares the digest of a differing one is examined too, and adds nothing.
-    differing = materialize(shared.where("differences > 0").select("_digest"))
+    differing = materialize(shared.where("status = 'changed'").select("_digest"))
     old, new = (semi_join(rows.select("*", digest), ["_digest"], differing).drop("_digest") for rows in (old, new))
     drifted = compare_value_sets(old, new, keys, [[name] for name in columns]).where("in_old AND in_new")
-    totals = aligned_union(shared.select("differences"), drifted.select("differs")).agg(
-        F.count("differences").alias("compared_keys"),
+    totals = aligned_union(shared.select("status"), drifted.select("differs")).agg(
+        F.count("status").alias("compared_keys"),
         F.array(*[F.count_if(F.col("differs")[index]) for index in range(len(columns))]).alias("changed"),
     )
     per_column = F.explode(F.map_from_arrays(F.lit(columns), "changed")).alias("column_name", "changed_keys")
@@ -119,7 +135,11 @@ def hash_comparison(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
 
 def _stacked(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Both snapshots in the new one's columns, told apart by ``_is_new``."""
+    """Both snapshots in the new one's columns, with ``_sign`` -1 for old rows and 1 for new ones."""
     require_columns(old, new.columns, "the old snapshot")
-    old = old.select(*cols(new.columns), F.lit(False).alias("_is_new"))
-    return old.unionByName(new.withColumn("_is_new", F.lit(True)))
+    old = old.select(*cols(new.columns), F.lit(-1).alias("_sign"))
+    return old.unionByName(new.withColumn("_sign", F.lit(1)))
+
+
+def _value_fields(stacked: DataFrame, keys: Sequence[str]) -> list[StructField]:
+    return [field for field in stacked.schema if field.name not in (*keys, "_sign")]

@@ -24,10 +24,10 @@ _ROUNDS_BEFORE_CONTRACTION = 16
 class Search:
     """A breadth-first search that never looks at a node's neighbours twice.
 
-    ``graph`` has any number of rows per ``node``, each with an array of ``neighbours``. It is
-    shuffled at most once: a small graph is broadcast, a small frontier is broadcast to a large
-    graph, and the first large frontier has the graph partitioned by node, with busy nodes salted,
-    after which only frontiers move.
+    ``graph`` has any number of rows per ``node``, each with an array of ``neighbours`` in which
+    nulls do not count. It is shuffled at most once: a small graph is broadcast, a small frontier is
+    broadcast to a large graph, and the first large frontier has the graph partitioned by node, with
+    busy nodes salted, after which only frontiers move.
 
     ``found`` starts as one table per round so far, with ``node`` and ``found_round``. If they also
     have ``via`` and ``origin``, each new node gets the smallest node that reached it and that

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joinwave.operators.branches import Branches
@@ -29,10 +28,7 @@ def affected_keys(workflow: Workflow, seeds: KeySet, views: Sequence[View] = ())
 
     The result is *closed*: of the keys in any such row, all are in it or none is.
     """
-    branches = Branches(KeyGraph.of(with_key_only_rows(workflow, seeds), views))
-    with scratch_scope(seeds.rows.sparkSession) as keep:
-        in_core = KeySet.pin(_connected_to(seeds, branches.core(seeds)), workflow.module_names, keep)
-    return branches.fill_in(in_core)
+    return connected_keys(KeyGraph.of(with_key_only_rows(workflow, seeds), views), seeds)
 
 
 def affected_in_views(views: Sequence[View], seeds: KeySet) -> KeySet:
@@ -40,8 +36,18 @@ def affected_in_views(views: Sequence[View], seeds: KeySet) -> KeySet:
     return affected_keys(Workflow(*[view.link for view in views]), seeds, views)
 
 
-def _connected_to(seeds: KeySet, graph: KeyGraph) -> DataFrame:
-    families = Families(graph)
-    changed = seeds.rows.select(graph.names.encode().alias("node"), F.lit(_CHANGED).alias("head"))
-    heads = reachable(families.bridges(changed.dropna()), _CHANGED)
-    return semi_join(families.members, ["head"], heads).select(graph.names.decode())
+def connected_keys(graph: KeyGraph, seeds: KeySet) -> KeySet:
+    """The keys that a graph connects to the seeds, each of which must have a row in it.
+
+    The graph is cut down to its core, the core is gathered into families, the bridges between
+    families are searched, and the keys below the affected ones are filled in again.
+    """
+    names = graph.names
+    branches = Branches(graph)
+    with scratch_scope(seeds.rows.sparkSession) as keep:
+        families = Families(branches.core(seeds))
+        changed = seeds.rows.select(names.encode().alias("node"), F.lit(_CHANGED).alias("head"))
+        heads = reachable(families.bridges(changed.dropna()), _CHANGED)
+        members = semi_join(families.members, ["head"], heads)
+        in_core = KeySet.pin(members.select(names.decode()), [module.name for module in graph.modules], keep)
+    return branches.fill_in(in_core)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,28 +25,7 @@ def equi_join(
     Finding them costs one more pass over a large side's join columns. Turn that off for a side
     that has one row per value, or that is costly to compute.
     """
-    left_columns, right_columns = zip(*on)
-    saltable = _compares_exactly(left, right, on)
-    hot_left = HotValues.find(left, left_columns) if saltable and salt_left else None
-    hot_right = HotValues.find(right, right_columns) if saltable and salt_right else None
-
-    salts = []
-    if hot_left:
-        left = hot_left.scatter(left, left_columns, "_left_salt")
-        right = hot_left.replicate(right, right_columns, "_right_copy")
-        salts.append(("_left_salt", "_right_copy"))
-    if hot_right:
-        right = hot_right.scatter(right, right_columns, "_right_salt")
-        left = hot_right.replicate(left, left_columns, "_left_copy")
-        salts.append(("_right_salt", "_left_copy"))
-
-    joined = left.join(right, equal_pairs([*on, *salts]), how)
-    for salt, copy in salts:
-        if how in ("left", "right", "full"):
-            # A replicated row has partners under some salt, so its unmatched copies are no padding.
-            joined = joined.where(f"{salt} IS NOT NULL OR {copy} = 0")
-        joined = joined.drop(salt, copy)
-    return joined
+    return _salted_join(left, right, on, how, *_hot_values(left, right, on, salt_left, salt_right))
 
 
 def lookup_join(rows: DataFrame, lookup: Measured | DataFrame, on: ColumnPairs, how: str) -> DataFrame:
@@ -101,26 +81,9 @@ def evaluate(
 
     A result in ``ready`` stands in for its link, provided that it has the columns needed.
     """
-    columns = source.columns if columns is None else list(dict.fromkeys(columns))
+    columns = source.columns if columns is None else list(columns)
     require_unambiguous(source, columns)
-    table = _table_of(source, columns, ready or {})
-    if table is not None:
-        return table.select(cols(columns))
-    join_type = how or source.how
-
-    def prepare(side: Input, position: str, join_columns: list[str]) -> tuple[DataFrame, bool]:
-        """An input's rows, and whether to salt them."""
-        needed = columns_of(side, columns) + join_columns
-        rows = evaluate(side, needed, how, ready)
-        if _table_of(side, needed, ready or {}) is not None:
-            return rows, True
-        # Profiling an earlier join means writing it. That is needless where adaptive execution
-        # splits skew itself: in an inner join, and on the preserved side of a one-sided one.
-        return (rows, False) if join_type in ("inner", position) else (reusable(rows), True)
-
-    left, salt_left = prepare(source.left, "left", source.left_columns)
-    right, salt_right = prepare(source.right, "right", source.right_columns)
-    return equi_join(left, right, source.on, join_type, salt_left, salt_right).select(cols(columns))
+    return _evaluate(source, columns, how, ready or {}).rows
 
 
 def columns_of(source: Input, names: Sequence[str]) -> list[str]:
@@ -129,10 +92,75 @@ def columns_of(source: Input, names: Sequence[str]) -> list[str]:
     return [name for name in names if name in own]
 
 
-def _table_of(source: Input, columns: Sequence[str], ready: Mapping[Link, DataFrame]) -> DataFrame | None:
-    """The table that holds these columns of ``source`` without a join, if there is one."""
+class _Evaluated(NamedTuple):
+    rows: DataFrame
+    is_join: bool = False
+    has_hot_values: bool = False
+
+    def as_input(self, spark_splits_skew: bool) -> tuple[DataFrame, bool]:
+        """The rows for the next join, and whether to salt them.
+
+        Profiling an earlier join means writing it. That is skipped if it showed no skew itself and
+        adaptive execution can split whatever appears.
+        """
+        if not self.is_join:
+            return self.rows, True
+        if spark_splits_skew and not self.has_hot_values:
+            return self.rows, False
+        return reusable(self.rows), True
+
+
+def _evaluate(source: Input, columns: list[str], how: str | None, ready: Mapping[Link, DataFrame]) -> _Evaluated:
     table = source.rows if isinstance(source, Module) else ready.get(source)
-    return table if table is not None and set(columns) <= set(table.columns) else None
+    if table is not None and set(columns) <= set(table.columns):
+        return _Evaluated(table.select(cols(columns)))
+    join_type = how or source.how
+    first = _evaluate(source.left, columns_of(source.left, columns) + source.left_columns, how, ready)
+    second = _evaluate(source.right, columns_of(source.right, columns) + source.right_columns, how, ready)
+    left, salt_left = first.as_input(spark_splits_skew=join_type in ("inner", "left"))
+    right, salt_right = second.as_input(spark_splits_skew=join_type in ("inner", "right"))
+    hot = _hot_values(left, right, source.on, salt_left, salt_right)
+    joined = _salted_join(left, right, source.on, join_type, *hot)
+    return _Evaluated(joined.select(cols(columns)), is_join=True, has_hot_values=any(hot))
+
+
+def _hot_values(
+    left: DataFrame, right: DataFrame, on: ColumnPairs, salt_left: bool, salt_right: bool
+) -> tuple[HotValues | None, HotValues | None]:
+    left_columns, right_columns = zip(*on)
+    saltable = _compares_exactly(left, right, on)
+    return (
+        HotValues.find(left, left_columns) if saltable and salt_left else None,
+        HotValues.find(right, right_columns) if saltable and salt_right else None,
+    )
+
+
+def _salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: ColumnPairs,
+    how: str,
+    hot_left: HotValues | None,
+    hot_right: HotValues | None,
+) -> DataFrame:
+    left_columns, right_columns = zip(*on)
+    salts = []
+    if hot_left:
+        left = hot_left.scatter(left, left_columns, "_left_salt")
+        right = hot_left.replicate(right, right_columns, "_right_copy")
+        salts.append(("_left_salt", "_right_copy"))
+    if hot_right:
+        right = hot_right.scatter(right, right_columns, "_right_salt")
+        left = hot_right.replicate(left, left_columns, "_left_copy")
+        salts.append(("_right_salt", "_left_copy"))
+
+    joined = left.join(right, equal_pairs([*on, *salts]), how)
+    for salt, copy in salts:
+        if how in ("left", "right", "full"):
+            # A replicated row has partners under some salt, so its unmatched copies are no padding.
+            joined = joined.where(f"{salt} IS NOT NULL OR {copy} = 0")
+        joined = joined.drop(salt, copy)
+    return joined
 
 
 def _filter_join(rows: DataFrame, columns: Sequence[str], values: Measured | DataFrame, how: str) -> DataFrame:

@@ -86,15 +86,15 @@ class KeySet:
         """All rows, with a column that says whether their key of ``module`` is in the set."""
         return mark_join(rows, [module.key], self.of(module), flag)
 
-    def holding_any(self, rows: DataFrame, modules: Sequence[Module]) -> DataFrame:
-        """The joined rows in which the key of at least one module is in the set.
+    def mark_any(self, rows: DataFrame, modules: Sequence[Module], flag: str) -> DataFrame:
+        """All joined rows, with a column that says whether the key of at least one module is in the set.
 
         A single join on "this key or that key" would be a nested loop, so each key gets its own.
         """
         flags = numbered("_holds", len(modules))
-        for module, flag in zip(modules, flags):
-            rows = self.mark(rows, module, flag)
-        return rows.where(" OR ".join(flags)).drop(*flags)
+        for module, own_flag in zip(modules, flags):
+            rows = self.mark(rows, module, own_flag)
+        return rows.withColumn(flag, F.expr(" OR ".join(flags))).drop(*flags)
 
     def with_presence(self, modules: Iterable[Module], flag: str) -> DataFrame:
         """All keys, with a column that says whether their module has a row for them."""

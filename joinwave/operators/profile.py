@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from joinwave.concurrency import side_by_side
 from joinwave.functions.columns import col, none_null, numbered, renamed, require_columns
 from joinwave.operators.deltas import module_delta
 from joinwave.operators.joins import evaluate
@@ -62,15 +63,15 @@ def join_fanout(link: Link) -> DataFrame:
 
 def prefilter_stats(modules: Iterable[Module], seeds: KeySet) -> DataFrame:
     """Per module, the seeds (``delta_count``) and the rows that they become (``prefilter_count``)."""
-    reports = [
-        module_delta(module, seeds, columns=[]).agg(
+
+    def report(module: Module) -> DataFrame:
+        return module_delta(module, seeds, columns=[]).agg(
             F.lit(module.name).alias("module"),
             F.lit(seeds.of(module).count).cast("long").alias("delta_count"),
             F.count("*").alias("prefilter_count"),
         )
-        for module in modules
-    ]
-    return aligned_union(*reports)
+
+    return aligned_union(*side_by_side(seeds.rows.sparkSession, report, modules))
 
 
 def savings_report(modules: Iterable[Module], affected: KeySet) -> DataFrame:

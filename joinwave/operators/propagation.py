@@ -11,18 +11,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from joinwave.errors import ConfigurationError, RoundLimitError
 from joinwave.functions.nodes import NodeNames
-from joinwave.operators.deltas import LinkDeltas
 from joinwave.operators.graph import Search
-from joinwave.operators.joins import equi_join, evaluate
-from joinwave.operators.keysets import KeySet, with_key_only_rows
+from joinwave.operators.keysets import KeySet
 from joinwave.operators.merge import aligned_union
-from joinwave.plans.model import Link, Workflow
-from joinwave.sources.scratch import Measured, materialize, reusable, scratch_scope
+from joinwave.operators.neighbours import as_graph, neighbour_rows
+from joinwave.plans.model import Workflow
+from joinwave.sources.scratch import Measured, materialize, scratch_scope
 from joinwave.sources.store import ResultStore
 
 logger = logging.getLogger(__name__)
@@ -81,12 +80,11 @@ def propagate(
         if saved and saved.has_begun():
             rows, found = saved.load()
         else:
-            joined = _rows_reached(workflow, seeds, stored, names) if stored else _joined_rows(workflow, seeds, names)
+            joined = neighbour_rows(workflow, seeds, stored or {})
             start = _start(seeds.whole(workflow.module_names), names, trace)
             rows, found = saved.begin(joined, start.rows) if saved else (materialize(joined), [start])
 
-        # Sharing a current row is mutual, but a stale stored row leads one way only.
-        with Search(rows if stored else _from_every_key(rows, workflow), found, mutual=not stored) as search:
+        with Search(as_graph(rows), found, mutual=not stored) as search:
             while not search.finished:
                 if max_rounds is not None and search.last_round >= max_rounds:
                     raise RoundLimitError(f"propagation was still finding keys in round {search.last_round}")
@@ -151,39 +149,3 @@ def _start(seeds: Measured, names: NodeNames, trace: bool) -> Measured:
     if trace:
         columns += [F.lit(None).cast("string").alias("via"), names.encode().alias("origin")]
     return Measured(seeds.rows.select(columns), seeds.count, seeds.size * (2 if trace else 1))
-
-
-def _joined_rows(workflow: Workflow, seeds: KeySet, names: NodeNames) -> DataFrame:
-    """The keys of each row of the full outer joins, as ``neighbours``."""
-    outputs = _without_copies(with_key_only_rows(workflow, seeds)).outputs
-    rows = [evaluate(link, link.keys, how="full").select(_nodes_of(link, names)) for link in outputs]
-    return aligned_union(*rows).where("array_size(neighbours) > 1")
-
-
-def _from_every_key(rows: Measured, workflow: Workflow) -> Measured:
-    """Each joined row once per ``node`` in it. Repeating rows as they are read keeps the table small."""
-    width = max(len(link.modules) for link in workflow.outputs)
-    repeated = rows.rows.selectExpr("explode(neighbours) AS node", "neighbours")
-    return Measured(repeated, width * rows.count, (width + 1) * rows.size)
-
-
-def _rows_reached(workflow: Workflow, seeds: KeySet, stored: Mapping[str, DataFrame], names: NodeNames) -> DataFrame:
-    """Each key as ``node``, with the keys of each row of the delta that it alone would give."""
-    real = _without_copies(workflow)
-    deltas = LinkDeltas(real, stored, left_join=partial(equi_join, how="left", salt_left=False))
-    parts = []
-    for module, seeded in zip(real.modules, with_key_only_rows(real, seeds).modules):
-        node = names.node(module.name, module.key).alias("node")
-        reached = deltas.of_rows({module: seeded.rows})
-        parts += [reached[link].select(node, _nodes_of(link, names)) for link in real.outputs if link in reached]
-    return aligned_union(*parts)
-
-
-def _without_copies(workflow: Workflow) -> Workflow:
-    """The workflow over distinct key projections, so that repeated rows do not multiply."""
-    return workflow.with_rows(lambda module: reusable(workflow.key_projection(module).distinct()), concurrently=True)
-
-
-def _nodes_of(link: Link, names: NodeNames) -> Column:
-    nodes = [names.node(module.name, module.key) for module in link.modules]
-    return F.array_compact(F.array(*nodes)).alias("neighbours")

@@ -19,7 +19,7 @@ from joinwave.functions.nodes import NodeNames
 from joinwave.operators.deltas import delta_join
 from joinwave.operators.diff import changeset
 from joinwave.operators.impact import affected_in_views
-from joinwave.operators.joins import anti_join, columns_of, evaluate, mark_join, semi_join
+from joinwave.operators.joins import columns_of, evaluate, mark_join
 from joinwave.operators.keysets import KeySet
 from joinwave.operators.merge import aligned_union, merge_distinct
 from joinwave.plans.model import Input, Link, Module, View, Workflow
@@ -83,13 +83,12 @@ def split_stored_rows(view: View, affected: KeySet) -> tuple[DataFrame, DataFram
     # A sound view has no row without an anchor's key, but a stored table need not be sound.
     parts = [(view.stored.where(has_anchor), anchors), (view.stored.where(~has_anchor), others)]
 
-    kept, dropped = [], []
+    marked = []
     for rows, modules in parts if others else [(view.stored, anchors)]:
         rows = rows.withColumn("_node", F.coalesce(*[names.node(module.name, module.key) for module in modules]))
         nodes = affected.whole(module.name for module in modules).transform(lambda keys: keys.select(names.encode()))
-        kept.append(anti_join(rows, ["_node"], nodes))
-        dropped.append(semi_join(rows, ["_node"], nodes))
-    return aligned_union(*kept).drop("_node"), aligned_union(*dropped).drop("_node")
+        marked.append(mark_join(rows, ["_node"], nodes, "_replaced").drop("_node"))
+    return _split(aligned_union(*marked))
 
 
 def replace_affected(view: View, affected: KeySet) -> Refresh:
@@ -110,12 +109,8 @@ def refresh_inner_view(view: View, seeds: KeySet) -> Refresh:
     """
     if any(link.how != "inner" for link in view.link.links):
         raise WorkflowError(f"{view.name} has an outer join; use refresh_view")
-    modules = view.link.modules
-    return Refresh(
-        kept=reduce(seeds.exclude, modules, view.stored),
-        dropped=seeds.holding_any(view.stored, modules),
-        added=_rows_holding_seeds(view.link, seeds, view.columns),
-    )
+    kept, dropped = _split(seeds.mark_any(view.stored, view.link.modules, "_replaced"))
+    return Refresh(kept, dropped, _rows_holding_seeds(view.link, seeds, view.columns))
 
 
 def refresh_pair_view(view: View, seeds: KeySet) -> Refresh:
@@ -128,31 +123,25 @@ def refresh_pair_view(view: View, seeds: KeySet) -> Refresh:
     if len(link.modules) != 2 or not set(link.join_columns) <= set(view.stored.columns):
         raise WorkflowError(f"{view.name} must join two modules and keep its join columns; use refresh_view")
     names = numbered("_join_value", len(link.on))
-    stored = view.stored.withColumns(
+    stored = seeds.mark_any(view.stored, link.modules, "_seed").withColumns(
         {name: F.coalesce(col(left), col(right)) for name, (left, right) in zip(names, link.on)}
     )
     sides = {link.left: link.left_columns, link.right: link.right_columns}
-    old_values = seeds.holding_any(stored, link.modules).select(names)
     new_values = [seeds.restrict(side.rows, side).select(renamed(sides[side], names)) for side in sides]
-    values = materialize(merge_distinct(old_values, *new_values).dropna())
+    values = materialize(merge_distinct(stored.where("_seed").select(names), *new_values).dropna())
 
-    def replaced(rows: DataFrame, columns: Sequence[str], modules: Sequence[Module]) -> DataFrame:
+    def split(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         # A seed's row with a null join value is found by its key alone.
-        flags = numbered("_seed", len(modules))
-        for module, flag in zip(modules, flags):
-            rows = seeds.mark(rows, module, flag)
-        rows = mark_join(rows, columns, values, "_value")
-        return rows.where(" OR ".join(["_value", *flags])).drop("_value", *flags)
+        marked = mark_join(rows, columns, values, "_joined_again")
+        return _split(marked.withColumn("_replaced", F.expr("_seed OR _joined_again")).drop("_seed", "_joined_again"))
 
     def replaced_part(side: Module) -> DataFrame:
         rows = evaluate(side, columns_of(side, [*view.columns, *link.join_columns]))
-        return reusable(replaced(rows, sides[side], [side]))
+        _, replaced = split(seeds.mark(rows, side, "_seed"), sides[side])
+        return reusable(replaced)
 
-    return Refresh(
-        kept=anti_join(reduce(seeds.exclude, link.modules, stored), names, values).drop(*names),
-        dropped=replaced(stored, names, link.modules).drop(*names),
-        added=evaluate(_over(link, replaced_part), view.columns),
-    )
+    kept, dropped = split(stored, names)
+    return Refresh(kept.drop(*names), dropped.drop(*names), evaluate(_over(link, replaced_part), view.columns))
 
 
 def upsert(copy: DataFrame, module: Module, seeds: KeySet) -> DataFrame:
@@ -161,6 +150,10 @@ def upsert(copy: DataFrame, module: Module, seeds: KeySet) -> DataFrame:
     return seeds.exclude(copy, module).unionByName(current)
 
 
+def _split(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return marked.where("NOT _replaced").drop("_replaced"), marked.where("_replaced").drop("_replaced")
+
+
 def _over(link: Link, rows_of: Callable[[Module], DataFrame]) -> Link:
     return Workflow(link).with_rows(rows_of, concurrently=True).outputs[0]
 

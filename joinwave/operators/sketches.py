@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joinwave.functions.columns import col
+from joinwave.operators.joins import lookup_join
 from joinwave.operators.merge import aligned_union
-from joinwave.sources.scratch import Measured, materialize
+from joinwave.sources.scratch import Measured
 
 # 2^14 registers give a relative standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
@@ -51,9 +52,9 @@ def bloom_prefilter(rows: DataFrame, column: str, keys: Measured) -> DataFrame:
     bloom = keys.rows.groupBy(_word_of(key, words).alias("_word")).agg(F.bit_or(_bits_of(key)).alias("_bits"))
 
     value = col(column)
-    all_bits_set = _bits_of(value).bitwiseAND(F.bitwise_not("_bits")) == 0
-    may_match = (_word_of(value, words) == F.col("_word")) & all_bits_set
-    return rows.where(value.isNotNull()).join(materialize(bloom).for_join(), may_match, "left_semi")
+    probes = rows.where(value.isNotNull()).withColumn("_probe", _word_of(value, words))
+    probed = lookup_join(probes, bloom, [("_probe", "_word")], "inner")
+    return probed.where(_bits_of(value).bitwiseAND(F.bitwise_not("_bits")) == 0).drop("_probe", "_word", "_bits")
 
 
 def frequent_values(tables: Iterable[tuple[DataFrame, Sequence[str]]], min_share: float) -> DataFrame:

@@ -1,8 +1,7 @@
 """Workflow documents as tables: their actions, join steps, column pairs and problems.
 
 A document is a JSON object that lists actions; the steps of its ``Join`` actions are the links of
-a workflow. Everything here works within a document's own row, so any number of documents is
-handled without a shuffle.
+a workflow. Everything here works within a document's own row, so nothing is joined or grouped.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinwave.plans.model import JOIN_TYPES
+from joinwave.sources.scratch import input_bytes
 
 # The fields of a workflow document.
 DOCUMENT_FIELDS = """
@@ -25,6 +25,9 @@ DOCUMENT_FIELDS = """
             JoinType string>>>>
 """
 
+# Spark's default size of a file split.
+_SPLIT_BYTES = 128 * 1024 * 1024
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -65,11 +68,10 @@ def parse_documents(texts: DataFrame, name: str = "workflow", text: str = "docum
     mark = F.sha2(F.col(text), 256)
     wrapped = F.concat(F.lit('{"items": ['), F.col(text), F.lit(', {"_mark": "'), mark, F.lit('"}]}'))
     schema = f"items array<struct<{DOCUMENT_FIELDS}, _mark string>>, _malformed string"
-    content = F.struct(
-        F.from_json(wrapped, schema, _STRICT_JSON).alias("json"), mark.alias("mark")
-    )
+    content = F.struct(F.from_json(wrapped, schema, _STRICT_JSON).alias("json"), mark.alias("mark"))
     readable = "json._malformed IS NULL AND get(json.items, 0) IS NOT NULL AND get(json.items, 1)._mark = mark"
-    return _documents(texts, F.col(name), content, readable, "get(json.items, 0).AdditionalAttributes")
+    actions = "get(json.items, 0).AdditionalAttributes"
+    return _documents(_on_all_cores(texts.select(name, text)), F.col(name), content, readable, actions)
 
 
 def list_actions(documents: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def list_actions(documents: DataFrame) -> DataFrame:
 
 def with_join_steps(documents: DataFrame) -> DataFrame:
     """``workflow``, ``readable`` and ``steps``, the array of each document's join steps in order."""
-    return documents.select("workflow", "readable", F.expr(_JOIN_STEPS).alias("steps"))
+    return documents.select("workflow", "readable", _once(F.expr(_JOIN_STEPS)).alias("steps"))
 
 
 def join_steps(documents: DataFrame) -> DataFrame:
@@ -151,7 +153,7 @@ def with_problems(documents: DataFrame) -> DataFrame:
         "forward_reference": some_step(looks_forward),
     }
     problems = F.array_compact(F.array(*[F.when(failed, problem) for problem, failed in checks.items()]))
-    return with_join_steps(documents).select("workflow", "steps", problems.alias("problems"))
+    return with_join_steps(documents).select("workflow", "steps", _once(problems).alias("problems"))
 
 
 def find_problems(documents: DataFrame) -> DataFrame:
@@ -163,8 +165,18 @@ def _pairable(left: Column, right: Column) -> Column:
     return F.coalesce((F.array_size(left) > 0) & (F.array_size(left) == F.array_size(right)), F.lit(False))
 
 
+def _on_all_cores(texts: DataFrame) -> DataFrame:
+    """JSON compresses so well that a table with too few splits can still hold minutes of parsing."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(cores) if input_bytes(texts) < cores * _SPLIT_BYTES else texts
+
+
+def _once(value: Column) -> Column:
+    """Passing a value through a generator makes Spark compute it once per row, not once per use."""
+    return F.explode(F.array(value))
+
+
 def _documents(source: DataFrame, name: Column, content: Column, readable: str, actions: str) -> DataFrame:
-    # Passing the content through a generator makes Spark parse each document once, not once per use.
-    parsed = source.select(name.alias("workflow"), F.inline(F.array(content)))
+    parsed = source.select(name.alias("workflow"), _once(content).alias("content")).select("workflow", "content.*")
     checked = parsed.withColumn("readable", F.coalesce(F.expr(readable), F.lit(False)))
     return checked.select("workflow", "readable", F.when(F.col("readable"), F.expr(actions)).alias("actions"))

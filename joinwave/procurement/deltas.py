@@ -115,8 +115,8 @@ def harvest_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """All keys of the stored portfolio rows that hold a changed key."""
     platform = Procurement(spark, data_dir)
     portfolio = platform.portfolio
-    touched = platform.changes(portfolio).holding_any(platform.view(portfolio).stored, portfolio.modules)
-    return keysets.harvest_keys(touched, portfolio.modules)
+    rows = platform.changes(portfolio).mark_any(platform.view(portfolio).stored, portfolio.modules, "touched")
+    return keysets.harvest_keys(rows.where("touched"), portfolio.modules)
 
 
 def accumulate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from joinwave.concurrency import side_by_side
 from joinwave.jobs import views
 from joinwave.operators import refresh
+from joinwave.operators.diff import apply_changeset
 from joinwave.operators.impact import affected_keys
 from joinwave.operators.merge import aligned_union
 from joinwave.plans.model import Link, View, Workflow
@@ -43,6 +44,12 @@ def refresh_changeset(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _published(out_dir, "portfolio_changes", portfolio_refresh(Procurement(spark, data_dir)).changeset())
 
 
+def changeset_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring a copy of the portfolio view up to date from the published change set alone."""
+    changes = refresh_changeset(spark, data_dir, out_dir)
+    return apply_changeset(Procurement(spark, data_dir).tables["portfolio_view"], changes)
+
+
 def refresh_inner_view(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the billing view with the rows of changed contracts and spend objects replaced."""
     platform = Procurement(spark, data_dir)

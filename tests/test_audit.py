@@ -68,6 +68,13 @@ def test_a_diff_counts_copies_and_matches_null_keys(snapshots):
     assert bag(diff.disagreements(*snapshots, ["id"])) == bag(expected)
 
 
+def test_a_changeset_turns_either_snapshot_into_the_other(snapshots, any_size):
+    old, new = snapshots
+    doubled = new.union(new)
+    assert bag(diff.apply_changeset(old, diff.changeset(old, doubled))) == bag(doubled)
+    assert bag(diff.apply_changeset(doubled, diff.changeset(doubled, old))) == bag(old)
+
+
 def test_drift_compares_sets_of_values_per_column(snapshots, any_size):
     assert bag(diff.column_drift(*snapshots, ["id"])) == bag([("a", 4, 2), ("b", 4, 1)])
 

@@ -35,7 +35,7 @@ def test_link_deltas_equal_their_definition(spark, shape):
     workflow = world.workflow(spark)
     delta = LinkDeltas(workflow).of_keys(world.seed_set(spark))[workflow.outputs[0]]
     expected = brute_force.delta(world.tree, world.new, world.seeds, stored={})
-    assert bag(delta) == bag(set(brute_force.as_tuples(expected, delta.columns)))
+    assert bag(delta) == bag(brute_force.as_tuples(expected, delta.columns))
 
 
 def test_stored_inputs_are_used_stale_as_they_are(spark, any_size):

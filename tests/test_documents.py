@@ -101,12 +101,12 @@ def test_a_target_is_stale_only_above_a_module_with_changes(spark):
     assert bag(stale) == bag([("flow", "t", 1, 2), ("flow", "u", 2, 6)])
 
 
-def test_documents_are_parsed_once_and_never_shuffled(spark, data_root):
+def test_documents_are_parsed_once_and_never_joined_or_grouped(spark, data_root):
     texts = spark.read.parquet(str(data_root / "sf0.001" / "workflow_docs.parquet"))
     for report in documents.find_problems, documents.join_steps, lineage.source_tables:
         plan = physical_plan(report(documents.parse_documents(texts)))
         assert plan.count("from_json") == 1
-        assert "Exchange" not in plan
+        assert plan.count("Exchange") == plan.count("Exchange RoundRobinPartitioning") == 1
 
 
 def test_a_file_gives_the_same_join_as_python(spark, catalog, tmp_path):

@@ -76,6 +76,7 @@ SQL_OF_JOB = {
     views.impacted_rows: views_sql.IMPACTED_PORTFOLIO_ROWS,
     views.refresh_view: views_sql.REFRESHED_PORTFOLIO,
     views.refresh_changeset: views_sql.PORTFOLIO_CHANGESET,
+    views.changeset_replay: views_sql.REFRESHED_PORTFOLIO,
     views.refresh_inner_view: views_sql.REFRESHED_BILLING,
     views.refresh_new_columns: views_sql.WIDENED_SOURCING,
     views.refresh_all_views: views_sql.JOINT_REFRESH_COUNTS,

@@ -4,10 +4,11 @@ from collections import Counter
 
 import pytest
 
-from joinwave import ResultStore, Workflow, propagate
+from joinwave import Link, Module, ResultStore, Workflow, propagate
 from joinwave.errors import ConfigurationError, RoundLimitError
 from joinwave.operators.graph import Search
 from joinwave.operators.groups import KeyGroups, seed_reach
+from joinwave.operators.neighbours import neighbour_rows
 from joinwave.settings import HOT_VALUE_ROWS
 from joinwave.sources.scratch import materialize, write_scratch
 from joinwave.sources.store import Draft
@@ -29,19 +30,33 @@ def test_a_trace_follows_the_smallest_key_of_the_round_before(spark, any_size):
     assert result.last_round == max(hops.values()) + 1
 
 
-def test_stored_inputs_give_the_keys_of_repeated_link_deltas(spark, any_size):
-    world = brute_force.World(brute_force.SHAPES["left_deep"])
-    stored = {"ab": brute_force.evaluate(world.tree.left, world.old)}
+@pytest.mark.parametrize("shape", ["left_deep", "bushy"])
+def test_stored_inputs_give_the_keys_of_repeated_link_deltas(spark, any_size, shape):
+    world = brute_force.World(brute_force.SHAPES[shape])
+    # Half of the changes go unlogged, so that stored rows hold deleted keys that are no seeds.
+    world.seeds = set(sorted(world.seeds)[::2])
+    sides = [side for side in (world.tree.left, world.tree.right) if isinstance(side, brute_force.Join)]
+    stored = {side.name: brute_force.evaluate(side, world.old) for side in sides}
     found = dict.fromkeys(world.seeds, 0)
-    for number in range(1, 50):
+    for number in range(1, 25):
         for row in brute_force.delta(world.tree, world.new, set(found), stored):
-            found = dict.fromkeys(brute_force.held_keys(row), number) | found
+            found.update(dict.fromkeys(brute_force.held_keys(row) - found.keys(), number))
 
-    tables = {"ab": brute_force.text_table(spark, stored["ab"], brute_force.all_columns(world.tree.left))}
+    tables = {
+        side.name: brute_force.text_table(spark, stored[side.name], brute_force.all_columns(side)) for side in sides
+    }
     result = propagate(world.workflow(spark), world.seed_set(spark), stored=tables)
     assert bag(result.keys) == bag((*key, number) for key, number in found.items())
 
 
+def test_a_many_to_many_link_is_multiplied_out_only_where_the_seeds_reach(spark):
+    kinds = "if(id < 3, 'changed', 'other')"
+    left = Module("left", spark.range(20_000).selectExpr("id AS left_id", f"{kinds} AS left_kind"), "left_id")
+    right = Module("right", spark.range(20_000).selectExpr("id AS right_id", f"{kinds} AS right_kind"), "right_id")
+    workflow = Workflow(Link("all_pairs", left, right, [("left_kind", "right_kind")]))
+    assert neighbour_rows(workflow, key_set(spark, left=[0]), stored={}).count() == 9
+
+
 def test_growth_ends_with_the_first_round_that_finds_nothing(spark):
     growth = propagate(Workflow(small_portfolio(spark)), key_set(spark, project=["p1"])).growth()
     assert bag(growth.where("module = 'contract'").drop("module")) == bag(
