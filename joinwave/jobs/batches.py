@@ -36,7 +36,7 @@ def catch_up(
     """
     saved = store.latest()
     cutoff = datetime.fromisoformat(saved.state["cutoff"]) if "cutoff" in saved.state else since
-    changes = usable_changes(logs, cutoff, before and _midnight(before))
+    changes = usable_changes(logs, cutoff, before and day_window(before)[0])
     pending = changes.select(F.to_date("update_ts").alias("batch_day"), "module", "pk")
 
     with scratch_scope(store.spark):
@@ -48,12 +48,14 @@ def catch_up(
             with store.next_version() as draft:
                 keys = keys_of(day).select(F.lit(day).alias("batch_day"), "module", "pk")
                 draft.append(BATCH_TABLE, keys, partition=day.isoformat())
-                draft.state["cutoff"] = _midnight(day + timedelta(days=1)).isoformat()
+                draft.state["cutoff"] = day_window(day)[1].isoformat()
     return store.read(BATCH_TABLE) if days or BATCH_TABLE in saved else pending.limit(0)
 
 
-def _midnight(day: date) -> datetime:
-    return datetime.combine(day, time.min)
+def day_window(day: date) -> tuple[datetime, datetime]:
+    """A day's first midnight and the next. The last day of the calendar, a common placeholder, has no next."""
+    start = datetime.combine(day, time.min)
+    return start, datetime.max if day == date.max else start + timedelta(days=1)
 
 
 def _separate_search(workflow: Workflow, seeds: DataFrame) -> Callable[[date], DataFrame]:

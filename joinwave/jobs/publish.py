@@ -21,12 +21,15 @@ GROWTH_TABLE = "key_growth"
 
 
 def result_tables(
-    workflow: Workflow, affected: KeySet, stored: Mapping[str, DataFrame] | None = None
+    workflow: Workflow, affected: KeySet, stored: Mapping[str, DataFrame] | None = None, keys_only: bool = False
 ) -> dict[str, DataFrame]:
-    """Each module's affected keys under its name, and each link's key combinations as ``merged_<link>``."""
+    """Each module's affected keys under its name, and each link's delta as ``merged_<link>``.
+
+    A delta has the distinct rows of its key and join columns, or of its ``keys_only``.
+    """
     tables = {name: affected.of(module).rows for name, module in workflow.modules_by_name.items()}
     for link, delta in LinkDeltas(workflow, stored).of_keys(affected).items():
-        tables[f"merged_{link.name}"] = delta.select(cols(link.keys)).distinct()
+        tables[f"merged_{link.name}"] = (delta.select(cols(link.keys)) if keys_only else delta).distinct()
     return tables
 
 

@@ -96,6 +96,13 @@ class Branches:
         return materialize(affected.restrict(parent.rows, parent).select(renamed(branch.near.columns, names)))
 
 
+def leaf_names(graph: KeyGraph) -> list[str]:
+    """The modules at the ends of branches: their rows point at one key, and nothing points at them."""
+    branches = _outermost_first(graph)
+    parents = [branch.near.module for branch in branches]
+    return [branch.far.module.name for branch in branches if branch.far.module not in parents]
+
+
 def _outermost_first(graph: KeyGraph) -> list[Tie]:
     roles = Counter(module.name for module in graph.modules)
     branches: list[Tie] = []

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from joinwave.errors import WorkflowError
 from joinwave.functions.columns import col, cols
+from joinwave.operators.branches import leaf_names
 from joinwave.operators.impact import affected_keys
 from joinwave.operators.joins import columns_of, evaluate, mark_join
 from joinwave.operators.keysets import KeySet, harvest_keys
 from joinwave.operators.merge import aligned_union, merge_distinct
+from joinwave.operators.ties import KeyGraph
 from joinwave.plans.model import Module, View, Workflow
 from joinwave.sources.scratch import materialize, reusable, write_scratch
 
@@ -25,7 +27,8 @@ def estimate_affected_share(workflow: Workflow, seeds: KeySet, sample_rows: int
     sampled, which leaves the spread itself exact. The standard error is 0 for other modules, and
     for a leaf at most ``50 / sqrt(sample_rows)`` points.
     """
-    thinned = {leaf: _thinned(workflow, leaf, seeds, sample_rows) for leaf in _leaves(workflow)}
+    leaves = [workflow.modules_by_name[name] for name in leaf_names(KeyGraph.of(workflow))]
+    thinned = {leaf: _thinned(workflow, leaf, seeds, sample_rows) for leaf in leaves}
     affected = affected_keys(workflow.with_rows(lambda module: thinned.get(module, module.rows)), seeds)
 
     counts = []
@@ -83,28 +86,6 @@ def _is_sampled(identity: list[Column], wanted: int, total: int) -> Column:
     return F.pmod(F.xxhash64(*identity), F.lit(_HASH_RANGE)) < _HASH_RANGE * wanted // max(total, wanted)
 
 
-def _leaves(workflow: Workflow) -> list[Module]:
-    """The modules that take part in a single link, which joins them to another module's key."""
-    leaves = []
-    for module in workflow.modules:
-        partners = [
-            (near_columns, far, far_columns)
-            for link in workflow.links
-            for near, near_columns, far, far_columns in (
-                (link.left, link.left_columns, link.right, link.right_columns),
-                (link.right, link.right_columns, link.left, link.left_columns),
-            )
-            for role in near.modules
-            if role.name == module.name and columns_of(role, near_columns)
-        ]
-        if len(partners) == 1:
-            _, far, far_columns = partners[0]
-            if any(partner.key in far_columns for partner in far.modules):
-                leaves.append(module)
-    # Two modules joined key to key are each other's only partner, and one must stay whole.
-    return [leaf for leaf in leaves if not any(link.left is leaf and link.right in leaves for link in workflow.links)]
-
-
 def _thinned(workflow: Workflow, leaf: Module, seeds: KeySet, sample_rows: int) -> DataFrame:
     """All rows that can pass a change on, and a sample of the others, marked ``_sampled``."""
     rows = workflow.key_projection(leaf)

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from joinwave.functions.columns import cols
 from joinwave.functions.nodes import NodeNames
 from joinwave.operators.joins import columns_of, equi_join
+from joinwave.operators.merge import aligned_union
 from joinwave.plans.model import Input, Module, View, Workflow
-from joinwave.sources.scratch import reusable, write_scratch
+from joinwave.sources.scratch import input_bytes, reusable
 
 
 @dataclass(frozen=True)
@@ -79,22 +80,23 @@ class KeyGraph:
     def of(cls, workflow: Workflow, views: Sequence[View] = ()) -> KeyGraph:
         """The graph of a workflow's links and of the stored rows of some views.
 
-        Where a condition draws on several modules of one input, the value combinations that occur
-        together become further rows of one of those modules, tied to it by its key.
+        Where a condition draws on several modules of one input, the largest of them stands for all
+        and borrows the others' columns.
         """
         ties: list[Tie] = []
+        widened: dict[Module, list[DataFrame]] = {}
         for link in workflow.with_rows(workflow.key_projection).links:
             ends = []
             for side, columns in (link.left, link.left_columns), (link.right, link.right_columns):
-                *others, owner = _owners(side, columns)
+                owner, *others = _owners(side, columns)
                 if others:
-                    combined = replace(owner, rows=write_scratch(_combinations(side, [owner.key, *columns])))
-                    ties.append(Tie(End(owner, (owner.key,)), End(combined, (owner.key,))))
-                    owner = combined
+                    owner = max(owner, *others, key=lambda module: input_bytes(module.rows))
+                    widened.setdefault(owner, []).append(_borrowing(owner, side, [*owner.columns, *columns]))
                 ends.append(End(owner, tuple(columns)))
             if not Tie(*ends).is_among(ties):
                 ties.append(Tie(*ends))
-        return cls(ties, [StoredKeys(view.stored, view.link.modules) for view in views])
+        rows = {owner: reusable(aligned_union(*parts)) for owner, parts in widened.items()}
+        return cls(ties, []).with_rows(rows, [StoredKeys(view.stored, view.link.modules) for view in views])
 
     @property
     def modules(self) -> list[Module]:
@@ -131,13 +133,20 @@ def _owners(source: Input, columns: Sequence[str]) -> list[Module]:
     return [module for module in source.modules if columns_of(module, columns)]
 
 
-def _combinations(source: Input, columns: Sequence[str]) -> DataFrame:
-    """The distinct values that ``columns`` take together, joining only the modules between them."""
+def _borrowing(owner: Module, source: Input, columns: Sequence[str]) -> DataFrame:
+    """The values that ``columns`` take together, keeping all rows of ``owner``.
+
+    Only the modules on the way between the columns are joined, each with its distinct values.
+    """
     if isinstance(source, Module):
-        return source.rows.select(cols(columns)).distinct()
-    on_left, on_right = columns_of(source.left, columns), columns_of(source.right, columns)
-    if not on_left or not on_right:
-        return _combinations(source.left if on_left else source.right, columns)
-    left = reusable(_combinations(source.left, on_left + source.left_columns))
-    right = reusable(_combinations(source.right, on_right + source.right_columns))
-    return equi_join(left, right, source.on, "inner").select(cols(columns)).distinct()
+        rows = source.rows
+    else:
+        on_left, on_right = columns_of(source.left, columns), columns_of(source.right, columns)
+        if not on_left or not on_right:
+            return _borrowing(owner, source.left if on_left else source.right, columns)
+        left = _borrowing(owner, source.left, on_left + source.left_columns)
+        right = _borrowing(owner, source.right, on_right + source.right_columns)
+        how = "left" if owner in source.left.modules else "right" if owner in source.right.modules else "inner"
+        rows = equi_join(left, right, source.on, how)
+    rows = rows.select(cols(columns))
+    return rows if owner in source.modules else reusable(rows.distinct())

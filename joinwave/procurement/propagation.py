@@ -25,6 +25,7 @@ from joinwave.procurement.platform import (
     Procurement,
     result_store,
 )
+from joinwave.sources.scratch import scratch_scope
 
 
 def affected_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +101,9 @@ def publish_results(spark: SparkSession, data_dir: str, out_dir: str | None = No
     sourcing = Link("sourcing", projects, suppliers, platform.sourcing.on)
     portfolio = Link("portfolio", sourcing, contracts, BY_PROJECT)
     workflow = Workflow(portfolio)
-    tables = result_tables(workflow, impact.affected_keys(workflow, platform.changes(workflow)))
-    published = result_store(spark, out_dir, "publish_results").publish(tables)
+    with scratch_scope(spark):
+        tables = result_tables(workflow, impact.affected_keys(workflow, platform.changes(workflow)), keys_only=True)
+        published = result_store(spark, out_dir, "publish_results").publish(tables)
     rows = [published.read(name).withColumn("result_name", F.lit(name)) for name in tables]
     return aligned_union(*rows).select("result_name", *portfolio.keys)
 

@@ -63,7 +63,7 @@ def test_a_run_publishes_everything_or_nothing(deployment):
 
     for _ in range(2):
         assert deployment.run("run", "--ignore-stored") == SUCCESS
-        assert bag(store.read("merged_portfolio")) == bag([("p5", "s3", "c6")])
+        assert bag(store.read("merged_portfolio")) == bag([("p5", "s3", "s3", "c6", "p5")])
     assert bag(store.read(deployment.name("supplier"))) == bag([("s3",)])
     assert store.read("key_growth").count() == 6
 
