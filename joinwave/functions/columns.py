@@ -44,6 +44,11 @@ def none_null(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
+def any_not_null(names: Iterable[str]) -> Column:
+    """True where at least one of the named columns has a value."""
+    return F.expr(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
 def equal_pairs(pairs: Iterable[tuple[str, str]], null_matches_null: bool = False) -> Column:
     """The condition of an equi-join on pairs of column names."""
     equals = "<=>" if null_matches_null else "="

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joinwave.concurrency import side_by_side
-from joinwave.functions.columns import col, cols, none_null, numbered, quoted, renamed
+from joinwave.functions.columns import any_not_null, col, cols, none_null, numbered, quoted, renamed
 from joinwave.operators.families import with_several_values
 from joinwave.operators.joins import semi_join
 from joinwave.operators.keysets import KeySet
@@ -50,24 +50,24 @@ class Branches:
         core_stored: list[StoredKeys] = []
         stored = list(self._graph.stored)
         for module, branch in self._modules_to_cut():
-            holding = [rows for rows in stored if module.key in rows.keys]
+            holding = [rows for rows in stored if rows.holds(module)]
             digests = merge_distinct(
                 _digests(seeds.of(module).rows, module.key, module),
                 *_with_several_parents(module, branch, holding),
                 *[_digests(core_rows[below.far.module], _pointer(below), module) for below in self._below(module)],
-                *[_digests(rows.rows, module.key, module) for rows in core_stored if module.key in rows.keys],
+                *[_digests(rows.rows, module.key, module) for rows in core_stored if rows.holds(module)],
             )
             tables = [module.rows, *[rows.rows.select(cols(rows.keys)) for rows in holding]]
             core_rows[module], *kept = _rows_with_digests(tables, module, digests)
             core_stored += [StoredKeys(part, rows.modules) for part, rows in zip(kept, holding)]
-            stored = _without(stored, module)
+            stored = [rest for rows in stored if len((rest := rows.without(module)).modules) > 1]
         return self._graph.with_rows(core_rows, stored + core_stored)
 
     def fill_in(self, affected: KeySet) -> KeySet:
         """Add to the affected keys of the core all keys below them."""
         for branch in reversed(self._branches):
             parent, child = branch.modules
-            stored = [rows.rows for rows in self._graph.stored if {parent.key, child.key} <= set(rows.keys)]
+            stored = [rows.rows for rows in self._graph.stored if rows.holds(parent) and rows.holds(child)]
             below = [
                 affected.of(child).rows,
                 semi_join(child.rows, branch.far.columns, self._affected_values(branch, affected)),
@@ -135,16 +135,17 @@ def _digests(rows: DataFrame, column: str, module: Module) -> DataFrame:
 
 def _with_several_parents(child: Module, branch: Tie | None, stored: Sequence[StoredKeys]) -> list[DataFrame]:
     """The digests of keys whose current and stored rows lead anywhere but to a single parent."""
-    parent_key = branch and branch.near.module.key
-    found = []
+    found, with_parent = [], []
     for rows in stored:
         # A stored row without the parent's key ties the child straight to its other keys.
-        if others := [quoted(key) for key in rows.keys if key not in (parent_key, child.key)]:
-            orphans = rows.rows.where(~none_null([parent_key])) if parent_key in rows.keys else rows.rows
-            found.append(_digests(orphans.dropna("all", subset=others), child.key, child))
+        orphans, others = rows.rows, rows.without(child)
+        if branch is not None and rows.holds(parent := branch.near.module):
+            with_parent.append((rows.rows, parent.key))
+            orphans, others = orphans.where(~none_null([parent.key])), others.without(parent)
+        if others.keys:
+            found.append(_digests(orphans.where(any_not_null(others.keys)), child.key, child))
     if branch is not None:
-        pointers = [(child.rows, _pointer(branch))]
-        pointers += [(rows.rows, parent_key) for rows in stored if parent_key in rows.keys]
+        pointers = [(child.rows, _pointer(branch)), *with_parent]
         pairs = [
             rows.where(none_null([child.key, pointer])).select(
                 _digest(child.key, child).alias("digest"), _digest(pointer, branch.near.module).alias("value")
@@ -163,11 +164,3 @@ def _rows_with_digests(tables: Sequence[DataFrame], module: Module, digests: Dat
         return write_scratch(semi_join(rows, ["_digest"], wanted).drop("_digest").distinct())
 
     return side_by_side(digests.sparkSession, write_rows, tables)
-
-
-def _without(stored: Sequence[StoredKeys], dropped: Module) -> list[StoredKeys]:
-    """The stored rows without one module's key, as far as they still tie anything together."""
-    rest = [
-        StoredKeys(rows.rows, [module for module in rows.modules if module.key != dropped.key]) for rows in stored
-    ]
-    return [rows for rows in rest if len(rows.modules) > 1]

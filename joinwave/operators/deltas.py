@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from joinwave.concurrency import side_by_side
 from joinwave.functions.columns import col, cols, equal_pairs, none_null, numbered, renamed, require_columns
-from joinwave.operators.joins import ColumnPairs, anti_join, columns_of, equi_join, evaluate, semi_join
+from joinwave.operators.joins import ColumnPairs, anti_join, columns_of, equi_join, semi_join
 from joinwave.operators.keysets import KeySet, harvest_keys
 from joinwave.operators.merge import aligned_union
 from joinwave.plans.model import Input, Link, Module, Workflow
@@ -27,7 +27,7 @@ def narrow_to_partners(table: DataFrame, delta: DataFrame, on: ColumnPairs) -> D
     return table if is_small_input(table) else _partners(table, delta, on).rows
 
 
-def delta_join(delta: DataFrame, table: DataFrame, on: ColumnPairs, how: str = "left") -> DataFrame:
+def delta_join(delta: Measured | DataFrame, table: DataFrame, on: ColumnPairs, how: str = "left") -> DataFrame:
     """Join changed rows to a whole table, keeping those without a match unless ``how`` is inner.
 
     Spark cannot broadcast the preserved side of an outer join and would shuffle the whole table.
@@ -35,8 +35,8 @@ def delta_join(delta: DataFrame, table: DataFrame, on: ColumnPairs, how: str = "
     and for a large delta the table is narrowed first.
     """
     if is_small_input(table):
-        return delta.join(table, equal_pairs(on), how)
-    changed = materialize(delta)
+        return _rows(delta).join(table, equal_pairs(on), how)
+    changed = delta if isinstance(delta, Measured) else materialize(delta)
     if changed.is_small:
         matched = changed.for_join().join(table, equal_pairs(on))
         if how == "inner":
@@ -52,12 +52,12 @@ def delta_join(delta: DataFrame, table: DataFrame, on: ColumnPairs, how: str = "
     return equi_join(changed.rows, partners.rows, on, how)
 
 
-def prefilter(changed: DataFrame, table: DataFrame, key: str, table_key: str | None = None) -> DataFrame:
+def prefilter(changed: Measured | DataFrame, table: DataFrame, key: str, table_key: str | None = None) -> DataFrame:
     """Attach a table's columns to changed keys. A key that the table lacks is kept, with nulls.
 
     The columns of ``changed`` come first and win over table columns of the same name.
     """
-    attached = [name for name in table.columns if name not in changed.columns]
+    attached = [name for name in table.columns if name not in _rows(changed).columns]
     lookup = table.select(col(table_key or key).alias("_table_key"), *cols(attached))
     return delta_join(changed, lookup, [(key, "_table_key")]).drop("_table_key")
 
@@ -65,7 +65,7 @@ def prefilter(changed: DataFrame, table: DataFrame, key: str, table_key: str | N
 def module_delta(module: Module, keys: KeySet, columns: Sequence[str] | None = None) -> DataFrame:
     """A module's rows with the given keys, and a key-only row for each key that it lacks."""
     rows = module.rows if columns is None else module.rows.select(cols([module.key, *columns]))
-    return prefilter(keys.of(module).rows, rows, module.key)
+    return prefilter(keys.of(module), rows, module.key)
 
 
 class LinkDeltas:
@@ -107,9 +107,7 @@ class LinkDeltas:
 
     def _extend(self, delta: DataFrame, whole: Input, on: ColumnPairs) -> DataFrame:
         """``delta`` left-joined to the whole of an input."""
-        if isinstance(whole, Link):
-            if whole.name in self._stored:
-                return self._left_join(delta, self._stored[whole.name], on)
+        if isinstance(whole, Link) and whole.name not in self._stored:
             # Entering a link through one input and then crossing to the other gives the rows of
             # its full outer join without computing that join.
             entry = [far for _, far in on]
@@ -117,8 +115,14 @@ class LinkDeltas:
                 return self._extend(self._extend(delta, whole.left, on), whole.right, whole.on)
             if columns_of(whole.right, entry) == entry:
                 return self._extend(self._extend(delta, whole.right, on), whole.left, whole.reversed_on)
-        columns = [name for module in whole.modules for name in self._workflow.key_columns(module)]
-        return self._left_join(delta, evaluate(whole, columns, how="full"), on)
+        return self._left_join(delta, self._whole(whole), on)
+
+    def _whole(self, source: Input) -> DataFrame:
+        if isinstance(source, Module):
+            return self._workflow.key_projection(source)
+        if source.name in self._stored:
+            return self._stored[source.name]
+        return equi_join(self._whole(source.left), self._whole(source.right), source.on, "full")
 
 
 def stored_key_columns(workflow: Workflow, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -137,14 +141,16 @@ def stored_key_columns(workflow: Workflow, stored: Mapping[str, DataFrame]) -> d
     return projections
 
 
-def propagate_once(
-    workflow: Workflow, keys: KeySet, stored: Mapping[str, DataFrame] | None = None
-) -> DataFrame:
+def propagate_once(workflow: Workflow, keys: KeySet, stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """``module`` and ``pk`` of the given keys and of all that share a joined row with one."""
     deltas = LinkDeltas(workflow, stored).of_keys(keys)
     return aligned_union(*[harvest_keys(deltas[link], link.modules) for link in workflow.outputs]).distinct()
 
 
+def _rows(delta: Measured | DataFrame) -> DataFrame:
+    return delta.rows if isinstance(delta, Measured) else delta
+
+
 def _partners(table: DataFrame, delta: DataFrame, on: ColumnPairs) -> Measured:
     near, far = zip(*on)
     values = delta.where(none_null(near)).select(renamed(near, numbered("value", len(on))))

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 
-from joinwave.functions.columns import col, cols, numbered
+from joinwave.functions.columns import col, cols, none_null, numbered
 from joinwave.functions.nodes import NodeNames
 from joinwave.operators.branches import Branches
 from joinwave.operators.deltas import LinkDeltas, stored_key_columns
@@ -15,7 +15,7 @@ from joinwave.operators.joins import equi_join, evaluate
 from joinwave.operators.keysets import KeySet, with_key_only_rows
 from joinwave.operators.merge import aligned_union
 from joinwave.operators.ties import KeyGraph, StoredKeys
-from joinwave.plans.model import Link, Workflow
+from joinwave.plans.model import Link, Module, Workflow
 from joinwave.sources.scratch import Measured, reusable
 
 _SOURCE = "node"
@@ -40,8 +40,11 @@ def neighbour_rows(workflow: Workflow, seeds: KeySet, stored: Mapping[str, DataF
     deltas = LinkDeltas(real, stored, left_join=lambda *sides: equi_join(*sides, "left", salt_left=False))
     rows = []
     for module, with_seeds in zip(real.modules, seeded.modules):
+        # A deleted key that a stored row leads to goes on as a key-only row, just as a deleted seed does.
+        present = module.rows.select(col(module.key))
+        deleted = [keys.distinct().subtract(present) for keys in _stored_keys(real, module, stored)]
+        reached = deltas.of_rows({module: aligned_union(with_seeds.rows, *deleted)})
         source = names.node(module.name, module.key).alias(_SOURCE)
-        reached = deltas.of_rows({module: with_seeds.rows})
         rows += [reached[link].select(source, *_nodes_of(link, names)) for link in real.outputs if link in reached]
     return aligned_union(*rows)
 
@@ -61,6 +64,14 @@ def _nodes_of(link: Link, names: NodeNames) -> list[Column]:
     return [names.node(module.name, module.key).alias(name) for module, name in zip(link.modules, columns)]
 
 
+def _stored_keys(workflow: Workflow, module: Module, stored: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """The module's keys in each stored result, if a row with nothing but that key could match anything."""
+    if not any(module.key in link.join_columns for link in workflow.outputs):
+        return []
+    tables = [stored[link.name] for link in workflow.links if link.name in stored and module in link.modules]
+    return [table.select(col(module.key)).where(none_null([module.key])) for table in tables]
+
+
 def _within_reach(
     workflow: Workflow, seeds: KeySet, stored: Mapping[str, DataFrame]
 ) -> tuple[Workflow, Mapping[str, DataFrame]]:
@@ -69,7 +80,8 @@ def _within_reach(
     That is so for large hierarchies, of which only the core is searched, and for many-to-many
     links, which are searched without being multiplied out.
     """
-    graph = KeyGraph.of(with_key_only_rows(workflow, seeds))
+    seeded = with_key_only_rows(workflow, seeds)
+    graph = KeyGraph.of(seeded.with_rows(lambda own: aligned_union(own.rows, *_stored_keys(seeded, own, stored))))
     many_to_many = any(not (tie.near.names_one_key or tie.far.names_one_key) for tie in graph.ties)
     readers = [link for link in workflow.links if any(below.name in stored for below in link.links[:-1])]
     if not (many_to_many or Branches(graph).found) or not all(map(_joins_on_a_key, readers)):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joinwave.errors import WorkflowError
-from joinwave.functions.columns import col, cols, numbered, quoted, renamed
+from joinwave.functions.columns import any_not_null, col, cols, numbered, renamed
 from joinwave.functions.nodes import NodeNames
 from joinwave.operators.deltas import delta_join
 from joinwave.operators.diff import changeset
@@ -79,7 +79,7 @@ def split_stored_rows(view: View, affected: KeySet) -> tuple[DataFrame, DataFram
     names = NodeNames(module.name for module in view.link.modules)
     anchors = _anchors(view.link, affected)
     others = [module for module in view.link.modules if module not in anchors]
-    has_anchor = F.expr(" OR ".join(f"{quoted(module.key)} IS NOT NULL" for module in anchors))
+    has_anchor = any_not_null(module.key for module in anchors)
     # A sound view has no row without an anchor's key, but a stored table need not be sound.
     parts = [(view.stored.where(has_anchor), anchors), (view.stored.where(~has_anchor), others)]
 

@@ -68,6 +68,14 @@ class StoredKeys:
     def keys(self) -> list[str]:
         return [module.key for module in self.modules]
 
+    def holds(self, module: Module) -> bool:
+        return len(self.without(module).modules) < len(self.modules)
+
+    def without(self, module: Module) -> StoredKeys:
+        """The same rows, no longer looking at one module's key."""
+        others = [other for other in self.modules if (other.name, other.key) != (module.name, module.key)]
+        return StoredKeys(self.rows, others)
+
 
 @dataclass(frozen=True)
 class KeyGraph:

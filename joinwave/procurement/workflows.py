@@ -19,6 +19,7 @@ from joinwave.plans import documents, lineage
 from joinwave.plans.loader import checked_steps, load_workflows
 from joinwave.procurement.platform import LAST_REFRESH, MODULES, Procurement, result_store
 from joinwave.sources.changelogs import seed_keys
+from joinwave.sources.scratch import write_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -65,7 +66,7 @@ def join_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_key_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which columns each step equates. Steps that cannot be paired are published as ``rejected_steps``."""
-    steps = documents.join_steps(Procurement(spark, data_dir).documents)
+    steps = write_scratch(documents.join_steps(Procurement(spark, data_dir).documents))
     store = result_store(spark, out_dir, "join_key_pairs")
     report = store.publish({"rejected_steps": documents.unpaired_steps(steps)})
     if rejected := report.read("rejected_steps").count():

@@ -13,6 +13,7 @@ from joinwave.procurement.sql_parts import (
     SOURCING_MODULES,
     SOURCING_ROWS,
     closure,
+    for_each_module,
     holds,
     statement,
 )
@@ -150,11 +151,17 @@ IMPACTED_AWARD_ROWS = statement(
 )
 
 AFFECTED_KEYS_THROUGH_STORED_SOURCING = statement(
+    for_each_module(
+        """known_{module} AS (
+            FROM seeded_{module} UNION ALL BY NAME SELECT {key} FROM sourcing_view ANTI JOIN {module} USING ({key}))""",
+        SOURCING_MODULES,
+        separator=",",
+    ),
     """reached_rows(module, pk, project_id, supplier_id, contract_id) AS (
-        SELECT 'projects', project_id, project_id, supplier_id, contract_id FROM seeded_projects
+        SELECT 'projects', project_id, project_id, supplier_id, contract_id FROM known_projects
         LEFT JOIN supplier_profiles ON p_supplier_id = supplier_id LEFT JOIN contracts ON project_id = c_project_id
         UNION
-        SELECT 'supplier_profiles', supplier_id, project_id, supplier_id, contract_id FROM seeded_supplier_profiles
+        SELECT 'supplier_profiles', supplier_id, project_id, supplier_id, contract_id FROM known_supplier_profiles
         LEFT JOIN projects ON p_supplier_id = supplier_id LEFT JOIN contracts ON project_id = c_project_id
         UNION
         SELECT 'contracts', contract_id, project_id, supplier_id, contract_id FROM seeded_contracts

@@ -21,8 +21,9 @@ from joinwave.functions.columns import row_bytes
 from joinwave.settings import BROADCAST_BYTES, SMALL_INPUT_BYTES
 from joinwave.sources.files import Location, OwnFolder
 
-# Key columns compress so well that, split by bytes alone, one task would read millions of rows.
-_ROWS_PER_FILE = 500_000
+# Repeated keys compress without limit in a dictionary. Without one, and in files of bounded length,
+# a table's size on disk stays a fair guide for splitting it and for telling whether it is small.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "maxRecordsPerFile": "500000"}
 
 # Writes rows somewhere and returns them as read back.
 Writer = Callable[[DataFrame], DataFrame]
@@ -120,5 +121,5 @@ def _current_folder(spark: SparkSession) -> Location:
 
 def _write_in(parent: Location, rows: DataFrame) -> DataFrame:
     folder = OwnFolder(parent, "table")
-    rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(folder.path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

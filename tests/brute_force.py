@@ -105,7 +105,9 @@ def delta(tree: Join | str, tables: dict, keys: set, stored: dict) -> list[dict]
         return [row for row in with_key_only_rows(tables, keys)[tree] if held_keys(row) & keys]
 
     def whole(side):
-        return stored[side.name] if isinstance(side, Join) and side.name in stored else evaluate(side, tables, "full")
+        if isinstance(side, str):
+            return tables[side]
+        return stored.get(side.name) or join_rows(whole(side.left), whole(side.right), side.pairs, "full")
 
     swapped = [(right, left) for left, right in tree.pairs]
     return [

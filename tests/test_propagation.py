@@ -13,7 +13,7 @@ from joinwave.settings import HOT_VALUE_ROWS
 from joinwave.sources.scratch import materialize, write_scratch
 from joinwave.sources.store import Draft
 from tests import brute_force
-from tests.helpers import bag, key_set, physical_plan, settings, small_portfolio
+from tests.helpers import bag, key_set, physical_plan, settings, small_portfolio, table
 
 
 def test_a_trace_follows_the_smallest_key_of_the_round_before(spark, any_size):
@@ -49,6 +49,14 @@ def test_stored_inputs_give_the_keys_of_repeated_link_deltas(spark, any_size, sh
     assert bag(result.keys) == bag((*key, number) for key, number in found.items())
 
 
+def test_a_deleted_key_that_a_stored_row_leads_to_reaches_the_rows_that_point_at_it(spark, any_size):
+    # Supplier s1 is gone without a log row. The stored result still ties it to p3, and p1 and p2 point at it.
+    workflow = Workflow(small_portfolio(spark)).with_rows(lambda module: module.rows.where(f"{module.key} != 's1'"))
+    stored = {"sourcing": table(spark, "project_id string, supplier_id string", [("p3", "s1")])}
+    result = propagate(workflow, key_set(spark, contract=["c3"]), stored=stored)
+    assert sorted(row.pk for row in result.keys.collect()) == ["c1", "c2", "c3", "p1", "p2", "p3", "s1", "s2"]
+
+
 def test_a_many_to_many_link_is_multiplied_out_only_where_the_seeds_reach(spark):
     kinds = "if(id < 3, 'changed', 'other')"
     left = Module("left", spark.range(20_000).selectExpr("id AS left_id", f"{kinds} AS left_kind"), "left_id")
