@@ -41,6 +41,7 @@ def catch_up(
 
     with scratch_scope(store.spark):
         seeds = write_scratch(pending.distinct())
+        # Only the calendar days are collected, never the keys.
         days = sorted(row.batch_day for row in seeds.select("batch_day").distinct().collect())
         by_lookup = len(days) > 1 and not has_condition_across_modules(workflow)
         keys_of = _group_lookup(workflow, seeds) if by_lookup else _separate_search(workflow, seeds)

@@ -83,6 +83,7 @@ def refresh_partitions(
         added = write_scratch(impacted_rows(link, affected, view.columns))
         name = partition_of.cast("string").alias("name")
         _, dropped = split_stored_rows(view, affected)
+        # One name per partition is collected, as many as the store lists anyway.
         rewritten = [row.name for row in merge_distinct(dropped.select(name), added.select(name)).collect()]
 
         kept, _ = split_stored_rows(View(link, draft.read(link.name, rewritten).drop(column)), affected)

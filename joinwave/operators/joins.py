@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from joinwave.functions.columns import col, cols, equal_pairs, none_null, numbered, renamed
+from joinwave.operators.bloom import BloomFilter
 from joinwave.operators.skew import HotValues
 from joinwave.plans.model import Input, Link, Module, require_unambiguous
 from joinwave.sources.scratch import Measured, is_small_input, materialize, reusable
@@ -44,19 +45,48 @@ def lookup_join(rows: DataFrame, lookup: Measured | DataFrame, on: ColumnPairs,
 
 
 def semi_join(rows: DataFrame, columns: Sequence[str], values: Measured | DataFrame) -> DataFrame:
-    """The rows whose ``columns`` equal some row of ``values``, paired by position."""
-    return _filter_join(rows, columns, values, "left_semi")
+    """The rows whose ``columns`` equal some row of ``values``, paired by position.
+
+    If the values are too many to broadcast, a Bloom filter of them is, and only the rows that pass
+    it are shuffled. The same holds for the other filtering joins below.
+    """
+    values, bloom = _screened(rows, columns, values)
+    return _filter_join(bloom.candidates(rows, columns) if bloom else rows, columns, values, "left_semi")
 
 
 def anti_join(rows: DataFrame, columns: Sequence[str], values: Measured | DataFrame) -> DataFrame:
     """The rows that ``semi_join`` leaves out, those with a null included."""
-    return _filter_join(rows, columns, values, "left_anti")
+    return mark_join(rows, columns, values, "_found").where("NOT _found").drop("_found")
 
 
 def mark_join(rows: DataFrame, columns: Sequence[str], values: Measured | DataFrame, flag: str) -> DataFrame:
     """All rows, with ``flag`` true for those that ``semi_join`` keeps. ``values`` must be distinct."""
-    names = numbered("_wanted", len(columns))
-    return _filter_join(rows, columns, values, "left").withColumn(flag, none_null(names)).drop(*names)
+    return mark_any_join(rows, [(columns, values)], flag)
+
+
+def mark_any_join(
+    rows: DataFrame, lookups: Sequence[tuple[Sequence[str], Measured | DataFrame]], flag: str
+) -> DataFrame:
+    """All rows, with ``flag`` true where some columns equal a row of the distinct values given for them.
+
+    A single join on "this key or that key" would be a nested loop, so each lookup gets its own.
+    """
+    rows = rows.withColumns({flag: F.lit(False), "_undecided": F.lit(False)})
+    shuffled = []
+    for columns, values in lookups:
+        values, bloom = _screened(rows, columns, values)
+        if bloom:
+            rows = bloom.mark(rows, columns, "_passes")
+            rows = rows.withColumn("_undecided", F.expr("_undecided OR _passes")).drop("_passes")
+            shuffled.append((columns, values))
+        else:
+            rows = _raise_flag(rows, columns, values, flag)
+    if shuffled:
+        undecided = rows.where("_undecided")
+        for columns, values in shuffled:
+            undecided = _raise_flag(undecided, columns, values, flag)
+        rows = rows.where("NOT _undecided").unionByName(undecided)
+    return rows.drop("_undecided")
 
 
 def per_value(rows: DataFrame, columns: Sequence[str], names: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -163,6 +193,22 @@ def _salted_join(
     return joined
 
 
+def _screened(
+    rows: DataFrame, columns: Sequence[str], values: Measured | DataFrame
+) -> tuple[Measured | DataFrame, BloomFilter | None]:
+    """The values, measured if ``rows`` is large, and a Bloom filter if they cannot be broadcast."""
+    if is_small_input(rows):
+        return values, None
+    values = values if isinstance(values, Measured) else materialize(values)
+    usable = not values.is_small and _compares_exactly(rows, values.rows, list(zip(columns, values.rows.columns)))
+    return values, BloomFilter.of(values) if usable else None
+
+
+def _raise_flag(rows: DataFrame, columns: Sequence[str], values: Measured | DataFrame, flag: str) -> DataFrame:
+    names = numbered("_wanted", len(columns))
+    return _filter_join(rows, columns, values, "left").withColumn(flag, col(flag) | none_null(names)).drop(*names)
+
+
 def _filter_join(rows: DataFrame, columns: Sequence[str], values: Measured | DataFrame, how: str) -> DataFrame:
     names = numbered("_wanted", len(columns))
     return lookup_join(rows, values.transform(lambda table: table.toDF(*names)), list(zip(columns, names)), how)

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from joinwave.functions.columns import cols, numbered, quoted, text_literal
-from joinwave.operators.joins import anti_join, mark_join, semi_join
+from joinwave.functions.columns import cols, quoted, text_literal
+from joinwave.operators.joins import anti_join, mark_any_join, mark_join, semi_join
 from joinwave.operators.merge import aligned_union
 from joinwave.plans.model import Module, Workflow
 from joinwave.sources.scratch import Measured, Writer, write_scratch
@@ -87,14 +87,8 @@ class KeySet:
         return mark_join(rows, [module.key], self.of(module), flag)
 
     def mark_any(self, rows: DataFrame, modules: Sequence[Module], flag: str) -> DataFrame:
-        """All joined rows, with a column that says whether the key of at least one module is in the set.
-
-        A single join on "this key or that key" would be a nested loop, so each key gets its own.
-        """
-        flags = numbered("_holds", len(modules))
-        for module, own_flag in zip(modules, flags):
-            rows = self.mark(rows, module, own_flag)
-        return rows.withColumn(flag, F.expr(" OR ".join(flags))).drop(*flags)
+        """All joined rows, with a column that says whether the key of at least one module is in the set."""
+        return mark_any_join(rows, [([module.key], self.of(module)) for module in modules], flag)
 
     def with_presence(self, modules: Iterable[Module], flag: str) -> DataFrame:
         """All keys, with a column that says whether their module has a row for them."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from joinwave.errors import WorkflowError
 from joinwave.functions.columns import any_not_null, col, cols, numbered, renamed
 from joinwave.functions.nodes import NodeNames
+from joinwave.operators.bloom import BloomFilter
 from joinwave.operators.deltas import delta_join
 from joinwave.operators.diff import changeset
 from joinwave.operators.impact import affected_in_views
@@ -62,8 +63,11 @@ def impacted_rows(link: Link, affected: KeySet, columns: Sequence[str] | None =
     anchors = _anchors(link, affected)
 
     def affected_part(module: Module) -> DataFrame:
-        if module not in anchors and not affected.of(module).is_small:
-            return module.rows
+        keys = affected.of(module)
+        if module not in anchors and not keys.is_small:
+            # The join itself drops this module's other rows, so a rough cut without a shuffle will do.
+            bloom = BloomFilter.of(keys)
+            return bloom.candidates(module.rows, [module.key]) if bloom else module.rows
         needed = columns_of(module, [module.key, *columns, *link.join_columns])
         return reusable(affected.restrict(module.rows.select(cols(needed)), module))
 

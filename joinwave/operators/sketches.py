@@ -5,21 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joinwave.functions.columns import col
-from joinwave.operators.joins import lookup_join
+from joinwave.operators.bloom import FULL_BITS_PER_VALUE, BloomFilter
+from joinwave.operators.joins import semi_join
 from joinwave.operators.merge import aligned_union
 from joinwave.sources.scratch import Measured
 
 # 2^14 registers give a relative standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
 
-# Three keys per 64-bit word, setting six bits each, let about 0.2% of other values through.
-_KEYS_PER_WORD = 3
-_BITS_PER_KEY = 6
-
 # Sketches of frequent values are merged in this many groups first, so no task receives them all.
 _MERGE_GROUPS = 64
 
@@ -44,17 +41,11 @@ def approx_changed_keys(changes: DataFrame) -> DataFrame:
 def bloom_prefilter(rows: DataFrame, column: str, keys: Measured) -> DataFrame:
     """All rows whose ``column`` is among ``keys`` (one column), and a few others, but no nulls.
 
-    The keys are folded into a blocked Bloom filter, a table of 64-bit words. It is several times
-    smaller than text keys, so it can still be broadcast when they cannot.
+    A Bloom filter of the keys is broadcast, at about four bytes per key. If even that is too much,
+    the rows must be shuffled anyway and are then filtered exactly.
     """
-    words = max(1, math.ceil(keys.count / _KEYS_PER_WORD))
-    key = col(keys.rows.columns[0]).try_cast(rows.schema[column].dataType)
-    bloom = keys.rows.groupBy(_word_of(key, words).alias("_word")).agg(F.bit_or(_bits_of(key)).alias("_bits"))
-
-    value = col(column)
-    probes = rows.where(value.isNotNull()).withColumn("_probe", _word_of(value, words))
-    probed = lookup_join(probes, bloom, [("_probe", "_word")], "inner")
-    return probed.where(_bits_of(value).bitwiseAND(F.bitwise_not("_bits")) == 0).drop("_probe", "_word", "_bits")
+    bloom = BloomFilter.of(keys, FULL_BITS_PER_VALUE)
+    return bloom.candidates(rows, [column]) if bloom else semi_join(rows, [column], keys)
 
 
 def frequent_values(tables: Iterable[tuple[DataFrame, Sequence[str]]], min_share: float) -> DataFrame:
@@ -82,17 +73,3 @@ def frequent_values(tables: Iterable[tuple[DataFrame, Sequence[str]]], min_share
 def _long_form(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     as_text = rows.select([col(name).cast("string").alias(name) for name in columns])
     return as_text.unpivot([], None, "column_name", "join_value").where("join_value IS NOT NULL")
-
-
-def _word_of(value: Column, words: int) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(words))
-
-
-def _bits_of(value: Column) -> Column:
-    digest = F.xxhash64(value, F.lit("bits"))
-    one = F.lit(1).cast("long")
-    mask = F.lit(0).cast("long")
-    for position in range(_BITS_PER_KEY):
-        bit = F.shiftrightunsigned(digest, 6 * position).bitwiseAND(63).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", one, bit))
-    return mask

@@ -1,7 +1,7 @@
 """Intermediate results, written to the cluster's shared checkpoint folder.
 
 A written table cuts lineage, survives the loss of any executor, and is measured while it is
-written. That measurement is the only ground on which the library broadcasts anything.
+written. The library broadcasts only rows whose size it knows.
 """
 
 from __future__ import annotations

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from joinwave import evaluate
-from joinwave.operators.joins import equi_join
+from joinwave.operators.joins import anti_join, equi_join, mark_any_join, semi_join
 from joinwave.plans.model import JOIN_TYPES
-from joinwave.settings import HOT_VALUE_ROWS
+from joinwave.settings import BROADCAST_BYTES, HOT_VALUE_ROWS
+from joinwave.sources.scratch import materialize
 from tests import brute_force
 from tests.helpers import bag, physical_plan, settings, small_portfolio, table
 
@@ -37,6 +38,22 @@ def test_a_value_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, as_if_
     assert max(sizes) < 1.5 * sum(sizes) / len(sizes)
 
 
+@pytest.mark.parametrize("limit", [1_000_000, 2000, 0], ids=["broadcast", "bloom_filter", "shuffle"])
+def test_filtering_joins_are_exact_at_every_size(spark, as_if_large, limit):
+    rows = spark.range(5000).selectExpr("int(nullif(id, 30)) AS a", "string(id) AS b")
+    tens = materialize(spark.range(0, 20_000, 10))
+    sevens = materialize(spark.range(0, 5000, 7).selectExpr("string(id)"))
+    is_ten = F.expr("coalesce(a % 10 = 0, false)")
+    with settings(spark, {BROADCAST_BYTES.key: limit}):
+        kept = semi_join(rows, ["a"], tens)
+        above_join, _, below_join = physical_plan(kept).partition("LeftSemi")
+        assert ("_words" in above_join, "_words" in below_join) == (False, limit == 2000)
+        assert bag(kept) == bag(rows.where(is_ten))
+        assert bag(anti_join(rows, ["a"], tens)) == bag(rows.where(~is_ten))
+        marked = mark_any_join(rows, [(["a"], tens), (["b"], sevens)], "either")
+        assert bag(marked) == bag(rows.withColumn("either", is_ten | F.expr("int(b) % 7 = 0")))
+
+
 @pytest.mark.parametrize("shape", ["bushy", "network"])
 def test_links_follow_their_declared_types(spark, any_size, shape):
     world = brute_force.World(brute_force.SHAPES[shape])
