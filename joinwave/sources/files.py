@@ -17,6 +17,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme, which means the same to other libraries and on other machines."""
+        system, path = self._open()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         system, path = self._open()
         return system.exists(path)

@@ -86,6 +86,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[Writer]:
         folder.remove()
 
 
+def new_folder(spark: SparkSession, prefix: str) -> OwnFolder:
+    """A place for files in the current scope, or in the shared folder outside of any."""
+    return OwnFolder(_current_folder(spark), prefix)
+
+
 def write_scratch(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of the written table."""
     return _write_in(_current_folder(rows.sparkSession), rows)
