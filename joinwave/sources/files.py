@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
+    @property
+    def parent(self) -> Location:
+        return Location(self._spark, self.path.rpartition("/")[0])
+
     def uri(self) -> str:
         """The path with its scheme, which means the same to other libraries and on other machines."""
         system, path = self._open()
@@ -43,8 +47,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Make a new file that appears whole or not at all. An existing file is never replaced."""
-        folder = self.path.rpartition("/")[0]
-        system, draft = Location(self._spark, f"{folder}/_draft-{uuid.uuid4().hex}")._open()
+        system, draft = (self.parent / f"_draft-{uuid.uuid4().hex}")._open()
         stream = system.create(draft, False)
         try:
             stream.write(text.encode())
