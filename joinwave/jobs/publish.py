@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame
 from joinwave.functions.columns import cols
 from joinwave.operators.deltas import LinkDeltas
 from joinwave.operators.keysets import KeySet
+from joinwave.operators.neighbours import Reach
 from joinwave.operators.propagation import propagate
 from joinwave.plans.loader import load_workflow_file, stored_inputs
 from joinwave.plans.model import Workflow
@@ -21,14 +21,14 @@ GROWTH_TABLE = "key_growth"
 
 
 def result_tables(
-    workflow: Workflow, affected: KeySet, stored: Mapping[str, DataFrame] | None = None, keys_only: bool = False
+    workflow: Workflow, affected: KeySet, deltas: LinkDeltas | None = None, keys_only: bool = False
 ) -> dict[str, DataFrame]:
     """Each module's affected keys under its name, and each link's delta as ``merged_<link>``.
 
     A delta has the distinct rows of its key and join columns, or of its ``keys_only``.
     """
     tables = {name: affected.of(module).rows for name, module in workflow.modules_by_name.items()}
-    for link, delta in LinkDeltas(workflow, stored).of_keys(affected).items():
+    for link, delta in (deltas or LinkDeltas(workflow)).of_keys(affected).items():
         tables[f"merged_{link.name}"] = (delta.select(cols(link.keys)) if keys_only else delta).distinct()
     return tables
 
@@ -53,7 +53,8 @@ def run_workflow(
     stored = stored_inputs(workflow, catalog) if use_stored_results else {}
     with scratch_scope(catalog.spark):
         seeds = catalog.seeds(workflow.module_names, since, until)
-        propagation = propagate(workflow, seeds, stored=stored, max_rounds=max_rounds)
-        tables = result_tables(workflow, KeySet.pin(propagation.keys, workflow.module_names), stored)
+        reach = Reach.of(workflow, seeds, stored)
+        propagation = propagate(workflow, seeds, stored=stored, max_rounds=max_rounds, reach=reach)
+        tables = result_tables(workflow, KeySet.pin(propagation.keys, workflow.module_names), reach.deltas())
         tables[GROWTH_TABLE] = propagation.growth()
         return store.publish(tables, modules=workflow.module_names, since=since.isoformat())

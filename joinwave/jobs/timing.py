@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import time
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,52 +15,53 @@ from joinwave.operators.keysets import KeySet
 from joinwave.operators.merge import aligned_union
 from joinwave.operators.refresh import replace_affected
 from joinwave.plans.model import View
-from joinwave.sources.scratch import input_bytes, scratch_scope
+from joinwave.sources.changelogs import ChangeLog, usable_changes
+from joinwave.sources.meter import Cost, measure
+from joinwave.sources.scratch import scratch_scope
 from joinwave.sources.store import ResultStore
 
 TIMING_TABLE = "timing"
 
 
-def time_refresh(store: ResultStore, view: View, seeds: KeySet) -> DataFrame:
+def time_refresh(store: ResultStore, view: View, logs: Sequence[ChangeLog], since: datetime) -> DataFrame:
     """Write the view both ways, as the tables ``rebuild`` and ``refresh``, and compare the costs.
 
-    One row per ``method``: its wall time in ``seconds``; the ``input_rows`` and on-disk
-    ``input_bytes`` of the tables that it reads; the module rows that enter its joins at the view's
-    width (``joined_rows``, and ``joined_bytes`` uncompressed); and its ``result_rows``. The counting
-    happens outside the timed work.
+    One row per ``method``: its wall time in ``seconds``, reading the logs included; the ``input_rows`` and
+    ``input_bytes`` that its tasks read and its ``shuffled_bytes``; the module rows that enter its last
+    joins (``joined_rows``, and ``joined_bytes`` uncompressed); and its ``result_rows``. Each method runs
+    once before and once after the other, and its faster run counts.
     """
     modules = view.link.modules
     whole = [evaluate(module, columns_of(module, [*view.columns, *view.link.join_columns])) for module in modules]
-    with scratch_scope(store.spark):
-        started = time.perf_counter()
+    found: list[KeySet] = []
+
+    def rebuild() -> None:
         store.publish({"rebuild": evaluate(view.link, view.columns)})
-        rebuilt = time.perf_counter()
-        keys = affected_in_views([view], seeds)
-        results = store.publish({"refresh": replace_affected(view, keys).rows})
-        refreshed = time.perf_counter()
 
-        affected = [keys.restrict(rows, module) for rows, module in zip(whole, modules)]
-        refresh_inputs = [*whole, view.stored, seeds.rows]
+    def refresh() -> None:
+        seeds = KeySet.pin(usable_changes(logs, since), [module.name for module in modules])
+        found.append(affected_in_views([view], seeds))
+        store.publish({"refresh": replace_affected(view, found[-1]).rows})
+
+    with scratch_scope(store.spark):
+        first, *rebuilds, last = (measure(store.spark, work) for work in (refresh, rebuild, rebuild, refresh))
+        affected = [found[-1].restrict(rows, module) for rows, module in zip(whole, modules)]
         report = aligned_union(
-            _costs("rebuild", rebuilt - started, whole, whole, results.read("rebuild")),
-            _costs("refresh", refreshed - rebuilt, refresh_inputs, affected, results.read("refresh")),
+            _report("rebuild", min(rebuilds), whole, store.read("rebuild")),
+            _report("refresh", min(first, last), affected, store.read("refresh")),
         )
         return store.publish({TIMING_TABLE: report}).read(TIMING_TABLE)
 
 
-def _costs(
-    method: str, seconds: float, inputs: list[DataFrame], joined: list[DataFrame], result: DataFrame
-) -> DataFrame:
+def _report(method: str, cost: Cost, joined: list[DataFrame], result: DataFrame) -> DataFrame:
     tagged = aligned_union(
         *[rows.select(row_bytes(rows.schema).alias("joined")) for rows in joined],
-        *[rows.select(F.lit(True).alias("input")) for rows in inputs],
         result.select(F.lit(True).alias("result")),
     )
     return tagged.agg(
         F.lit(method).alias("method"),
-        F.lit(seconds).alias("seconds"),
-        F.count("input").alias("input_rows"),
-        F.lit(float(sum(map(input_bytes, inputs)))).try_cast("long").alias("input_bytes"),
+        F.lit(cost.seconds).alias("seconds"),
+        *[F.lit(getattr(cost, name)).cast("long").alias(name) for name in cost._fields[1:]],
         F.count("joined").alias("joined_rows"),
         F.zeroifnull(F.sum("joined")).alias("joined_bytes"),
         F.count("result").alias("result_rows"),

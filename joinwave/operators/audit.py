@@ -18,7 +18,7 @@ from joinwave.operators.keysets import KeySet
 from joinwave.operators.merge import aligned_union
 from joinwave.plans.model import Module, View
 from joinwave.sources.changelogs import ChangeLog
-from joinwave.sources.scratch import reusable
+from joinwave.sources.scratch import write_scratch
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ def repeated_keys(module: Module) -> DataFrame:
     Only the key column of the whole table is shuffled; rows are compared for repeated keys alone.
     """
     counts = module.rows.groupBy(col(module.key).alias("_key")).agg(F.count("*").alias("_rows"))
-    suspects = narrow_to_partners(module.rows, counts.where("_rows > 1"), [("_key", module.key)])
+    suspects = narrow_to_partners(module.rows, counts.where("_rows > 1"), [("_key", module.key)]).rows
     report = suspects.groupBy(*_identity(module)).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(safe_fingerprint(module.rows.schema)).alias("distinct_rows"),
@@ -59,12 +59,12 @@ def ghost_keys(module: Module, log: ChangeLog, foreign_keys: Iterable[ForeignKey
     """The logged keys that the module lacks, with ``last_ts`` and the ``referring_rows`` left behind."""
     logged = log.rows.where(col(log.key).isNotNull()).groupBy(col(log.key).alias("_logged"))
     logged = logged.agg(F.max(col(log.time)).alias("last_ts"))
-    present = narrow_to_partners(module.rows.select(col(module.key)), logged, [("_logged", module.key)])
-    ghosts = reusable(anti_join(logged, ["_logged"], present.distinct()))
+    present = narrow_to_partners(module.rows.select(col(module.key)), logged, [("_logged", module.key)]).rows
+    ghosts = write_scratch(anti_join(logged, ["_logged"], present.distinct()))
 
     referring = F.lit(0).cast("long")
     if pointers := _by_target(foreign_keys).get(module):
-        pointing = narrow_to_partners(_pointing_rows(pointers).select("value"), ghosts, [("_logged", "value")])
+        pointing = narrow_to_partners(_pointing_rows(pointers).select("value"), ghosts, [("_logged", "value")]).rows
         ghosts = ghosts.join(pointing.groupBy("value").count(), F.col("_logged") == F.col("value"), "left")
         referring = F.coalesce("count", referring)
     return ghosts.select(*_identity(module, "_logged"), "last_ts", referring.alias("referring_rows"))
@@ -101,7 +101,7 @@ def unlogged_changes(view: View, module: Module, log: ChangeLog, since: datetime
     history = log.rows.groupBy(col(log.key).alias("_logged")).agg(
         F.max(col(log.time)).alias("last_ts"), F.count_if(col(log.time).isNull()).alias("undated_rows")
     )
-    changed = delta_join(reusable(states.where("differs[0]")), history, [(module.key, "_logged")])
+    changed = delta_join(write_scratch(states.where("differs[0]")), history, [(module.key, "_logged")])
     missed = changed.where(F.col("last_ts").isNull() | (F.col("last_ts") < log.instant(since)))
     kind = F.when(~F.col("in_old"), "inserted").when(~F.col("in_new"), "deleted").otherwise("updated")
     return missed.select(

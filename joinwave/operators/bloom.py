@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +20,8 @@ _PAGE_BITS = 64 * _WORDS_PER_PAGE
 _PAGE_BYTES = 8 * _WORDS_PER_PAGE + 64
 
 # With this many bits per value about 0.2% of other values pass; with 4 bits about 16% do.
-FULL_BITS_PER_VALUE = 21
+_BITS_PER_VALUE = 21
+_FEWEST_BITS_PER_VALUE = 4
 _MOST_PROBES = 6
 
 
@@ -33,16 +34,18 @@ class BloomFilter:
     schema: StructType
 
     @classmethod
-    def of(cls, values: Measured, fewest_bits_per_value: int = 4) -> BloomFilter | None:
+    def for_broadcast(cls, values: Measured) -> BloomFilter | None:
         """The best filter that can be broadcast, or none if that leaves too few bits per value."""
-        count = max(1, values.count)
         affordable = BROADCAST_BYTES.of(values.rows.sparkSession) // _PAGE_BYTES
-        page_count = min(math.ceil(count * FULL_BITS_PER_VALUE / _PAGE_BITS), affordable)
-        bits_per_value = page_count * _PAGE_BITS // count
-        if bits_per_value < fewest_bits_per_value:
-            return None
+        enough = affordable * _PAGE_BITS >= _FEWEST_BITS_PER_VALUE * max(1, values.count)
+        return cls.of(values, affordable) if enough else None
 
-        probes = max(1, min(bits_per_value // 2, _MOST_PROBES))
+    @classmethod
+    def of(cls, values: Measured, most_pages: float = math.inf) -> BloomFilter:
+        """A filter sized by the number of values, unless that takes more than ``most_pages``."""
+        count = max(1, values.count)
+        page_count = min(math.ceil(count * _BITS_PER_VALUE / _PAGE_BITS), most_pages)
+        probes = max(1, min(page_count * _PAGE_BITS // count // 2, _MOST_PROBES))
         page, word, bits = _positions(page_count, probes)
         hashed = _with_hash(values.rows, values.rows.columns, values.rows.schema)
         words = hashed.groupBy(F.expr(f"{page} AS _page"), F.expr(f"{word} AS word"))
@@ -51,12 +54,17 @@ class BloomFilter:
         table = write_scratch(pages.agg(F.expr(f"array({in_order}) AS _words")))
         return cls(Measured(table, page_count, page_count * _PAGE_BYTES), probes, values.rows.schema)
 
-    def mark(self, rows: DataFrame, columns: Sequence[str], flag: str) -> DataFrame:
-        """All rows, with ``flag`` true for those whose ``columns`` may be in the set. Nothing is shuffled."""
+    def locate(self, rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Column]:
+        """The rows with ``_hash`` and ``_own_page``, and the test to apply once that ``_page`` is joined to them."""
         page, word, bits = _positions(self.pages.count, self.probes)
-        passes = F.expr(f"_page = {page} AND (~_words[{word}] & {bits}) = 0") & none_null(columns)
-        marked = _with_hash(rows, columns, self.schema).join(self.pages.for_join(), passes, "left")
-        return marked.withColumn(flag, none_null(["_page"])).drop("_hash", "_page", "_words")
+        located = _with_hash(rows, columns, self.schema).withColumn("_own_page", F.expr(page))
+        return located, F.expr(f"(~_words[{word}] & {bits}) = 0") & none_null(columns)
+
+    def mark(self, rows: DataFrame, columns: Sequence[str], flag: str) -> DataFrame:
+        """All rows, with ``flag`` true for those whose ``columns`` may be in the set."""
+        located, passes = self.locate(rows, columns)
+        marked = located.join(self.pages.for_join(), F.expr("_page = _own_page") & passes, "left")
+        return marked.withColumn(flag, none_null(["_page"])).drop("_hash", "_own_page", "_page", "_words")
 
     def candidates(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The rows whose ``columns`` may be in the set."""

@@ -1,109 +1,162 @@
-"""Keeping the bulk of large modules out of the search.
+"""Keeping the bulk of the modules out of the search.
 
 A *branch* is a tie from a key to the rows that point at it, with nothing but further branches
 beyond: spend points at a contract, which points at a project, which points at a supplier. A key
 on a branch with a single parent is affected exactly when that parent is, unless it or a key below
-it is a seed or has a second parent.
+it is an *exception*: a seed, a key with a second parent, or one on whose parent the current and the
+stored rows disagree.
 
-Those exceptions and their ancestors are the *core*, typically a few percent of the rows. Only the
-core is searched. One semi-join per branch then fills in everything below the affected keys.
+The exceptions and their ancestors are the *core*, typically a few percent of the rows. Only the
+core is searched. One semi-join per branch then fills in everything below the affected keys. Stored
+rows are read twice in all, and only their keys: to find the exceptions, and to fetch their ties.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joinwave.concurrency import side_by_side
-from joinwave.functions.columns import any_not_null, col, cols, none_null, numbered, quoted, renamed
-from joinwave.operators.families import with_several_values
-from joinwave.operators.joins import semi_join
+from joinwave.functions.columns import col, numbered, renamed
+from joinwave.operators.joins import anti_join, semi_join
 from joinwave.operators.keysets import KeySet
 from joinwave.operators.merge import aligned_union, merge_distinct
 from joinwave.operators.ties import KeyGraph, StoredKeys, Tie, both_ways, modules_of
 from joinwave.plans.model import Module
-from joinwave.sources.scratch import Measured, is_small_input, materialize, write_scratch
+from joinwave.sources.scratch import Measured, Writer, materialize
 
+# Where a key's parent is named. A key is ordinary if exactly the first two name it.
+_CURRENT, _STORED, _SEED = 1, 2, 4
 
-class Branches:
-    """The branches of a key graph, outermost first, as far up as there are large modules.
+# The size of a row that holds only a digest: eight bytes for a node. Nodes that share them merely
+# enter the core together.
+_DIGEST_ROW_BYTES = 24
 
-    Each is a tie whose near end is the parent's and whose far end is the child's.
-    """
 
-    def __init__(self, graph: KeyGraph) -> None:
-        self._graph = graph
-        self._branches = _outermost_first(graph)
-        while self._branches and is_small_input(self._branches[-1].far.module.rows):
-            self._branches.pop()
+class Core:
+    """The ``graph`` without the rows that cannot carry a change from one key to another."""
 
-    @property
-    def found(self) -> bool:
-        return bool(self._branches)
+    def __init__(self, whole: KeyGraph, seeds: KeySet) -> None:
+        self._whole = whole
+        self._names = whole.names
+        self._branches = branches_of(whole)
+        self._exceptions: Measured | None = None
+        self.graph = self._cut(seeds) if self._branches else whole
 
-    def core(self, seeds: KeySet) -> KeyGraph:
-        """The graph without the rows that cannot carry a change from one key to another."""
-        core_rows: dict[Module, DataFrame] = {}
-        core_stored: list[StoredKeys] = []
-        stored = list(self._graph.stored)
-        for module, branch in self._modules_to_cut():
-            holding = [rows for rows in stored if rows.holds(module)]
-            digests = merge_distinct(
-                _digests(seeds.of(module).rows, module.key, module),
-                *_with_several_parents(module, branch, holding),
-                *[_digests(core_rows[below.far.module], _pointer(below), module) for below in self._below(module)],
-                *[_digests(rows.rows, module.key, module) for rows in core_stored if rows.holds(module)],
-            )
-            tables = [module.rows, *[rows.rows.select(cols(rows.keys)) for rows in holding]]
-            core_rows[module], *kept = _rows_with_digests(tables, module, digests)
-            core_stored += [StoredKeys(part, rows.modules) for part, rows in zip(kept, holding)]
-            stored = [rest for rows in stored if len((rest := rows.without(module)).modules) > 1]
-        return self._graph.with_rows(core_rows, stored + core_stored)
-
-    def fill_in(self, affected: KeySet) -> KeySet:
-        """Add to the affected keys of the core all keys below them."""
+    def fill_in(self, affected: KeySet, write: Writer, leaves: bool = True) -> KeySet:
+        """Add to the affected keys of the core all keys below them, those of the ``leaves`` only if asked."""
+        skipped = [] if leaves else leaf_branches(self._whole)
         for branch in reversed(self._branches):
-            parent, child = branch.modules
-            stored = [rows.rows for rows in self._graph.stored if rows.holds(parent) and rows.holds(child)]
-            below = [
-                affected.of(child).rows,
-                semi_join(child.rows, branch.far.columns, self._affected_values(branch, affected)),
-                *[affected.restrict(rows, parent) for rows in stored],
-            ]
-            keys = merge_distinct(*[rows.select(col(child.key)) for rows in below]).where(none_null([child.key]))
-            affected = affected.replacing(child, materialize(keys))
+            if branch not in skipped:
+                child = branch.far.module
+                keys = merge_distinct(affected.of(child).rows, self._below(affected, branch).select(col(child.key)))
+                affected = affected.replacing(child, materialize(keys.where(col(child.key).isNotNull()), write))
         return affected
 
+    def _cut(self, seeds: KeySet) -> KeyGraph:
+        stored_pairs, other_stored = self._take_stored_rows_apart()
+        self._exceptions = materialize(self._find_exceptions(seeds, stored_pairs))
+        wanted, pairs, core_rows = [self._exceptions], [], {}
+        if stored_pairs:
+            kept = materialize(_among(aligned_union(*stored_pairs), F.col("node"), self._exceptions).distinct())
+            wanted.append(_digests_of_heads(kept.rows, kept.count))
+            pairs.append(kept.rows)
+        for module, branch in self._modules_to_cut():
+            core_rows[module] = materialize(_among(module.rows, self._node(module), Measured.union(wanted)))
+            if branch:
+                pointers = self._pointers(core_rows[module].rows, branch)
+                wanted.append(_digests_of_heads(pointers, core_rows[module].count))
+                if self._is_stored(branch):
+                    # An ordinary key's stored tie holds even if its parent no longer exists.
+                    pairs.append(self._ordinary(pointers, F.col("node")))
+        return self._whole.with_rows(core_rows, other_stored, pairs)
+
     def _modules_to_cut(self) -> list[tuple[Module, Tie | None]]:
-        """Each child with its branch, then each large module that has branches below it and no other tie."""
-        tied = modules_of(tie for tie in self._graph.ties if not tie.is_among(self._branches))
+        """Each child with its branch, then each module that has branches below it and no other tie."""
+        tied = modules_of(tie for tie in self._whole.ties if not tie.is_among(self._branches))
         children = {branch.far.module: branch for branch in self._branches}
-        tops = [module for module in self._graph.modules if module not in tied and module not in children]
-        return [*children.items(), *[(top, None) for top in tops if not is_small_input(top.rows)]]
-
-    def _below(self, module: Module) -> list[Tie]:
-        return [branch for branch in self._branches if branch.near.module is module]
-
-    def _affected_values(self, branch: Tie, affected: KeySet) -> Measured:
-        parent = branch.near.module
-        # A key that only a stored row still holds is affected, but matches no current row.
-        if branch.near.is_key and not self._graph.stored:
-            return affected.of(parent)
-        names = numbered("value", len(branch.near.columns))
-        return materialize(affected.restrict(parent.rows, parent).select(renamed(branch.near.columns, names)))
-
-
-def leaf_names(graph: KeyGraph) -> list[str]:
-    """The modules at the ends of branches: their rows point at one key, and nothing points at them."""
-    branches = _outermost_first(graph)
+        tops = [module for module in self._whole.modules if module not in tied and module not in children]
+        return [*children.items(), *[(top, None) for top in tops]]
+
+    def _take_stored_rows_apart(self) -> tuple[list[DataFrame], list[StoredKeys]]:
+        """Each key of a module to cut as a ``node`` whose ``head`` is its parent or else another key of its row.
+
+        The keys of all other modules stay together as stored rows.
+        """
+        tables, remainders = [], []
+        for stored in self._whole.stored:
+            pairs = []
+            for module, branch in self._modules_to_cut():
+                if stored.holds(module) and (stored := stored.without(module)).modules:
+                    parents = [branch.near.module] if branch and stored.holds(branch.near.module) else []
+                    head = F.coalesce(*map(self._node, [*parents, *stored.modules]))
+                    pairs.append(F.struct(self._node(module).alias("node"), head.alias("head")))
+            if pairs:
+                tables.append(stored.rows.select(F.inline(F.array(*pairs))).dropna())
+            if len(stored.modules) > 1:
+                remainders.append(stored)
+        return tables, remainders
+
+    def _find_exceptions(self, seeds: KeySet, stored_pairs: list[DataFrame]) -> DataFrame:
+        """Their digests, from one aggregation over 17 bytes per row.
+
+        Parents are compared by digest too, so an exception is missed with a chance of 2^-64.
+        """
+        sources = [(seeds.rows.select(self._names.encode().alias("node"), F.lit("").alias("head")), _SEED)]
+        sources += [(pairs, _STORED) for pairs in stored_pairs]
+        for branch in self._branches:
+            seen_in = _CURRENT if self._is_stored(branch) else _CURRENT | _STORED
+            sources.append((self._pointers(branch.far.module.rows, branch), seen_in))
+        digests = "xxhash64(node) AS digest", "xxhash64(head) AS parent"
+        named = aligned_union(*[pairs.selectExpr(*digests, f"{seen_in}Y AS seen_in") for pairs, seen_in in sources])
+        ordinary = F.expr(f"min(parent) = max(parent) AND bit_or(seen_in) = {_CURRENT | _STORED} AS ordinary")
+        return named.groupBy("digest").agg(ordinary).where("NOT ordinary").select("digest")
+
+    def _below(self, affected: KeySet, branch: Tie) -> DataFrame:
+        """The child's rows outside the core that lie under an affected key, and perhaps some inside it."""
+        parent, child = branch.modules
+        if self._is_stored(branch):
+            pointing = semi_join(child.rows, [_pointer(branch)], affected.of(parent))
+            return self._ordinary(pointing.select(col(child.key)), self._node(child))
+        return semi_join(child.rows, branch.far.columns, matching_values(self._whole, branch, affected))
+
+    def _is_stored(self, branch: Tie) -> bool:
+        return any(all(map(stored.holds, branch.modules)) for stored in self._whole.stored)
+
+    def _ordinary(self, rows: DataFrame, node: Column) -> DataFrame:
+        return anti_join(rows.withColumn("_digest", F.xxhash64(node)), ["_digest"], self._exceptions).drop("_digest")
+
+    def _pointers(self, rows: DataFrame, branch: Tie) -> DataFrame:
+        """The ``node`` of each of the child's rows, and as ``head`` the node that it points at."""
+        parent, child = branch.modules
+        typed = rows.withColumn("_parent", col(_pointer(branch)).try_cast(parent.key_type))
+        head = self._names.node(parent.name, "_parent")
+        return typed.select(self._node(child).alias("node"), head.alias("head")).dropna()
+
+    def _node(self, module: Module) -> Column:
+        return self._names.node(module.name, module.key)
+
+
+def matching_values(graph: KeyGraph, branch: Tie, affected: KeySet) -> Measured:
+    """The distinct join values under which a child's row matches a row of an affected parent."""
+    parent = branch.near.module
+    # A key that only a stored row still holds is affected, but matches no current row.
+    if branch.near.is_key and not graph.stored:
+        return affected.of(parent)
+    values = renamed(branch.near.columns, numbered("value", len(branch.near.columns)))
+    return materialize(affected.restrict(parent.rows, parent).select(values).distinct())
+
+
+def leaf_branches(graph: KeyGraph) -> list[Tie]:
+    """The branches to modules whose rows point at one key, and at which nothing points."""
+    branches = branches_of(graph)
     parents = [branch.near.module for branch in branches]
-    return [branch.far.module.name for branch in branches if branch.far.module not in parents]
+    return [branch for branch in branches if branch.far.module not in parents]
 
 
-def _outermost_first(graph: KeyGraph) -> list[Tie]:
+def branches_of(graph: KeyGraph) -> list[Tie]:
+    """The branches, outermost first, each with the parent at its near end and the child at its far end."""
     roles = Counter(module.name for module in graph.modules)
     branches: list[Tie] = []
     while True:
@@ -124,43 +177,9 @@ def _pointer(branch: Tie) -> str:
     return branch.far.columns[branch.near.columns.index(branch.near.module.key)]
 
 
-def _digest(column: str, module: Module) -> Column:
-    """Eight bytes for a key of ``module``. Keys that share them merely enter the core together."""
-    return F.expr(f"xxhash64(try_cast({quoted(column)} AS {module.key_type.simpleString()}))")
-
-
-def _digests(rows: DataFrame, column: str, module: Module) -> DataFrame:
-    return rows.select(_digest(column, module).alias("digest"))
-
-
-def _with_several_parents(child: Module, branch: Tie | None, stored: Sequence[StoredKeys]) -> list[DataFrame]:
-    """The digests of keys whose current and stored rows lead anywhere but to a single parent."""
-    found, with_parent = [], []
-    for rows in stored:
-        # A stored row without the parent's key ties the child straight to its other keys.
-        orphans, others = rows.rows, rows.without(child)
-        if branch is not None and rows.holds(parent := branch.near.module):
-            with_parent.append((rows.rows, parent.key))
-            orphans, others = orphans.where(~none_null([parent.key])), others.without(parent)
-        if others.keys:
-            found.append(_digests(orphans.where(any_not_null(others.keys)), child.key, child))
-    if branch is not None:
-        pointers = [(child.rows, _pointer(branch)), *with_parent]
-        pairs = [
-            rows.where(none_null([child.key, pointer])).select(
-                _digest(child.key, child).alias("digest"), _digest(pointer, branch.near.module).alias("value")
-            )
-            for rows, pointer in pointers
-        ]
-        found.append(with_several_values(aligned_union(*pairs)))
-    return found
-
-
-def _rows_with_digests(tables: Sequence[DataFrame], module: Module, digests: DataFrame) -> list[DataFrame]:
-    wanted = materialize(digests)
+def _digests_of_heads(pairs: DataFrame, count: int) -> Measured:
+    return Measured(pairs.selectExpr("xxhash64(head) AS digest"), count, count * _DIGEST_ROW_BYTES)
 
-    def write_rows(rows: DataFrame) -> DataFrame:
-        rows = rows.where(none_null([module.key])).withColumn("_digest", _digest(module.key, module))
-        return write_scratch(semi_join(rows, ["_digest"], wanted).drop("_digest").distinct())
 
-    return side_by_side(digests.sparkSession, write_rows, tables)
+def _among(rows: DataFrame, node: Column, digests: Measured) -> DataFrame:
+    return semi_join(rows.withColumn("_digest", F.xxhash64(node)), ["_digest"], digests).drop("_digest")

@@ -13,18 +13,23 @@ from joinwave.operators.joins import ColumnPairs, anti_join, columns_of, equi_jo
 from joinwave.operators.keysets import KeySet, harvest_keys
 from joinwave.operators.merge import aligned_union
 from joinwave.plans.model import Input, Link, Module, Workflow
-from joinwave.sources.scratch import Measured, is_small_input, materialize, write_scratch
+from joinwave.sources.scratch import Measured, materialize, rows_of, write_scratch
 
-LeftJoin = Callable[[DataFrame, DataFrame, ColumnPairs], DataFrame]
+LeftJoin = Callable[[Measured | DataFrame, DataFrame, ColumnPairs], DataFrame]
 
+# A table that a delta is left-joined to, and the pairs of the delta's and the table's join columns.
+Step = tuple[DataFrame, ColumnPairs]
 
-def narrow_to_partners(table: DataFrame, delta: DataFrame, on: ColumnPairs) -> DataFrame:
+
+def narrow_to_partners(table: DataFrame, delta: DataFrame, on: ColumnPairs) -> Measured:
     """Cut a large table down to the rows that match ``delta``; ``on`` names the delta's column first.
 
     This takes a single scan and no shuffle of the table whenever the delta's distinct join values
-    can be broadcast. A small table is returned as it is.
+    can be broadcast.
     """
-    return table if is_small_input(table) else _partners(table, delta, on).rows
+    near, far = zip(*on)
+    values = delta.where(none_null(near)).select(renamed(near, numbered("value", len(on))))
+    return materialize(semi_join(table, far, values.distinct()))
 
 
 def delta_join(delta: Measured | DataFrame, table: DataFrame, on: ColumnPairs, how: str = "left") -> DataFrame:
@@ -34,8 +39,6 @@ def delta_join(delta: Measured | DataFrame, table: DataFrame, on: ColumnPairs, h
     So a small delta is broadcast into an inner join and its unmatched rows are added afterwards,
     and for a large delta the table is narrowed first.
     """
-    if is_small_input(table):
-        return _rows(delta).join(table, equal_pairs(on), how)
     changed = delta if isinstance(delta, Measured) else materialize(delta)
     if changed.is_small:
         matched = changed.for_join().join(table, equal_pairs(on))
@@ -46,7 +49,7 @@ def delta_join(delta: Measured | DataFrame, table: DataFrame, on: ColumnPairs, h
         # The matched values are some of the delta's, so its measured size bounds theirs.
         matched_values = replace(changed, rows=matched.select(*map(col, near)).distinct())
         return aligned_union(matched, anti_join(changed.rows, near, matched_values))
-    partners = _partners(table, changed.rows, on)
+    partners = narrow_to_partners(table, changed.rows, on)
     if partners.is_small:
         return changed.rows.join(partners.for_join(), equal_pairs(on), how)
     return equi_join(changed.rows, partners.rows, on, how)
@@ -57,7 +60,7 @@ def prefilter(changed: Measured | DataFrame, table: DataFrame, key: str, table_k
 
     The columns of ``changed`` come first and win over table columns of the same name.
     """
-    attached = [name for name in table.columns if name not in _rows(changed).columns]
+    attached = [name for name in table.columns if name not in rows_of(changed).columns]
     lookup = table.select(col(table_key or key).alias("_table_key"), *cols(attached))
     return delta_join(changed, lookup, [(key, "_table_key")]).drop("_table_key")
 
@@ -84,38 +87,46 @@ class LinkDeltas:
         left_join: LeftJoin = delta_join,
     ) -> None:
         self._workflow = workflow
-        self._left_join = left_join
+        self.left_join = left_join
         self._stored = stored_key_columns(workflow, stored or {})
 
     def of_keys(self, keys: KeySet) -> dict[Link, DataFrame]:
         """Every link's delta, given the changed keys."""
-        modules = self._workflow.modules
-        deltas = side_by_side(
-            self._workflow.spark, lambda module: module_delta(module, keys, self._workflow.key_columns(module)), modules
-        )
-        return self.of_rows(dict(zip(modules, deltas)))
-
-    def of_rows(self, changed: Mapping[Module, DataFrame]) -> dict[Link, DataFrame]:
-        """The deltas of the links above the changed rows of some modules."""
-        deltas: dict[Input, DataFrame] = dict(changed)
+
+        def changed_rows(module: Module) -> DataFrame:
+            rows = self._workflow.key_projection(module).withColumnRenamed(module.key, "_table_key")
+            return self.left_join(keys.of(module), rows, [(module.key, "_table_key")]).drop("_table_key")
+
+        spark, modules = self._workflow.spark, self._workflow.modules
+        deltas: dict[Input, DataFrame] = dict(zip(modules, side_by_side(spark, changed_rows, modules)))
         for link in self._workflow.links:
-            both = (link.left, link.right, link.on), (link.right, link.left, link.reversed_on)
-            if directions := [(deltas[near], far, on) for near, far, on in both if near in deltas]:
-                found = side_by_side(self._workflow.spark, lambda direction: self._extend(*direction), directions)
-                deltas[link] = aligned_union(*found)
-        return {link: deltas[link] for link in self._workflow.links if link in deltas}
+            directions = (deltas[link.left], link.right, link.on), (deltas[link.right], link.left, link.reversed_on)
+            deltas[link] = aligned_union(*side_by_side(spark, lambda direction: self._extend(*direction), directions))
+        return {link: deltas[link] for link in self._workflow.links}
+
+    def steps(self, module: Module, source: Input) -> list[Step]:
+        """The left joins that carry one module's delta up to an input above it."""
+        if source is module:
+            return []
+        link = source if module in source.left.modules else source.mirrored()
+        return self.steps(module, link.left) + self._steps_into(link.right, link.on)
 
     def _extend(self, delta: DataFrame, whole: Input, on: ColumnPairs) -> DataFrame:
-        """``delta`` left-joined to the whole of an input."""
+        for table, pairs in self._steps_into(whole, on):
+            delta = self.left_join(delta, table, pairs)
+        return delta
+
+    def _steps_into(self, whole: Input, on: ColumnPairs) -> list[Step]:
+        """The steps of a left join to the whole of an input."""
         if isinstance(whole, Link) and whole.name not in self._stored:
             # Entering a link through one input and then crossing to the other gives the rows of
             # its full outer join without computing that join.
             entry = [far for _, far in on]
             if columns_of(whole.left, entry) == entry:
-                return self._extend(self._extend(delta, whole.left, on), whole.right, whole.on)
+                return self._steps_into(whole.left, on) + self._steps_into(whole.right, whole.on)
             if columns_of(whole.right, entry) == entry:
-                return self._extend(self._extend(delta, whole.right, on), whole.left, whole.reversed_on)
-        return self._left_join(delta, self._whole(whole), on)
+                return self._steps_into(whole.right, on) + self._steps_into(whole.left, whole.reversed_on)
+        return [(self._whole(whole), on)]
 
     def _whole(self, source: Input) -> DataFrame:
         if isinstance(source, Module):
@@ -145,13 +156,3 @@ def propagate_once(workflow: Workflow, keys: KeySet, stored: Mapping[str, DataFr
     """``module`` and ``pk`` of the given keys and of all that share a joined row with one."""
     deltas = LinkDeltas(workflow, stored).of_keys(keys)
     return aligned_union(*[harvest_keys(deltas[link], link.modules) for link in workflow.outputs]).distinct()
-
-
-def _rows(delta: Measured | DataFrame) -> DataFrame:
-    return delta.rows if isinstance(delta, Measured) else delta
-
-
-def _partners(table: DataFrame, delta: DataFrame, on: ColumnPairs) -> Measured:
-    near, far = zip(*on)
-    values = delta.where(none_null(near)).select(renamed(near, numbered("value", len(on))))
-    return materialize(semi_join(table, far, values.distinct()))

@@ -16,7 +16,7 @@ from joinwave.functions.columns import col, cols, require_columns
 from joinwave.functions.fingerprints import plain_fingerprint, safe_fingerprint, unambiguous_text
 from joinwave.operators.joins import equi_join, mark_join, semi_join
 from joinwave.operators.merge import aligned_union
-from joinwave.sources.scratch import materialize, reusable, write_scratch
+from joinwave.sources.scratch import materialize, write_scratch
 
 # A checksum of 96 bits, in parts so short that even 10^12 rows of one key cannot overflow a sum.
 _CHECKSUM_PARTS = 4
@@ -129,8 +129,8 @@ def hash_comparison(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """
     require_columns(old, new.columns, "the old snapshot")
     fingerprint = plain_fingerprint(name for name in old.columns if name in new.columns)
-    old_hashes = reusable(old.select(col(key).alias(f"{key}_old"), fingerprint.alias("hashkey_old")))
-    new_hashes = reusable(new.select(col(key), fingerprint.alias("hashkey")))
+    old_hashes = write_scratch(old.select(col(key).alias(f"{key}_old"), fingerprint.alias("hashkey_old")))
+    new_hashes = write_scratch(new.select(col(key), fingerprint.alias("hashkey")))
     return equi_join(old_hashes, new_hashes, [(f"{key}_old", key)], "full")
 
 

@@ -1,4 +1,4 @@
-"""Estimates from repeatable samples, for deciding whether a refresh or a check is worth running."""
+"""Cheap figures for deciding whether a refresh or a full comparison is worth running."""
 
 from __future__ import annotations
 
@@ -6,92 +6,83 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joinwave.errors import WorkflowError
-from joinwave.functions.columns import col, cols
-from joinwave.operators.branches import leaf_names
-from joinwave.operators.impact import affected_keys
+from joinwave.functions.columns import cols, numbered
+from joinwave.functions.fingerprints import unambiguous_text
+from joinwave.operators.branches import leaf_branches, matching_values
+from joinwave.operators.impact import connected_keys
 from joinwave.operators.joins import columns_of, evaluate, mark_join
-from joinwave.operators.keysets import KeySet, harvest_keys
-from joinwave.operators.merge import aligned_union, merge_distinct
+from joinwave.operators.keysets import KeySet, harvest_keys, with_key_only_rows
+from joinwave.operators.merge import aligned_union
 from joinwave.operators.ties import KeyGraph
 from joinwave.plans.model import Module, View, Workflow
-from joinwave.sources.scratch import materialize, reusable, write_scratch
+from joinwave.sources.scratch import write_scratch
 
 _HASH_RANGE = 1 << 40
 
 
-def estimate_affected_share(workflow: Workflow, seeds: KeySet, sample_rows: int = 20_000) -> DataFrame:
-    """Per module, its exact ``total_rows`` and ``approx_pct_affected`` by the seeds.
+def estimate_affected_share(workflow: Workflow, seeds: KeySet) -> DataFrame:
+    """Per module, its ``total_rows`` and the percentage ``approx_pct_affected`` by the seeds, counted over all rows.
 
-    The largest modules are usually leaves: each row points at one key, and nothing points at it.
-    Such a row passes a change on only if its key is a seed or repeated. The other leaf rows are
-    sampled, which leaves the spread itself exact. The standard error is 0 for other modules, and
-    for a leaf at most ``50 / sqrt(sample_rows)`` points.
+    The largest modules are usually leaves: each row points at one key, and nothing points at it. Their
+    affected keys are never listed. Their rows are counted per join value, and the counts under affected
+    parents are added up.
     """
-    leaves = [workflow.modules_by_name[name] for name in leaf_names(KeyGraph.of(workflow))]
-    thinned = {leaf: _thinned(workflow, leaf, seeds, sample_rows) for leaf in leaves}
-    affected = affected_keys(workflow.with_rows(lambda module: thinned.get(module, module.rows)), seeds)
+    graph = KeyGraph.of(with_key_only_rows(workflow, seeds))
+    leaves = {branch.far.module.name: branch for branch in leaf_branches(graph)}
+    affected = connected_keys(graph, seeds, leaves=False)
 
     counts = []
-    for module in workflow.modules_by_name.values():
-        examined = thinned.get(module, module.rows.withColumn("_sampled", F.lit(False)))
-        examined = affected.mark(examined.select(col(module.key), "_sampled"), module, "_affected")
-        counts.append(
-            aligned_union(examined, module.rows.select(F.lit(True).alias("_row"))).agg(
-                F.lit(module.name).alias("module"),
-                F.count("_row").alias("total_rows"),
-                F.expr("count_if(NOT _sampled) AS certain"),
-                F.expr("count_if(NOT _sampled AND _affected) AS certainly_affected"),
-                F.expr("coalesce(avg(CAST(_affected AS int)) FILTER (WHERE _sampled), 0) AS sampled_share"),
-            )
-        )
-    affected_rows = F.expr("certainly_affected + sampled_share * (total_rows - certain)")
-    share = F.try_divide(100.0 * affected_rows, F.col("total_rows"))
-    return aligned_union(*counts).select("module", "total_rows", share.alias("approx_pct_affected"))
-
-
-def estimate_staleness(view: View, position: Column | None = None, sample_rows: int = 100_000) -> DataFrame:
-    """One row: a view's exact ``stored_rows`` and the ``approx_pct_stale`` that no current row equals.
-
-    The view must consist of inner joins. Only module rows with the keys of sampled rows are joined,
-    so no large table is shuffled. ``position`` tells copies of a stored row apart, for example
-    ``_metadata.row_index``; without it they are sampled together, which widens the error.
+    for name, module in workflow.modules_by_name.items():
+        marked = affected.mark(workflow.key_projection(module), module, "_found")
+        if branch := leaves.get(name):
+            per_value = write_scratch(marked.groupBy(*cols(branch.far.columns), "_found").agg(F.expr("count(*) _rows")))
+            marked = mark_join(per_value, branch.far.columns, matching_values(graph, branch, affected), "_below")
+        else:
+            marked = marked.withColumns({"_rows": F.lit(1), "_below": F.lit(False)})
+        counts.append(marked.agg(
+            F.lit(name).alias("module"),
+            F.expr("coalesce(sum(_rows), 0) AS total_rows"),
+            F.expr("100D * sum(if(_found OR _below, _rows, 0)) / sum(_rows) AS approx_pct_affected"),
+        ))
+    return aligned_union(*counts)
+
+
+def estimate_staleness(view: View, position: Column | None = None, sample_rows: int | None = None) -> DataFrame:
+    """One row: a view's ``stored_rows`` and the ``approx_pct_stale`` that no current row equals.
+
+    The view must consist of inner joins. Every row is compared, by a 64-bit hash: each module's values
+    are hashed before it is joined, so only join columns and hashes are shuffled.
+
+    A caller who passes ``sample_rows`` gets an estimate from about that many rows instead, the same ones
+    in every run. ``position`` then tells copies of a stored row apart, for example ``_metadata.row_index``;
+    without it they are sampled together, which widens the error.
     """
     if any(link.how != "inner" for link in view.link.links):
         raise WorkflowError(f"{view.name} has an outer join; compare it with snapshot_diff")
-    columns = view.stored.columns
-    workflow = Workflow(view.link)
-    stored_rows = view.stored.count()
-    identity = cols(view.link.keys) + ([] if position is None else [position])
-    sample = view.stored.where(_is_sampled(identity, sample_rows, stored_rows))
-    sample = write_scratch(sample.hint("rebalance"))
-    keys = KeySet.pin(harvest_keys(sample, workflow.modules), workflow.module_names)
-
-    def sampled_part(module: Module) -> DataFrame:
-        rows = evaluate(module, columns_of(module, [*columns, *view.link.join_columns]))
-        return reusable(keys.restrict(rows, module).distinct())
-
-    current = evaluate(workflow.with_rows(sampled_part).outputs[0], columns)
-    both = aligned_union(sample.withColumn("_stored", F.lit(True)), current.withColumn("_stored", F.lit(False)))
-    per_row = both.groupBy(cols(columns)).agg(
-        F.count_if("_stored").alias("_copies"), F.bool_and("_stored").alias("_stale")
+    workflow, stored, stored_rows = Workflow(view.link), view.stored, view.stored.count()
+    if sample_rows is not None:
+        draw = F.pmod(F.xxhash64(*cols(view.link.keys), *([] if position is None else [position])), _HASH_RANGE)
+        stored = write_scratch(stored.where(draw < _HASH_RANGE * sample_rows // max(stored_rows, sample_rows)))
+        keys = KeySet.pin(harvest_keys(stored, workflow.modules), workflow.module_names)
+        workflow = workflow.with_rows(lambda module: keys.restrict(module.rows, module))
+
+    hashes = {
+        module: F.xxhash64(unambiguous_text(module.rows.schema[name] for name in columns_of(module, stored.columns)))
+        for module in workflow.modules
+    }
+    names = dict(zip(workflow.modules, numbered("_hash", len(hashes))))
+
+    def hashed(module: Module) -> DataFrame:
+        joined_on = cols([module.key, *columns_of(module, view.link.join_columns)])
+        return module.rows.select(*joined_on, hashes[module].alias(names[module]))
+
+    current = evaluate(workflow.with_rows(hashed).outputs[0], list(names.values()))
+    both = aligned_union(
+        stored.select(F.xxhash64(*hashes.values()).alias("hash"), F.lit(True).alias("stored")),
+        current.select(F.xxhash64(*names.values()).alias("hash"), F.lit(False).alias("stored")),
     )
+    per_row = both.groupBy("hash").agg(F.count_if("stored").alias("copies"), F.bool_and("stored").alias("stale"))
     return per_row.agg(
         F.lit(stored_rows).cast("long").alias("stored_rows"),
-        F.expr("try_divide(100D * sum(if(_stale, _copies, 0)), sum(_copies)) AS approx_pct_stale"),
+        F.expr("try_divide(100D * sum(if(stale, copies, 0)), sum(copies)) AS approx_pct_stale"),
     )
-
-
-def _is_sampled(identity: list[Column], wanted: int, total: int) -> Column:
-    """True for about ``wanted`` of ``total`` rows, the same ones in every run and partitioning."""
-    return F.pmod(F.xxhash64(*identity), F.lit(_HASH_RANGE)) < _HASH_RANGE * wanted // max(total, wanted)
-
-
-def _thinned(workflow: Workflow, leaf: Module, seeds: KeySet, sample_rows: int) -> DataFrame:
-    """All rows that can pass a change on, and a sample of the others, marked ``_sampled``."""
-    rows = workflow.key_projection(leaf)
-    repeated = rows.groupBy(col(leaf.key)).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
-    carriers = materialize(merge_distinct(repeated, seeds.of(leaf).rows))
-    marked = mark_join(rows, [leaf.key], carriers, "_carrier")
-    others = marked.where("NOT _carrier").count()
-    kept = marked.where(F.col("_carrier") | _is_sampled([col(leaf.key)], sample_rows, others))
-    return write_scratch(kept.withColumn("_sampled", ~F.col("_carrier")).drop("_carrier").hint("rebalance"))

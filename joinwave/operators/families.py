@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from joinwave.functions.columns import cols, none_null, numbered
 from joinwave.operators.joins import equi_join, lookup_join, per_value, semi_join
 from joinwave.operators.merge import aligned_union
+from joinwave.operators.skew import may_be_hot
 from joinwave.operators.ties import KeyGraph, StoredKeys, Tie, both_ways, modules_of
 from joinwave.plans.model import Module
-from joinwave.sources.scratch import Measured, input_bytes, is_small_input, materialize, reusable, write_scratch
+from joinwave.sources.scratch import Measured, input_bytes, materialize, write_scratch
 
 
 class Families:
@@ -29,17 +30,22 @@ class Families:
 
     def __init__(self, graph: KeyGraph) -> None:
         self._names = graph.names
+        counts = [module.count for module in graph.modules]
+        self._has_whole_modules = None in counts
+        self._salt = may_be_hot(graph.modules[0].rows.sparkSession, *counts)
         ties = _downwards(graph.ties)
         ranking = [module.name for module in modules_of(ties)]
         stored = [self._stored_members(rows, ranking) for rows in graph.stored]
+        stored += [pairs.selectExpr("explode(array(node, head)) AS node", "head") for pairs in graph.pairs]
         self.members = write_scratch(aligned_union(*self._current_members(ties), *stored))
 
     def bridges(self, more_members: DataFrame | None = None) -> Measured:
         """Edges (``high``, ``low``) from each head of a key to that key's lowest head."""
         members = self.members if more_members is None else self.members.unionByName(more_members)
-        if not is_small_input(members):
+        if self._has_whole_modules:
+            # Unlike in a core, few keys have a second head, so those are picked out by their digests first.
             members = members.withColumn("digest", F.xxhash64("node"))
-            shared = with_several_values(members.selectExpr("digest", "xxhash64(head) AS value"))
+            shared = _with_several_values(members.selectExpr("digest", "xxhash64(head) AS value"))
             members = write_scratch(semi_join(members, ["digest"], shared).drop("digest").distinct())
         ranges = members.groupBy("node").agg(F.expr("min(head) AS low"), F.expr("max(head) AS highest"))
         lowest = ranges.where("low != highest").selectExpr("node AS bridge", "low")
@@ -55,19 +61,33 @@ class Families:
             if near not in headed:
                 headed[near] = near.rows.withColumn("_head", self._node(near))
             if far in headed:
-                unions.append(_united_heads(headed, tie))
+                unions.append(self._united_heads(headed, tie))
             else:
-                matched = _with_partner_head(far.rows, headed[near], tie)
+                matched = self._with_partner_head(far.rows, headed[near], tie)
                 rows = matched.withColumn("_head", F.coalesce("_partner", self._node(far))).drop("_partner")
                 read_again = not tie.near.names_one_key or far in modules_of(ties[index + 1 :])
-                headed[far] = reusable(rows) if read_again else rows
+                headed[far] = write_scratch(rows) if read_again else rows
             if not tie.near.names_one_key:
-                unions.append(_united_heads(headed, tie.reversed()))
+                unions.append(self._united_heads(headed, tie.reversed()))
         members = [
             rows.select(self._node(module).alias("node"), F.expr("_head AS head")) for module, rows in headed.items()
         ]
         return members + unions
 
+    def _with_partner_head(self, rows: DataFrame, partners: DataFrame, tie: Tie) -> DataFrame:
+        """Rows of the far end with ``_partner``: the smallest head among the near rows that each matches."""
+        names = numbered("_value", len(tie.far.columns))
+        heads = per_value(partners, tie.near.columns, names, F.expr("min(_head) AS _partner"))
+        on = list(zip(tie.far.columns, names))
+        return equi_join(rows, heads, on, "left", salt_left=self._salt, salt_right=False).drop(*names)
+
+    def _united_heads(self, headed: dict[Module, DataFrame], tie: Tie) -> DataFrame:
+        """Make each head at the far end a member of a family that its rows match at the near end."""
+        near, far = tie.modules
+        heads = headed[far].where(none_null(tie.far.columns)).select(cols([*tie.far.columns, "_head"])).distinct()
+        matched = self._with_partner_head(write_scratch(heads), headed[near], tie)
+        return matched.where("_head != _partner").selectExpr("_head AS node", "_partner AS head")
+
     def _stored_members(self, stored: StoredKeys, ranking: Sequence[str]) -> DataFrame:
         """The keys of a stored row are a family under the topmost of them."""
         nodes = [self._node(module) for module in sorted(stored.modules, key=lambda module: ranking.index(module.name))]
@@ -78,7 +98,7 @@ class Families:
         return self._names.node(module.name, module.key)
 
 
-def with_several_values(pairs: DataFrame) -> DataFrame:
+def _with_several_values(pairs: DataFrame) -> DataFrame:
     """Each ``digest`` that occurs with more than one ``value``, both 64-bit hashes.
 
     Sixteen bytes per row are shuffled and nothing is sorted. A key is missed only if all its values
@@ -88,21 +108,6 @@ def with_several_values(pairs: DataFrame) -> DataFrame:
     return ranges.where("several").select("digest")
 
 
-def _with_partner_head(rows: DataFrame, partners: DataFrame, tie: Tie) -> DataFrame:
-    """Rows of the far end with ``_partner``: the smallest head among the near rows that each matches."""
-    names = numbered("_value", len(tie.far.columns))
-    heads = per_value(partners, tie.near.columns, names, F.expr("min(_head) AS _partner"))
-    return equi_join(rows, heads, list(zip(tie.far.columns, names)), "left", salt_right=False).drop(*names)
-
-
-def _united_heads(headed: dict[Module, DataFrame], tie: Tie) -> DataFrame:
-    """Make each head at the far end a member of a family that its rows match at the near end."""
-    near, far = tie.modules
-    heads = headed[far].where(none_null(tie.far.columns)).select(cols([*tie.far.columns, "_head"])).distinct()
-    matched = _with_partner_head(reusable(heads), headed[near], tie)
-    return matched.where("_head != _partner").selectExpr("_head AS node", "_partner AS head")
-
-
 def _downwards(ties: Sequence[Tie]) -> list[Tie]:
     """Order and turn the ties so that they lead away from the top of each hierarchy.
 

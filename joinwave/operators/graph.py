@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from joinwave.functions.columns import text_literal
-from joinwave.operators.joins import equi_join, per_value
+from joinwave.operators.joins import lookup_join, per_value
 from joinwave.operators.skew import HotValues
 from joinwave.sources.scratch import Measured, Writer, materialize, write_scratch
 
 # How many rounds one Spark query takes when the graph is small enough to broadcast.
-_ROUNDS_PER_QUERY = 4
+_ROUNDS_PER_QUERY = 6
 
 # After this many rounds ``reachable`` switches to contraction, which halves long paths.
-_ROUNDS_BEFORE_CONTRACTION = 16
+_ROUNDS_BEFORE_CONTRACTION = 18
+
+# Nodes that start with this character are relays: they pass a round on instead of ending it.
+RELAY = "~"
 
 
 class Search:
@@ -32,15 +35,16 @@ class Search:
     ``found`` starts as one table per round so far, with ``node`` and ``found_round``. If they also
     have ``via`` and ``origin``, each new node gets the smallest node that reached it and that
     node's origin. In a ``mutual`` graph no edge leads back more than one round, so earlier rounds
-    need not be read again.
+    need not be read again. A round may lead through up to ``relays`` relay nodes, which are never found.
     """
 
-    def __init__(self, graph: Measured, found: Sequence[Measured], mutual: bool = True) -> None:
+    def __init__(self, graph: Measured, found: Sequence[Measured], mutual: bool = True, relays: int = 0) -> None:
         self.found = list(found)
         self.last_round = len(found) - 1
         self.finished = not found[-1].count
         self._graph = graph
         self._mutual = mutual
+        self._relays = relays
         self._traced = "origin" in found[0].rows.columns
         self._busy: HotValues | None = None
         self._partitioned: DataFrame | None = None
@@ -57,7 +61,10 @@ class Search:
         rounds = min(at_most or _ROUNDS_PER_QUERY, _ROUNDS_PER_QUERY) if self._graph.is_small else 1
         nodes = Measured.union(self.found[-2:] if self._mutual else self.found).rows
         for current in range(self.last_round, self.last_round + rounds):
-            nodes = self._earliest(self._with_neighbours(nodes, current))
+            nodes = self._earliest(self._with_neighbours(nodes, current, self.found[-1]))
+            for _ in range(self._relays):
+                nodes = self._earliest(self._with_neighbours(nodes, current, nodes.where(_is_relay("node"))))
+            nodes = nodes.where(f"NOT {_is_relay('node')}") if self._relays else nodes
 
         observation = Observation()
         new = nodes.where(f"found_round > {self.last_round}")
@@ -66,21 +73,22 @@ class Search:
         self.finished = deepest < self.last_round + rounds
         self.last_round = deepest + 1 if self.finished else deepest
 
-    def _with_neighbours(self, nodes: DataFrame, current: int) -> DataFrame:
-        """``nodes``, and a row for each neighbour of those that round ``current`` found."""
+    def _with_neighbours(self, nodes: DataFrame, current: int, frontier: Measured | DataFrame) -> DataFrame:
+        """``nodes``, and a row for each neighbour of the ``frontier``, a part of those of round ``current``."""
         if self._graph.is_small:
             # One join that passes ``nodes`` through keeps the plan linear in the number of rounds.
             graph = self._graph.for_join().withColumnRenamed("node", "source")
             joined = nodes.join(graph, F.expr(f"node = source AND found_round = {current}"), "left")
             reached = "explode(array_append(coalesce(neighbours, array()), NULL)) AS reached"
             return self._arrivals(joined.selectExpr("*", reached))
-        joined = self._join_large_graph(self.found[-1])
+        joined = self._join_large_graph(frontier if isinstance(frontier, Measured) else materialize(frontier))
         return nodes.unionByName(self._arrivals(joined.selectExpr("*", "explode(neighbours) AS reached")))
 
     def _arrivals(self, steps: DataFrame) -> DataFrame:
         """The row of each ``reached`` node, or the unchanged row where that is null."""
-        columns = ["coalesce(reached, node) AS node", "found_round + if(reached IS NULL, 0, 1) AS found_round"]
-        path = ["if(reached IS NULL, via, node) AS via", "origin"] if self._traced else []
+        step = f"if(reached IS NULL OR {_is_relay('reached')}, 0, 1)"
+        columns = ["coalesce(reached, node) AS node", f"found_round + {step} AS found_round"]
+        path = [f"if(reached IS NULL OR {_is_relay('node')}, via, node) AS via", "origin"] if self._traced else []
         return steps.selectExpr(*columns, *path)
 
     def _earliest(self, arrivals: DataFrame) -> DataFrame:
@@ -123,38 +131,46 @@ def reachable(edges: Measured, source: str) -> Measured:
             search.advance()
     if search.finished:
         return Measured.union(search.found).transform(lambda found: found.select("node"))
-    return materialize(component_leaders(edges.rows).where(F.col("leader") == source).select("node"))
+    return materialize(component_leaders(edges).where(F.col("leader") == source).select("node"))
 
 
-def component_leaders(edges: DataFrame) -> DataFrame:
+def component_leaders(edges: Measured | DataFrame) -> DataFrame:
     """``node`` and ``leader``, the smallest node of its component, for all nodes but the leaders.
 
     ``edges`` has the columns ``high`` and ``low``, the larger node first. They are rewired until
     each component is a star, in a number of passes that grows with the logarithm of its size
     (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
     """
+    edges = edges if isinstance(edges, Measured) else materialize(edges)
     while True:
         observation = Observation()
         rewired = _rewire_smaller(_rewire_larger(edges))
-        edges = write_scratch(rewired.observe(observation, F.count_if("moved").alias("moved")))
+        edges = materialize(rewired.observe(observation, F.count_if("moved").alias("moved")))
         if not observation.get["moved"]:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("leader"))
+            return edges.rows.select(F.col("high").alias("node"), F.col("low").alias("leader"))
+
+
+def _is_relay(column: str) -> str:
+    return f"startswith({column}, '{RELAY}')"
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return per_value(edges, ["high"], ["centre"], F.expr("min(low) AS smallest"))
+def _with_smallest_neighbour(edges: Measured, end: str) -> DataFrame:
+    """Each edge with the ``smallest`` of the smaller neighbours of one end. A hub's edges are salted."""
+    smallest = edges.transform(lambda rows: per_value(rows, ["high"], ["centre"], F.expr("min(low) AS smallest")))
+    return lookup_join(edges, smallest, [(end, "centre")], "left")
 
 
-def _rewire_larger(edges: DataFrame) -> DataFrame:
+def _rewire_larger(edges: Measured) -> Measured:
     """Attach each node's larger neighbours to its smallest neighbour."""
-    joined = equi_join(edges, _smallest_neighbours(edges), [("low", "centre")], "left", salt_right=False)
-    return joined.selectExpr("high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved")
+    joined = _with_smallest_neighbour(edges, "low")
+    rewired = joined.selectExpr("high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved")
+    # The result is read several times, which is cheap only after a broadcast join.
+    return replace(edges, rows=rewired) if edges.is_small else materialize(rewired)
 
 
-def _rewire_smaller(edges: DataFrame) -> DataFrame:
+def _rewire_smaller(edges: Measured) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(_smallest_neighbours(edges), F.expr("high = centre"))
-    rewired = joined.selectExpr(
+    rewired = _with_smallest_neighbour(edges, "high").selectExpr(
         "if(low = smallest, high, low) AS high", "smallest AS low", "moved OR low != smallest AS moved"
     )
     return rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))

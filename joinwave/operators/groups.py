@@ -29,7 +29,7 @@ class KeyGroups:
         self.names = graph.names
         with scratch_scope(workflow.spark) as keep:
             families = Families(graph)
-            leaders = component_leaders(families.bridges().rows).toDF("follower", "leader")
+            leaders = component_leaders(families.bridges()).toDF("follower", "leader")
             led = lookup_join(families.members, leaders, [("head", "follower")], "left")
             self.members = keep(led.selectExpr("node", "coalesce(leader, head) AS group").distinct())
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import functions as F
 
-from joinwave.operators.branches import Branches
+from joinwave.operators.branches import Core
 from joinwave.operators.families import Families
 from joinwave.operators.graph import reachable
 from joinwave.operators.joins import semi_join
@@ -36,18 +36,19 @@ def affected_in_views(views: Sequence[View], seeds: KeySet) -> KeySet:
     return affected_keys(Workflow(*[view.link for view in views]), seeds, views)
 
 
-def connected_keys(graph: KeyGraph, seeds: KeySet) -> KeySet:
+def connected_keys(graph: KeyGraph, seeds: KeySet, leaves: bool = True) -> KeySet:
     """The keys that a graph connects to the seeds, each of which must have a row in it.
 
     The graph is cut down to its core, the core is gathered into families, the bridges between
-    families are searched, and the keys below the affected ones are filled in again.
+    families are searched, and the keys below the affected ones are filled in again. Without
+    ``leaves``, modules at the ends of branches get only their keys in the core.
     """
     names = graph.names
-    branches = Branches(graph)
     with scratch_scope(seeds.rows.sparkSession) as keep:
-        families = Families(branches.core(seeds))
+        core = Core(graph, seeds)
+        families = Families(core.graph)
         changed = seeds.rows.select(names.encode().alias("node"), F.lit(_CHANGED).alias("head"))
         heads = reachable(families.bridges(changed.dropna()), _CHANGED)
         members = semi_join(families.members, ["head"], heads)
         in_core = KeySet.pin(members.select(names.decode()), [module.name for module in graph.modules], keep)
-    return branches.fill_in(in_core)
+        return core.fill_in(in_core, keep, leaves)

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from joinwave.concurrency import side_by_side
 from joinwave.functions.columns import col, cols, equal_pairs, none_null, numbered, renamed
 from joinwave.operators.bloom import BloomFilter
-from joinwave.operators.skew import HotValues
+from joinwave.operators.merge import merge_distinct
+from joinwave.operators.skew import HotValues, may_be_hot
 from joinwave.plans.model import Input, Link, Module, require_unambiguous
-from joinwave.sources.scratch import Measured, is_small_input, materialize, reusable
+from joinwave.sources.scratch import Measured, materialize, rows_of, write_scratch
 
 ColumnPairs = Sequence[tuple[str, str]]
 
@@ -29,19 +31,17 @@ def equi_join(
     return _salted_join(left, right, on, how, *_hot_values(left, right, on, salt_left, salt_right))
 
 
-def lookup_join(rows: DataFrame, lookup: Measured | DataFrame, on: ColumnPairs, how: str) -> DataFrame:
+def lookup_join(rows: Measured | DataFrame, lookup: Measured | DataFrame, on: ColumnPairs, how: str) -> DataFrame:
     """Join many rows to a table that has few rows per value, or that only filters them.
 
     The lookup is broadcast if its measured size allows, which spares ``rows`` a shuffle. Otherwise
     both are shuffled, with the hot values of ``rows`` salted.
     """
-    if isinstance(lookup, DataFrame):
-        if is_small_input(rows):
-            return rows.join(lookup, equal_pairs(on), how)
-        lookup = materialize(lookup)
+    lookup = _measured(lookup)
     if lookup.is_small:
-        return rows.join(lookup.for_join(), equal_pairs(on), how)
-    return equi_join(rows, lookup.rows, on, how, salt_right=False)
+        return rows_of(rows).join(lookup.for_join(), equal_pairs(on), how)
+    salt = isinstance(rows, DataFrame) or may_be_hot(rows.rows.sparkSession, rows.count)
+    return equi_join(rows_of(rows), lookup.rows, on, how, salt_left=salt, salt_right=False)
 
 
 def semi_join(rows: DataFrame, columns: Sequence[str], values: Measured | DataFrame) -> DataFrame:
@@ -70,23 +70,24 @@ def mark_any_join(
     """All rows, with ``flag`` true where some columns equal a row of the distinct values given for them.
 
     A single join on "this key or that key" would be a nested loop, so each lookup gets its own.
+    However many of them cannot be broadcast, a whole row is shuffled once at most.
     """
-    rows = rows.withColumns({flag: F.lit(False), "_undecided": F.lit(False)})
-    shuffled = []
-    for columns, values in lookups:
-        values, bloom = _screened(rows, columns, values)
-        if bloom:
-            rows = bloom.mark(rows, columns, "_passes")
-            rows = rows.withColumn("_undecided", F.expr("_undecided OR _passes")).drop("_passes")
-            shuffled.append((columns, values))
-        else:
+    screened = [(columns, *_screened(rows, columns, values)) for columns, values in lookups]
+    large = [(columns, values) for columns, values, _ in screened if not values.is_small]
+    filters = [(columns, bloom) for columns, _, bloom in screened if bloom]
+    rows = rows.withColumn(flag, F.lit(False))
+    if len(filters) < len(large):
+        rows = _raise_flag_once(rows, large, flag)
+    elif large:
+        passes = numbered("_passes", len(filters))
+        for (columns, bloom), name in zip(filters, passes):
+            rows = bloom.mark(rows, columns, name)
+        undecided = F.expr(" OR ".join(passes))
+        rows = rows.where(~undecided).unionByName(_raise_flag_once(rows.where(undecided), large, flag)).drop(*passes)
+    for columns, values, _ in screened:
+        if values.is_small:
             rows = _raise_flag(rows, columns, values, flag)
-    if shuffled:
-        undecided = rows.where("_undecided")
-        for columns, values in shuffled:
-            undecided = _raise_flag(undecided, columns, values, flag)
-        rows = rows.where("NOT _undecided").unionByName(undecided)
-    return rows.drop("_undecided")
+    return rows
 
 
 def per_value(rows: DataFrame, columns: Sequence[str], names: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -124,34 +125,44 @@ def columns_of(source: Input, names: Sequence[str]) -> list[str]:
 
 class _Evaluated(NamedTuple):
     rows: DataFrame
+    may_be_hot: bool
     is_join: bool = False
     has_hot_values: bool = False
+    padded: frozenset[str] = frozenset()
 
-    def as_input(self, spark_splits_skew: bool) -> tuple[DataFrame, bool]:
+    def as_input(self, join_columns: Sequence[str], spark_splits_skew: bool) -> tuple[DataFrame, bool]:
         """The rows for the next join, and whether to salt them.
 
-        Profiling an earlier join means writing it. That is skipped if it showed no skew itself and
-        adaptive execution can split whatever appears.
+        Profiling an earlier join means writing it. That is skipped if it showed no skew itself, pads
+        none of the join columns with nulls, and adaptive execution can split whatever else appears.
         """
-        if not self.is_join:
-            return self.rows, True
-        if spark_splits_skew and not self.has_hot_values:
+        if not (self.is_join and self.may_be_hot):
+            return self.rows, self.may_be_hot
+        if spark_splits_skew and not self.has_hot_values and self.padded.isdisjoint(join_columns):
             return self.rows, False
-        return reusable(self.rows), True
+        return write_scratch(self.rows), True
 
 
 def _evaluate(source: Input, columns: list[str], how: str | None, ready: Mapping[Link, DataFrame]) -> _Evaluated:
     table = source.rows if isinstance(source, Module) else ready.get(source)
     if table is not None and set(columns) <= set(table.columns):
-        return _Evaluated(table.select(cols(columns)))
+        count = source.count if isinstance(source, Module) else None
+        return _Evaluated(table.select(cols(columns)), may_be_hot(table.sparkSession, count))
     join_type = how or source.how
     first = _evaluate(source.left, columns_of(source.left, columns) + source.left_columns, how, ready)
     second = _evaluate(source.right, columns_of(source.right, columns) + source.right_columns, how, ready)
-    left, salt_left = first.as_input(spark_splits_skew=join_type in ("inner", "left"))
-    right, salt_right = second.as_input(spark_splits_skew=join_type in ("inner", "right"))
+    left, salt_left = first.as_input(source.left_columns, spark_splits_skew=join_type in ("inner", "left"))
+    right, salt_right = second.as_input(source.right_columns, spark_splits_skew=join_type in ("inner", "right"))
     hot = _hot_values(left, right, source.on, salt_left, salt_right)
     joined = _salted_join(left, right, source.on, join_type, *hot)
-    return _Evaluated(joined.select(cols(columns)), is_join=True, has_hot_values=any(hot))
+    padded = {"inner": [], "left": right.columns, "right": left.columns, "full": joined.columns}[join_type]
+    return _Evaluated(
+        joined.select(cols(columns)),
+        first.may_be_hot or second.may_be_hot,
+        is_join=True,
+        has_hot_values=any(hot),
+        padded=first.padded | second.padded | set(padded),
+    )
 
 
 def _hot_values(
@@ -159,10 +170,10 @@ def _hot_values(
 ) -> tuple[HotValues | None, HotValues | None]:
     left_columns, right_columns = zip(*on)
     saltable = _compares_exactly(left, right, on)
-    return (
-        HotValues.find(left, left_columns) if saltable and salt_left else None,
-        HotValues.find(right, right_columns) if saltable and salt_right else None,
-    )
+    sides = (left, left_columns) if salt_left else None, (right, right_columns) if salt_right else None
+    if not (saltable and any(sides)):
+        return None, None
+    return tuple(side_by_side(left.sparkSession, lambda side: side and HotValues.find(*side), sides))
 
 
 def _salted_join(
@@ -193,15 +204,29 @@ def _salted_join(
     return joined
 
 
+def _measured(table: Measured | DataFrame) -> Measured:
+    return table if isinstance(table, Measured) else materialize(table)
+
+
 def _screened(
     rows: DataFrame, columns: Sequence[str], values: Measured | DataFrame
-) -> tuple[Measured | DataFrame, BloomFilter | None]:
-    """The values, measured if ``rows`` is large, and a Bloom filter if they cannot be broadcast."""
-    if is_small_input(rows):
-        return values, None
-    values = values if isinstance(values, Measured) else materialize(values)
+) -> tuple[Measured, BloomFilter | None]:
+    """The measured values, and a Bloom filter of them if they cannot be broadcast but it can."""
+    values = _measured(values)
     usable = not values.is_small and _compares_exactly(rows, values.rows, list(zip(columns, values.rows.columns)))
-    return values, BloomFilter.of(values) if usable else None
+    return values, BloomFilter.for_broadcast(values) if usable else None
+
+
+def _raise_flag_once(rows: DataFrame, lookups: Sequence[tuple[Sequence[str], Measured]], flag: str) -> DataFrame:
+    """Several lookups are tried on their own columns alone, and the rows are joined to the combinations found."""
+    if len(lookups) == 1:
+        return _raise_flag(rows, *lookups[0], flag)
+    looked_up = cols(name for columns, _ in lookups for name in columns)
+    found = merge_distinct(*[semi_join(rows.select(looked_up), *lookup) for lookup in lookups])
+    # Structs are equal even if they hold nulls.
+    combination = F.struct(*looked_up).alias("_combination")
+    flagged = _raise_flag(rows.select("*", combination), ["_combination"], found.select(combination), flag)
+    return flagged.drop("_combination")
 
 
 def _raise_flag(rows: DataFrame, columns: Sequence[str], values: Measured | DataFrame, flag: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from joinwave.functions.columns import cols, quoted, text_literal
+from joinwave.functions.nodes import NodeNames
 from joinwave.operators.joins import anti_join, mark_any_join, mark_join, semi_join
 from joinwave.operators.merge import aligned_union
 from joinwave.plans.model import Module, Workflow
@@ -78,6 +79,17 @@ class KeySet:
         """The rows whose key of ``module`` is in the set."""
         return semi_join(rows, [module.key], self.of(module))
 
+    def restrict_closed(self, rows: DataFrame, modules: Sequence[Module]) -> DataFrame:
+        """The joined rows that hold a key of the set, given that it has all of a row's keys or none."""
+        return self.mark_closed(rows, modules, "_held").where("_held").drop("_held")
+
+    def mark_closed(self, rows: DataFrame, modules: Sequence[Module], flag: str) -> DataFrame:
+        """Like ``mark_any``, given that the set has all of a row's keys or none, so that one lookup decides."""
+        names = NodeNames(module.name for module in modules)
+        first_key = F.coalesce(*[names.node(module.name, module.key) for module in modules])
+        nodes = self.whole(module.name for module in modules).transform(lambda keys: keys.select(names.encode()))
+        return mark_join(rows.withColumn("_node", first_key), ["_node"], nodes, flag).drop("_node")
+
     def exclude(self, rows: DataFrame, module: Module) -> DataFrame:
         """The rows whose key of ``module`` is null or not in the set."""
         return anti_join(rows, [module.key], self.of(module))
@@ -103,9 +115,13 @@ def with_key_only_rows(workflow: Workflow, seeds: KeySet) -> Workflow:
     Through that row a deleted key still reaches the rows that point at it. For a key that still
     exists it matches nothing that the real rows do not match too.
     """
-    return workflow.with_rows(
-        lambda module: aligned_union(workflow.key_projection(module), seeds.of(module).rows)
-    )
+
+    def extended(module: Module) -> Module:
+        keys = seeds.of(module)
+        count = None if module.count is None else module.count + keys.count
+        return Module(module.name, aligned_union(workflow.key_projection(module), keys.rows), module.key, count)
+
+    return workflow.with_modules(map(extended, workflow.modules))
 
 
 def harvest_keys(rows: DataFrame, modules: Iterable[Module], keep: Sequence[str] = ()) -> DataFrame:

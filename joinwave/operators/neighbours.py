@@ -2,51 +2,101 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
+from joinwave.concurrency import side_by_side
 from joinwave.functions.columns import col, cols, none_null, numbered
 from joinwave.functions.nodes import NodeNames
-from joinwave.operators.branches import Branches
-from joinwave.operators.deltas import LinkDeltas, stored_key_columns
+from joinwave.operators.branches import branches_of
+from joinwave.operators.deltas import LinkDeltas, Step, stored_key_columns
+from joinwave.operators.graph import RELAY
 from joinwave.operators.impact import connected_keys
-from joinwave.operators.joins import equi_join, evaluate
+from joinwave.operators.joins import ColumnPairs, equi_join, evaluate
 from joinwave.operators.keysets import KeySet, with_key_only_rows
 from joinwave.operators.merge import aligned_union
+from joinwave.operators.skew import may_be_hot
 from joinwave.operators.ties import KeyGraph, StoredKeys
 from joinwave.plans.model import Link, Module, Workflow
-from joinwave.sources.scratch import Measured, reusable
+from joinwave.sources.scratch import Measured, materialize, rows_of
 
 _SOURCE = "node"
 
 
-def neighbour_rows(workflow: Workflow, seeds: KeySet, stored: Mapping[str, DataFrame]) -> DataFrame:
+@dataclass(frozen=True)
+class Reach:
+    """The distinct key and join columns of a workflow's modules and stored inputs, written once.
+
+    In a hierarchy, only the rows that some round can reach from the seeds are kept.
+    """
+
+    workflow: Workflow
+    stored: Mapping[str, Measured]
+
+    @classmethod
+    def of(cls, workflow: Workflow, seeds: KeySet, stored: Mapping[str, DataFrame]) -> Reach:
+        stored = stored_key_columns(workflow, stored)
+        reachable = _reachable_keys(workflow, seeds, stored)
+        links = [link for link in workflow.links if link.name in stored]
+
+        def write(source: Module | Link) -> Measured:
+            rows = stored[source.name] if source in links else workflow.key_projection(source)
+            return materialize((reachable.restrict_closed(rows, source.modules) if reachable else rows).distinct())
+
+        sources = [*workflow.modules, *links]
+        written = dict(zip(sources, side_by_side(workflow.spark, write, sources)))
+        return cls(workflow.with_rows(written.get), {link.name: written[link] for link in links})
+
+    @property
+    def stored_rows(self) -> dict[str, DataFrame]:
+        return {name: table.rows for name, table in self.stored.items()}
+
+    def deltas(self) -> LinkDeltas:
+        """Deltas over these rows. They make up most of them, so nothing is narrowed again."""
+        counts = [table.count for table in [*self.workflow.modules, *self.stored.values()]]
+        salt = may_be_hot(self.workflow.spark, *counts)
+
+        def left_join(delta: Measured | DataFrame, table: DataFrame, on: ColumnPairs) -> DataFrame:
+            return equi_join(rows_of(delta), table, on, "left", salt_left=salt, salt_right=salt)
+
+        return LinkDeltas(self.workflow, self.stored_rows, left_join)
+
+
+def neighbour_rows(reach: Reach, seeds: KeySet) -> DataFrame:
     """The joined rows that the seeds may come to reach, with one column of nodes per module.
 
-    Without stored inputs these are rows of the full outer joins, whose keys all lead to each other.
-    A stale stored row leads one way only, so with stored inputs each row also names the ``node``
-    whose delta it belongs to.
+    Usually these are rows of the full outer joins, whose keys all lead to each other. A stale stored
+    row leads one way only, and a many-to-many link is crossed through one relay per join value rather
+    than multiplied out. In those cases each row also names the ``node`` that leads to it.
     """
-    names = NodeNames(workflow.module_names)
-    stored = stored_key_columns(workflow, stored)
-    workflow, stored = _within_reach(workflow, seeds, stored)
-    real = workflow.with_rows(lambda module: reusable(workflow.key_projection(module).distinct()), concurrently=True)
+    real, stored = reach.workflow, reach.stored_rows
+    names = NodeNames(real.module_names)
     seeded = with_key_only_rows(real, seeds)
-    if not stored:
-        rows = [evaluate(link, link.keys, how="full").select(_nodes_of(link, names)) for link in seeded.outputs]
-        return aligned_union(*rows).dropna(thresh=2)
+    if not stored and not count_relays(real):
+        joined = [(evaluate(link, link.keys, how="full"), link) for link in seeded.outputs]
+        return aligned_union(*[rows.select(_members(rows, link, names)) for rows, link in joined]).dropna(thresh=2)
 
-    deltas = LinkDeltas(real, stored, left_join=lambda *sides: equi_join(*sides, "left", salt_left=False))
-    rows = []
+    deltas, tables = reach.deltas(), []
     for module, with_seeds in zip(real.modules, seeded.modules):
         # A deleted key that a stored row leads to goes on as a key-only row, just as a deleted seed does.
         present = module.rows.select(col(module.key))
         deleted = [keys.distinct().subtract(present) for keys in _stored_keys(real, module, stored)]
-        reached = deltas.of_rows({module: aligned_union(with_seeds.rows, *deleted)})
-        source = names.node(module.name, module.key).alias(_SOURCE)
-        rows += [reached[link].select(source, *_nodes_of(link, names)) for link in real.outputs if link in reached]
-    return aligned_union(*rows)
+        start = aligned_union(with_seeds.rows, *deleted).withColumn("_source", names.node(module.name, module.key))
+        for link in real.outputs:
+            if module in link.modules:
+                parts = _join_in_parts(start, deltas.steps(module, link), deltas, link, f"{RELAY}{len(tables)}")
+                tables += [rows.select(col("_source").alias(_SOURCE), *_members(rows, link, names)) for rows in parts]
+    return aligned_union(*tables)
+
+
+def count_relays(workflow: Workflow) -> int:
+    """How many relays a round can pass through: one for each many-to-many link."""
+    return sum(not _joins_on_a_key(link.on, link) for link in workflow.links)
 
 
 def as_graph(rows: Measured) -> Measured:
@@ -59,9 +109,42 @@ def as_graph(rows: Measured) -> Measured:
     return Measured(repeated.where("node IS NOT NULL"), len(members) * rows.count, (len(members) + 1) * rows.size)
 
 
-def _nodes_of(link: Link, names: NodeNames) -> list[Column]:
-    columns = numbered("member", len(link.modules))
-    return [names.node(module.name, module.key).alias(name) for module, name in zip(link.modules, columns)]
+def _join_in_parts(start: DataFrame, steps: list[Step], deltas: LinkDeltas, link: Link, tag: str) -> list[DataFrame]:
+    """Take the steps, but at a many-to-many one let the rows so far lead to a relay, and that to a new part."""
+    parts = [start]
+    for table, on in steps:
+        owner = next((at for at, part in enumerate(parts) if {near for near, _ in on} <= set(part.columns)), None)
+        if owner is None:
+            # A condition on both sides of a many-to-many link can only be tested on its pairs.
+            return [reduce(lambda rows, step: deltas.left_join(rows, *step), steps, start)]
+        if _joins_on_a_key(on, link):
+            parts[owner] = deltas.left_join(parts[owner], table, on)
+        else:
+            leaving, entering = _relays(parts[owner], table, on, f"{tag}.{len(parts)}:")
+            parts[owner] = parts[owner].withColumn(f"_relay_{len(parts)}", leaving)
+            parts.append(table.withColumn("_source", entering).where("_source IS NOT NULL"))
+    return parts
+
+
+def _relays(near: DataFrame, far: DataFrame, on: ColumnPairs, prefix: str) -> list[Column]:
+    """For each side the node of its join values, cast to a type that holds both; null where one of them is null."""
+    sides = list(zip(*on))
+    common = near.select(*map(col, sides[0])).union(far.select(*map(col, sides[1]))).schema
+
+    def node(columns: Sequence[str]) -> Column:
+        values = [col(name).try_cast(field.dataType) for name, field in zip(columns, common)]
+        # Adding zero makes the two floating-point zeros, which match, print alike.
+        values = [v + 0 if isinstance(field.dataType, FractionalType) else v for v, field in zip(values, common)]
+        return F.concat(F.lit(prefix), *[F.concat(F.hex(value.cast("string")), F.lit(",")) for value in values])
+
+    return list(map(node, sides))
+
+
+def _members(rows: DataFrame, link: Link, names: NodeNames) -> list[Column]:
+    """The nodes of the keys and relays that the rows hold."""
+    nodes = [names.node(module.name, module.key) for module in link.modules if module.key in rows.columns]
+    nodes += [col(name) for name in rows.columns if name.startswith("_relay_")]
+    return [node.alias(name) for node, name in zip(nodes, numbered("member", len(nodes)))]
 
 
 def _stored_keys(workflow: Workflow, module: Module, stored: Mapping[str, DataFrame]) -> list[DataFrame]:
@@ -72,35 +155,20 @@ def _stored_keys(workflow: Workflow, module: Module, stored: Mapping[str, DataFr
     return [table.select(col(module.key)).where(none_null([module.key])) for table in tables]
 
 
-def _within_reach(
-    workflow: Workflow, seeds: KeySet, stored: Mapping[str, DataFrame]
-) -> tuple[Workflow, Mapping[str, DataFrame]]:
-    """Drop the rows that no round can reach, where finding them costs less than joining them.
-
-    That is so for large hierarchies, of which only the core is searched, and for many-to-many
-    links, which are searched without being multiplied out.
-    """
+def _reachable_keys(workflow: Workflow, seeds: KeySet, stored: Mapping[str, DataFrame]) -> KeySet | None:
+    """At least the keys that some round finds, if the workflow has branches that make them cheap to find."""
     seeded = with_key_only_rows(workflow, seeds)
     graph = KeyGraph.of(seeded.with_rows(lambda own: aligned_union(own.rows, *_stored_keys(seeded, own, stored))))
-    many_to_many = any(not (tie.near.names_one_key or tie.far.names_one_key) for tie in graph.ties)
     readers = [link for link in workflow.links if any(below.name in stored for below in link.links[:-1])]
-    if not (many_to_many or Branches(graph).found) or not all(map(_joins_on_a_key, readers)):
-        return workflow, stored
-
-    results = [link for link in workflow.links if link.name in stored]
-    stored_keys = [StoredKeys(stored[link.name], link.modules) for link in results]
+    if not branches_of(graph) or not all(_joins_on_a_key(link.on, link) for link in readers):
+        return None
+    stored_keys = [StoredKeys(stored[link.name], link.modules) for link in workflow.links if link.name in stored]
     stored_keys += [rows for link in readers for rows in _pointers_as_keys(link, stored)]
-    reach = connected_keys(KeyGraph(graph.ties, stored_keys), seeds)
-
-    def reached(link: Link) -> DataFrame:
-        return reusable(reach.mark_any(stored[link.name], link.modules, "_reached").where("_reached").drop("_reached"))
-
-    narrowed = workflow.with_rows(lambda module: reach.restrict(module.rows, module))
-    return narrowed, {link.name: reached(link) for link in results}
+    return connected_keys(KeyGraph(graph.ties, stored_keys), seeds)
 
 
-def _joins_on_a_key(link: Link) -> bool:
-    return any(name in link.keys for pair in link.on for name in pair)
+def _joins_on_a_key(on: ColumnPairs, link: Link) -> bool:
+    return any(name in link.keys for pair in on for name in pair)
 
 
 def _pointers_as_keys(link: Link, stored: Mapping[str, DataFrame]) -> list[StoredKeys]:

@@ -19,7 +19,7 @@ from joinwave.functions.nodes import NodeNames
 from joinwave.operators.graph import Search
 from joinwave.operators.keysets import KeySet
 from joinwave.operators.merge import aligned_union
-from joinwave.operators.neighbours import as_graph, neighbour_rows
+from joinwave.operators.neighbours import Reach, as_graph, count_relays, neighbour_rows
 from joinwave.plans.model import Workflow
 from joinwave.sources.scratch import Measured, materialize, scratch_scope
 from joinwave.sources.store import ResultStore
@@ -65,6 +65,7 @@ def propagate(
     trace: bool = False,
     max_rounds: int | None = None,
     progress: ResultStore | None = None,
+    reach: Reach | None = None,
 ) -> Propagation:
     """Spread the seeds until a round finds nothing.
 
@@ -72,7 +73,8 @@ def propagate(
     If round ``max_rounds`` still finds keys, a ``RoundLimitError`` is raised rather than a partial
     result returned. With ``progress``, each finished round is saved there and a second call
     carries on after the last one, over the joined keys as the first call saw them. It must be given
-    the same seeds, so give their window an end while the logs are still growing.
+    the same seeds, so give their window an end while the logs are still growing. A caller that
+    needs the seeds' ``reach`` afterwards can pass it in, so that it is found only once.
     """
     names = NodeNames(workflow.module_names)
     saved = progress and _Progress(progress, _signature(workflow, seeds, stored, trace))
@@ -80,11 +82,11 @@ def propagate(
         if saved and saved.has_begun():
             rows, found = saved.load()
         else:
-            joined = neighbour_rows(workflow, seeds, stored or {})
+            joined = neighbour_rows(reach or Reach.of(workflow, seeds, stored or {}), seeds)
             start = _start(seeds.whole(workflow.module_names), names, trace)
             rows, found = saved.begin(joined, start.rows) if saved else (materialize(joined), [start])
 
-        with Search(as_graph(rows), found, mutual=not stored) as search:
+        with Search(as_graph(rows), found, mutual=not stored, relays=count_relays(workflow)) as search:
             while not search.finished:
                 if max_rounds is not None and search.last_round >= max_rounds:
                     raise RoundLimitError(f"propagation was still finding keys in round {search.last_round}")

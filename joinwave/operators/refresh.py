@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from joinwave.errors import WorkflowError
 from joinwave.functions.columns import any_not_null, col, cols, numbered, renamed
-from joinwave.functions.nodes import NodeNames
 from joinwave.operators.bloom import BloomFilter
 from joinwave.operators.deltas import delta_join
 from joinwave.operators.diff import changeset
@@ -24,7 +23,7 @@ from joinwave.operators.joins import columns_of, evaluate, mark_join
 from joinwave.operators.keysets import KeySet
 from joinwave.operators.merge import aligned_union, merge_distinct
 from joinwave.plans.model import Input, Link, Module, View, Workflow
-from joinwave.sources.scratch import materialize, reusable
+from joinwave.sources.scratch import Measured, materialize
 
 
 @dataclass(frozen=True)
@@ -62,14 +61,14 @@ def impacted_rows(link: Link, affected: KeySet, columns: Sequence[str] | None =
     columns = link.columns if columns is None else list(columns)
     anchors = _anchors(link, affected)
 
-    def affected_part(module: Module) -> DataFrame:
+    def affected_part(module: Module) -> Measured | DataFrame:
         keys = affected.of(module)
         if module not in anchors and not keys.is_small:
             # The join itself drops this module's other rows, so a rough cut without a shuffle will do.
             bloom = BloomFilter.of(keys)
             return bloom.candidates(module.rows, [module.key]) if bloom else module.rows
         needed = columns_of(module, [module.key, *columns, *link.join_columns])
-        return reusable(affected.restrict(module.rows.select(cols(needed)), module))
+        return materialize(affected.restrict(module.rows.select(cols(needed)), module))
 
     return evaluate(_over(link, affected_part), columns)
 
@@ -78,21 +77,15 @@ def split_stored_rows(view: View, affected: KeySet) -> tuple[DataFrame, DataFram
     """The stored rows that hold no affected key, and those that hold one.
 
     ``affected`` must be closed over the view's stored rows. One key per row then decides, so the
-    view is joined once, against the keys of as few and as small modules as possible.
+    view is split in a single pass with a single lookup.
     """
-    names = NodeNames(module.name for module in view.link.modules)
-    anchors = _anchors(view.link, affected)
-    others = [module for module in view.link.modules if module not in anchors]
-    has_anchor = any_not_null(module.key for module in anchors)
-    # A sound view has no row without an anchor's key, but a stored table need not be sound.
-    parts = [(view.stored.where(has_anchor), anchors), (view.stored.where(~has_anchor), others)]
-
-    marked = []
-    for rows, modules in parts if others else [(view.stored, anchors)]:
-        rows = rows.withColumn("_node", F.coalesce(*[names.node(module.name, module.key) for module in modules]))
-        nodes = affected.whole(module.name for module in modules).transform(lambda keys: keys.select(names.encode()))
-        marked.append(mark_join(rows, ["_node"], nodes, "_replaced").drop("_node"))
-    return _split(aligned_union(*marked))
+    modules = view.link.modules
+    if not affected.whole(module.name for module in modules).is_small:
+        # The anchors' keys are fewer. A sound view has no row without one, but a stored table need not be sound.
+        anchors = _anchors(view.link, affected)
+        if view.stored.where(~any_not_null(module.key for module in anchors)).isEmpty():
+            modules = anchors
+    return _split(affected.mark_closed(view.stored, modules, "_replaced"))
 
 
 def replace_affected(view: View, affected: KeySet) -> Refresh:
@@ -139,10 +132,10 @@ def refresh_pair_view(view: View, seeds: KeySet) -> Refresh:
         marked = mark_join(rows, columns, values, "_joined_again")
         return _split(marked.withColumn("_replaced", F.expr("_seed OR _joined_again")).drop("_seed", "_joined_again"))
 
-    def replaced_part(side: Module) -> DataFrame:
+    def replaced_part(side: Module) -> Measured:
         rows = evaluate(side, columns_of(side, [*view.columns, *link.join_columns]))
         _, replaced = split(seeds.mark(rows, side, "_seed"), sides[side])
-        return reusable(replaced)
+        return materialize(replaced)
 
     kept, dropped = split(stored, names)
     return Refresh(kept.drop(*names), dropped.drop(*names), evaluate(_over(link, replaced_part), view.columns))
@@ -158,7 +151,7 @@ def _split(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where("NOT _replaced").drop("_replaced"), marked.where("_replaced").drop("_replaced")
 
 
-def _over(link: Link, rows_of: Callable[[Module], DataFrame]) -> Link:
+def _over(link: Link, rows_of: Callable[[Module], Measured | DataFrame]) -> Link:
     return Workflow(link).with_rows(rows_of, concurrently=True).outputs[0]
 
 

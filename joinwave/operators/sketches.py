@@ -8,9 +8,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joinwave.functions.columns import col
-from joinwave.operators.bloom import FULL_BITS_PER_VALUE, BloomFilter
-from joinwave.operators.joins import semi_join
+from joinwave.functions.columns import col, cols
+from joinwave.operators.bloom import BloomFilter
+from joinwave.operators.joins import lookup_join
 from joinwave.operators.merge import aligned_union
 from joinwave.sources.scratch import Measured
 
@@ -41,11 +41,12 @@ def approx_changed_keys(changes: DataFrame) -> DataFrame:
 def bloom_prefilter(rows: DataFrame, column: str, keys: Measured) -> DataFrame:
     """All rows whose ``column`` is among ``keys`` (one column), and a few others, but no nulls.
 
-    A Bloom filter of the keys is broadcast, at about four bytes per key. If even that is too much,
-    the rows must be shuffled anyway and are then filtered exactly.
+    They are tested against a Bloom filter of about four bytes per key, so the result depends on the keys
+    alone. A filter that is too large to broadcast is joined page by page, with busy pages salted.
     """
-    bloom = BloomFilter.of(keys, FULL_BITS_PER_VALUE)
-    return bloom.candidates(rows, [column]) if bloom else semi_join(rows, [column], keys)
+    bloom = BloomFilter.of(keys)
+    located, passes = bloom.locate(rows.where(col(column).isNotNull()), [column])
+    return lookup_join(located, bloom.pages, [("_own_page", "_page")], "inner").where(passes).select(cols(rows.columns))
 
 
 def frequent_values(tables: Iterable[tuple[DataFrame, Sequence[str]]], min_share: float) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from joinwave.functions.columns import col, equal_pairs, numbered, renamed
 from joinwave.settings import HOT_VALUE_ROWS
-from joinwave.sources.scratch import Measured, is_small_input, materialize
+from joinwave.sources.scratch import Measured, materialize
 
 # How often a value on the verge of being hot is expected to show up in the profile.
 _EXPECTED_HITS = 100
@@ -20,6 +20,11 @@ _EXPECTED_HITS = 100
 _SALTS_PER_PARTITION = 4
 
 
+def may_be_hot(spark: SparkSession, *counts: int | None) -> bool:
+    """Whether a table with one of these numbers of rows could hold a hot value. An unknown number always could."""
+    return None in counts or max(counts, default=0) > HOT_VALUE_ROWS.of(spark)
+
+
 @dataclass(frozen=True)
 class HotValues:
     """The frequent values on one side of a join, each with the number of salts that it needs.
@@ -33,8 +38,6 @@ class HotValues:
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotValues | None:
         """Profile the join columns. A missed value is joined unsalted, never left out."""
-        if is_small_input(rows):
-            return None
         spark = rows.sparkSession
         rows_per_salt = HOT_VALUE_ROWS.of(spark)
         fraction = min(1.0, _EXPECTED_HITS / rows_per_salt)
@@ -69,4 +72,6 @@ class HotValues:
 
 
 def _is_hashable(field: T.StructField) -> bool:
+    if isinstance(field.dataType, T.StructType):
+        return all(map(_is_hashable, field.dataType))
     return isinstance(field.dataType, T.AtomicType) and not isinstance(field.dataType, T.VariantType)

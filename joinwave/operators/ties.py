@@ -8,7 +8,7 @@ link's two ends without ever building the joined rows.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +17,7 @@ from joinwave.functions.nodes import NodeNames
 from joinwave.operators.joins import columns_of, equi_join
 from joinwave.operators.merge import aligned_union
 from joinwave.plans.model import Input, Module, View, Workflow
-from joinwave.sources.scratch import input_bytes, reusable
+from joinwave.sources.scratch import Measured, input_bytes, materialize, write_scratch
 
 
 @dataclass(frozen=True)
@@ -79,10 +79,14 @@ class StoredKeys:
 
 @dataclass(frozen=True)
 class KeyGraph:
-    """Everything through which a change can pass: ties between current rows, and stored rows."""
+    """Everything through which a change can pass: ties between current rows, and stored rows.
+
+    Stored rows may also come as tables of ``pairs``, in which each ``node`` is tied to a ``head``.
+    """
 
     ties: Sequence[Tie]
     stored: Sequence[StoredKeys]
+    pairs: Sequence[DataFrame] = ()
 
     @classmethod
     def of(cls, workflow: Workflow, views: Sequence[View] = ()) -> KeyGraph:
@@ -103,7 +107,7 @@ class KeyGraph:
                 ends.append(End(owner, tuple(columns)))
             if not Tie(*ends).is_among(ties):
                 ties.append(Tie(*ends))
-        rows = {owner: reusable(aligned_union(*parts)) for owner, parts in widened.items()}
+        rows = {owner: materialize(aligned_union(*parts)) for owner, parts in widened.items()}
         return cls(ties, []).with_rows(rows, [StoredKeys(view.stored, view.link.modules) for view in views])
 
     @property
@@ -114,11 +118,13 @@ class KeyGraph:
     def names(self) -> NodeNames:
         return NodeNames(module.name for module in self.modules)
 
-    def with_rows(self, rows: Mapping[Module, DataFrame], stored: Sequence[StoredKeys]) -> KeyGraph:
+    def with_rows(
+        self, rows: Mapping[Module, Measured], stored: Sequence[StoredKeys], pairs: Sequence[DataFrame] = ()
+    ) -> KeyGraph:
         """The same ties over other rows of some modules, and other stored rows."""
-        modules = {module: replace(module, rows=rows.get(module, module.rows)) for module in self.modules}
+        modules = {module: module.with_rows(rows[module]) if module in rows else module for module in self.modules}
         ties = [Tie(*[End(modules[end.module], end.columns) for end in (tie.near, tie.far)]) for tie in self.ties]
-        return KeyGraph(ties, stored)
+        return KeyGraph(ties, stored, pairs)
 
 
 def both_ways(ties: Iterable[Tie]) -> list[Tie]:
@@ -157,4 +163,4 @@ def _borrowing(owner: Module, source: Input, columns: Sequence[str]) -> DataFram
         how = "left" if owner in source.left.modules else "right" if owner in source.right.modules else "inner"
         rows = equi_join(left, right, source.on, how)
     rows = rows.select(cols(columns))
-    return rows if owner in source.modules else reusable(rows.distinct())
+    return rows if owner in source.modules else write_scratch(rows.distinct())

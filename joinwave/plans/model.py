@@ -11,17 +11,22 @@ from pyspark.sql.types import DataType
 from joinwave.concurrency import side_by_side
 from joinwave.errors import SchemaError, WorkflowError
 from joinwave.functions.columns import cols, require_columns
+from joinwave.sources.scratch import Measured
 
 JOIN_TYPES = ("inner", "left", "right", "full")
 
 
 @dataclass(frozen=True, eq=False)
 class Module:
-    """A table with a declared key. The key is never null, but it need not be unique."""
+    """A table with a declared key. The key is never null, but it need not be unique.
+
+    ``count`` is its number of rows where that has been measured.
+    """
 
     name: str
     rows: DataFrame
     key: str
+    count: int | None = None
 
     def __post_init__(self) -> None:
         require_columns(self.rows, [self.key], self.name)
@@ -48,7 +53,12 @@ class Module:
         It keeps its name, so a change of a key counts in both roles.
         """
         rows = self.rows.toDF(*[prefix + name for name in self.columns])
-        return Module(self.name, rows, prefix + self.key)
+        return Module(self.name, rows, prefix + self.key, self.count)
+
+    def with_rows(self, rows: Measured | DataFrame) -> Module:
+        if isinstance(rows, Measured):
+            return Module(self.name, rows.rows, self.key, rows.count)
+        return Module(self.name, rows, self.key)
 
 
 @dataclass(frozen=True, eq=False)
@@ -154,10 +164,14 @@ class Workflow:
         columns = self.key_columns(module)
         return module.rows if columns == module.columns else module.rows.select(cols(columns))
 
-    def with_rows(self, rows_of: Callable[[Module], DataFrame], concurrently: bool = False) -> Workflow:
+    def with_rows(self, rows_of: Callable[[Module], Measured | DataFrame], concurrently: bool = False) -> Workflow:
         """The same joins over other rows. If ``rows_of`` runs Spark jobs, they can run ``concurrently``."""
         tables = side_by_side(self.spark, rows_of, self.modules) if concurrently else map(rows_of, self.modules)
-        rebuilt: dict[Input, Input] = {module: replace(module, rows=rows) for module, rows in zip(self.modules, tables)}
+        return self.with_modules(map(Module.with_rows, self.modules, tables))
+
+    def with_modules(self, others: Iterable[Module]) -> Workflow:
+        """The same joins over other modules, given in the order of ``modules``."""
+        rebuilt: dict[Input, Input] = dict(zip(self.modules, others))
         for link in self.links:
             rebuilt[link] = replace(link, left=rebuilt[link.left], right=rebuilt[link.right])
         return Workflow(*[rebuilt[link] for link in self.outputs])

@@ -23,27 +23,31 @@ from joinwave.procurement.platform import (
     result_store,
 )
 from joinwave.procurement.views import portfolio_refresh
-from joinwave.sources.scratch import reusable
+from joinwave.sources.scratch import releases_scratch, write_scratch
 
 
+@releases_scratch
 def hash_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and the current portfolio rows paired by contract, with both fingerprints."""
     return diff.hash_comparison(*_portfolio_snapshots(Procurement(spark, data_dir)), "contract_id")
 
 
+@releases_scratch
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each key combination of the portfolio was added, removed, changed or left unchanged."""
     platform = Procurement(spark, data_dir)
     return diff.snapshot_diff(*_portfolio_snapshots(platform), platform.portfolio.keys)
 
 
+@releases_scratch
 def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns account for the differences between the stored and the current portfolio."""
     platform = Procurement(spark, data_dir)
     stored, current = _portfolio_snapshots(platform)
-    return diff.column_drift(stored, reusable(current), platform.portfolio.keys)
+    return diff.column_drift(stored, write_scratch(current), platform.portfolio.keys)
 
 
+@releases_scratch
 def verify_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a refresh of the portfolio differs from a rebuild, as it does after unlogged changes."""
     platform = Procurement(spark, data_dir)
@@ -51,13 +55,16 @@ def verify_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff.disagreements(portfolio_refresh(platform).rows, current, platform.portfolio.keys)
 
 
+@releases_scratch
 def refresh_timing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The time and data that a refresh of the portfolio takes, beside those of a rebuild."""
     platform = Procurement(spark, data_dir)
     store = result_store(spark, out_dir, "refresh_timing")
-    return time_refresh(store, platform.view(platform.portfolio), platform.changes(platform.portfolio))
+    logs = platform.logs(module.name for module in platform.portfolio.modules)
+    return time_refresh(store, platform.view(platform.portfolio), logs, LAST_REFRESH)
 
 
+@releases_scratch
 def row_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain and the unambiguous fingerprint of every contract row."""
     contracts = Procurement(spark, data_dir).module(CONTRACTS)
@@ -68,6 +75,7 @@ def row_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def change_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """What happened to each changed project and supplier, which the logs do not record."""
     platform = Procurement(spark, data_dir)
@@ -76,6 +84,7 @@ def change_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned_union(*[audit.change_kinds(view, module, seeds) for module in view.link.modules])
 
 
+@releases_scratch
 def unlogged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The projects and suppliers that changed without a log row that a refresh would pick up."""
     platform = Procurement(spark, data_dir)
@@ -87,6 +96,7 @@ def unlogged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned_union(*reports)
 
 
+@releases_scratch
 def ghost_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed keys that no longer exist, and how many rows still point at them."""
     platform = Procurement(spark, data_dir)
@@ -99,16 +109,19 @@ def ghost_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned_union(*reports)
 
 
+@releases_scratch
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that occur more than once in their module."""
     return aligned_union(*side_by_side(spark, audit.repeated_keys, Procurement(spark, data_dir).modules()))
 
 
+@releases_scratch
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign-key values that point at no row."""
     return audit.dangling_references(Procurement(spark, data_dir).foreign_keys)
 
 
+@releases_scratch
 def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, null keys and distinct keys of every module and change log."""
     keys = {table: spec.key for name, spec in MODULES.items() for table in (name, spec.log)}
@@ -116,6 +129,7 @@ def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned_union(*[profile.key_profile(name, rows, keys[name]) for name, rows in zip(keys, tables)])
 
 
+@releases_scratch
 def join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and skew of the platform's joins between two modules."""
     platform = Procurement(spark, data_dir)

@@ -7,28 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from joinwave.jobs.logs import load_change_logs, merge_latest_changes
 from joinwave.procurement.platform import LAST_REFRESH, Procurement, result_store
 from joinwave.sources import changelogs
+from joinwave.sources.scratch import releases_scratch
 
 
+@releases_scratch
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four logs as one long table."""
     return changelogs.change_feed(Procurement(spark, data_dir).logs())
 
 
+@releases_scratch
 def changed_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log rows since the last refresh."""
     return changelogs.changed_since(Procurement(spark, data_dir).logs(), LAST_REFRESH)
 
 
+@releases_scratch
 def seed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct keys that changed since the last refresh."""
     return changelogs.seed_keys(Procurement(spark, data_dir).logs(), LAST_REFRESH)
 
 
+@releases_scratch
 def change_log_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the logs into a table laid out by day, and count the loaded, repeated and rejected rows."""
     return load_change_logs(result_store(spark, out_dir, "change_log_load"), Procurement(spark, data_dir).logs())
 
 
+@releases_scratch
 def change_log_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each key's latest change up to the last refresh, then merge in the changes since."""
     logs = Procurement(spark, data_dir).logs()

@@ -12,14 +12,17 @@ from joinwave.operators.joins import columns_of, evaluate, semi_join
 from joinwave.operators.keysets import KeySet
 from joinwave.plans.model import Link, Workflow
 from joinwave.procurement.platform import CONTRACTS, LAST_REFRESH, MODULES, SPEND, SUPPLIERS, Procurement
+from joinwave.sources.scratch import releases_scratch
 
 
+@releases_scratch
 def key_projection(spark: SparkSession, data_dir: str, module: str = CONTRACTS) -> DataFrame:
     """A module cut down to its key and the columns that the ledger joins it on."""
     platform = Procurement(spark, data_dir)
     return Workflow(platform.ledger).key_projection(platform.module(module))
 
 
+@releases_scratch
 def prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed contracts; one that no longer exists has only its key."""
     platform = Procurement(spark, data_dir)
@@ -27,6 +30,7 @@ def prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     return deltas.module_delta(contracts, platform.changes(contracts))
 
 
+@releases_scratch
 def prefilter_semi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed spend objects that still exist."""
     platform = Procurement(spark, data_dir)
@@ -34,12 +38,14 @@ def prefilter_semi(spark: SparkSession, data_dir: str) -> DataFrame:
     return platform.changes(spend).restrict(spend.rows, spend)
 
 
+@releases_scratch
 def prefilter_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many keys of each module changed, and how many rows they stand for."""
     platform = Procurement(spark, data_dir)
     return profile.prefilter_stats(platform.modules(), platform.seeds(MODULES, LAST_REFRESH))
 
 
+@releases_scratch
 def delta_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed contracts with all spend in their currency."""
     platform = Procurement(spark, data_dir)
@@ -48,6 +54,7 @@ def delta_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return _changed_left_with_partners(billing, platform.changes(billing.left), columns)
 
 
+@releases_scratch
 def delta_join_reverse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed spend objects with their contracts."""
     platform = Procurement(spark, data_dir)
@@ -56,36 +63,42 @@ def delta_join_reverse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _changed_left_with_partners(billing.mirrored(), platform.changes(billing.right), columns)
 
 
+@releases_scratch
 def link_base_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directly affected rows of sourcing, a join of two modules."""
     platform = Procurement(spark, data_dir)
     return _link_delta(platform, platform.sourcing, ["project_id", "p_supplier_id", "supplier_id"])
 
 
+@releases_scratch
 def link_derived_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directly affected rows of the portfolio, where an earlier join meets a module."""
     platform = Procurement(spark, data_dir)
     return _link_delta(platform, platform.portfolio)
 
 
+@releases_scratch
 def link_base_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directly affected rows of the awards, where a module meets an earlier join."""
     platform = Procurement(spark, data_dir)
     return _link_delta(platform, platform.awards)
 
 
+@releases_scratch
 def link_derived_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directly affected rows of the ledger, whose inputs are both earlier joins."""
     platform = Procurement(spark, data_dir)
     return _link_delta(platform, platform.ledger)
 
 
+@releases_scratch
 def link_stored_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for the ledger, but against the stored results of its two inputs."""
     platform = Procurement(spark, data_dir)
     return _link_delta(platform, platform.ledger, stored=["sourcing_view", "billing_view"])
 
 
+@releases_scratch
 def aligned_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changed projects with their budget, stacked on changed suppliers with their country."""
     platform = Procurement(spark, data_dir)
@@ -99,6 +112,7 @@ def aligned_union(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def merge_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of contract and spend object of which either changed, once."""
     platform = Procurement(spark, data_dir)
@@ -111,6 +125,7 @@ def merge_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def harvest_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """All keys of the stored portfolio rows that hold a changed key."""
     platform = Procurement(spark, data_dir)
@@ -119,6 +134,7 @@ def harvest_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keysets.harvest_keys(rows.where("touched"), portfolio.modules)
 
 
+@releases_scratch
 def accumulate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed suppliers together with the payees of changed spend, marking those not yet known."""
     platform = Procurement(spark, data_dir)
@@ -129,6 +145,7 @@ def accumulate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keysets.accumulate_keys(seeds.of(suppliers).rows, found)
 
 
+@releases_scratch
 def propagate_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed keys and those that share a ledger row with one."""
     platform = Procurement(spark, data_dir)

@@ -1,15 +1,15 @@
-"""Jobs that size up a refresh from sketches and samples."""
+"""Jobs that size up a refresh from sketches, counts and hashes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from joinwave.operators.estimates import estimate_affected_share, estimate_staleness
 from joinwave.operators.sketches import approx_changed_keys, bloom_prefilter, frequent_values
 from joinwave.plans.model import Workflow
 from joinwave.procurement.platform import CONTRACTS, PROJECTS, SPEND, Procurement
 from joinwave.sources.changelogs import usable_changes
+from joinwave.sources.scratch import releases_scratch
 
 JOIN_COLUMNS = {
     PROJECTS: ["p_supplier_id", "p_category"],
@@ -18,11 +18,13 @@ JOIN_COLUMNS = {
 }
 
 
+@releases_scratch
 def key_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct keys of each module were logged on each day, and in all."""
     return approx_changed_keys(usable_changes(Procurement(spark, data_dir).logs()))
 
 
+@releases_scratch
 def prefilter_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend objects that may belong to a changed contract; none that does is missing."""
     platform = Procurement(spark, data_dir)
@@ -31,19 +33,22 @@ def prefilter_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return bloom_prefilter(rows, "o_contract_id", platform.changes(contracts).of(contracts))
 
 
+@releases_scratch
 def hot_join_keys(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
     """The join values that are frequent enough to skew a refresh."""
     tables = Procurement(spark, data_dir).tables.open_all(JOIN_COLUMNS)
     return frequent_values(zip(tables, JOIN_COLUMNS.values()), min_share)
 
 
+@releases_scratch
 def savings_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """About what share of each module the changes affect in the ledger."""
     platform = Procurement(spark, data_dir)
     return estimate_affected_share(Workflow(platform.ledger), platform.changes(platform.ledger))
 
 
+@releases_scratch
 def staleness_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """About what share of the stored billing view is out of date."""
     platform = Procurement(spark, data_dir)
-    return estimate_staleness(platform.view(platform.billing), position=F.col("_metadata.row_index"))
+    return estimate_staleness(platform.view(platform.billing))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from joinwave.plans.model import Workflow
 from joinwave.procurement.platform import CONTRACTS, LAST_REFRESH, PROJECTS, SPEND, SUPPLIERS, Procurement, result_store
+from joinwave.sources.scratch import releases_scratch
 from joinwave.streaming.changes import SEEDS_TABLE, VOLUME_TABLE, follow_change_volume, follow_seed_keys
 from joinwave.streaming.propagation import (
     AFFECTED_TABLE,
@@ -24,6 +25,7 @@ from joinwave.streaming.sinks import run_to_end
 BATCH_LIMIT = {"maxBytesPerTrigger": str(16 * 1024**3)}
 
 
+@releases_scratch
 def stream_seed_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each key that changed since the last refresh, emitted exactly once."""
     store = result_store(spark, out_dir, "stream_seed_keys")
@@ -31,6 +33,7 @@ def stream_seed_keys(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return store.read(SEEDS_TABLE)
 
 
+@releases_scratch
 def stream_change_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How many log rows and distinct keys each module received on each day."""
     store = result_store(spark, out_dir, "stream_change_volume")
@@ -38,6 +41,7 @@ def stream_change_volume(spark: SparkSession, data_dir: str, out_dir: str | None
     return store.read(VOLUME_TABLE)
 
 
+@releases_scratch
 def stream_delta_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each logged change of a spend object with its current amount and contract."""
     store = result_store(spark, out_dir, "stream_delta_join")
@@ -49,6 +53,7 @@ def stream_delta_join(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.read(JOINED_TABLE)
 
 
+@releases_scratch
 def stream_affected_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The contracts and spend objects that the changes so far affect."""
     store = result_store(spark, out_dir, "stream_affected_keys")
@@ -57,6 +62,7 @@ def stream_affected_keys(spark: SparkSession, data_dir: str, out_dir: str | None
     return store.read(AFFECTED_TABLE)
 
 
+@releases_scratch
 def stream_refresh_view(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A copy of the portfolio view, refreshed after each batch of changes."""
     platform = Procurement(spark, data_dir)

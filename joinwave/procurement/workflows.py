@@ -19,7 +19,7 @@ from joinwave.plans import documents, lineage
 from joinwave.plans.loader import checked_steps, load_workflows
 from joinwave.procurement.platform import LAST_REFRESH, MODULES, Procurement, result_store
 from joinwave.sources.changelogs import seed_keys
-from joinwave.sources.scratch import write_scratch
+from joinwave.sources.scratch import releases_scratch, write_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +30,7 @@ AWARD_COLUMNS = [
 ]
 
 
+@releases_scratch
 def workflow_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, workflow: str = "portfolio"
 ) -> DataFrame:
@@ -53,17 +54,20 @@ def workflow_run(
     return aligned_union(*key_sets)
 
 
+@releases_scratch
 def workflow_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every action of every document, and the documents that cannot be read."""
     return documents.list_actions(Procurement(spark, data_dir).documents)
 
 
+@releases_scratch
 def join_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every join step of every document, with its column lists as comma-separated text."""
     steps = documents.join_steps(Procurement(spark, data_dir).documents)
     return steps.withColumns({side: F.array_join(side, ",") for side in ("left_columns", "right_columns")})
 
 
+@releases_scratch
 def join_key_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which columns each step equates. Steps that cannot be paired are published as ``rejected_steps``."""
     steps = write_scratch(documents.join_steps(Procurement(spark, data_dir).documents))
@@ -74,16 +78,19 @@ def join_key_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return documents.join_key_pairs(steps)
 
 
+@releases_scratch
 def workflow_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What keeps each document from running."""
     return documents.find_problems(Procurement(spark, data_dir).documents)
 
 
+@releases_scratch
 def workflow_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source tables beneath every join result of every document."""
     return lineage.source_tables(Procurement(spark, data_dir).documents)
 
 
+@releases_scratch
 def stale_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The join results, across all documents, that need a refresh because a module changed."""
     platform = Procurement(spark, data_dir)
@@ -91,6 +98,7 @@ def stale_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.stale_targets(platform.documents, dict(seeds_per_module.collect()))
 
 
+@releases_scratch
 def multi_workflow_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that one batch of changes affects in each configured workflow."""
     platform = Procurement(spark, data_dir)
@@ -103,6 +111,7 @@ def multi_workflow_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned_union(*side_by_side(spark, keys_of, workflows))
 
 
+@releases_scratch
 def workflow_impacted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impacted rows of the ``awards`` document, under the join types that it declares."""
     platform = Procurement(spark, data_dir)
@@ -111,6 +120,7 @@ def workflow_impacted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return impacted_rows(workflow.outputs[-1], affected, AWARD_COLUMNS)
 
 
+@releases_scratch
 def module_scan(spark: SparkSession, data_dir: str, workflow: str = "ledger") -> DataFrame:
     """For each input of each step of a workflow, its rows and how many of them can match."""
     platform = Procurement(spark, data_dir)

@@ -23,9 +23,5 @@ class Setting:
 # The largest measured, uncompressed size of rows that are broadcast. Larger ones are shuffled.
 BROADCAST_BYTES = Setting("spark.joinwave.broadcastBytes", 64 * _MIB)
 
-# Inputs up to this size on disk are left to Spark as they are: profiling, narrowing or writing
-# them costs more than it saves.
-SMALL_INPUT_BYTES = Setting("spark.joinwave.smallInputBytes", 8 * _MIB)
-
 # A join value that more rows than this hold is spread over several tasks.
 HOT_VALUE_ROWS = Setting("spark.joinwave.hotValueRows", 250_000)

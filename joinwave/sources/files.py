@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def parent(self) -> Location:
         return Location(self._spark, self.path.rpartition("/")[0])
@@ -46,7 +50,10 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Make a new file that appears whole or not at all. An existing file is never replaced."""
+        """Make a new file that appears whole or not at all, unless it exists.
+
+        Two callers at the same moment are kept apart only where a rename is atomic and never overwrites, as on HDFS.
+        """
         system, draft = (self.parent / f"_draft-{uuid.uuid4().hex}")._open()
         stream = system.create(draft, False)
         try:
@@ -68,6 +75,10 @@ class OwnFolder(Location):
     def __init__(self, parent: Location, prefix: str) -> None:
         super().__init__(parent._spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
 
+    def create(self) -> None:
+        system, path = self._open()
+        system.mkdirs(path)
+
     def remove(self) -> None:
         system, path = self._open()
         system.delete(path, True)

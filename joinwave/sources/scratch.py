@@ -6,29 +6,39 @@ written. The library broadcasts only rows whose size it knows.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce, wraps
+from typing import Concatenate, ParamSpec
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from joinwave.errors import ConfigurationError
 from joinwave.functions.columns import row_bytes
-from joinwave.settings import BROADCAST_BYTES, SMALL_INPUT_BYTES
+from joinwave.settings import BROADCAST_BYTES
 from joinwave.sources.files import Location, OwnFolder
 
 # Repeated keys compress without limit in a dictionary. Without one, and in files of bounded length,
-# a table's size on disk stays a fair guide for splitting it and for telling whether it is small.
-_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "maxRecordsPerFile": "500000"}
+# a table's size on disk stays a fair guide for splitting it.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "maxRecordsPerFile": "500000",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 # Writes rows somewhere and returns them as read back.
 Writer = Callable[[DataFrame], DataFrame]
 
-_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+Arguments = ParamSpec("Arguments")
+Job = Callable[Concatenate[SparkSession, Arguments], DataFrame]
+
+_scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 @dataclass(frozen=True)
@@ -58,13 +68,18 @@ class Measured:
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session can do without it."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session can do without it. It gets a temporary folder that lasts as long as the process.
+    """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
         if context.master.partition("[")[0] != "local":
             raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="joinwave-"))
+        temporary = tempfile.mkdtemp(prefix="joinwave-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
         path = context.getCheckpointDir()
     return Location(spark, path)
 
@@ -76,24 +91,45 @@ def scratch_scope(spark: SparkSession) -> Iterator[Writer]:
     DataFrames built inside may depend on them, so results must be written or collected before
     leaving. The block is given a writer for results that should stay in the scope around it.
     """
-    keep = partial(_write_in, _current_folder(spark))
-    folder = OwnFolder(_current_folder(spark), "scope")
-    token = _scope.set(folder)
+    outer = _current_scope(spark)
+    folder = OwnFolder(outer.location, "scope")
+    token = _scope.set(_Scope(folder))
     try:
-        yield keep
+        yield outer.write
     finally:
         _scope.reset(token)
         folder.remove()
 
 
+def releases_scratch(job: Job[Arguments]) -> Job[Arguments]:
+    """Make a job remove its intermediate results when it returns, except those that its result reads."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        scope, needed = _Scope(_current_scope(spark).location), set()
+        token = _scope.set(scope)
+        try:
+            result = job(spark, *args, **kwargs)
+            if scope.tables:
+                needed = {file.split("/")[-2] for file in result.inputFiles()}
+            return result
+        finally:
+            _scope.reset(token)
+            for table in scope.tables:
+                if table.name not in needed:
+                    table.remove()
+
+    return run
+
+
 def new_folder(spark: SparkSession, prefix: str) -> OwnFolder:
     """A place for files in the current scope, or in the shared folder outside of any."""
-    return OwnFolder(_current_folder(spark), prefix)
+    return OwnFolder(_current_scope(spark).location, prefix)
 
 
 def write_scratch(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of the written table."""
-    return _write_in(_current_folder(rows.sparkSession), rows)
+    return _current_scope(rows.sparkSession).write(rows)
 
 
 def materialize(rows: DataFrame, write: Writer = write_scratch) -> Measured:
@@ -111,20 +147,23 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
 
 
-def is_small_input(rows: DataFrame) -> bool:
-    return input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
+def rows_of(table: Measured | DataFrame) -> DataFrame:
+    return table.rows if isinstance(table, Measured) else table
 
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """Rows that will be read several times: written once, unless recomputing them is cheaper."""
-    return rows if is_small_input(rows) else write_scratch(rows)
+class _Scope:
+    """A folder, and the tables that have been written into it."""
 
+    def __init__(self, location: Location) -> None:
+        self.location = location
+        self.tables: list[OwnFolder] = []
 
-def _current_folder(spark: SparkSession) -> Location:
-    return _scope.get() or shared_folder(spark) / "joinwave-scratch" / spark.sparkContext.applicationId
+    def write(self, rows: DataFrame) -> DataFrame:
+        folder = OwnFolder(self.location, "table")
+        self.tables.append(folder)
+        rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
-def _write_in(parent: Location, rows: DataFrame) -> DataFrame:
-    folder = OwnFolder(parent, "table")
-    rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+def _current_scope(spark: SparkSession) -> _Scope:
+    return _scope.get() or _Scope(shared_folder(spark) / "joinwave-scratch" / spark.sparkContext.applicationId)

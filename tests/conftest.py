@@ -6,18 +6,20 @@ from pathlib import Path
 import pytest
 
 from joinwave.session import build_session
-from joinwave.settings import BROADCAST_BYTES, HOT_VALUE_ROWS, SMALL_INPUT_BYTES
+from joinwave.settings import BROADCAST_BYTES, HOT_VALUE_ROWS
 from joinwave.sources.store import ResultStore
 from tests.helpers import settings
 
 # Thresholds under which a handful of rows takes the paths meant for large, skewed tables.
 AS_IF_LARGE = {
-    SMALL_INPUT_BYTES.key: -1,
     BROADCAST_BYTES.key: 2000,
     HOT_VALUE_ROWS.key: 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
+# Neither keys nor Bloom filters are broadcast, and moderately frequent values are salted.
+NO_BROADCASTS = {**AS_IF_LARGE, BROADCAST_BYTES.key: 0, HOT_VALUE_ROWS.key: 200}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,6 +29,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Tests run very many tiny jobs, for which optimising compilers and checksum files only cost time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.log.level": "ERROR",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.shuffle.partitions": "8",
@@ -38,7 +43,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    """The folder that holds the procurement tables at each scale."""
+    """The folder that holds the test tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

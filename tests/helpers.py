@@ -2,17 +2,20 @@
 
 import json
 from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from joinwave import KeySet, Link, Module
 from joinwave.procurement.platform import MODULES, VIEW_COLUMNS
+from joinwave.sources.store import Draft
 
 
 def table(spark, schema: str, rows) -> DataFrame:
@@ -88,11 +91,53 @@ def document(*actions) -> str:
 def procurement_database(data_dir: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the procurement tables as views."""
     database = duckdb.connect()
-    for name in [*MODULES, *[spec.log for spec in MODULES.values()], *VIEW_COLUMNS, "workflow_docs"]:
+    others = "workflow_docs", "log_arrivals", "portfolio_changes"
+    for name in [*MODULES, *[spec.log for spec in MODULES.values()], *VIEW_COLUMNS, *others]:
         database.read_parquet(str(data_dir / f"{name}.parquet")).create_view(name)
     return database
 
 
+def run_all(action, items) -> dict[object, Future]:
+    """The finished outcome of ``action`` for each item. Small jobs mostly wait, so several run at once."""
+    with ThreadPoolExecutor(6) as pool:
+        return {item: pool.submit(action, item) for item in items}
+
+
+def selected(request, test_name: str, parameter: str) -> list:
+    """The values of a test's parameter that this run of pytest includes."""
+    own = [item for item in request.session.items if item.module is request.module]
+    return [item.callspec.params[parameter] for item in own if item.originalname == test_name]
+
+
+@contextmanager
+def recorded_writes():
+    """The list of every DataFrame that is written in the block, intermediate results included."""
+    tables, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        tables.append(writer._df)
+        parquet(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        yield tables
+
+
+@contextmanager
+def stopped_before_commit(after: int = 0):
+    """Make the job in the block stop with its files written, once ``after`` versions are committed."""
+    commit, committed = Draft.commit, []
+
+    def commit_or_stop(draft):
+        if len(committed) == after:
+            raise KeyboardInterrupt
+        committed.append(commit(draft))
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Draft, "commit", commit_or_stop)
+        yield
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> None:
     with procurement_database(data_dir) as database:
         expected = database.sql(sql)

@@ -1,4 +1,4 @@
-"""Sketches and samples against exact answers."""
+"""Sketches and estimates against exact answers."""
 
 from collections import Counter
 
@@ -9,7 +9,8 @@ from joinwave import Link, Module, View, Workflow, evaluate
 from joinwave.operators.estimates import estimate_affected_share, estimate_staleness
 from joinwave.operators.sketches import approx_changed_keys, bloom_prefilter, frequent_values
 from joinwave.sources.scratch import materialize, write_scratch
-from tests.helpers import bag, key_set, table
+from tests.conftest import AS_IF_LARGE, NO_BROADCASTS
+from tests.helpers import bag, key_set, settings, table
 
 
 def billing(spark, spend):
@@ -30,7 +31,7 @@ def test_distinct_keys_are_estimated_per_day_and_overall(spark):
     assert estimates["odd", "all"].approx_keys == 1
 
 
-def test_a_bloom_filter_misses_no_key_and_lets_few_others_through(spark, any_size):
+def test_a_bloom_filter_misses_no_key_and_lets_few_others_through(spark):
     rows = spark.range(100_000).selectExpr("nullif(concat('key-', id), 'key-7') AS value")
     keys = materialize(spark.range(0, 100_000, 20).selectExpr("concat('key-', id) AS key"))
     passed = {row.value for row in bloom_prefilter(rows, "value", keys).collect()}
@@ -38,7 +39,10 @@ def test_a_bloom_filter_misses_no_key_and_lets_few_others_through(spark, any_siz
     assert wanted <= passed
     assert None not in passed
     assert len(passed - wanted) < 0.005 * 95_000
-    assert bloom_prefilter(rows, "value", materialize(keys.rows.limit(0))).count() == 0
+    for thresholds in ({}, AS_IF_LARGE, NO_BROADCASTS):
+        with settings(spark, thresholds):
+            assert {row.value for row in bloom_prefilter(rows, "value", keys).collect()} == passed
+            assert bloom_prefilter(rows, "value", materialize(keys.rows.limit(0))).count() == 0
 
 
 def test_frequent_values_are_found_among_many_rare_ones(spark):
@@ -54,18 +58,18 @@ def test_frequent_values_are_found_among_many_rare_ones(spark):
     assert all(abs(row.approx_rows - exact[row.join_value]) <= 0.00125 * total for row in found)
 
 
-def test_sampling_a_leaf_keeps_the_rows_that_carry_changes(spark):
+def test_leaf_rows_are_counted_and_can_carry_changes(spark):
     # Half of the spend is under contract 0, which only a second row of spend object 1 leads to.
     spend = spark.range(40_000).selectExpr("id", "if(id % 2 = 0, 0, id % 1000) AS paid_under")
     spend = spend.union(table(spark, "id bigint, paid_under bigint", [(1, 0)]))
     workflow, seeds = Workflow(billing(spark, spend)), key_set(spark, spend=[1001])
 
-    estimate = estimate_affected_share(workflow, seeds, sample_rows=4000)
+    estimate = estimate_affected_share(workflow, seeds)
     shares = {row.module: (row.total_rows, row.approx_pct_affected) for row in estimate.collect()}
     assert shares["contract"] == (1000, pytest.approx(0.2))
-    assert shares["spend"] == (40_001, pytest.approx(100 * 20_041 / 40_001, abs=3))
+    assert shares["spend"] == (40_001, pytest.approx(100 * 20_041 / 40_001))
     repartitioned = Workflow(billing(spark, spend.repartition(3)))
-    assert bag(estimate_affected_share(repartitioned, seeds, sample_rows=4000)) == bag(estimate)
+    assert bag(estimate_affected_share(repartitioned, seeds)) == bag(estimate)
 
 
 @pytest.mark.parametrize(("stale_copies", "share"), [(0, 10.0), (20_000, 40.0)])
@@ -75,6 +79,7 @@ def test_staleness_is_estimated_even_if_one_row_has_many_copies(spark, stale_cop
     stored = write_scratch(stored.union(spark.range(stale_copies).selectExpr("1L", "-1L", "1L", "1L")))
     estimate = estimate_staleness(View(billing(spark, spend), stored), F.col("_metadata.row_index"), sample_rows=5000)
     assert tuple(estimate.first()) == (40_000 + stale_copies, pytest.approx(share, rel=0.15))
+    assert bag(estimate_staleness(View(billing(spark, spend), stored))) == bag([(40_000 + stale_copies, share)])
 
 
 def test_a_fresh_view_is_not_stale_and_an_empty_one_has_no_estimate(spark):

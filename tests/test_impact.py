@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from joinwave import Link, Module, View, Workflow, affected_keys
-from joinwave.operators.branches import Branches
+from joinwave.operators.branches import Core
 from joinwave.operators.families import Families
 from joinwave.operators.ties import KeyGraph
 from tests import brute_force
@@ -99,7 +99,7 @@ def test_a_many_to_many_link_is_never_multiplied_out(spark):
     assert affected_keys(workflow, key_set(spark, left=[7])).counts == {"left": size, "right": size}
 
 
-def test_the_core_holds_only_seeds_keys_with_two_parents_and_their_ancestors(spark, as_if_large):
+def test_the_core_holds_only_seeds_keys_with_two_parents_and_their_ancestors(spark, any_size):
     children = [(n, n % 50) for n in range(1000)] + [(3, 40), (4, 4)]
     link = Link(
         "family",
@@ -107,6 +107,6 @@ def test_the_core_holds_only_seeds_keys_with_two_parents_and_their_ancestors(spa
         Module("child", table(spark, "child_id int, pointer int", children), "child_id"),
         [("parent_id", "pointer")],
     )
-    core = Branches(KeyGraph.of(Workflow(link))).core(key_set(spark, child=[7]))
+    core = Core(KeyGraph.of(Workflow(link)), key_set(spark, child=[7])).graph
     keys = {module.name: sorted(row[0] for row in module.rows.collect()) for module in core.modules}
     assert keys == {"child": [3, 3, 7], "parent": [3, 7, 40]}

@@ -7,9 +7,10 @@ from joinwave import evaluate
 from joinwave.operators.joins import anti_join, equi_join, mark_any_join, semi_join
 from joinwave.plans.model import JOIN_TYPES
 from joinwave.settings import BROADCAST_BYTES, HOT_VALUE_ROWS
-from joinwave.sources.scratch import materialize
+from joinwave.sources.scratch import materialize, write_scratch
 from tests import brute_force
-from tests.helpers import bag, physical_plan, settings, small_portfolio, table
+from tests.conftest import NO_BROADCASTS
+from tests.helpers import bag, physical_plan, recorded_writes, settings, small_portfolio, table
 
 
 @pytest.mark.parametrize("how", JOIN_TYPES)
@@ -54,6 +55,15 @@ def test_filtering_joins_are_exact_at_every_size(spark, as_if_large, limit):
         assert bag(marked) == bag(rows.withColumn("either", is_ten | F.expr("int(b) % 7 = 0")))
 
 
+def test_whole_rows_are_shuffled_once_however_many_lookups_cannot_be_broadcast(spark):
+    rows = write_scratch(spark.range(100).selectExpr("id AS a", "id % 7 AS b", "'wide' AS payload"))
+    with settings(spark, NO_BROADCASTS), recorded_writes() as written:
+        marked = mark_any_join(rows, [(["a"], spark.range(5)), (["b"], spark.range(1))], "either")
+        plan = physical_plan(marked)
+    assert (plan.count("Join"), plan.count("Exchange")) == (1, 2)
+    assert not any("payload" in physical_plan(table) for table in written)
+
+
 @pytest.mark.parametrize("shape", ["bushy", "network"])
 def test_links_follow_their_declared_types(spark, any_size, shape):
     world = brute_force.World(brute_force.SHAPES[shape])

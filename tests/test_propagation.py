@@ -8,7 +8,7 @@ from joinwave import Link, Module, ResultStore, Workflow, propagate
 from joinwave.errors import ConfigurationError, RoundLimitError
 from joinwave.operators.graph import Search
 from joinwave.operators.groups import KeyGroups, seed_reach
-from joinwave.operators.neighbours import neighbour_rows
+from joinwave.operators.neighbours import Reach, neighbour_rows
 from joinwave.settings import HOT_VALUE_ROWS
 from joinwave.sources.scratch import materialize, write_scratch
 from joinwave.sources.store import Draft
@@ -16,8 +16,9 @@ from tests import brute_force
 from tests.helpers import bag, key_set, physical_plan, settings, small_portfolio, table
 
 
-def test_a_trace_follows_the_smallest_key_of_the_round_before(spark, any_size):
-    world = brute_force.World(brute_force.SHAPES["network"])
+@pytest.mark.parametrize("shape", ["network", "many_to_many"])
+def test_a_trace_follows_the_smallest_key_of_the_round_before(spark, any_size, shape):
+    world = brute_force.World(brute_force.SHAPES[shape])
     graph = brute_force.neighbours(world.tree, world.new, world.seeds)
     hops = brute_force.distances(graph, world.seeds)
     via, origin = {}, {}
@@ -57,12 +58,15 @@ def test_a_deleted_key_that_a_stored_row_leads_to_reaches_the_rows_that_point_at
     assert sorted(row.pk for row in result.keys.collect()) == ["c1", "c2", "c3", "p1", "p2", "p3", "s1", "s2"]
 
 
-def test_a_many_to_many_link_is_multiplied_out_only_where_the_seeds_reach(spark):
-    kinds = "if(id < 3, 'changed', 'other')"
-    left = Module("left", spark.range(20_000).selectExpr("id AS left_id", f"{kinds} AS left_kind"), "left_id")
-    right = Module("right", spark.range(20_000).selectExpr("id AS right_id", f"{kinds} AS right_kind"), "right_id")
-    workflow = Workflow(Link("all_pairs", left, right, [("left_kind", "right_kind")]))
-    assert neighbour_rows(workflow, key_set(spark, left=[0]), stored={}).count() == 9
+def test_a_many_to_many_link_is_searched_without_its_pairs(spark):
+    size = 20_000
+    left = Module("left", spark.range(size).selectExpr("id AS left_id", "0 AS left_kind"), "left_id")
+    right = Module("right", spark.range(size).selectExpr("id AS right_id", "-0D AS right_kind"), "right_id")
+    workflow, seeds = Workflow(Link("all_pairs", left, right, [("left_kind", "right_kind")])), key_set(spark, left=[0])
+    reach = Reach.of(workflow, seeds, stored={})
+    assert neighbour_rows(reach, seeds).count() == 4 * size + 1
+    found = propagate(workflow, seeds, reach=reach).keys.groupBy("found_round", "module").count()
+    assert bag(found) == bag([(0, "left", 1), (1, "right", size), (2, "left", size - 1)])
 
 
 def test_growth_ends_with_the_first_round_that_finds_nothing(spark):
