@@ -17,7 +17,7 @@ from joinwave.operators.merge import aligned_union, merge_distinct
 from joinwave.operators.refresh import Refresh, impacted_rows, split_stored_rows, upsert
 from joinwave.plans.model import Link, Module, View, Workflow
 from joinwave.sources.scratch import scratch_scope, write_scratch
-from joinwave.sources.store import ResultStore, Version
+from joinwave.sources.store import Draft, ResultStore, Version
 
 
 @dataclass(frozen=True)
@@ -69,6 +69,13 @@ def refresh_views(
     return reports
 
 
+def patch_view(draft: Draft, view: View, refresh: Refresh) -> tuple[int, int]:
+    """Apply a refresh to the view in ``draft`` without copying its kept rows; count those dropped and added."""
+    # Every kind of refresh decides by these columns alone whether it drops a row.
+    identity = [name for name in view.columns if name in (*view.link.keys, *view.link.join_columns)]
+    return draft.patch(view.name, refresh.dropped, refresh.added, identity)
+
+
 def refresh_partitions(
     store: ResultStore, link: Link, seeds: KeySet, column: str, partition_of: Column
 ) -> list[str | None]:
@@ -121,6 +128,6 @@ def totals_by(rows: DataFrame, module: Module, aggregates: Sequence[Column]) ->
 
 def upsert_module(store: ResultStore, module: Module, seeds: KeySet) -> DataFrame:
     """Merge the seeds' current rows into the copy that ``store`` holds under the module's name."""
-    with store.next_version() as draft:
+    with scratch_scope(store.spark), store.next_version() as draft:
         merged = draft.replace(module.name, upsert(draft.read(module.name), module, seeds))
     return merged

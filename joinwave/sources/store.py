@@ -15,22 +15,30 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from joinwave.concurrency import side_by_side
-from joinwave.errors import ConcurrentWriteError, MissingTableError
+from joinwave.errors import ConcurrentWriteError, MissingTableError, SchemaError
 from joinwave.functions.columns import col, quoted
+from joinwave.functions.fingerprints import unambiguous_text
 from joinwave.sources.files import Location
+from joinwave.sources.scratch import Measured, materialize
 
 _VERSION_FILE = re.compile(r"(\d+)\.json")
 _PARTITION = "partition_hex"
 
+_DROPPED_SCHEMA = "_identity struct<first: bigint, second: bigint>, _dropped_in long"
+
+# A table with this many patches is written anew.
+_MOST_PATCHES = 16
+
 
 class Version:
     """The tables and saved state of a store at one moment. Later writes do not affect it."""
@@ -64,7 +72,14 @@ class Version:
         """A table, or only some of its partitions; no other files are opened."""
         paths = self.paths(name, partitions)
         schema = StructType.fromJson(self._tables[name]["schema"])
-        return self._spark.read.schema(schema).parquet(*paths)
+        if not (patches := self._tables[name].get("patches")):
+            return self._spark.read.schema(schema).parquet(*paths)
+        rows = self._spark.read.schema(StructType(list(schema)).add("_added_in", "long")).parquet(*paths)
+        folders = [(self._root / "data" / folder).path for folder in patches["dropped"]]
+        dropped = Measured(self._spark.read.schema(_DROPPED_SCHEMA).parquet(*folders), *patches["measured"])
+        is_dropped = _identity(rows, patches["identity"]) == F.col("_identity")
+        earlier = F.expr("coalesce(_added_in, 0) < _dropped_in")
+        return rows.join(dropped.for_join(), is_dropped & earlier, "left_anti").drop("_added_in")
 
     def register_views(self, prefix: str = "") -> None:
         """Offer every table to SQL as the temporary view ``<prefix><name>``."""
@@ -83,6 +98,39 @@ class Draft(Version):
         """Add ``rows`` to the table, optionally as a named partition, and return them as read back."""
         return self._add_folder(name, rows, self._folders(name), partition)
 
+    def replace_partition(self, name: str, rows: DataFrame, partition: str) -> DataFrame:
+        """Make ``rows`` the whole of one named partition, and return them as read back."""
+        others = {folder: own for folder, own in self._folders(name).items() if own != partition}
+        return self._add_folder(name, rows, others, partition)
+
+    def patch(self, name: str, dropped: DataFrame, added: DataFrame, identity: Sequence[str]) -> tuple[int, int]:
+        """Remove all rows that agree with one of ``dropped`` in the ``identity`` columns, and add others.
+
+        Only the added rows and a 128-bit digest of each dropped identity are written, and readers skip
+        the dropped rows. The table is written anew once it has many patches, or before the digests
+        become too many to broadcast, so that reading it never takes a shuffle. Returns the numbers of
+        rows given as dropped and as added.
+        """
+        stored = self.read(name)
+        none_yet = {"identity": list(identity), "dropped": [], "measured": [0, 0]}
+        patches = self._tables[name].get("patches", none_yet)
+        if patches["identity"] != list(identity) or stored.dtypes != added.dtypes:
+            raise SchemaError(f"a patch of {name} must keep its columns and identity")
+
+        folder, number = self._new_folder(name), F.lit(self.number).cast("long")
+        digests = dropped.select(_identity(dropped, identity).alias("_identity"), number.alias("_dropped_in"))
+        observation = Observation()
+        copies = digests.groupBy(digests.columns).count().observe(observation, F.sum("count").alias("rows"))
+        measured = materialize(copies.drop("count"), partial(self._write, folder))
+        add = partial(self._add_folder, name, kept=self._tables[name]["folders"])
+        added_rows = materialize(added.withColumn("_added_in", number), add).count
+        self._record(name, stored.schema, self._folders(name))
+        count, size = patches["measured"][0] + measured.count, patches["measured"][1] + measured.size
+        self._tables[name]["patches"] = {**patches, "dropped": [*patches["dropped"], folder], "measured": [count, size]}
+        if len(patches["dropped"]) + 1 >= _MOST_PATCHES or not Measured(measured.rows, count, size).is_small:
+            self.replace(name, self.read(name))
+        return observation.get["rows"] or 0, added_rows
+
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, emptied: Iterable[str | None] = ()
     ) -> None:
@@ -123,12 +171,19 @@ class Draft(Version):
         self, name: str, rows: DataFrame, kept: dict, partition: str | None = None
     ) -> DataFrame:
         folder = self._new_folder(name)
+        written = self._write(folder, rows)
+        self._record(name, rows.schema, kept | {folder: partition})
+        return written
+
+    def _write(self, folder: str, rows: DataFrame) -> DataFrame:
         path = (self._root / "data" / folder).path
         rows.write.parquet(path)
-        self._record(name, rows.schema, kept | {folder: partition})
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def _folders(self, name: str) -> dict[str, str | None]:
+        """The folders that a change to a part of the table keeps."""
+        if "patches" in self._tables.get(name, {}):
+            raise SchemaError(f"{name} has patches, so it can only be patched again or replaced")
         return self._tables[name]["folders"] if name in self else {}
 
     def _record(self, name: str, schema: StructType, folders: dict[str, str | None]) -> None:
@@ -193,7 +248,7 @@ class ResultStore:
             folder.partition("/")[0]
             for number in self.version_numbers()[-keep_versions:]
             for table in self._content(number)["tables"].values()
-            for folder in table["folders"]
+            for folder in [*table["folders"], *table.get("patches", {}).get("dropped", [])]
         }
         data = self.root / "data"
         return [(data / folder).path for folder in data.children() if folder not in used]
@@ -204,6 +259,11 @@ class ResultStore:
         return json.loads((self.root / "versions" / f"{number:010d}.json").read_text())
 
 
+def _identity(rows: DataFrame, columns: Sequence[str]) -> Column:
+    text = unambiguous_text(rows.schema[name] for name in columns)
+    return F.struct(F.xxhash64(text).alias("first"), F.xxhash64(F.lit(1), text).alias("second"))
+
+
 def _partition_value(folder_name: str) -> str | None:
     label = folder_name.partition("=")[2]
     return bytes.fromhex(label[1:]).decode() if label.startswith("x") else None

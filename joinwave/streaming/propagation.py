@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from joinwave.functions.columns import cols, none_null
+from joinwave.jobs.views import patch_view
 from joinwave.operators.deltas import delta_join, narrow_to_partners, prefilter
 from joinwave.operators.impact import affected_in_views, affected_keys
 from joinwave.operators.joins import anti_join, columns_of, evaluate
@@ -70,13 +71,13 @@ def follow_affected_keys(
 def follow_views(
     logs: Iterable[ChangeLog], since: datetime, open_links: Callable[[], Sequence[Link]], store: ResultStore
 ) -> DataStreamWriter:
-    """After each batch, refresh the views that ``store`` already holds under the links' names."""
+    """After each batch, patch the views that ``store`` already holds under the links' names."""
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         links = open_links()
         views = [View(link, draft.read(link.name)) for link in links]
         affected = affected_in_views(views, KeySet.pin(batch, Workflow(*links).module_names))
         for view in views:
-            draft.replace(view.name, replace_affected(view, affected).rows)
+            patch_view(draft, view, replace_affected(view, affected))
 
     return version_per_batch(changed_since(logs, since), store, apply)
