@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +13,7 @@ from joinwave.config import JobConfig
 from joinwave.errors import JoinwaveError
 from joinwave.jobs.batches import catch_up
 from joinwave.jobs.publish import GROWTH_TABLE, run_workflow
+from joinwave.jobs.schedule import saved_cutoff
 from joinwave.jobs.views import rebuild_views, refresh_views
 from joinwave.operators.diff import disagreements
 from joinwave.operators.joins import evaluate
@@ -27,6 +28,8 @@ logger = logging.getLogger("joinwave")
 
 SUCCESS, VIEWS_DIFFER, FAILURE = 0, 1, 2
 
+DEFAULT_OVERLAP = timedelta(days=21)
+
 
 class Commands:
     """The subcommands for one configuration. Each returns the process's exit status."""
@@ -60,10 +63,10 @@ class Commands:
             logger.info("round %d, %s: %d keys before, %d after", round_no, module, old_count, new_count)
         return SUCCESS
 
-    def catch_up(self, before: date) -> int:
-        """Add the affected keys of each finished day to <output>/batches."""
+    def catch_up(self, before: date | None, overlap: timedelta) -> int:
+        """Save the affected keys of each day with new log rows in <output>/batches."""
         logs = self._catalog.logs(self._workflow.module_names)
-        catch_up(self._config.store(self._spark, "batches"), self._workflow, logs, self._config.since, before)
+        catch_up(self._config.store(self._spark, "batches"), self._workflow, logs, self._config.since, before, overlap)
         return SUCCESS
 
     def rebuild(self) -> int:
@@ -71,12 +74,11 @@ class Commands:
         rebuild_views(self._views, {link: self._config.columns.get(link.name) for link in _targets(self._workflow)})
         return SUCCESS
 
-    def refresh(self, until: datetime | None, rebuild_above: float | None) -> int:
+    def refresh(self, until: datetime | None, overlap: timedelta, rebuild_above: float | None) -> int:
         """Replace the impacted rows of the views in <output>/views."""
-        saved = self._views.latest().state.get("cutoff")
-        since = datetime.fromisoformat(saved) if saved else self._config.since
-        seeds = self._catalog.seeds(self._workflow.module_names, since, until)
-        cutoff = max(since, until or since).isoformat()
+        saved, now = saved_cutoff(self._views, self._config.since), datetime.now()
+        seeds = self._catalog.seeds(self._workflow.module_names, max(self._config.since, saved - overlap), until)
+        cutoff = max(saved, until or now).isoformat()
         for report in refresh_views(self._views, self._stored_views(), seeds, rebuild_above, cutoff=cutoff):
             logger.info("%s", report)
         return SUCCESS
@@ -149,10 +151,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--max-rounds", type=int, help="fail if this round still finds keys")
     run.add_argument("--ignore-stored", action="store_true", help="join earlier targets again instead of reading them")
     batches = add(Commands.catch_up)
-    batches.add_argument("--before", type=date.fromisoformat, default=date.today(), help="first unfinished day")
+    batches.add_argument("--before", type=date.fromisoformat, help="leave out this day and later ones")
     add(Commands.rebuild)
     refresh = add(Commands.refresh)
-    refresh.add_argument("--until", type=datetime.fromisoformat, help="stop at this time and start there next time")
+    refresh.add_argument("--until", type=datetime.fromisoformat, help="stop at this time instead of now")
+    for command in (batches, refresh):
+        command.add_argument(
+            "--overlap-days", dest="overlap", type=lambda days: timedelta(days=float(days)), default=DEFAULT_OVERLAP,
+            help=f"how far before the saved cutoff to look for late log rows (default: {DEFAULT_OVERLAP.days})",
+        )
     refresh.add_argument("--rebuild-above", type=float, help="rebuild a view if more than this share is affected")
     add(Commands.stream).add_argument("--every", help="keep running, with a batch every interval such as '10 minutes'")
     add(Commands.verify)

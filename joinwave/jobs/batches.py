@@ -26,31 +26,46 @@ BATCH_TABLE = "affected_keys"
 
 
 def catch_up(
-    store: ResultStore, workflow: Workflow, logs: list[ChangeLog], since: datetime, before: date | None = None
+    store: ResultStore,
+    workflow: Workflow,
+    logs: list[ChangeLog],
+    since: datetime,
+    before: date | None = None,
+    overlap: timedelta | None = None,
 ) -> DataFrame:
-    """Add each pending day's affected keys to ``store`` and return all: ``batch_day``, ``module``, ``pk``.
+    """Save each pending day's affected keys in ``store`` and return all: ``batch_day``, ``module``, ``pk``.
 
-    A day's keys and the cutoff after it are saved in one version, so a restart neither skips nor
-    repeats a day. ``since`` is the cutoff of the first run. While the logs are still being
-    written, pass as ``before`` the first day for which rows can still arrive.
+    A day is pending if its seeds are not those that it was last saved with, so late log rows redo their
+    day and no other. The logs are read from ``since`` on, or, given an ``overlap``, from that long before
+    the saved cutoff. The cutoff advances past the days ``before`` the given one; without one, the newest
+    day is saved but stays open. A day's keys, seeds and cutoff are saved in one version.
     """
     saved = store.latest()
-    cutoff = datetime.fromisoformat(saved.state["cutoff"]) if "cutoff" in saved.state else since
-    changes = usable_changes(logs, cutoff, before and day_window(before)[0])
-    pending = changes.select(F.to_date("update_ts").alias("batch_day"), "module", "pk")
+    cutoff = datetime.fromisoformat(saved.state.get("cutoff", since.isoformat()))
+    start = since if overlap is None else max(since, day_window((cutoff - overlap).date())[0])
+    changes = usable_changes(logs, start, before and day_window(before)[0])
+    logged = changes.select(F.to_date("update_ts").alias("batch_day"), "module", "pk")
+    done = {day: digest for day, digest in saved.state.get("seeds", {}).items() if day >= start.date().isoformat()}
 
     with scratch_scope(store.spark):
-        seeds = write_scratch(pending.distinct())
-        # Only the calendar days are collected, never the keys.
-        days = sorted(row.batch_day for row in seeds.select("batch_day").distinct().collect())
-        by_lookup = len(days) > 1 and not has_condition_across_modules(workflow)
-        keys_of = _group_lookup(workflow, seeds) if by_lookup else _separate_search(workflow, seeds)
+        seeds = write_scratch(logged.distinct())
+        # Only a digest per calendar day is collected, never the keys.
+        digests = dict(seeds.groupBy("batch_day").agg(F.expr("bit_xor(xxhash64(module, pk))")).collect())
+        days = sorted(day for day, digest in digests.items() if done.get(day.isoformat()) != digest)
+        if not days:
+            return store.read(BATCH_TABLE) if BATCH_TABLE in saved else logged.limit(0)
+
+        search = _separate_search if has_condition_across_modules(workflow) else _group_lookup
+        keys_of = search(workflow, seeds.where(F.col("batch_day").isin(days)))
+        first_open_day = before or min(max(digests), date.today())
         for day in days:
             with store.next_version() as draft:
                 keys = keys_of(day).select(F.lit(day).alias("batch_day"), "module", "pk")
-                draft.append(BATCH_TABLE, keys, partition=day.isoformat())
-                draft.state["cutoff"] = day_window(day)[1].isoformat()
-    return store.read(BATCH_TABLE) if days or BATCH_TABLE in saved else pending.limit(0)
+                draft.replace_partition(BATCH_TABLE, keys, day.isoformat())
+                done[day.isoformat()] = digests[day]
+                finished = [day_window(other)[1] for other in digests if other <= day and other < first_open_day]
+                draft.state.update(cutoff=max([cutoff, *finished]).isoformat(), seeds=done)
+    return store.read(BATCH_TABLE)
 
 
 def day_window(day: date) -> tuple[datetime, datetime]:
@@ -66,11 +81,14 @@ def _separate_search(workflow: Workflow, seeds: DataFrame) -> Callable[[date], D
 
 
 def _group_lookup(workflow: Workflow, seeds: DataFrame) -> Callable[[date], DataFrame]:
-    """Group the keys once; a day then affects the groups of its seeds.
+    """Group the keys that the seeds of all days reach; a day then affects the groups of its own seeds.
 
     A deleted seed is in no group. On its own day, and no other, it affects the groups of the rows
     that still point at it.
     """
+    reach = affected_keys(workflow, KeySet.pin(seeds, workflow.module_names))
+    whole = workflow.with_rows(workflow.key_projection)
+    workflow = whole.with_rows(lambda module: materialize(reach.restrict(module.rows, module)), concurrently=True)
     groups = KeyGroups(workflow)
     names = groups.names
     nodes = seeds.select("batch_day", names.encode().alias("seed")).dropna()

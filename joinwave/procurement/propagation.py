@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,27 +26,31 @@ from joinwave.procurement.platform import (
     Procurement,
     result_store,
 )
-from joinwave.sources.scratch import scratch_scope
+from joinwave.sources.scratch import releases_scratch, scratch_scope
 
 
+@releases_scratch
 def affected_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every project, supplier and contract that the changes affect in the portfolio."""
     platform = Procurement(spark, data_dir)
     return _affected(platform, platform.portfolio)
 
 
+@releases_scratch
 def affected_keys_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The affected keys of the awards, where contracts tie projects and suppliers into long chains."""
     platform = Procurement(spark, data_dir)
     return _affected(platform, platform.awards)
 
 
+@releases_scratch
 def affected_keys_bushy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The affected keys of all four modules in the ledger."""
     platform = Procurement(spark, data_dir)
     return _affected(platform, platform.ledger)
 
 
+@releases_scratch
 def affected_keys_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The affected keys when a contract counts for its supplier only within the project's country."""
     platform = Procurement(spark, data_dir)
@@ -55,6 +60,7 @@ def affected_keys_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     return _affected(platform, Link("domestic_awards", contracted, suppliers, on))
 
 
+@releases_scratch
 def affected_keys_many_to_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """The affected keys when each project is joined to all suppliers of its category and country."""
     platform = Procurement(spark, data_dir)
@@ -64,6 +70,7 @@ def affected_keys_many_to_many(spark: SparkSession, data_dir: str) -> DataFrame:
     return _affected(platform, Link("candidate_contracts", candidates, contracts, BY_PROJECT))
 
 
+@releases_scratch
 def affected_keys_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed contracts and all that amend them or are amended by them, at any distance."""
     platform = Procurement(spark, data_dir)
@@ -74,6 +81,7 @@ def affected_keys_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return seeds.mark(affected.rows.select(F.col("pk").alias(contracts.key)), contracts, "is_seed")
 
 
+@releases_scratch
 def former_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The affected keys that only the stored portfolio leads to, and whether they still exist."""
     platform = Procurement(spark, data_dir)
@@ -86,6 +94,7 @@ def former_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     return former.with_presence(workflow.modules, "still_exists")
 
 
+@releases_scratch
 def savings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each portfolio module's rows that a refresh skips."""
     platform = Procurement(spark, data_dir)
@@ -94,6 +103,7 @@ def savings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.savings_report(workflow.modules, affected)
 
 
+@releases_scratch
 def publish_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the portfolio's affected keys and joined rows as five tables, and list their rows."""
     platform = Procurement(spark, data_dir)
@@ -108,14 +118,22 @@ def publish_results(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return aligned_union(*rows).select("result_name", *portfolio.keys)
 
 
-def daily_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The portfolio keys that each day's changes affect, carrying on from the saved cutoff."""
+@releases_scratch
+def daily_batches(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    before: date | None = None,
+    overlap: timedelta | None = None,
+) -> DataFrame:
+    """The portfolio keys that each day's changes affect. A later run redoes only days with new seeds."""
     platform = Procurement(spark, data_dir)
     workflow = Workflow(platform.portfolio)
     store = result_store(spark, out_dir, "daily_batches")
-    return catch_up(store, workflow, platform.logs(workflow.module_names), LAST_REFRESH)
+    return catch_up(store, workflow, platform.logs(workflow.module_names), LAST_REFRESH, before, overlap)
 
 
+@releases_scratch
 def resume_after_stop(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_after: int = 2
 ) -> DataFrame:
@@ -129,12 +147,14 @@ def resume_after_stop(
     return propagate(workflow, seeds, progress=progress).keys
 
 
+@releases_scratch
 def key_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the affected keys of the awards grow from one round of propagation to the next."""
     platform = Procurement(spark, data_dir)
     return propagate(Workflow(platform.awards), platform.changes(platform.awards)).growth()
 
 
+@releases_scratch
 def impact_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each key of the awards is affected: how far from which change, and through which key."""
     platform = Procurement(spark, data_dir)
@@ -142,6 +162,7 @@ def impact_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return traced.keys.withColumnRenamed("found_round", "hops")
 
 
+@releases_scratch
 def seed_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many keys of the awards each single change reaches."""
     platform = Procurement(spark, data_dir)
@@ -150,6 +171,7 @@ def seed_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.select("module", "pk", "reached_projects", suppliers, "reached_contracts", "reached_seeds")
 
 
+@releases_scratch
 def refresh_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All keys of the awards in groups that can be refreshed independently."""
     return groups.KeyGroups(Workflow(Procurement(spark, data_dir).awards)).labelled()

@@ -84,6 +84,12 @@ def test_views_are_built_refreshed_streamed_and_verified(deployment):
     assert deployment.run("stream") == SUCCESS
     assert deployment.run("verify") == SUCCESS
 
+    # This log row comes after the cutoff has passed its time.
+    deployment.add_contract("c8", "p1", datetime(2023, 7, 2))
+    assert deployment.run("refresh") == SUCCESS
+    assert deployment.run("verify") == SUCCESS
+    assert deployment.store("views").latest().state["cutoff"] > "2023-07-04"
+
 
 @pytest.mark.parametrize("text", [None, "{", "[]", '{"modules": {}, "since": "soon"}'])
 def test_a_missing_or_invalid_configuration_is_reported(spark, tmp_path, caplog, text):

@@ -1,7 +1,6 @@
 """Batch jobs that keep their results in a store, including stops and reruns."""
 
-from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,24 +9,10 @@ from joinwave import ChangeLog, Link, Module, View, Workflow, evaluate
 from joinwave.jobs import views
 from joinwave.jobs.batches import catch_up
 from joinwave.jobs.timing import time_refresh
-from joinwave.sources.store import Draft
+from joinwave.sources.meter import measure
+from joinwave.sources.scratch import write_scratch
 from tests import brute_force
-from tests.helpers import bag, key_set, small_portfolio, table
-
-
-@contextmanager
-def stopped_before_commit(after: int = 0):
-    """Make the job in the block stop with its files written, once ``after`` versions are committed."""
-    commit, committed = Draft.commit, []
-
-    def commit_or_stop(draft):
-        if len(committed) == after:
-            raise KeyboardInterrupt
-        committed.append(commit(draft))
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Draft, "commit", commit_or_stop)
-        yield
+from tests.helpers import bag, key_set, run_all, small_portfolio, stopped_before_commit, table
 
 
 def billing(spark, spend):
@@ -98,14 +83,47 @@ def test_a_stopped_upsert_leaves_the_old_copy_and_a_repeated_one_changes_nothing
 
 
 def test_timing_reports_what_each_method_reads_joins_and_writes(spark, store):
-    stored = store.publish({"old": evaluate(billing(spark, OLD_SPEND))}).read("old")
-    report = time_refresh(store, View(billing(spark, NEW_SPEND), stored), key_set(spark, spend=[2, 3]))
-    counts = report.select("method", "input_rows", "joined_rows", "result_rows")
-    assert bag(counts) == bag([("rebuild", 6, 6, 3), ("refresh", 12, 3, 3)])
+    link = Workflow(billing(spark, NEW_SPEND)).with_rows(lambda module: write_scratch(module.rows)).outputs[0]
+    logged = table(spark, "id int, update_ts timestamp_ntz", [(key, datetime(2023, 7, 1)) for key in (2, 3)] * 500)
+    view = View(link, write_scratch(evaluate(billing(spark, OLD_SPEND))))
+    report = time_refresh(store, view, [ChangeLog("spend", write_scratch(logged), "id")], datetime(2023, 7, 1))
+    assert bag(report.select("method", "joined_rows", "result_rows")) == bag([("rebuild", 6, 3), ("refresh", 3, 3)])
+    read = dict(report.select("method", "input_rows").collect())
+    # A rebuild scans its six rows to profile them and to join them. A refresh reads the log as well.
+    assert read["rebuild"] == 12 and read["refresh"] > 1000 + 12
     assert report.where("seconds > 0 AND input_bytes > 0 AND joined_bytes > 0").count() == 2
     assert bag(store.read("refresh")) == bag(store.read("rebuild"))
 
 
+def test_the_meter_counts_every_scan_of_its_own_work_only(spark):
+    rows = write_scratch(spark.range(1000))
+
+    def scan(_=None):
+        rows.groupBy(F.col("id") % 2).count().collect()
+
+    cost = measure(spark, lambda: (scan(), scan(), run_all(scan, ["another thread"])))
+    assert cost.input_rows == 2000 and cost.shuffled_bytes > 0
+
+
+def test_daily_batches_finish_an_open_day_and_redo_one_with_a_late_row(spark, store):
+    def run(*logged, **options):
+        rows = [(key, datetime(2023, 7, day, hour)) for key, day, hour in logged]
+        log = ChangeLog("project", table(spark, "pk string, update_ts timestamp_ntz", rows), "pk")
+        keys = catch_up(store, Workflow(small_portfolio(spark)), [log], datetime(2023, 7, 1), **options)
+        return sorted(f"{row.batch_day.day}{row.pk}" for row in keys.collect())
+
+    by_midday = [("p4", 1, 9), ("p9", 2, 9), ("p5", 3, 9)]
+    assert run(*by_midday) == "1c4 1p4 2c5 2p9 3p5 3s3".split()
+    first = store.latest()
+    assert first.state["cutoff"] == "2023-07-03T00:00:00"
+
+    for _ in range(2):
+        later = run(*by_midday, ("p4", 3, 15), ("p5", 1, 23), ("p9", 2, 10), overlap=timedelta(days=2))
+        assert later == "1c4 1p4 1p5 1s3 2c5 2p9 3c4 3p4 3p5 3s3".split()
+        assert store.latest().number == first.number + 2
+    assert store.latest().paths("affected_keys", ["2023-07-02"]) == first.paths("affected_keys", ["2023-07-02"])
+
+
 @pytest.mark.parametrize("shape", ["network", "across_modules"])
 def test_daily_batches_survive_a_stop_and_wait_for_unfinished_days(spark, store, shape):
     world = brute_force.World(brute_force.SHAPES[shape], seed=8)
