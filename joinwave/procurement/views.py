@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from joinwave.concurrency import side_by_side
 from joinwave.jobs import views
 from joinwave.operators import refresh
-from joinwave.operators.diff import apply_changeset
 from joinwave.operators.impact import affected_keys
 from joinwave.operators.merge import aligned_union
 from joinwave.plans.model import Link, View, Workflow
 from joinwave.procurement.platform import PORTFOLIO_COLUMNS, SOURCING_COLUMNS, Procurement, result_store
-from joinwave.sources.scratch import scratch_scope
+from joinwave.sources.scratch import releases_scratch, scratch_scope
 
 _REPORT_SCHEMA = "view_name string, mode string, stored_rows bigint, affected_rows bigint, result_rows bigint"
 
 
+@releases_scratch
 def full_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the sourcing and portfolio views from whole modules, and return the portfolio."""
     platform = Procurement(spark, data_dir)
@@ -28,6 +28,7 @@ def full_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return views.rebuild_views(result_store(spark, out_dir, "full_rebuild"), columns).read("portfolio_view")
 
 
+@releases_scratch
 def impacted_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the changed and impacted portfolio rows with all columns of their three modules."""
     platform = Procurement(spark, data_dir)
@@ -36,24 +37,21 @@ def impacted_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None
         return _published(out_dir, "impacted_rows", refresh.impacted_rows(platform.portfolio, affected))
 
 
+@releases_scratch
 def refresh_view(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the portfolio view with its impacted rows replaced."""
     with scratch_scope(spark):
         return _published(out_dir, "portfolio_view", portfolio_refresh(Procurement(spark, data_dir)).rows)
 
 
+@releases_scratch
 def refresh_changeset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the net deletes and inserts of that refresh, for those who keep a copy of the view."""
     with scratch_scope(spark):
         return _published(out_dir, "portfolio_changes", portfolio_refresh(Procurement(spark, data_dir)).changeset())
 
 
-def changeset_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring a copy of the portfolio view up to date from the published change set alone."""
-    changes = refresh_changeset(spark, data_dir, out_dir)
-    return apply_changeset(Procurement(spark, data_dir).tables["portfolio_view"], changes)
-
-
+@releases_scratch
 def refresh_inner_view(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the billing view with the rows of changed contracts and spend objects replaced."""
     platform = Procurement(spark, data_dir)
@@ -62,6 +60,7 @@ def refresh_inner_view(spark: SparkSession, data_dir: str, out_dir: str | None =
         return _published(out_dir, "billing_view", refreshed.rows)
 
 
+@releases_scratch
 def refresh_new_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the sourcing view with two more columns, which are filled in the impacted rows."""
     platform = Procurement(spark, data_dir)
@@ -70,6 +69,7 @@ def refresh_new_columns(spark: SparkSession, data_dir: str, out_dir: str | None
         return _published(out_dir, widened.name, refresh.refresh_view(widened, platform.changes(widened.link)).rows)
 
 
+@releases_scratch
 def refresh_all_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh all three views as one version, and count each one's kept, dropped and added rows."""
     platform = Procurement(spark, data_dir)
@@ -84,6 +84,7 @@ def refresh_all_views(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+@releases_scratch
 def refresh_or_rebuild(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rebuild_above: float = 0.1
 ) -> DataFrame:
@@ -99,6 +100,7 @@ def refresh_or_rebuild(
     return _as_table(spark, reports).select("view_name", "stored_rows", "affected_rows", "mode", "result_rows")
 
 
+@releases_scratch
 def refresh_partitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the billing view by month, rewrite the impacted months, and sum up each month.
 

@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from joinwave.procurement import (
     audits,
@@ -12,8 +11,12 @@ from joinwave.procurement import (
     changes_sql,
     deltas,
     deltas_sql,
+    downstream,
+    downstream_sql,
     estimates,
     estimates_sql,
+    nightly,
+    nightly_sql,
     propagation,
     propagation_sql,
     streams,
@@ -23,7 +26,17 @@ from joinwave.procurement import (
     workflows,
     workflows_sql,
 )
-from tests.helpers import assert_matches_sql, bag, physical_plan, procurement_database
+from joinwave.sources.scratch import new_folder, scratch_scope
+from tests.helpers import (
+    assert_matches_sql,
+    bag,
+    physical_plan,
+    procurement_database,
+    recorded_writes,
+    run_all,
+    selected,
+    settings,
+)
 
 SQL_OF_JOB = {
     workflows.workflow_run: workflows_sql.AFFECTED_KEYS_THROUGH_STORED_SOURCING,
@@ -76,7 +89,10 @@ SQL_OF_JOB = {
     views.impacted_rows: views_sql.IMPACTED_PORTFOLIO_ROWS,
     views.refresh_view: views_sql.REFRESHED_PORTFOLIO,
     views.refresh_changeset: views_sql.PORTFOLIO_CHANGESET,
-    views.changeset_replay: views_sql.REFRESHED_PORTFOLIO,
+    downstream.changeset_replay: views_sql.REFRESHED_PORTFOLIO,
+    downstream.changeset_merge: downstream_sql.MERGED_COPY,
+    downstream.view_history: downstream_sql.ROW_STRETCHES,
+    nightly.late_log_rows: nightly_sql.LATE_LOG_ROWS,
     views.refresh_inner_view: views_sql.REFRESHED_BILLING,
     views.refresh_new_columns: views_sql.WIDENED_SOURCING,
     views.refresh_all_views: views_sql.JOINT_REFRESH_COUNTS,
@@ -117,26 +133,52 @@ def exact(data_dir):
 
 
 @pytest.fixture
-def written(monkeypatch):
-    """Every DataFrame that is written during a test, intermediate results included."""
-    tables, parquet = [], DataFrameWriter.parquet
+def written():
+    with recorded_writes() as tables:
+        yield tables
+
 
-    def record(writer, path):
-        tables.append(writer._df)
-        parquet(writer, path)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    """The comparison of each job with its SQL, and all tables that the jobs wrote or returned."""
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return tables
+    def compare(job):
+        tables.append(result := job(spark, str(data_dir)))
+        assert_matches_sql(result, SQL_OF_JOB[job], data_dir)
+
+    with recorded_writes() as tables:
+        return run_all(compare, selected(request, "test_job_matches_its_sql", "job")), tables
 
 
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-def test_job_matches_its_sql_using_only_equi_joins(spark, data_dir, written, job):
-    result = job(spark, str(data_dir))
-    assert_matches_sql(result, SQL_OF_JOB[job], data_dir)
-    plans = "".join(map(physical_plan, [*written, result]))
+def test_job_matches_its_sql(outcomes, job):
+    comparisons, _ = outcomes
+    comparisons[job].result()
+
+
+def test_jobs_use_only_equi_joins_and_no_python(outcomes):
+    _, tables = outcomes
+    plans = "".join(map(physical_plan, tables))
     assert [operator for operator in FORBIDDEN_OPERATORS if operator in plans] == []
 
 
+def test_a_refresh_scans_the_view_three_times_and_at_full_width_once(spark, data_dir, written):
+    views.refresh_view(spark, str(data_dir))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plans = "".join(map(physical_plan, written))
+    scans = [line for line in plans.splitlines() if "portfolio_view.parquet" in line]
+    assert (len(scans), sum("p_name" in scan for scan in scans)) == (3, 1)
+    assert len(written) <= 18
+
+
+def test_only_the_tables_beneath_a_result_outlive_its_job(spark, data_dir, written):
+    with scratch_scope(spark):
+        result = propagation.refresh_groups(spark, str(data_dir))
+        left = new_folder(spark, "probe").parent.children()
+        assert set(left) == {file.split("/")[-2] for file in result.inputFiles()}
+        assert len(left) < len(written) and result.count()
+
+
 def test_propagation_reads_only_key_columns(spark, data_dir, written):
     propagation.affected_keys_bushy(spark, str(data_dir))
     plans = "".join(map(physical_plan, written))
@@ -170,15 +212,15 @@ def test_hot_join_keys_are_those_above_the_share(spark, data_dir, exact):
         assert abs(estimate - rows) <= math.ceil(0.0025 * total)
 
 
-def test_estimated_savings_are_close(spark, data_dir, exact):
+def test_savings_are_counted_over_all_rows(spark, data_dir, exact):
     estimated = {row.module: row[1:] for row in estimates.savings_estimate(spark, str(data_dir)).collect()}
     shares = exact(estimates_sql.EXACT_AFFECTED_SHARES)
-    assert estimated == {module: (rows, pytest.approx(share, abs=3)) for module, rows, share in shares}
+    assert estimated == {module: (rows, pytest.approx(share)) for module, rows, share in shares}
 
 
-def test_estimated_staleness_is_close(spark, data_dir, exact):
+def test_staleness_is_counted_over_all_rows(spark, data_dir, exact):
     [(rows, share)] = exact(estimates_sql.EXACT_STALE_SHARE)
-    assert tuple(estimates.staleness_estimate(spark, str(data_dir)).first()) == (rows, pytest.approx(share, rel=0.25))
+    assert tuple(estimates.staleness_estimate(spark, str(data_dir)).first()) == (rows, pytest.approx(share))
 
 
 def test_timing_counts_the_rows_of_both_results(spark, data_dir, exact):
