@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
@@ -23,6 +24,8 @@ from joinwave.sources.store import ResultStore
 RUN_TABLE = "runs"
 MISSED_TABLE = "missed_log_rows"
 
+_DAY = timedelta(days=1)
+
 _RUN_SCHEMA = """run_ts timestamp_ntz, seed_keys bigint, affected_keys bigint,
     dropped_rows bigint, added_rows bigint, view_rows bigint"""
 
@@ -68,17 +71,31 @@ def scheduled_run(store: ResultStore, link: Link, arrivals: DataFrame, run_time:
 def run_nightly(store: ResultStore, link: Link, arrivals: DataFrame, overlap: timedelta) -> DataFrame:
     """Catch up with a ``scheduled_run`` at every midnight until the arrivals are used up, and return ``runs``.
 
-    Nights without seeds change nothing but the cutoff, so each stretch of them is passed in one run.
+    Nights without seeds only report missed rows and move the cutoff, so each stretch of them is one version.
     """
-    days = _usable(arrivals, link).selectExpr("date(update_ts) AS stamped", "date(arrived_ts) AS came")
-    # Only calendar days are collected, as ordinals because a placeholder date may have no next day.
+    usable = _usable(arrivals, link)
+
+    def pass_quiet_nights(last: datetime) -> None:
+        if (cutoff := saved_cutoff(store)) < last:
+            came = usable.where((F.col("arrived_ts") >= _instant(cutoff)) & (F.col("arrived_ts") < _instant(last)))
+            cutoff_on_arrival = F.to_date("arrived_ts").cast("timestamp_ntz")
+            with store.next_version() as draft:
+                draft.append(MISSED_TABLE, came.where(F.col("update_ts") < cutoff_on_arrival - F.lit(overlap)))
+                draft.state["cutoff"] = last.isoformat()
+
+    # Only calendar days are collected, and used as ordinals because a placeholder date may have no next day.
+    days = usable.selectExpr("date(update_ts) AS stamped", "date(arrived_ts) AS came")
     spans = days.groupBy("stamped").agg(F.min("came"), F.max("came")).collect()
-    nights = {max((last.toordinal() + 1 for *_, last in spans), default=1)}
-    for stamped, first, _ in spans:
-        with_seeds = range(max(stamped, first).toordinal() + 1, stamped.toordinal() + 2 - (-overlap).days)
-        nights |= {*with_seeds, *(night - 1 for night in with_seeds)}
-    for night in sorted(night for night in nights if night <= date.max.toordinal()):
+    with_seeds = {
+        night
+        for stamped, first, _ in spans
+        for night in range(max(stamped, first).toordinal() + 1, stamped.toordinal() + 2 + math.ceil(overlap / _DAY))
+    }
+    for night in sorted(night for night in with_seeds if night <= date.max.toordinal()):
+        pass_quiet_nights(datetime.fromordinal(night) - _DAY)
         scheduled_run(store, link, arrivals, datetime.fromordinal(night), overlap)
+    if spans:
+        pass_quiet_nights(day_window(max(last for *_, last in spans))[1])
     return store.read(RUN_TABLE)
 
 
