@@ -23,7 +23,7 @@ from joinwave.llm.batches import MIB, in_slices, run_sums
 from joinwave.llm.rows import attach, document_node, id_of, spare_name, text_bytes
 from joinwave.llm.tiles import FOREST_SCHEMA, Tile, compare_in_tiles, connect, overlapping_cells, splits_needed
 from joinwave.llm.words import split_shingles
-from joinwave.sources.scratch import Writer, materialize, scratch_scope, write_scratch
+from joinwave.sources.scratch import materialize, scratch_scope, write_scratch
 
 _BITS = 64
 _SEED = 42
@@ -59,8 +59,7 @@ def simhash_components(
     zero. Repeated rows come back as often, rows that share only an id are judged apart, and a null
     id is the component's only if it has no other. ``cell_rows`` sizes tasks and changes no result.
     """
-    with scratch_scope(docs.sparkSession) as keep:
-        members = _members(docs, shingle_words, max_distance, cell_rows, keep)
+    members = _members(docs, shingle_words, max_distance, cell_rows)
     ids = id_of(F.col("node")).alias("doc_id"), "fingerprint", id_of(F.col("leader")).alias("component_id")
     return members.select(*ids)
 
@@ -73,7 +72,7 @@ def drop_near_duplicates(
     Ties go to the smallest hash of the text, and then to the smallest row as JSON.
     """
     with scratch_scope(docs.sparkSession) as keep:
-        members = _members(docs, shingle_words, max_distance, cell_rows, write_scratch)
+        members = _members(docs, shingle_words, max_distance, cell_rows)
         counted = members.groupBy("node", F.expr("node = leader AS leads")).count()
         exceptions = materialize(counted.where("NOT leads OR count > 1").drop("count"), keep)
 
@@ -132,13 +131,14 @@ def _link_tile(tile: Tile, max_distance: int) -> pa.Table:
     return tile.forest(left[close], right[close])
 
 
-def _members(docs: DataFrame, shingle_words: int, max_distance: int, cell_rows: int, write: Writer) -> DataFrame:
+def _members(docs: DataFrame, shingle_words: int, max_distance: int, cell_rows: int) -> DataFrame:
     """Each row's ``node``, ``fingerprint`` and ``leader``. Only one row per fingerprint is searched."""
-    prints = write(docs.select(document_node().alias("node"), simhash("text", shingle_words).alias("fingerprint")))
-    distinct = write_scratch(prints.groupBy("fingerprint").agg(F.expr("min(node) node"), F.expr("count(*) copies")))
-    forest = write_scratch(link_fingerprints(distinct, max_distance, cell_rows))
-    shared = distinct.join(connect(forest), "node", "left").where("copies > 1 OR leader IS NOT NULL")
-    leaders = materialize(shared.selectExpr("fingerprint", "coalesce(leader, node) AS leader"), write)
+    with scratch_scope(docs.sparkSession) as keep:
+        prints = keep(docs.select(document_node().alias("node"), simhash("text", shingle_words).alias("fingerprint")))
+        distinct = write_scratch(prints.groupBy("fingerprint").agg(F.expr("min(node) node"), F.expr("count(*) copies")))
+        forest = link_fingerprints(distinct, max_distance, cell_rows)
+        shared = distinct.join(connect(forest), "node", "left").where("copies > 1 OR leader IS NOT NULL")
+        leaders = materialize(shared.selectExpr("fingerprint", "coalesce(leader, node) AS leader"), keep)
     return attach(prints, F.col("fingerprint"), leaders, lambda found: {"leader": F.coalesce(found.leader, "node")})
 
 

@@ -38,10 +38,11 @@ def test_job_matches_all_pairs(spark, data_root):
     assert_rows(result, [(doc_id, f"{bits:016x}", component) for doc_id, bits, component in expected])
 
 
-def test_odd_rows_and_one_row_of_each_group(spark):
+def test_odd_rows_and_one_row_of_each_group(spark, any_size):
     original = prose("original", 900)
     copies = [original.upper(), *[original] * 20, *(edited(original, number, 1 + number % 3) for number in range(20))]
-    rows = with_odd_ids([*ODD_TEXTS, prose("long", 70_000), "x " * 70_000, *copies, prose("repeated row", 9)])
+    pairs = [prose(number // 2, 9) for number in range(80)]
+    rows = with_odd_ids([*ODD_TEXTS, prose("long", 70_000), "x " * 70_000, *copies, *pairs])
     docs, expected = documents(spark, rows), by_all_pairs(rows)
     signed = [(doc_id, bits - (bits >> 63 << 64), component) for doc_id, bits, component in expected]
     assert_rows(simhash_components(docs), signed)
