@@ -13,7 +13,7 @@ from joinwave.functions.nodes import NodeNames
 from joinwave.operators.joins import anti_join, mark_any_join, mark_join, semi_join
 from joinwave.operators.merge import aligned_union
 from joinwave.plans.model import Module, Workflow
-from joinwave.sources.scratch import Measured, Writer, write_scratch
+from joinwave.sources.scratch import Measured, Writer, gathered_if_tiny, write_scratch
 
 # What a key takes in a broadcast besides its text.
 _KEY_OVERHEAD_BYTES = 32
@@ -48,7 +48,7 @@ class KeySet:
         measured = observation.get
         counts = {name: measured[f"count_{index}"] for index, name in enumerate(names)}
         sizes = {name: measured[f"size_{index}"] for index, name in enumerate(names)}
-        return cls(rows, counts, sizes)
+        return cls(gathered_if_tiny(rows, sum(sizes.values())), counts, sizes)
 
     def whole(self, modules: Iterable[str]) -> Measured:
         """``module`` and ``pk`` of the keys of the named modules."""

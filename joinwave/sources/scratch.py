@@ -32,6 +32,9 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+# A table is tiny if this many of it could be broadcast: 2 MiB by default.
+_TINY_PER_BROADCAST = 32
+
 # Writes rows somewhere and returns them as read back.
 Writer = Callable[[DataFrame], DataFrame]
 
@@ -137,8 +140,16 @@ def materialize(rows: DataFrame, write: Writer = write_scratch) -> Measured:
     observation = Observation()
     totals = F.expr("count(*) AS count"), F.sum(row_bytes(rows.schema)).alias("size")
     written = write(rows.observe(observation, *totals))
-    measured = observation.get
-    return Measured(written, measured["count"], measured["size"] or 0)
+    count, size = observation.get["count"], observation.get["size"] or 0
+    return Measured(gathered_if_tiny(written, size), count, size)
+
+
+def gathered_if_tiny(rows: DataFrame, size: int) -> DataFrame:
+    """Rows of a measured size, as one partition if adaptive execution would give them one task anyway.
+
+    Spark then plans no shuffle to group or join such tables, which saves a job each time.
+    """
+    return rows.coalesce(1) if size * _TINY_PER_BROADCAST < BROADCAST_BYTES.of(rows.sparkSession) else rows
 
 
 def input_bytes(rows: DataFrame) -> int:
