@@ -4,12 +4,14 @@ A window's *anchor* is the position, among its first few, whose next bytes have
 (a minimizer; Roberts et al., 2004). Equal windows have their anchors at equal offsets, and hold the
 same further anchors, so only suffixes that start at anchors need to be ranked.
 
-The text from one anchor to the next is a *phrase*. The phrases from an anchor on that lie inside every
-window of that anchor are its *core*. What a window has before and after the core is its *fringe*.
+The text from an anchor to the first one at some distance from it is a *phrase*. The phrases that follow
+each other from an anchor on, as far as they lie inside every window of that anchor, are its *core*.
+What a window has before and after the core is its *fringe*.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +21,9 @@ GRAM = 16
 
 SHORTEST_WINDOW = 2 * GRAM
 
+# Phrases are made long enough for a core to have at most two to this power, even in periodic text.
+DOUBLINGS = 3
+
 _MULTIPLIERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _POSITION_MASK = np.uint64(0xFFFFFFFF)
 _BLOCK = 1 << 15
@@ -27,13 +32,15 @@ _BLOCK = 1 << 15
 class Anchors(NamedTuple):
     """Anchor ``i`` lies at ``at[i]`` and belongs to the windows that start from ``first[i]`` to ``last[i]``.
 
-    Its core has ``phrases[i]`` phrases. Anchors near the text's end have no window: ``first > last``.
+    Its core has ``phrases[i]`` phrases, and its first ``k`` phrases lead to the anchor ``hops[k, i]``.
+    Anchors near the text's end have no window: ``first > last``.
     """
 
     at: np.ndarray
     first: np.ndarray
     last: np.ndarray
     phrases: np.ndarray
+    hops: np.ndarray
 
 
 def find_anchors(text: bytes, length: int) -> Anchors:
@@ -50,8 +57,12 @@ def find_anchors(text: bytes, length: int) -> Anchors:
 
     # Every window of an anchor holds the choice that starts this far after it, and so that choice's anchor.
     last_choice = length - (choices - 1) - reach
-    phrases = np.searchsorted(first, at + last_choice, side="right") - 1 - np.arange(len(at))
-    return Anchors(at, first, np.minimum(np.append(first[1:] - 1, len(text)), len(text) - length), phrases)
+    furthest = first.searchsorted(at + last_choice, side="right") - 1
+    shortest_phrase = (last_choice + choices) // 2**DOUBLINGS + 1
+    onward = np.append(at.searchsorted(at + shortest_phrase), len(at))
+    hops = np.array(list(accumulate(range(2**DOUBLINGS), lambda here, _: onward[here], initial=np.arange(len(at)))))
+    last = np.minimum(np.append(first[1:] - 1, len(text)), len(text) - length)
+    return Anchors(at, first, last, (hops[1:] <= furthest).sum(axis=0), hops)
 
 
 def _minimizers(text: bytes, choices: int) -> np.ndarray:

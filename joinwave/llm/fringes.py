@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from joinwave.llm.batches import byte_view, cut_at, whole_groups
 from joinwave.llm.ranking import rank_shared_keys
-from joinwave.llm.rows import NODE_TYPE, attach
+from joinwave.llm.rows import NODE_TYPE
+from joinwave.operators.joins import mark_join
 from joinwave.sources.scratch import materialize, write_scratch
 
 FRINGE_SCHEMA = f"node {NODE_TYPE}, anchor long, core long, slack long, before binary, after binary"
@@ -31,13 +32,25 @@ def repeated_starts(fringes: DataFrame, group_rows: int) -> DataFrame:
     Together they cover all repeated windows. The occurrences of a core are compared in one task if there
     are at most ``group_rows``. The windows of more frequent cores are sorted across the cluster.
     """
-    frequent = materialize(fringes.groupBy("core").count().where(F.col("count") > group_rows))
-    marked = attach(fringes, F.col("core"), frequent, lambda found: {"frequent": found.isNotNull()})
+    frequent = materialize(fringes.groupBy("core").count().where(F.col("count") > group_rows).select("core"))
+    marked = mark_join(fringes, ["core"], frequent, "frequent")
     grouped = marked.where("NOT frequent").drop("frequent").repartition("core").sortWithinPartitions("core")
     starts = grouped.mapInArrow(_compare_groups, _STARTS_SCHEMA)
     return starts.union(_sort_windows(marked.where("frequent").drop("frequent"))) if frequent.count else starts
 
 
+def thin_out(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """Of each run of equal occurrences in periodic text, only enough for their windows to cover those of all."""
+    if len(rows) < 3:
+        return rows
+    anchor, spacing = rows["anchor"].to_numpy(), length // 2
+    compared = *rows["node"].flatten(), rows["core"], rows["before"], rows["after"]
+    equal = [pc.equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False) for column in compared]
+    follows = np.all([*equal, np.diff(anchor) > 0, np.diff(anchor) <= spacing], axis=0)
+    spare = follows[:-1] & follows[1:] & (np.diff(anchor // spacing)[:-1] == 0)
+    return rows.filter(~np.pad(spare, 1))
+
+
 def _sort_windows(fringes: DataFrame) -> DataFrame:
     """Occurrences with equal fringes repeat as a whole. One of each kind is split into its windows."""
     kind = ["core", "slack", "before", "after"]

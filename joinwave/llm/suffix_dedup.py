@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +20,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joinwave.llm.anchors import GRAM, SHORTEST_WINDOW, find_anchors
+from joinwave.llm.anchors import DOUBLINGS, GRAM, SHORTEST_WINDOW, find_anchors
 from joinwave.llm.batches import MIB, slices
-from joinwave.llm.fringes import FRINGE_SCHEMA, repeated_starts
+from joinwave.llm.fringes import FRINGE_SCHEMA, repeated_starts, thin_out
 from joinwave.llm.ranking import rank_shared_keys
 from joinwave.llm.rows import NODE_TYPE, attach, document_node, text_bytes, with_derived
 from joinwave.operators.joins import semi_join
 from joinwave.sources.scratch import materialize, scratch_scope, write_scratch
 
-_PHRASE_SCHEMA = f"node {NODE_TYPE}, position int, phrases int, high long, low long"
-_SPAN_TYPE = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+# A suffix has its text's node, the digest of its first phrase, its anchor's number, the length of its core,
+# and for each round how many anchors further on its partner starts.
+_STEPS = [f"step_{doubling}" for doubling in range(DOUBLINGS)]
+_PHRASE_COLUMNS = ["id", "digest", "high", "low", "position", "phrases", *_STEPS]
+_PHRASE_SCHEMA = ", ".join(f"{name} {'long' if place < 4 else 'int'}" for place, name in enumerate(_PHRASE_COLUMNS))
 
-# Ranks of different rounds are told apart by the round's number in this many low bits.
-_ROUND_BITS = 5
+_SPAN_TYPE = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, group_rows: int = 50_000) -> DataFrame:
@@ -65,36 +66,36 @@ def remove_repeats(docs: DataFrame, length: int = 400, group_rows: int = 50_000)
 
 def _repeated_cores(texts: DataFrame, length: int) -> DataFrame:
     """``node``, ``position`` and ``core`` of the anchors whose core occurs again; equal cores get equal numbers."""
-    with scratch_scope(texts.sparkSession) as keep:
-        phrases = write_scratch(texts.mapInArrow(partial(_phrases, length=length), _PHRASE_SCHEMA))
-        ranked = rank_shared_keys(phrases, ["high", "low"], keep)
 
-    finished = []
-    for round_number in count():
+    def rerank(rows: DataFrame, key: list[str]) -> DataFrame:
+        with scratch_scope(texts.sparkSession) as keep:
+            return rank_shared_keys(write_scratch(rows), key, keep)
+
+    ranked = [rerank(texts.mapInArrow(partial(_phrases, length=length), _PHRASE_SCHEMA), ["high", "low"])]
+    for doubling, step in enumerate(_STEPS):
         # A rank now stands for this many phrases, or for the whole core if that is shorter.
-        known = 1 << round_number
-        core = f"shiftleft(rank, {_ROUND_BITS}) + {round_number} AS core"
-        finished.append(ranked.where(f"phrases <= {known}").selectExpr("node", "position", core))
-        growing = ranked.where(f"phrases > {known}")
-        if growing.isEmpty():
-            return reduce(DataFrame.union, finished)
-
-        # The last step overlaps the known prefix, so that no rank reaches beyond its core. A suffix whose
-        # partner has left is unique as well, and the join drops it.
-        growing = growing.selectExpr("*", f"least({known}, phrases - {known}) AS offset")
-        partners = ranked.where(f"phrases >= {known}").groupBy(F.expr("node AS other"), F.expr("position AS reached"))
-        paired = growing.join(
-            partners.agg(F.expr("min(rank) AS second")), F.expr("node = other AND position + offset = reached")
+        known = 1 << doubling
+        partners = ranked[-1].where(f"phrases >= {known}").groupBy("id", "digest", F.expr("position AS partner"))
+        growing = ranked[-1].where(f"phrases > {known}").withColumn("partner", F.expr(f"position + {step}"))
+        # A suffix whose partner has left is unique as well, and the join drops it.
+        paired = growing.join(partners.agg(F.expr("min(rank) AS second")), ["id", "digest", "partner"])
+        pairs = paired.withColumn("offset", F.expr(f"least({known}, phrases - {known})")).drop("partner", step)
+        ranked.append(rerank(pairs.withColumnRenamed("rank", "first"), ["first", "second", "offset"]))
+
+    finished = [
+        rows.where(f"phrases <= {1 << doubling}").selectExpr(
+            "struct(id, digest) AS node", "position", f"rank * {len(ranked)} + {doubling} AS core"
         )
-        pairs = paired.selectExpr("node", "position", "phrases", "rank AS first", "second", "offset")
-        ranked = rank_shared_keys(pairs, ["first", "second", "offset"])
+        for doubling, rows in enumerate(ranked)
+    ]
+    return reduce(DataFrame.union, finished)
 
 
 def _fringes(texts: DataFrame, cores: DataFrame, length: int) -> DataFrame:
     """The bytes around each repeated core. Only documents that have one are read into Python or shuffled."""
-    per_text = materialize(cores.groupBy("node").agg(F.expr("sort_array(collect_set(array(position, core))) AS cores")))
-    concerned = semi_join(texts, ["node"], materialize(per_text.rows.select("node")))
-    joined = attach(concerned, F.col("node"), per_text, lambda found: {"cores": found.cores})
+    listed = F.expr("sort_array(collect_set(array(position, core))) AS cores")
+    per_text = write_scratch(cores.groupBy("node").agg(listed))
+    joined = semi_join(texts, ["node"], per_text.select("node")).join(per_text, "node")
     return joined.mapInArrow(partial(_cut_fringes, length=length), FRINGE_SCHEMA)
 
 
@@ -115,23 +116,21 @@ def _merged_runs(length: int) -> Column:
 
 
 def _phrases(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    known = 1 << np.arange(DOUBLINGS)[:, None]
     for batch in batches:
         for part in slices(batch["text"], 2 * MIB):
-            digests, sizes = [], []
-            for text in batch["text"][part].to_pylist():
-                anchors = find_anchors(text, length)
-                at = anchors.at.tolist()
-                digests += [xxhash.xxh3_128_digest(text[start : end + GRAM]) for start, end in zip(at, at[1:])]
-                sizes.append(anchors.phrases[:-1])
-            counts = [len(of_text) for of_text in sizes]
+            digests, numbers = [], []
+            for row, text in enumerate(batch["text"][part].to_pylist()):
+                at, _, _, phrases, hops = find_anchors(text, length)
+                (position,) = phrases.nonzero()
+                bounds = zip(at[position].tolist(), (at[hops[1, position]] + GRAM).tolist())
+                digests += [xxhash.xxh3_128_digest(text[start:end]) for start, end in bounds]
+                # The last step overlaps the known prefix, so that no rank reaches beyond its core.
+                steps = hops[np.clip(phrases[position] - known, 0, known), position] - position
+                numbers.append((np.full(len(position), row), position, phrases[position], *steps))
+            owner, *columns = np.concatenate(numbers, axis=1).astype(np.int32)
             high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-            yield pa.record_batch({
-                "node": batch["node"][part].take(np.repeat(np.arange(len(counts)), counts)),
-                "position": np.concatenate([np.arange(phrases, dtype=np.int32) for phrases in counts]),
-                "phrases": np.concatenate(sizes).astype(np.int32),
-                "high": high,
-                "low": low,
-            })
+            yield pa.record_batch([*batch["node"][part].take(owner).flatten(), high, low, *columns], _PHRASE_COLUMNS)
 
 
 def _cut_fringes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -139,18 +138,19 @@ def _cut_fringes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         for part in slices(batch["text"], MIB):
             rows, numbers, before, after = batch[part], [], [], []
             for row, (text, cores) in enumerate(zip(rows["text"].to_pylist(), rows["cores"])):
-                at, first, last, phrases = find_anchors(text, length)
+                at, first, last, phrases, hops = find_anchors(text, length)
                 found = cores.values.flatten().to_numpy().reshape(-1, 2)
                 position, core = found[(first <= last)[found[:, 0]]].T
-                start, end = at[position], at[position + phrases[position]] + GRAM
+                start, end = at[position], at[hops[phrases[position], position]] + GRAM
                 before += [text[a:b] for a, b in zip(first[position].tolist(), start.tolist())]
                 after += [text[a : b + length] for a, b in zip(end.tolist(), last[position].tolist())]
                 numbers.append((np.full(len(core), row), start, core, length - (end - start)))
             owner, anchor, core, slack = np.concatenate(numbers, axis=1)
-            yield pa.record_batch({
+            fringes = pa.record_batch({
                 "node": rows["node"].take(owner), "anchor": anchor, "core": core, "slack": slack,
                 "before": pa.array(before, pa.binary()), "after": pa.array(after, pa.binary()),
             })
+            yield thin_out(fringes, length)
 
 
 def _remainders(texts: pa.Array, removed: pa.Array) -> pa.Array:

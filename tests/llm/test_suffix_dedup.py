@@ -47,7 +47,7 @@ def test_job_matches_counting_every_window(spark, data_root):
 
 
 def test_thresholds_overlaps_and_odd_rows(spark):
-    texts = [*ODD_TEXTS, "ab" * 200, "xyz" * 135, "é" * 201, prose("long", 15_000)]
+    texts = [*ODD_TEXTS, "ab" * 200, "xyz" * 135, "é" * 201, f"start{' spam' * 700} end", prose("long", 15_000)]
     for size in (399, 400, 401):
         passage = prose(size, 100)[:size]
         texts += [f"{prose(-size, 30)}<{passage}>", passage, f"[{passage}]{prose(size + 9, 30)}"]
@@ -69,11 +69,11 @@ def test_partial_overlaps_of_a_frequent_passage(spark, as_if_large, group_rows):
 @pytest.mark.parametrize("length", [32, 50, 400])
 def test_every_window_has_one_anchor_whose_core_it_holds(length):
     text = (prose(0, 12_000) + "z" * 900 + prose(1, 50)).encode()
-    at, first, last, phrases = find_anchors(text, length)
+    at, first, last, phrases, hops = find_anchors(text, length)
     used = np.flatnonzero(first <= last)
     assert first[0] == 0 and (first[used[1:]] == last[used[:-1]] + 1).all() and last[used[-1]] == len(text) - length
     assert (phrases[used] > 0).all() and (last[used] <= at[used]).all()
-    assert (at[used + phrases[used]] + GRAM <= first[used] + length).all()
+    assert (at[hops[phrases[used], used]] + GRAM <= first[used] + length).all()
 
 
 def test_a_key_that_spans_tasks_gets_one_rank(spark):
