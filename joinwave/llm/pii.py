@@ -25,6 +25,7 @@ _RULES: dict[str, tuple[parsers.Parser, Iterable[str]]] = {
     "ip": (parsers.parse_ip, string.digits),
     "card": (parsers.parse_card, string.digits),
     "phone": (parsers.parse_phone, "+"),
+    "number": (parsers.parse_crowded_number, string.digits + "+"),
     "ipv6": (parsers.parse_ipv6, ":"),
     "login": (parsers.parse_login, ["://"]),
     "secret": (parsers.parse_secret, ["password", "passwd", "secret", "token", "api_key", "apikey", "access_key"]),

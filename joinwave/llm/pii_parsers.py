@@ -25,6 +25,10 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _DOTTED_NUMBERS = re.compile(r"[0-9]++(?:\.[0-9]++){0,3}")
 _SPACED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_USUAL_CARD = re.compile(r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])")
+_USUAL_PHONE = re.compile(r"\+[0-9]{1,3} ?\([0-9]{2,4}\) ?[0-9]{3}[ -][0-9]{4}(?=[ ().-]{1,3}[0-9])")
+_DIGITS = re.compile(r"[0-9]*+")
+_NEXT_GROUP = re.compile(r"[ -][0-9]")
 _IPV6_REST = re.compile(r"[0-9A-Fa-f:]*+(?:\.[0-9]++)*+")
 _USER_AND_PASSWORD = re.compile(r"([^\s/:@]++:[^\s/@]++)@")
 _ASSIGNED_VALUE = re.compile(r"""["']?[ \t]{0,3}[=:][ \t]{0,3}["']?([A-Za-z0-9_+/=~!@#$%^&*.-]{7,}[A-Za-z0-9=])""")
@@ -59,6 +63,17 @@ def parse_phone(text: str, start: int, end: int, settled: int) -> Parsed:
     return found.end(), found.span() if 9 <= len(_digits(found[0])) <= 15 else None
 
 
+def parse_crowded_number(text: str, start: int, end: int, settled: int) -> Parsed:
+    """A card or phone number in a usual layout, which the parsers above run together with the number beside it."""
+    if text[start] == "+":
+        found = _USUAL_PHONE.match(text, start)
+        return (found.end(), found.span()) if found else (end, None)
+    if (found := _USUAL_CARD.match(text, start)) and _passes_luhn(_digits(found[0])):
+        crowded = _NEXT_GROUP.match(text, found.end()) or _NEXT_GROUP.match(text[max(0, start - 2) : start][::-1])
+        return found.end(), found.span() if crowded else None
+    return _DIGITS.match(text, end).end(), None
+
+
 def parse_ipv6(text: str, start: int, end: int, settled: int) -> Parsed:
     """An address that stands alone and has three groups or more, unlike ``add::face`` in source code."""
     first, last = settled + len(text[settled:start].rstrip(_IPV6)), _IPV6_REST.match(text, end).end()

@@ -60,6 +60,7 @@ def test_masking(spark):
     cases = {
         "😀 mail ann@example.org, from 10.0.0.1.": "😀 mail <EMAIL>, from <IP>.",
         "call +1 (555) 010-9999 or pay 4111-1111-1111-1111": "call <PHONE> or pay <CARD>",
+        "+1 (555) 010-9999 4111111111111111 10.0.0.1": "<NUMBER> <NUMBER> <IP>",
         "4111111111111111@10.0.0.1": "<EMAIL>",
         "ftp://ann:pw1@localhost/file": "ftp://<LOGIN>@localhost/file",
         'DB_PASSWORD=made-up-123. token = "0000aaaa1111"': 'DB_PASSWORD=<SECRET>. token = "<SECRET>"',
