@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joinwave.functions.columns import col, numbered, renamed
+from joinwave.functions.fingerprints import unambiguous_text
 from joinwave.operators.joins import anti_join, semi_join
 from joinwave.operators.keysets import KeySet
 from joinwave.operators.merge import aligned_union, merge_distinct
@@ -106,8 +107,13 @@ class Core:
         sources = [(seeds.rows.select(self._names.encode().alias("node"), F.lit("").alias("head")), _SEED)]
         sources += [(pairs, _STORED) for pairs in stored_pairs]
         for branch in self._branches:
-            seen_in = _CURRENT if self._is_stored(branch) else _CURRENT | _STORED
-            sources.append((self._pointers(branch.far.module.rows, branch), seen_in))
+            child = branch.far.module
+            if self._is_stored(branch):
+                sources.append((self._pointers(child.rows, branch), _CURRENT))
+            else:
+                # All join values count here, so that the rows of an ordinary key match together or not at all.
+                values = unambiguous_text(child.rows.schema[name] for name in branch.far.columns).alias("head")
+                sources.append((child.rows.select(self._node(child).alias("node"), values), _CURRENT | _STORED))
         digests = "xxhash64(node) AS digest", "xxhash64(head) AS parent"
         named = aligned_union(*[pairs.selectExpr(*digests, f"{seen_in}Y AS seen_in") for pairs, seen_in in sources])
         ordinary = F.expr(f"min(parent) = max(parent) AND bit_or(seen_in) = {_CURRENT | _STORED} AS ordinary")

@@ -37,19 +37,24 @@ class Families:
         ranking = [module.name for module in modules_of(ties)]
         stored = [self._stored_members(rows, ranking) for rows in graph.stored]
         stored += [pairs.selectExpr("explode(array(node, head)) AS node", "head") for pairs in graph.pairs]
-        self.members = write_scratch(aligned_union(*self._current_members(ties), *stored))
+        self._members = materialize(aligned_union(*self._current_members(ties), *stored))
+        self.members = self._members.rows
 
-    def bridges(self, more_members: DataFrame | None = None) -> Measured:
+    def bridges(self, *more_members: Measured) -> Measured:
         """Edges (``high``, ``low``) from each head of a key to that key's lowest head."""
-        members = self.members if more_members is None else self.members.unionByName(more_members)
+        members = Measured.union([self._members, *more_members])
         if self._has_whole_modules:
             # Unlike in a core, few keys have a second head, so those are picked out by their digests first.
-            members = members.withColumn("digest", F.xxhash64("node"))
-            shared = _with_several_values(members.selectExpr("digest", "xxhash64(head) AS value"))
-            members = write_scratch(semi_join(members, ["digest"], shared).drop("digest").distinct())
-        ranges = members.groupBy("node").agg(F.expr("min(head) AS low"), F.expr("max(head) AS highest"))
-        lowest = ranges.where("low != highest").selectExpr("node AS bridge", "low")
-        edges = lookup_join(members, lowest, [("node", "bridge")], "inner")
+            hashed = members.rows.withColumn("digest", F.xxhash64("node"))
+            shared = _with_several_values(hashed.selectExpr("digest", "xxhash64(head) AS value"))
+            members = materialize(semi_join(hashed, ["digest"], shared).drop("digest").distinct())
+
+        def lowest_heads(rows: DataFrame) -> DataFrame:
+            ranges = rows.groupBy("node").agg(F.expr("min(head) AS low"), F.expr("max(head) AS highest"))
+            return ranges.where("low != highest").selectExpr("node AS bridge", "low")
+
+        lowest = members.transform(lowest_heads)
+        edges = lookup_join(members, lowest if lowest.is_small else lowest.rows, [("node", "bridge")], "inner")
         return materialize(edges.where("head != low").selectExpr("head AS high", "low").distinct())
 
     def _current_members(self, ties: Sequence[Tie]) -> list[DataFrame]:

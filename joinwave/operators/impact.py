@@ -43,12 +43,13 @@ def connected_keys(graph: KeyGraph, seeds: KeySet, leaves: bool = True) -> KeySe
     families are searched, and the keys below the affected ones are filled in again. Without
     ``leaves``, modules at the ends of branches get only their keys in the core.
     """
-    names = graph.names
+    names, modules = graph.names, [module.name for module in graph.modules]
     with scratch_scope(seeds.rows.sparkSession) as keep:
         core = Core(graph, seeds)
         families = Families(core.graph)
-        changed = seeds.rows.select(names.encode().alias("node"), F.lit(_CHANGED).alias("head"))
-        heads = reachable(families.bridges(changed.dropna()), _CHANGED)
+        as_members = names.encode().alias("node"), F.lit(_CHANGED).alias("head")
+        changed = seeds.whole(modules).transform(lambda keys: keys.select(*as_members))
+        heads = reachable(families.bridges(changed), _CHANGED)
         members = semi_join(families.members, ["head"], heads)
-        in_core = KeySet.pin(members.select(names.decode()), [module.name for module in graph.modules], keep)
+        in_core = KeySet.pin(members.select(names.decode()), modules, keep)
         return core.fill_in(in_core, keep, leaves)

@@ -29,9 +29,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Tests run very many tiny jobs, for which optimising compilers and checksum files only cost time.
+            # Tests run very many tiny jobs, for which the JVM's optimising compiler only costs time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.log.level": "ERROR",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.shuffle.partitions": "8",
