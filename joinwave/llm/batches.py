@@ -29,6 +29,13 @@ def cut_at(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, bounds, content])
 
 
+def distinct_values(values: pa.Array) -> pa.DictionaryArray:
+    """The values as a dictionary. Arrow would otherwise hold on to the memory of its large hash table."""
+    encoded = values.dictionary_encode()
+    pa.default_memory_pool().release_unused()
+    return encoded
+
+
 def offsets_of(counts: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where runs of the given lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from joinwave.llm.batches import MIB, byte_view, cut_at, derive_columns, offsets_of, slices
+from joinwave.llm.batches import MIB, byte_view, cut_at, derive_columns, distinct_values, offsets_of, slices
 from joinwave.llm.pair_index import Merges, PairIndex
 from joinwave.llm.rows import valid_text
 from joinwave.llm.word_cache import ID_TYPE, encode_by_words
@@ -77,7 +77,7 @@ class BpeCodec:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The packed ids of the texts, a few texts at a time. No special tokens are added."""
-        return encode_by_words(texts, self._encode_words)
+        return encode_by_words(texts, self._encode_words, slice_bytes=12 * MIB)
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The text of each sequence of packed ids, special tokens included."""
@@ -92,7 +92,7 @@ class BpeCodec:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         split = [self._split(words[part]) for part in slices(words, MIB // 4)]
         pieces_of_words = pa.chunked_array(split, pa.list_(pa.binary())).combine_chunks()
-        pieces = pieces_of_words.flatten().dictionary_encode()
+        pieces = distinct_values(pieces_of_words.flatten())
         data, offsets = byte_view(self._merge(pieces.dictionary).take(pieces.indices))
         return cut_at(data, offsets[offsets_of(pieces_of_words.value_lengths().to_numpy())])
 

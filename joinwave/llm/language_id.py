@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joinwave.errors import ConfigurationError
-from joinwave.llm.batches import MIB, cut_at, in_slices, ranges, run_sums, slices
+from joinwave.llm.batches import MIB, cut_at, distinct_values, in_slices, ranges, run_sums, slices
 from joinwave.llm.lattice import Lattice, PieceTrie
 from joinwave.llm.rows import spare_name, text_bytes, with_derived
 from joinwave.llm.words import split_words
@@ -41,7 +41,7 @@ _SMOOTHING = 0.01
 LONGEST_UNIT = 40
 
 # How many words, times languages, share a lattice.
-_LATTICE_SIZE = 1 << 17
+_LATTICE_SIZE = 1 << 16
 
 
 class LanguageModel(NamedTuple):
@@ -55,7 +55,7 @@ class LanguageModel(NamedTuple):
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """A row per text and a column per language."""
         units, firsts = _units(texts)
-        encoded = units.dictionary_encode()
+        encoded = distinct_values(units)
         scores = np.empty((len(self.languages), len(encoded.dictionary)))
         step = _LATTICE_SIZE // len(self.languages)
         for start in range(0, scores.shape[1], step):
@@ -116,7 +116,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("language string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        return in_slices(model.predict, texts, 48 * MIB // max(4, len(model.languages)))
+        return in_slices(model.predict, texts, 32 * MIB // max(4, len(model.languages)))
 
     # Otherwise Spark would copy the call into any filter on its result, and score each text twice.
     prediction = predict.asNondeterministic()(text_bytes())

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from joinwave.llm.batches import MIB, byte_view, cut_at, slices
+from joinwave.llm.batches import MIB, byte_view, cut_at, distinct_values, slices
 from joinwave.llm.words import is_blank, within
 
 ID_TYPE = np.dtype("<u4")
@@ -29,9 +29,11 @@ def word_breaks(data: np.ndarray) -> np.ndarray:
     return breaks
 
 
-def encode_by_words(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> Iterator[pa.Array]:
+def encode_by_words(
+    texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array], slice_bytes: int = 18 * MIB
+) -> Iterator[pa.Array]:
     """The packed ids of the texts, a few at a time, given a function from distinct words to their packed ids."""
-    for large_part in slices(texts, 18 * MIB):
+    for large_part in slices(texts, slice_bytes):
         words, firsts = _distinct_words(texts[large_part])
         ids = encode_words(words.dictionary)
         for part in slices(texts[large_part], MIB):
@@ -45,4 +47,4 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     breaks = word_breaks(data)
     breaks[offsets] = True
     cuts = np.flatnonzero(breaks)
-    return cut_at(data, cuts).view(pa.large_string()).dictionary_encode(), np.searchsorted(cuts, offsets)
+    return distinct_values(cut_at(data, cuts).view(pa.large_string())), np.searchsorted(cuts, offsets)
