@@ -24,7 +24,7 @@ from joinwave.llm.anchors import DOUBLINGS, GRAM, SHORTEST_WINDOW, find_anchors
 from joinwave.llm.batches import MIB, slices
 from joinwave.llm.fringes import FRINGE_SCHEMA, repeated_starts, thin_out
 from joinwave.llm.ranking import rank_shared_keys
-from joinwave.llm.rows import NODE_TYPE, attach, document_node, text_bytes, with_derived
+from joinwave.llm.rows import attach, document_node, text_bytes, with_derived
 from joinwave.operators.joins import semi_join
 from joinwave.sources.scratch import materialize, scratch_scope, write_scratch
 
