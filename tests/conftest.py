@@ -15,6 +15,9 @@ AS_IF_LARGE = {
     BROADCAST_BYTES.key: 2000,
     HOT_VALUE_ROWS.key: 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
+    # These paths have many more stages, each of which would take longer to compile than to run.
+    "spark.sql.codegen.wholeStage": False,
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
 }
 
 # Neither keys nor Bloom filters are broadcast, and moderately frequent values are salted.
@@ -58,7 +61,7 @@ def as_if_large(spark):
 def any_size(request, spark):
     """Runs a test with the default thresholds, and again as if its tables were large."""
     with settings(spark, AS_IF_LARGE if request.param == "large" else {}):
-        yield
+        yield request.param
 
 
 @pytest.fixture

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache, wraps
 from pathlib import Path
 
 import duckdb
@@ -103,6 +104,24 @@ def run_all(action, items) -> dict[object, Future]:
         return {item: pool.submit(action, item) for item in items}
 
 
+def for_each(parameter: str, values):
+    """Like ``pytest.mark.parametrize``, but the cases that have the same fixtures run at once."""
+
+    def decorate(test):
+        @cache
+        def outcomes(**fixtures):
+            return run_all(lambda value: test(**fixtures, **{parameter: value}), values)
+
+        @wraps(test)
+        def run(**arguments):
+            value = arguments.pop(parameter)
+            outcomes(**arguments)[value].result()
+
+        return pytest.mark.parametrize(parameter, values)(run)
+
+    return decorate
+
+
 def selected(request, test_name: str, parameter: str) -> list:
     """The values of a test's parameter that this run of pytest includes."""
     own = [item for item in request.session.items if item.module is request.module]

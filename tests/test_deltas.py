@@ -9,7 +9,7 @@ from joinwave.operators.keysets import accumulate_keys
 from joinwave.operators.merge import aligned_union, merge_distinct
 from joinwave.settings import BROADCAST_BYTES
 from tests import brute_force
-from tests.helpers import bag, key_set, settings, small_portfolio, table
+from tests.helpers import bag, for_each, key_set, settings, small_portfolio, table
 
 
 def test_prefilter_keeps_absent_keys_and_lets_the_delta_win_name_clashes(spark, any_size):
@@ -29,7 +29,7 @@ def test_every_strategy_of_a_delta_join_gives_the_plain_join(spark, as_if_large,
         assert bag(delta_join(delta, whole, [("a", "b")], how)) == bag(delta.join(whole, delta.a == whole.b, how))
 
 
-@pytest.mark.parametrize("shape", brute_force.SHAPES)
+@for_each("shape", brute_force.SHAPES)
 def test_link_deltas_equal_their_definition(spark, shape):
     world = brute_force.World(brute_force.SHAPES[shape])
     workflow = world.workflow(spark)

@@ -11,7 +11,7 @@ from joinwave.operators.branches import Core
 from joinwave.operators.families import Families
 from joinwave.operators.ties import KeyGraph
 from tests import brute_force
-from tests.helpers import bag, key_set, small_portfolio, table
+from tests.helpers import bag, for_each, key_set, small_portfolio, table
 
 
 @pytest.mark.parametrize(
@@ -28,7 +28,7 @@ def test_hand_worked_cases(spark, seeds, expected):
     assert sorted(row.pk for row in affected.rows.collect()) == sorted(expected.split())
 
 
-@pytest.mark.parametrize("shape", brute_force.SHAPES)
+@for_each("shape", brute_force.SHAPES)
 def test_affected_keys_equal_a_search_of_the_joined_rows(spark, any_size, shape):
     world = brute_force.World(brute_force.SHAPES[shape])
     expected = brute_force.distances(brute_force.neighbours(world.tree, world.new, world.seeds), world.seeds)
@@ -37,7 +37,7 @@ def test_affected_keys_equal_a_search_of_the_joined_rows(spark, any_size, shape)
     assert sum(affected.counts.values()) == len(expected)
 
 
-@pytest.mark.parametrize("shape", ["bushy", "star"])
+@for_each("shape", ["bushy", "star"])
 def test_stored_rows_tie_their_keys_even_across_gaps(spark, any_size, shape):
     world = brute_force.World(brute_force.SHAPES[shape], seed=1)
     chance = random.Random(1)

@@ -10,10 +10,10 @@ from joinwave.settings import BROADCAST_BYTES, HOT_VALUE_ROWS
 from joinwave.sources.scratch import materialize, write_scratch
 from tests import brute_force
 from tests.conftest import NO_BROADCASTS
-from tests.helpers import bag, physical_plan, recorded_writes, settings, small_portfolio, table
+from tests.helpers import bag, for_each, physical_plan, recorded_writes, settings, small_portfolio, table
 
 
-@pytest.mark.parametrize("how", JOIN_TYPES)
+@for_each("how", JOIN_TYPES)
 def test_salting_changes_no_result(spark, as_if_large, how):
     # How often each value occurs on the left and on the right: hot on one side, on both, or unmatched.
     counts = {1: (40, 2), 2: (1, 30), 3: (9, 8), 4: (20, 0), 5: (0, 20), 6: (1, 0), 7: (0, 1), None: (15, 15)}
@@ -64,7 +64,7 @@ def test_whole_rows_are_shuffled_once_however_many_lookups_cannot_be_broadcast(s
     assert not any("payload" in physical_plan(table) for table in written)
 
 
-@pytest.mark.parametrize("shape", ["bushy", "network"])
+@for_each("shape", ["bushy", "network"])
 def test_links_follow_their_declared_types(spark, any_size, shape):
     world = brute_force.World(brute_force.SHAPES[shape])
     expected = brute_force.as_tuples(brute_force.evaluate(world.tree, world.new), brute_force.all_columns(world.tree))

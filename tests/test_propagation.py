@@ -13,10 +13,10 @@ from joinwave.settings import HOT_VALUE_ROWS
 from joinwave.sources.scratch import materialize, write_scratch
 from joinwave.sources.store import Draft
 from tests import brute_force
-from tests.helpers import bag, key_set, physical_plan, settings, small_portfolio, table
+from tests.helpers import bag, for_each, key_set, physical_plan, settings, small_portfolio, table
 
 
-@pytest.mark.parametrize("shape", ["network", "many_to_many"])
+@for_each("shape", ["network", "many_to_many"])
 def test_a_trace_follows_the_smallest_key_of_the_round_before(spark, any_size, shape):
     world = brute_force.World(brute_force.SHAPES[shape])
     graph = brute_force.neighbours(world.tree, world.new, world.seeds)
@@ -31,7 +31,7 @@ def test_a_trace_follows_the_smallest_key_of_the_round_before(spark, any_size, s
     assert result.last_round == max(hops.values()) + 1
 
 
-@pytest.mark.parametrize("shape", ["left_deep", "bushy"])
+@for_each("shape", ["left_deep", "bushy"])
 def test_stored_inputs_give_the_keys_of_repeated_link_deltas(spark, any_size, shape):
     world = brute_force.World(brute_force.SHAPES[shape])
     # Half of the changes go unlogged, so that stored rows hold deleted keys that are no seeds.
@@ -124,7 +124,7 @@ def test_a_large_frontier_is_shuffled_to_the_graph_and_not_the_graph_to_it(spark
     assert "Exchange" not in above_graph
 
 
-@pytest.mark.parametrize("shape", ["network", "many_to_many"])
+@for_each("shape", ["network", "many_to_many"])
 def test_groups_are_the_connected_keys(spark, shape):
     world = brute_force.World(brute_force.SHAPES[shape])
     graph = brute_force.neighbours(world.tree, world.new, set())

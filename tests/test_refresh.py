@@ -10,7 +10,7 @@ from joinwave.operators.refresh import refresh_inner_view, refresh_pair_view, up
 from joinwave.plans.model import JOIN_TYPES
 from tests import brute_force
 from tests.brute_force import SHAPES, Join, World
-from tests.helpers import bag, key_set, small_portfolio, table
+from tests.helpers import bag, for_each, key_set, small_portfolio, table
 
 
 def assert_refresh_equals_rebuild(spark, refresh, world):
@@ -30,12 +30,12 @@ def all_inner(tree):
     return replace(tree, left=all_inner(tree.left), right=all_inner(tree.right), how="inner")
 
 
-@pytest.mark.parametrize("shape", SHAPES)
+@for_each("shape", SHAPES)
 def test_views_of_any_shape(spark, shape):
     assert_refresh_equals_rebuild(spark, refresh_view, World(SHAPES[shape], seed=5))
 
 
-@pytest.mark.parametrize("shape", ["left_deep", "network"])
+@for_each("shape", ["left_deep", "network"])
 def test_views_whose_keys_are_too_many_to_broadcast(spark, as_if_large, shape):
     assert_refresh_equals_rebuild(spark, refresh_view, World(SHAPES[shape], seed=6))
 
@@ -44,7 +44,7 @@ def test_views_of_inner_joins(spark, any_size):
     assert_refresh_equals_rebuild(spark, refresh_inner_view, World(all_inner(SHAPES["bushy"]), seed=7))
 
 
-@pytest.mark.parametrize("how", JOIN_TYPES)
+@for_each("how", JOIN_TYPES)
 def test_views_of_two_modules(spark, how):
     assert_refresh_equals_rebuild(spark, refresh_pair_view, World(Join("ab", "a", "b", "a_x=b_x a_y=b_y", how)))
 
