@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from joinwave.functions.columns import cols, require_columns
 from joinwave.operators.merge import aligned_union
-from joinwave.operators.versions import balances, counted, net_changes, rejection, stretches, touched_by
+from joinwave.operators.versions import balances, counted, net_changes, rejection, split_by, stretches
 from joinwave.sources.scratch import materialize, scratch_scope, write_scratch
 from joinwave.sources.store import ResultStore, Version
 
@@ -47,12 +47,13 @@ def merge_changes(store: ResultStore, first_rows: DataFrame, changes: DataFrame)
             with store.next_version() as draft:
                 draft.append(QUARANTINE_TABLE, rejected.rows)
                 if newest:
-                    held = write_scratch(touched_by(draft.read(COPY_TABLE), net, columns))
+                    kept, named = split_by(draft.read(COPY_TABLE), net, columns)
+                    held = write_scratch(named)
                     balance = balances(held.withColumn("version", F.lit(0)), net, columns)
                     is_last = F.isnull(F.lead("version").over(Window.partitionBy(cols(columns)).orderBy("version")))
                     balance = write_scratch(balance.withColumn("_last", is_last).where("_last OR missed > 0"))
                     final = balance.where("_last AND copies > 0").select(*cols(columns), "copies")
-                    draft.patch(COPY_TABLE, held, final, columns)
+                    draft.patch(COPY_TABLE, kept, held, final, columns)
                     draft.append(SHORTFALL_TABLE, balance.where("missed > 0").drop("copies", "_last"))
                     draft.state["applied"] = newest
     return store.latest()
@@ -88,10 +89,11 @@ def extend_history(store: ResultStore, first_rows: DataFrame, changes: DataFrame
         net, newest = _pending(store, changes, columns)
         if newest:
             with store.next_version() as draft:
-                held = write_scratch(touched_by(draft.read(OPEN_TABLE), net, columns))
+                kept, named = split_by(draft.read(OPEN_TABLE), net, columns)
+                held = write_scratch(named)
                 balance = balances(held.withColumnRenamed("valid_from", "version").drop("valid_to"), net, columns)
                 found = write_scratch(stretches(balance, columns))
-                draft.patch(OPEN_TABLE, held, found.where("valid_to IS NULL"), columns)
+                draft.patch(OPEN_TABLE, kept, held, found.where("valid_to IS NULL"), columns)
                 draft.append(CLOSED_TABLE, found.where("valid_to IS NOT NULL"))
                 draft.state["applied"] = newest
     saved = store.latest()

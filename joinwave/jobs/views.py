@@ -73,7 +73,7 @@ def patch_view(draft: Draft, view: View, refresh: Refresh) -> tuple[int, int]:
     """Apply a refresh to the view in ``draft`` without copying its kept rows; count those dropped and added."""
     # Every kind of refresh decides by these columns alone whether it drops a row.
     identity = [name for name in view.columns if name in (*view.link.keys, *view.link.join_columns)]
-    return draft.patch(view.name, refresh.dropped, refresh.added, identity)
+    return draft.patch(view.name, refresh.kept, refresh.dropped, refresh.added, identity)
 
 
 def refresh_partitions(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from joinwave.functions.columns import col, cols
-from joinwave.operators.joins import semi_join
+from joinwave.operators.joins import mark_join
 from joinwave.operators.merge import aligned_union
 
 
@@ -39,10 +39,11 @@ def net_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     return per_version.agg(*[amount.alias(name) for name, amount in amounts.items()])
 
 
-def touched_by(rows: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that some change names, and rarely one that only hashes alike. The others are not shuffled."""
+def split_by(rows: DataFrame, changes: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that no change names, and the others, among which may be one that only hashes like a named row."""
     digest = F.xxhash64(*[col(name).cast("string") for name in columns]).alias("_digest")
-    return semi_join(rows.select("*", digest), ["_digest"], changes.select(digest).distinct()).drop("_digest")
+    marked = mark_join(rows.select("*", digest), ["_digest"], changes.select(digest).distinct(), "_named")
+    return marked.where("NOT _named").select(cols(rows.columns)), marked.where("_named").select(cols(rows.columns))
 
 
 def balances(held: DataFrame, net: DataFrame, columns: Sequence[str]) -> DataFrame:

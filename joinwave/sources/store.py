@@ -36,7 +36,7 @@ _PARTITION = "partition_hex"
 
 _DROPPED_SCHEMA = "_identity struct<first: bigint, second: bigint>, _dropped_in long"
 
-# A table with this many patches is written anew.
+# A table with this many patches is written anew at the next one.
 _MOST_PATCHES = 16
 
 
@@ -103,33 +103,34 @@ class Draft(Version):
         others = {folder: own for folder, own in self._folders(name).items() if own != partition}
         return self._add_folder(name, rows, others, partition)
 
-    def patch(self, name: str, dropped: DataFrame, added: DataFrame, identity: Sequence[str]) -> tuple[int, int]:
-        """Remove all rows that agree with one of ``dropped`` in the ``identity`` columns, and add others.
+    def patch(
+        self, name: str, kept: DataFrame, dropped: DataFrame, added: DataFrame, identity: Sequence[str]
+    ) -> tuple[int, int]:
+        """Make the table its ``kept`` rows plus the ``added`` ones, and count those dropped and added.
 
-        Only the added rows and a 128-bit digest of each dropped identity are written, and readers skip
-        the dropped rows. The table is written anew once it has many patches, or before the digests
-        become too many to broadcast, so that reading it never takes a shuffle. Returns the numbers of
-        rows given as dropped and as added.
+        No kept row may agree with a ``dropped`` one in the ``identity`` columns. Only the added rows and a
+        128-bit digest of each dropped identity are then written, and readers skip the dropped rows. The
+        kept rows are copied only after many patches, if the columns change, or if the digests become too
+        many to broadcast, so that reading the table never takes a shuffle.
         """
-        stored = self.read(name)
-        none_yet = {"identity": list(identity), "dropped": [], "measured": [0, 0]}
-        patches = self._tables[name].get("patches", none_yet)
-        if patches["identity"] != list(identity) or stored.dtypes != added.dtypes:
-            raise SchemaError(f"a patch of {name} must keep its columns and identity")
-
-        folder, number = self._new_folder(name), F.lit(self.number).cast("long")
-        digests = dropped.select(_identity(dropped, identity).alias("_identity"), number.alias("_dropped_in"))
-        observation = Observation()
-        copies = digests.groupBy(digests.columns).count().observe(observation, F.sum("count").alias("rows"))
-        measured = materialize(copies.drop("count"), partial(self._write, folder))
-        add = partial(self._add_folder, name, kept=self._tables[name]["folders"])
-        added_rows = materialize(added.withColumn("_added_in", number), add).count
-        self._record(name, stored.schema, self._folders(name))
-        count, size = patches["measured"][0] + measured.count, patches["measured"][1] + measured.size
-        self._tables[name]["patches"] = {**patches, "dropped": [*patches["dropped"], folder], "measured": [count, size]}
-        if len(patches["dropped"]) + 1 >= _MOST_PATCHES or not Measured(measured.rows, count, size).is_small:
-            self.replace(name, self.read(name))
-        return observation.get["rows"] or 0, added_rows
+        schema, table = self.read(name).schema, self._tables[name]
+        earlier = table.get("patches", {"identity": list(identity), "dropped": [], "measured": [0, 0]})
+        folder, number, observation = self._new_folder(name), F.lit(self.number).cast("long"), Observation()
+        digests = dropped.groupBy(_identity(dropped, identity).alias("_identity")).count()
+        digests = digests.observe(observation, F.sum("count").alias("rows")).drop("count")
+        new = materialize(digests.withColumn("_dropped_in", number), partial(self._write, folder))
+        written = materialize(added.withColumn("_added_in", number), partial(self._add_folder, name, kept={}))
+
+        count, size = earlier["measured"]
+        total = Measured(new.rows, count + new.count, size + new.size)
+        same_layout = earlier["identity"] == list(identity) and written.rows.dtypes[:-1] == kept.dtypes
+        if same_layout and total.is_small and len(earlier["dropped"]) < _MOST_PATCHES:
+            self._record(name, schema, table["folders"] | self._folders(name))
+            patches = {"dropped": [*earlier["dropped"], folder], "measured": [total.count, total.size]}
+            self._tables[name]["patches"] = earlier | patches
+        else:
+            self.replace(name, kept.unionByName(written.rows.drop("_added_in"), allowMissingColumns=True))
+        return observation.get["rows"] or 0, written.count
 
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, emptied: Iterable[str | None] = ()

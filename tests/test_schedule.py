@@ -102,7 +102,8 @@ def test_patches_are_folded_in_before_reading_them_needs_a_shuffle(spark, store)
     def patch(condition, added):
         with store.next_version() as draft:
             rows = draft.read("numbers")
-            return draft.patch("numbers", rows.where(condition), table(spark, "id long", added), ["id"])
+            kept, dropped = rows.where(f"NOT ({condition})"), rows.where(condition)
+            return draft.patch("numbers", kept, dropped, table(spark, "id long", added), ["id"])
 
     assert patch("id IS NULL OR id > 2", [(3,), (3,)]) == (8, 2)
     assert bag(store.read("numbers")) == bag([(1,), (2,), (3,), (3,)]) and store.unused_paths(keep_versions=1) == []
