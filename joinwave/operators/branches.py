@@ -14,10 +14,12 @@ rows are read twice in all, and only their keys: to find the exceptions, and to
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from joinwave.concurrency import side_by_side
 from joinwave.functions.columns import col, numbered, renamed
 from joinwave.functions.fingerprints import unambiguous_text
 from joinwave.operators.joins import anti_join, semi_join
@@ -45,9 +47,8 @@ class Core:
         self._exceptions: Measured | None = None
         self.graph = self._cut(seeds) if self._branches else whole
 
-    def fill_in(self, affected: KeySet, write: Writer, leaves: bool = True) -> KeySet:
-        """Add to the affected keys of the core all keys below them, those of the ``leaves`` only if asked."""
-        skipped = [] if leaves else leaf_branches(self._whole)
+    def fill_in(self, affected: KeySet, write: Writer, skipped: Sequence[Tie] = ()) -> KeySet:
+        """Add to the affected keys of the core all keys below them, except on the ``skipped`` leaf branches."""
         for branch in reversed(self._branches):
             if branch not in skipped:
                 child = branch.far.module
@@ -58,13 +59,18 @@ class Core:
     def _cut(self, seeds: KeySet) -> KeyGraph:
         stored_pairs, other_stored = self._take_stored_rows_apart()
         self._exceptions = materialize(self._find_exceptions(seeds, stored_pairs))
-        wanted, pairs, core_rows = [self._exceptions], [], {}
+        # No stored tie has its head in the outermost module, which therefore need not wait for them.
+        outermost = self._branches[0].far.module
+        fetched = [_among(outermost.rows, self._node(outermost), self._exceptions)]
         if stored_pairs:
-            kept = materialize(_among(aligned_union(*stored_pairs), F.col("node"), self._exceptions).distinct())
-            wanted.append(_digests_of_heads(kept.rows, kept.count))
-            pairs.append(kept.rows)
+            fetched.append(_among(aligned_union(*stored_pairs), F.col("node"), self._exceptions).distinct())
+        outermost_rows, *stored_ties = side_by_side(seeds.rows.sparkSession, materialize, fetched)
+
+        core_rows, pairs = {outermost: outermost_rows}, [ties.rows for ties in stored_ties]
+        wanted = [self._exceptions, *[_digests_of_heads(ties.rows, ties.count) for ties in stored_ties]]
         for module, branch in self._modules_to_cut():
-            core_rows[module] = materialize(_among(module.rows, self._node(module), Measured.union(wanted)))
+            if module not in core_rows:
+                core_rows[module] = materialize(_among(module.rows, self._node(module), Measured.union(wanted)))
             if branch:
                 pointers = self._pointers(core_rows[module].rows, branch)
                 wanted.append(_digests_of_heads(pointers, core_rows[module].count))
@@ -123,7 +129,7 @@ class Core:
         """The child's rows outside the core that lie under an affected key, and perhaps some inside it."""
         parent, child = branch.modules
         if self._is_stored(branch):
-            pointing = semi_join(child.rows, [_pointer(branch)], affected.of(parent))
+            pointing = semi_join(child.rows, [pointer_of(branch)], affected.of(parent))
             return self._ordinary(pointing.select(col(child.key)), self._node(child))
         return semi_join(child.rows, branch.far.columns, matching_values(self._whole, branch, affected))
 
@@ -136,7 +142,7 @@ class Core:
     def _pointers(self, rows: DataFrame, branch: Tie) -> DataFrame:
         """The ``node`` of each of the child's rows, and as ``head`` the node that it points at."""
         parent, child = branch.modules
-        typed = rows.withColumn("_parent", col(_pointer(branch)).try_cast(parent.key_type))
+        typed = rows.withColumn("_parent", col(pointer_of(branch)).try_cast(parent.key_type))
         head = self._names.node(parent.name, "_parent")
         return typed.select(self._node(child).alias("node"), head.alias("head")).dropna()
 
@@ -178,7 +184,7 @@ def branches_of(graph: KeyGraph) -> list[Tie]:
         branches.append(outermost[0])
 
 
-def _pointer(branch: Tie) -> str:
+def pointer_of(branch: Tie) -> str:
     """The child's column that holds the parent's key."""
     return branch.far.columns[branch.near.columns.index(branch.near.module.key)]
 

@@ -29,7 +29,7 @@ def estimate_affected_share(workflow: Workflow, seeds: KeySet) -> DataFrame:
     """
     graph = KeyGraph.of(with_key_only_rows(workflow, seeds))
     leaves = {branch.far.module.name: branch for branch in leaf_branches(graph)}
-    affected = connected_keys(graph, seeds, leaves=False)
+    affected = connected_keys(graph, seeds, skipped=list(leaves.values()))
 
     counts = []
     for name, module in workflow.modules_by_name.items():

@@ -71,7 +71,8 @@ class Families:
                 matched = self._with_partner_head(far.rows, headed[near], tie)
                 rows = matched.withColumn("_head", F.coalesce("_partner", self._node(far))).drop("_partner")
                 read_again = not tie.near.names_one_key or far in modules_of(ties[index + 1 :])
-                headed[far] = write_scratch(rows) if read_again else rows
+                # Tables that are too small to need salt are cheaper to join again than to write.
+                headed[far] = write_scratch(rows) if read_again and self._salt else rows
             if not tie.near.names_one_key:
                 unions.append(self._united_heads(headed, tie.reversed()))
         members = [

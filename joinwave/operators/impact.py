@@ -11,7 +11,7 @@ from joinwave.operators.families import Families
 from joinwave.operators.graph import reachable
 from joinwave.operators.joins import semi_join
 from joinwave.operators.keysets import KeySet, with_key_only_rows
-from joinwave.operators.ties import KeyGraph
+from joinwave.operators.ties import KeyGraph, Tie
 from joinwave.plans.model import View, Workflow
 from joinwave.sources.scratch import scratch_scope
 
@@ -36,12 +36,12 @@ def affected_in_views(views: Sequence[View], seeds: KeySet) -> KeySet:
     return affected_keys(Workflow(*[view.link for view in views]), seeds, views)
 
 
-def connected_keys(graph: KeyGraph, seeds: KeySet, leaves: bool = True) -> KeySet:
+def connected_keys(graph: KeyGraph, seeds: KeySet, skipped: Sequence[Tie] = ()) -> KeySet:
     """The keys that a graph connects to the seeds, each of which must have a row in it.
 
     The graph is cut down to its core, the core is gathered into families, the bridges between
-    families are searched, and the keys below the affected ones are filled in again. Without
-    ``leaves``, modules at the ends of branches get only their keys in the core.
+    families are searched, and the keys below the affected ones are filled in again. The modules
+    at the ends of the ``skipped`` leaf branches get only their keys in the core.
     """
     names, modules = graph.names, [module.name for module in graph.modules]
     with scratch_scope(seeds.rows.sparkSession) as keep:
@@ -52,4 +52,4 @@ def connected_keys(graph: KeyGraph, seeds: KeySet, leaves: bool = True) -> KeySe
         heads = reachable(families.bridges(changed), _CHANGED)
         members = semi_join(families.members, ["head"], heads)
         in_core = KeySet.pin(members.select(names.decode()), modules, keep)
-        return core.fill_in(in_core, keep, leaves)
+        return core.fill_in(in_core, keep, skipped)

@@ -50,8 +50,14 @@ def semi_join(rows: DataFrame, columns: Sequence[str], values: Measured | DataFr
     If the values are too many to broadcast, a Bloom filter of them is, and only the rows that pass
     it are shuffled. The same holds for the other filtering joins below.
     """
-    values, bloom = _screened(rows, columns, values)
-    return _filter_join(bloom.candidates(rows, columns) if bloom else rows, columns, values, "left_semi")
+    values = _measured(values)
+    return _filter_join(likely_matches(rows, columns, values), columns, values, "left_semi")
+
+
+def likely_matches(rows: DataFrame, columns: Sequence[str], values: Measured) -> DataFrame:
+    """The rows that pass a broadcast Bloom filter of many ``values``, or all if none fits. Nothing is shuffled."""
+    _, bloom = _screened(rows, columns, values)
+    return bloom.candidates(rows, columns) if bloom else rows
 
 
 def anti_join(rows: DataFrame, columns: Sequence[str], values: Measured | DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ exactly the rows of a full rebuild.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 
 from joinwave.errors import WorkflowError
 from joinwave.functions.columns import any_not_null, col, cols, numbered, renamed
-from joinwave.operators.bloom import BloomFilter
+from joinwave.operators.branches import leaf_branches, pointer_of
 from joinwave.operators.deltas import delta_join
 from joinwave.operators.diff import changeset
-from joinwave.operators.impact import affected_in_views
-from joinwave.operators.joins import columns_of, evaluate, mark_join
-from joinwave.operators.keysets import KeySet
+from joinwave.operators.impact import connected_keys
+from joinwave.operators.joins import columns_of, evaluate, likely_matches, mark_join, semi_join
+from joinwave.operators.keysets import KeySet, with_key_only_rows
 from joinwave.operators.merge import aligned_union, merge_distinct
+from joinwave.operators.ties import KeyGraph, Tie
 from joinwave.plans.model import Input, Link, Module, View, Workflow
 from joinwave.sources.scratch import Measured, materialize
 
@@ -52,38 +54,40 @@ class Refresh:
         return stored.withColumns(gained).select(cols(self.added.columns))
 
 
-def impacted_rows(link: Link, affected: KeySet, columns: Sequence[str] | None = None) -> DataFrame:
+def impacted_rows(
+    link: Link, affected: KeySet, columns: Sequence[str] | None = None, followers: Sequence[Tie] = ()
+) -> DataFrame:
     """The rows of the declared join that hold an affected key.
 
     ``affected`` must be closed over this link, as the result of ``affected_keys`` is. Affected rows
-    then match only each other, and modules can be cut down before they are joined.
+    then match only each other, and modules can be cut down before they are joined. It may lack the keys
+    at the ends of the leaf branches ``followers``, whose rows are found by their parents' keys.
     """
     columns = link.columns if columns is None else list(columns)
-    anchors = _anchors(link, affected)
+    by_parent = {tie.far.module.name: (pointer_of(tie), affected.of(tie.near.module)) for tie in followers}
+    anchors = _anchors(link, affected.sizes, followers)
 
     def affected_part(module: Module) -> Measured | DataFrame:
-        keys = affected.of(module)
+        column, keys = by_parent.get(module.name) or (module.key, affected.of(module))
         if module not in anchors and not keys.is_small:
             # The join itself drops this module's other rows, so a rough cut without a shuffle will do.
-            bloom = BloomFilter.of(keys)
-            return bloom.candidates(module.rows, [module.key]) if bloom else module.rows
+            return likely_matches(module.rows, [column], keys)
         needed = columns_of(module, [module.key, *columns, *link.join_columns])
-        return materialize(affected.restrict(module.rows.select(cols(needed)), module))
+        return materialize(semi_join(module.rows.select(cols(needed)), [column], keys))
 
     return evaluate(_over(link, affected_part), columns)
 
 
-def split_stored_rows(view: View, affected: KeySet) -> tuple[DataFrame, DataFrame]:
+def split_stored_rows(view: View, affected: KeySet, followers: Sequence[Tie] = ()) -> tuple[DataFrame, DataFrame]:
     """The stored rows that hold no affected key, and those that hold one.
 
     ``affected`` must be closed over the view's stored rows. One key per row then decides, so the
-    view is split in a single pass with a single lookup.
+    view is split in a single pass with a single lookup. The keys at the ends of ``followers`` are not read.
     """
-    modules = view.link.modules
+    modules = _without_ends(view.link.modules, followers)
     if not affected.whole(module.name for module in modules).is_small:
-        # The anchors' keys are fewer. A sound view has no row without one, but a stored table need not be sound.
-        anchors = _anchors(view.link, affected)
-        if view.stored.where(~any_not_null(module.key for module in anchors)).isEmpty():
+        anchors = _anchors(view.link, affected.sizes, followers)
+        if len(anchors) < len(modules) and _every_row_holds(view, anchors):
             modules = anchors
     return _split(affected.mark_closed(view.stored, modules, "_replaced"))
 
@@ -94,8 +98,16 @@ def replace_affected(view: View, affected: KeySet) -> Refresh:
 
 
 def refresh_view(view: View, seeds: KeySet) -> Refresh:
-    """Refresh a view of any shape and join types by replacing all rows that the seeds affect."""
-    return replace_affected(view, affected_in_views([view], seeds))
+    """Refresh a view of any shape and join types by replacing all rows that the seeds affect.
+
+    The leaves of a hierarchy are usually its largest modules. Where the view holds their rows only
+    beside a parent, they follow that parent, and their affected keys are never listed.
+    """
+    graph = KeyGraph.of(with_key_only_rows(Workflow(view.link), seeds), [view])
+    followers = _followers(view, leaf_branches(graph))
+    affected = connected_keys(graph, seeds, skipped=followers)
+    kept, dropped = split_stored_rows(view, affected, followers)
+    return Refresh(kept, dropped, impacted_rows(view.link, affected, view.columns, followers))
 
 
 def refresh_inner_view(view: View, seeds: KeySet) -> Refresh:
@@ -155,16 +167,37 @@ def _over(link: Link, rows_of: Callable[[Module], Measured | DataFrame]) -> Link
     return Workflow(link).with_rows(rows_of, concurrently=True).outputs[0]
 
 
-def _anchors(source: Input, affected: KeySet) -> list[Module]:
-    """Modules of which each joined row holds at least one. The joins cut the others down."""
+def _anchors(source: Input, sizes: Mapping[str, int], avoided: Sequence[Tie]) -> list[Module]:
+    """Modules of which each joined row holds at least one. The joins cut the others down.
+
+    An inner join leaves a choice, which avoids the ends of the ``avoided`` branches and then goes by size.
+    """
     if isinstance(source, Module):
         return [source]
-    left, right = _anchors(source.left, affected), _anchors(source.right, affected)
+    left, right = _anchors(source.left, sizes, avoided), _anchors(source.right, sizes, avoided)
     if source.how == "inner":
-        return min(left, right, key=lambda side: sum(affected.sizes[module.name] for module in side))
+        costs = {**sizes, **{branch.far.module.name: math.inf for branch in avoided}}
+        return min(left, right, key=lambda side: sum(costs.get(module.name, 0) for module in side))
     return {"left": left, "right": right, "full": left + right}[source.how]
 
 
+def _followers(view: View, leaves: Sequence[Tie]) -> list[Tie]:
+    """The leaf branches whose keys no current or stored row of the view needs in order to be judged."""
+    anchors = {module.name for module in _anchors(view.link, {}, leaves)}
+    followers = [branch for branch in leaves if branch.far.module.name not in anchors]
+    return followers if followers and _every_row_holds(view, _without_ends(view.link.modules, followers)) else []
+
+
+def _without_ends(modules: Sequence[Module], branches: Sequence[Tie]) -> list[Module]:
+    ends = {branch.far.module.name for branch in branches}
+    return [module for module in modules if module.name not in ends]
+
+
+def _every_row_holds(view: View, modules: Sequence[Module]) -> bool:
+    """A stored table may have rows that its join could not have made. Parquet's null counts mostly answer this."""
+    return view.stored.where(~any_not_null(module.key for module in modules)).isEmpty()
+
+
 def _rows_holding_seeds(source: Input, seeds: KeySet, columns: Sequence[str]) -> DataFrame:
     """Those with a seed on the left, then those with a seed on the right alone, so none is doubled."""
     if isinstance(source, Module):

@@ -168,7 +168,7 @@ def test_a_refresh_scans_the_view_three_times_and_at_full_width_once(spark, data
         plans = "".join(map(physical_plan, written))
     scans = [line for line in plans.splitlines() if "portfolio_view.parquet" in line]
     assert (len(scans), sum("p_name" in scan for scan in scans)) == (3, 1)
-    assert len(written) <= 18
+    assert len(written) <= 16
 
 
 def test_only_the_tables_beneath_a_result_outlive_its_job(spark, data_dir, written):

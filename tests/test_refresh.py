@@ -4,13 +4,14 @@ from dataclasses import replace
 
 import pytest
 
-from joinwave import Link, Module, View, refresh_view
+from joinwave import Link, Module, View, Workflow, affected_keys, refresh_view
 from joinwave.errors import WorkflowError
-from joinwave.operators.refresh import refresh_inner_view, refresh_pair_view, upsert
+from joinwave.operators.refresh import impacted_rows, refresh_inner_view, refresh_pair_view, upsert
 from joinwave.plans.model import JOIN_TYPES
 from tests import brute_force
 from tests.brute_force import SHAPES, Join, World
-from tests.helpers import bag, for_each, key_set, small_portfolio, table
+from tests.conftest import NO_BROADCASTS
+from tests.helpers import bag, for_each, key_set, physical_plan, settings, small_portfolio, table
 
 
 def assert_refresh_equals_rebuild(spark, refresh, world):
@@ -40,6 +41,20 @@ def test_views_whose_keys_are_too_many_to_broadcast(spark, as_if_large, shape):
     assert_refresh_equals_rebuild(spark, refresh_view, World(SHAPES[shape], seed=6))
 
 
+@for_each("shape", ["left_deep", "bushy", "across_modules"])
+def test_leaves_follow_their_parents_through_inner_joins(spark, shape):
+    assert_refresh_equals_rebuild(spark, refresh_view, World(all_inner(SHAPES[shape]), seed=7))
+
+
+def test_no_module_is_shuffled_to_meet_a_bloom_filter(spark):
+    link = small_portfolio(spark)
+    affected = affected_keys(Workflow(link), key_set(spark, project=["p3"]))
+    with settings(spark, NO_BROADCASTS):
+        rows = impacted_rows(link, affected, ["project_id", "supplier_id", "contract_id"])
+        assert "_page" not in physical_plan(rows)
+        assert bag(rows) == bag([("p3", "s2", "c3")])
+
+
 def test_views_of_inner_joins(spark, any_size):
     assert_refresh_equals_rebuild(spark, refresh_inner_view, World(all_inner(SHAPES["bushy"]), seed=7))
 
