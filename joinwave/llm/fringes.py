@@ -21,21 +21,28 @@ from joinwave.llm.rows import NODE_TYPE
 from joinwave.operators.joins import mark_join
 from joinwave.sources.scratch import materialize, write_scratch
 
-FRINGE_SCHEMA = f"node {NODE_TYPE}, anchor long, core long, slack long, before binary, after binary"
+FRINGE_SCHEMA = f"node {NODE_TYPE}, anchor long, core long, slack long, before binary, after binary, surplus boolean"
 
 _STARTS_SCHEMA = f"node {NODE_TYPE}, first long, last long"
 
+# Occurrences that agree in these columns have the same windows, from the first to the last of this extent.
+_KIND = ["core", "slack", "before", "after"]
+_EXTENT = "anchor - length(before) AS first", "anchor - slack + length(after) AS last"
+
 
 def repeated_starts(fringes: DataFrame, group_rows: int) -> DataFrame:
     """``node``, ``first`` and ``last``: two starts of repeated windows that overlap or are the same.
 
     Together they cover all repeated windows. The occurrences of a core are compared in one task if there
     are at most ``group_rows``. The windows of more frequent cores are sorted across the cluster.
+    Occurrences marked ``surplus`` are known to repeat as a whole, and take part in neither.
     """
-    frequent = materialize(fringes.groupBy("core").count().where(F.col("count") > group_rows).select("core"))
-    marked = mark_join(fringes, ["core"], frequent, "frequent")
+    compared = fringes.where("NOT surplus").drop("surplus")
+    frequent = materialize(compared.groupBy("core").count().where(F.col("count") > group_rows).select("core"))
+    marked = mark_join(compared, ["core"], frequent, "frequent")
     grouped = marked.where("NOT frequent").drop("frequent").repartition("core").sortWithinPartitions("core")
-    starts = grouped.mapInArrow(_compare_groups, _STARTS_SCHEMA)
+    known = fringes.where("surplus").selectExpr("node", *_EXTENT)
+    starts = grouped.mapInArrow(_compare_groups, _STARTS_SCHEMA).union(known)
     return starts.union(_sort_windows(marked.where("frequent").drop("frequent"))) if frequent.count else starts
 
 
@@ -51,13 +58,21 @@ def thin_out(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
     return rows.filter(~np.pad(spare, 1))
 
 
+def mark_surplus(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Add ``surplus``, true for all but two occurrences of each kind. Those two show every match of the others."""
+    order = pc.sort_indices(rows, [(name, "ascending") for name in _KIND]).to_numpy()
+    later, earlier = (rows.select(_KIND).take(part) for part in (order[2:], order[:-2]))
+    equal = [pc.equal(later[name], earlier[name]).to_numpy(zero_copy_only=False) for name in _KIND]
+    surplus = np.zeros(len(rows), bool)
+    surplus[order[2:]] = np.all(equal, axis=0)
+    return rows.append_column("surplus", pa.array(surplus))
+
+
 def _sort_windows(fringes: DataFrame) -> DataFrame:
     """Occurrences with equal fringes repeat as a whole. One of each kind is split into its windows."""
-    kind = ["core", "slack", "before", "after"]
-    extent = {"first": F.expr("anchor - length(before)"), "last": F.expr("anchor - slack + length(after)")}
-    alike = rank_shared_keys(fringes.withColumns(extent).drop("anchor"), kind)
+    alike = rank_shared_keys(fringes.selectExpr("node", *_KIND, *_EXTENT), _KIND)
 
-    kinds = write_scratch(fringes.groupBy(kind).agg(F.expr("min(struct(node, anchor)) AS one")))
+    kinds = write_scratch(fringes.groupBy(_KIND).agg(F.expr("min(struct(node, anchor)) AS one")))
     windows = kinds.selectExpr("*", "explode(sequence(slack - length(after), length(before))) AS lead").selectExpr(
         "one.node", "one.anchor - lead AS first", "core", "lead",
         "substring(concat(before, after), int(length(before) - lead + 1), int(slack)) AS fringe",

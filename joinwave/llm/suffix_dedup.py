@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from joinwave.llm.anchors import DOUBLINGS, GRAM, SHORTEST_WINDOW, find_anchors
 from joinwave.llm.batches import MIB, slices
-from joinwave.llm.fringes import FRINGE_SCHEMA, repeated_starts, thin_out
+from joinwave.llm.fringes import FRINGE_SCHEMA, mark_surplus, repeated_starts, thin_out
 from joinwave.llm.ranking import rank_shared_keys
 from joinwave.llm.rows import attach, document_node, text_bytes, with_derived
 from joinwave.operators.joins import semi_join
@@ -150,7 +150,7 @@ def _cut_fringes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
                 "node": rows["node"].take(owner), "anchor": anchor, "core": core, "slack": slack,
                 "before": pa.array(before, pa.binary()), "after": pa.array(after, pa.binary()),
             })
-            yield thin_out(fringes, length)
+            yield mark_surplus(thin_out(fringes, length))
 
 
 def _remainders(texts: pa.Array, removed: pa.Array) -> pa.Array:

@@ -3,10 +3,12 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from joinwave.llm import queries
 from joinwave.llm.anchors import GRAM, find_anchors
+from joinwave.llm.fringes import mark_surplus
 from joinwave.llm.ranking import rank_shared_keys
 from joinwave.llm.suffix_dedup import remove_repeats
 from tests.helpers import settings, table
@@ -66,6 +68,22 @@ def test_partial_overlaps_of_a_frequent_passage(spark, as_if_large, group_rows):
     assert_like_counting(spark, list(enumerate(texts)), 64, group_rows=group_rows)
 
 
+def test_copies_and_a_passage_in_a_third_of_the_rows_each(spark):
+    copied, passage = prose("copied", 200), prose("passage", 100)
+    texts = [copied] * 30 + [f"{prose(number, 9)} {passage} {prose(-number, 9)}" for number in range(1, 31)]
+    texts += [edited(copied, number, 2) for number in range(15)] + [prose(100 + number, 90) for number in range(15)]
+    assert_like_counting(spark, list(enumerate(texts)), 400)
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 5])
+def test_two_occurrences_of_each_kind_are_compared(count):
+    kinds = pa.record_batch({"core": [1, 1, 2], "slack": [1] * 3, "before": [b"a"] * 3, "after": [b"x", b"y", b"x"]})
+    marked = mark_surplus(kinds.take(pa.array([0, 1, 2] * count, pa.int64()))).to_pylist()
+    compared = Counter((row["core"], row["after"]) for row in marked if not row["surplus"])
+    assert len(marked) == 3 * count
+    assert compared == Counter([(1, b"x"), (1, b"y"), (2, b"x")] * min(count, 2))
+
+
 @pytest.mark.parametrize("length", [32, 50, 400])
 def test_every_window_has_one_anchor_whose_core_it_holds(length):
     text = (prose(0, 12_000) + "z" * 900 + prose(1, 50)).encode()
