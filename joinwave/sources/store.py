@@ -28,6 +28,7 @@ from joinwave.concurrency import side_by_side
 from joinwave.errors import ConcurrentWriteError, MissingTableError, SchemaError
 from joinwave.functions.columns import col, quoted
 from joinwave.functions.fingerprints import unambiguous_text
+from joinwave.operators.bloom import BloomFilter
 from joinwave.sources.files import Location
 from joinwave.sources.scratch import Measured, materialize
 
@@ -36,6 +37,15 @@ _PARTITION = "partition_hex"
 
 _DROPPED_SCHEMA = "_identity struct<first: bigint, second: bigint>, _dropped_in long"
 
+# A mask has a bit for each row in one page of a data file, set if that row is dropped.
+_MASK_SCHEMA = "_masked_file long, _masked_page long, _mask array<long>"
+_MASK_WORDS = 16
+_PAGE_OF_ROW = f"_row_in_file div {64 * _MASK_WORDS}"
+_WORD_OF_ROW = f"int(_row_in_file div 64 % {_MASK_WORDS})"
+_BIT_OF_ROW = "shiftleft(1L, int(_row_in_file % 64))"
+_IS_MASKED = f"""_masked_file = _file_digest AND _masked_page = {_PAGE_OF_ROW}
+    AND (_mask[{_WORD_OF_ROW}] & {_BIT_OF_ROW}) != 0"""
+
 # A table with this many patches is written anew at the next one.
 _MOST_PATCHES = 16
 
@@ -74,18 +84,30 @@ class Version:
         schema = StructType.fromJson(self._tables[name]["schema"])
         if not (patches := self._tables[name].get("patches")):
             return self._spark.read.schema(schema).parquet(*paths)
-        rows = self._spark.read.schema(StructType(list(schema)).add("_added_in", "long")).parquet(*paths)
-        folders = [(self._root / "data" / folder).path for folder in patches["dropped"]]
-        dropped = Measured(self._spark.read.schema(_DROPPED_SCHEMA).parquet(*folders), *patches["measured"])
-        is_dropped = _identity(rows, patches["identity"]) == F.col("_identity")
-        earlier = F.expr("coalesce(_added_in, 0) < _dropped_in")
-        return rows.join(dropped.for_join(), is_dropped & earlier, "left_anti").drop("_added_in")
+        rows = self._with_dropped_rows(name, paths)
+        if "masks" in patches:
+            masks = Measured(self._read_folders(patches["masks"], _MASK_SCHEMA), *patches["masks_measured"])
+            rows = rows.join(masks.for_join(), F.expr(_IS_MASKED), "left_anti")
+        if patches["dropped"]:
+            dropped = Measured(self._read_folders(patches["dropped"], _DROPPED_SCHEMA), *patches["measured"])
+            rows = rows.join(dropped.for_join(), _is_dropped(_identity(rows, patches["identity"])), "left_anti")
+        return rows.drop("_added_in", "_file_digest", "_row_in_file")
 
     def register_views(self, prefix: str = "") -> None:
         """Offer every table to SQL as the temporary view ``<prefix><name>``."""
         for name in self.names:
             self.read(name).createOrReplaceTempView(quoted(prefix + name))
 
+    def _with_dropped_rows(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """All rows in a patched table's files, each with the version that added it and its place."""
+        schema = StructType.fromJson(self._tables[name]["schema"]).add("_added_in", "long")
+        rows = self._spark.read.schema(schema).parquet(*paths)
+        place = rows.metadataColumn("_metadata")
+        return rows.withColumns({"_file_digest": F.xxhash64(place["file_name"]), "_row_in_file": place["row_index"]})
+
+    def _read_folders(self, folders: Sequence[str], schema: str) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*[(self._root / "data" / folder).path for folder in folders])
+
 
 class Draft(Version):
     """The next version while it is written. Readers see nothing of it until it is committed."""
@@ -109,9 +131,10 @@ class Draft(Version):
         """Make the table its ``kept`` rows plus the ``added`` ones, and count those dropped and added.
 
         No kept row may agree with a ``dropped`` one in the ``identity`` columns. Only the added rows and a
-        128-bit digest of each dropped identity are then written, and readers skip the dropped rows. The
-        kept rows are copied only after many patches, if the columns change, or if the digests become too
-        many to broadcast, so that reading the table never takes a shuffle.
+        128-bit digest of each dropped identity are then written, and readers skip the dropped rows. Every
+        read broadcasts the digests, so once they are no longer light they give way to masks of a bit per
+        stored row. The kept rows are copied only after many patches, if the columns change, or if the masks
+        become too many to broadcast, so that reading the table never takes a shuffle.
         """
         schema, table = self.read(name).schema, self._tables[name]
         earlier = table.get("patches", {"identity": list(identity), "dropped": [], "measured": [0, 0]})
@@ -124,11 +147,13 @@ class Draft(Version):
         count, size = earlier["measured"]
         total = Measured(new.rows, count + new.count, size + new.size)
         same_layout = earlier["identity"] == list(identity) and written.rows.dtypes[:-1] == kept.dtypes
-        if same_layout and total.is_small and len(earlier["dropped"]) < _MOST_PATCHES:
+        patched = same_layout and earlier.get("masked", 0) + len(earlier["dropped"]) < _MOST_PATCHES
+        if patched:
             self._record(name, schema, table["folders"] | self._folders(name))
             patches = {"dropped": [*earlier["dropped"], folder], "measured": [total.count, total.size]}
             self._tables[name]["patches"] = earlier | patches
-        else:
+            patched = total.is_light or self._mask_dropped_rows(name).is_small
+        if not patched:
             self.replace(name, kept.unionByName(written.rows.drop("_added_in"), allowMissingColumns=True))
         return observation.get["rows"] or 0, written.count
 
@@ -168,6 +193,27 @@ class Draft(Version):
             message = f"version {self.number} of {self._root.path} already exists"
             raise ConcurrentWriteError(message) from error
 
+    def _mask_dropped_rows(self, name: str) -> Measured:
+        """Move a patched table's digests into its masks, and return those. Only digests and places are shuffled."""
+        patches, folder = self._tables[name]["patches"], self._new_folder(name)
+        rows = self._with_dropped_rows(name, self.paths(name))
+        own = _identity(rows, patches["identity"]).alias("_own")
+        digests = Measured(self._read_folders(patches["dropped"], _DROPPED_SCHEMA), *patches["measured"])
+        places = rows.select(own, "_added_in", "_file_digest", "_row_in_file")
+        if bloom := BloomFilter.for_broadcast(digests.transform(lambda table: table.select("_identity"))):
+            places = bloom.candidates(places, ["_own"])
+        bit = ", ".join(f"if({_WORD_OF_ROW} = {word}, {_BIT_OF_ROW}, 0L)" for word in range(_MASK_WORDS))
+        bits = places.join(digests.rows.hint("merge"), _is_dropped(F.col("_own")), "left_semi").selectExpr(
+            "_file_digest AS _masked_file", f"{_PAGE_OF_ROW} AS _masked_page", f"array({bit}) AS _mask"
+        )
+        earlier = self._read_folders(patches.get("masks", []), _MASK_SCHEMA)
+        united = ", ".join(f"bit_or(_mask[{word}])" for word in range(_MASK_WORDS))
+        pages = bits.unionByName(earlier).groupBy("_masked_file", "_masked_page")
+        masks = materialize(pages.agg(F.expr(f"array({united}) AS _mask")), partial(self._write, folder))
+        patches["masked"] = patches.get("masked", 0) + len(patches["dropped"])
+        patches.update(masks=[folder], masks_measured=[masks.count, masks.size], dropped=[], measured=[0, 0])
+        return masks
+
     def _add_folder(
         self, name: str, rows: DataFrame, kept: dict, partition: str | None = None
     ) -> DataFrame:
@@ -249,7 +295,7 @@ class ResultStore:
             folder.partition("/")[0]
             for number in self.version_numbers()[-keep_versions:]
             for table in self._content(number)["tables"].values()
-            for folder in [*table["folders"], *table.get("patches", {}).get("dropped", [])]
+            for folder in _all_folders(table)
         }
         data = self.root / "data"
         return [(data / folder).path for folder in data.children() if folder not in used]
@@ -260,6 +306,15 @@ class ResultStore:
         return json.loads((self.root / "versions" / f"{number:010d}.json").read_text())
 
 
+def _all_folders(table: dict) -> list[str]:
+    patches = table.get("patches", {})
+    return [*table["folders"], *patches.get("dropped", []), *patches.get("masks", [])]
+
+
+def _is_dropped(identity: Column) -> Column:
+    return (identity == F.col("_identity")) & F.expr("coalesce(_added_in, 0) < _dropped_in")
+
+
 def _identity(rows: DataFrame, columns: Sequence[str]) -> Column:
     text = unambiguous_text(rows.schema[name] for name in columns)
     return F.struct(F.xxhash64(text).alias("first"), F.xxhash64(F.lit(1), text).alias("second"))
