@@ -2,10 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from joinwave.operators.graph import reachable
 from joinwave.operators.joins import anti_join, semi_join
 from joinwave.settings import LIGHT_BYTES
 from joinwave.sources.scratch import materialize
-from tests.helpers import bag, physical_plan, settings
+from tests.helpers import bag, physical_plan, recorded_writes, settings
 
 NOTHING_LIGHT = {LIGHT_BYTES.key: 0}
 
@@ -35,3 +36,12 @@ def test_many_dropped_rows_are_masked_without_copying_the_kept_ones(spark, store
     assert store.latest().paths("numbers")[:1] == base
     files = store.read("numbers").inputFiles()
     assert not any(path.rpartition("/")[2] in file for path in store.unused_paths(keep_versions=1) for file in files)
+
+
+def test_a_search_does_not_broadcast_a_graph_of_many_edges(spark):
+    low = "if(id = 1, '', md5(string(id div 20))) AS low"
+    edges = materialize(spark.range(1, 16_000).selectExpr("md5(string(id)) AS high", low))
+    with recorded_writes() as written:
+        found = reachable(edges, "")
+    assert found.rows.count() == 1 + 20 + 20**2 + 20**3
+    assert not any("Broadcast" in physical_plan(rows) for rows in written)
