@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from joinwave.operators.graph import reachable
+from joinwave.operators.graph import component_leaders, reachable
 from joinwave.operators.joins import anti_join, semi_join
 from joinwave.settings import LIGHT_BYTES
 from joinwave.sources.scratch import materialize
@@ -45,3 +45,14 @@ def test_a_search_does_not_broadcast_a_graph_of_many_edges(spark):
         found = reachable(edges, "")
     assert found.rows.count() == 1 + 20 + 20**2 + 20**3
     assert not any("Broadcast" in physical_plan(rows) for rows in written)
+
+
+def test_contraction_does_not_broadcast_its_edges_in_every_pass(spark):
+    def node(number):
+        return f"concat(({number}) % 3, md5(string({number})))"
+
+    followers = spark.range(90_000).where("id % 3 > 0")
+    with recorded_writes() as written:
+        leaders = component_leaders(followers.selectExpr(f"{node('id')} AS high", f"{node('id - 1')} AS low"))
+    assert bag(leaders) == bag(followers.selectExpr(node("id"), node("id - id % 3")))
+    assert not any("Broadcast" in physical_plan(rows) for rows in written)
