@@ -37,12 +37,12 @@ class Families:
         ranking = [module.name for module in modules_of(ties)]
         stored = [self._stored_members(rows, ranking) for rows in graph.stored]
         stored += [pairs.selectExpr("explode(array(node, head)) AS node", "head") for pairs in graph.pairs]
-        self._members = materialize(aligned_union(*self._current_members(ties), *stored))
-        self.members = self._members.rows
+        self.measured_members = materialize(aligned_union(*self._current_members(ties), *stored))
+        self.members = self.measured_members.rows
 
     def bridges(self, *more_members: Measured) -> Measured:
         """Edges (``high``, ``low``) from each head of a key to that key's lowest head."""
-        members = Measured.union([self._members, *more_members])
+        members = Measured.union([self.measured_members, *more_members])
         if self._has_whole_modules:
             # Unlike in a core, few keys have a second head, so those are picked out by their digests first.
             hashed = members.rows.withColumn("digest", F.xxhash64("node"))

@@ -14,7 +14,7 @@ from joinwave.operators.joins import lookup_join, mark_join
 from joinwave.operators.keysets import KeySet, with_key_only_rows
 from joinwave.operators.ties import KeyGraph
 from joinwave.plans.model import View, Workflow
-from joinwave.sources.scratch import scratch_scope
+from joinwave.sources.scratch import materialize, scratch_scope
 
 
 class KeyGroups:
@@ -30,15 +30,16 @@ class KeyGroups:
         with scratch_scope(workflow.spark) as keep:
             families = Families(graph)
             leaders = component_leaders(families.bridges()).toDF("follower", "leader")
-            led = lookup_join(families.members, leaders, [("head", "follower")], "left")
-            self.members = keep(led.selectExpr("node", "coalesce(leader, head) AS group").distinct())
+            led = lookup_join(families.measured_members, leaders, [("head", "follower")], "left")
+            self._members = materialize(led.selectExpr("node", "coalesce(leader, head) AS group").distinct(), keep)
+        self.members = self._members.rows
 
     def labelled(self) -> DataFrame:
         """Each key with its group's smallest key (``group_module``, ``group_pk``) and ``group_size``."""
         summary = self.members.groupBy(F.col("group").alias("summarised")).agg(
             F.min("node").alias("smallest"), F.count("*").alias("group_size")
         )
-        labelled = lookup_join(self.members, summary, [("group", "summarised")], "inner")
+        labelled = lookup_join(self._members, summary, [("group", "summarised")], "inner")
         return labelled.select(*self.names.decode(), *self.names.decode("smallest", "group_"), "group_size")
 
 

@@ -3,9 +3,11 @@
 from pyspark.sql import functions as F
 
 from joinwave.operators.graph import component_leaders, reachable
+from joinwave.operators.groups import KeyGroups
 from joinwave.operators.joins import anti_join, semi_join
 from joinwave.settings import LIGHT_BYTES
 from joinwave.sources.scratch import materialize
+from tests import brute_force
 from tests.helpers import bag, physical_plan, recorded_writes, settings
 
 NOTHING_LIGHT = {LIGHT_BYTES.key: 0}
@@ -56,3 +58,14 @@ def test_contraction_does_not_broadcast_its_edges_in_every_pass(spark):
         leaders = component_leaders(followers.selectExpr(f"{node('id')} AS high", f"{node('id - 1')} AS low"))
     assert bag(leaders) == bag(followers.selectExpr(node("id"), node("id - id % 3")))
     assert not any("Broadcast" in physical_plan(rows) for rows in written)
+
+
+def test_leaders_and_sizes_of_many_groups_are_not_broadcast_to_their_keys(spark):
+    world = brute_force.World(brute_force.SHAPES["network"])
+    graph = brute_force.neighbours(world.tree, world.new, set())
+    groups = {key: brute_force.distances(graph, {key}) for key in graph}
+    with settings(spark, NOTHING_LIGHT), recorded_writes() as written:
+        labelled = KeyGroups(world.workflow(spark)).labelled()
+        lines = [line for rows in [*written, labelled] for line in physical_plan(rows).splitlines()]
+    assert not any("BroadcastHashJoin" in line for line in lines if "follower" in line or "summarised" in line)
+    assert bag(labelled) == bag((*key, *min(group), len(group)) for key, group in groups.items())
