@@ -69,7 +69,7 @@ def impacted_rows(
 
     def affected_part(module: Module) -> Measured | DataFrame:
         column, keys = by_parent.get(module.name) or (module.key, affected.of(module))
-        if module not in anchors and not keys.is_small:
+        if module not in anchors and not keys.is_light:
             # The join itself drops this module's other rows, so a rough cut without a shuffle will do.
             return likely_matches(module.rows, [column], keys)
         needed = columns_of(module, [module.key, *columns, *link.join_columns])
@@ -85,7 +85,7 @@ def split_stored_rows(view: View, affected: KeySet, followers: Sequence[Tie] = (
     view is split in a single pass with a single lookup. The keys at the ends of ``followers`` are not read.
     """
     modules = _without_ends(view.link.modules, followers)
-    if not affected.whole(module.name for module in modules).is_small:
+    if not affected.whole(module.name for module in modules).is_light:
         anchors = _anchors(view.link, affected.sizes, followers)
         if len(anchors) < len(modules) and _every_row_holds(view, anchors):
             modules = anchors

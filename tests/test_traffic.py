@@ -2,13 +2,14 @@
 
 from pyspark.sql import functions as F
 
+from joinwave import Link, Module, View, evaluate, refresh_view
 from joinwave.operators.graph import component_leaders, reachable
 from joinwave.operators.groups import KeyGroups
 from joinwave.operators.joins import anti_join, semi_join
 from joinwave.settings import LIGHT_BYTES
-from joinwave.sources.scratch import materialize
+from joinwave.sources.scratch import materialize, write_scratch
 from tests import brute_force
-from tests.helpers import bag, physical_plan, recorded_writes, settings
+from tests.helpers import bag, key_set, physical_plan, recorded_writes, settings
 
 NOTHING_LIGHT = {LIGHT_BYTES.key: 0}
 
@@ -69,3 +70,20 @@ def test_leaders_and_sizes_of_many_groups_are_not_broadcast_to_their_keys(spark)
         lines = [line for rows in [*written, labelled] for line in physical_plan(rows).splitlines()]
     assert not any("BroadcastHashJoin" in line for line in lines if "follower" in line or "summarised" in line)
     assert bag(labelled) == bag((*key, *min(group), len(group)) for key, group in groups.items())
+
+
+def test_a_bushy_refresh_broadcasts_filters_in_place_of_keys_and_rows(spark):
+    def bushy(pointer):
+        def module(name, count, up="id div 2"):
+            rows = spark.range(count).selectExpr(f"id AS {name}", f"{up} AS {name}_up")
+            return Module(name, write_scratch(rows), name)
+
+        left = Link("ab", module("a", 20), module("b", 40), [("a", "b_up")], "full")
+        right = Link("cd", module("c", 80, pointer), module("d", 160), [("c", "d_up")])
+        return Link("abcd", left, right, [("b", "c_up")])
+
+    stored, link = write_scratch(evaluate(bushy("id div 2"))), bushy("if(id = 7, 30, id div 2)")
+    with settings(spark, NOTHING_LIGHT):
+        rows = refresh_view(View(link, stored), key_set(spark, c=[7])).rows
+        assert all("_page" in line for line in physical_plan(rows).splitlines() if "BroadcastHashJoin" in line)
+    assert bag(rows) == bag(evaluate(link))
