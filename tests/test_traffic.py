@@ -3,10 +3,11 @@
 from pyspark.sql import functions as F
 
 from joinwave import Link, Module, View, evaluate, refresh_view
-from joinwave.operators.graph import component_leaders, reachable
+from joinwave.operators.graph import Search, component_leaders, reachable
 from joinwave.operators.groups import KeyGroups
 from joinwave.operators.joins import anti_join, semi_join
-from joinwave.settings import LIGHT_BYTES
+from joinwave.settings import HOT_VALUE_ROWS, LIGHT_BYTES
+from joinwave.sources.meter import measure
 from joinwave.sources.scratch import materialize, write_scratch
 from tests import brute_force
 from tests.helpers import bag, key_set, physical_plan, recorded_writes, settings
@@ -87,3 +88,14 @@ def test_a_bushy_refresh_broadcasts_filters_in_place_of_keys_and_rows(spark):
         rows = refresh_view(View(link, stored), key_set(spark, c=[7])).rows
         assert all("_page" in line for line in physical_plan(rows).splitlines() if "BroadcastHashJoin" in line)
     assert bag(rows) == bag(evaluate(link))
+
+
+def test_a_large_frontier_in_a_far_larger_graph_shuffles_only_its_own_rows(spark, as_if_large):
+    node = "md5(string(if(id % 100 = 0, 0, id))) AS node"
+    graph = materialize(spark.range(50_000).selectExpr(node, "array(md5(string(-id - 1))) AS neighbours"))
+    start = materialize(spark.range(500).selectExpr("md5(string(id)) AS node", "0 AS found_round"))
+    with settings(spark, {HOT_VALUE_ROWS.key: 100}), Search(graph, [start]) as search:
+        cost = measure(spark, search.advance)
+    expected = spark.range(50_000).where("id < 500 OR id % 100 = 0").selectExpr("md5(string(-id - 1))", "1")
+    assert bag(search.found[-1].rows) == bag(expected)
+    assert cost.shuffled_bytes < graph.size / 2
