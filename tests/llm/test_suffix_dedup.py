@@ -101,3 +101,11 @@ def test_a_key_that_spans_tasks_gets_one_rank(spark):
     assert set(ranked) == {number for number, key in enumerate(keys) if keys.count(key) > 1}
     pairs = sorted({(keys[number], rank) for number, rank in ranked.items()})
     assert all(key < next_key and rank < next_rank for (key, rank), (next_key, next_rank) in zip(pairs, pairs[1:]))
+
+
+def test_a_repeat_is_judged_by_its_bytes_and_not_by_its_words(spark):
+    # Both passages are made up: 60 words in 239 bytes, and 20 words in 419.
+    many, few = " ".join(f"{n:03}" for n in range(60)), " ".join(f"{n:x>20}" for n in range(20))
+    texts = [f"<{many}>", f"[{many}]", f"<{few}>", f"[{few}]"]
+    result = remove_repeats(documents(spark, list(enumerate(texts)))).selectExpr("doc_id", "string(kept)")
+    assert_rows(result, enumerate([*texts[:2], "<>", "[]"]))
