view_history: drop replaced stretches by their stored position

Symptom: Extending a history scanned the stored stretches a second time and hashed every column of every row, only to find the rows it had just read.
Evidence: On 0.03 GB that search was the slowest stage, with 401,909 rows read and 10 of 38 task seconds; it also needed a Bloom filter and a sort-merge join.
Fix: Version.read_with_places gives each row's file and position, and Draft.patch masks such rows directly. The stored format is unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 765 -> 595 s, shuffle 1.74 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.77 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2475 -> 1857 s, shuffle 10.52 -> 10.28 GB, spill 0.00 -> 0.00 GB, read 25.77 -> 21.22 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 674 -> 660 s, shuffle 1.64 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.59 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -89,7 +89,7 @@ def extend_history(store: ResultStore, first_rows: DataFrame, changes: DataFrame
         net, newest = _pending(store, changes, columns)
         if newest:
             with store.next_version() as draft:
-                kept, named = split_by(draft.read(OPEN_TABLE), net, columns)
+                kept, named = split_by(draft.read_with_places(OPEN_TABLE), net, columns)
                 held = write_scratch(named)
                 balance = balances(held.withColumnRenamed("valid_from", "version").drop("valid_to"), net, columns)
                 found = write_scratch(stretches(balance, columns))

@@ -37,6 +37,9 @@ _PARTITION = "partition_hex"
 
 _DROPPED_SCHEMA = "_identity struct<first: bigint, second: bigint>, _dropped_in long"
 
+# The columns that say where a row is stored.
+_PLACE = ("_file_digest", "_row_in_file")
+
 # A mask has a bit for each row in one page of a data file, set if that row is dropped.
 _MASK_SCHEMA = "_masked_file long, _masked_page long, _mask array<long>"
 _MASK_WORDS = 16
@@ -85,19 +88,31 @@ class Version:
         if not (patches := self._tables[name].get("patches")):
             return self._spark.read.schema(schema).parquet(*paths)
         rows = self._with_dropped_rows(name, paths)
-        if "masks" in patches:
-            masks = Measured(self._read_folders(patches["masks"], _MASK_SCHEMA), *patches["masks_measured"])
-            rows = rows.join(masks.for_join(), F.expr(_IS_MASKED), "left_anti")
-        if patches["dropped"]:
-            dropped = Measured(self._read_folders(patches["dropped"], _DROPPED_SCHEMA), *patches["measured"])
-            rows = rows.join(dropped.for_join(), _is_dropped(_identity(rows, patches["identity"])), "left_anti")
-        return rows.drop("_added_in", "_file_digest", "_row_in_file")
+        return self._without_dropped_rows(rows, patches).drop(*_PLACE)
+
+    def read_with_places(self, name: str) -> DataFrame:
+        """A table with two more columns for each row's file and position, by which ``Draft.patch`` can drop it.
+
+        Files are told apart by name, so this is not for tables written by ``replace_partitions``, whose names repeat.
+        """
+        rows = self._with_dropped_rows(name, self.paths(name))
+        return self._without_dropped_rows(rows, self._tables[name].get("patches", {}))
 
     def register_views(self, prefix: str = "") -> None:
         """Offer every table to SQL as the temporary view ``<prefix><name>``."""
         for name in self.names:
             self.read(name).createOrReplaceTempView(quoted(prefix + name))
 
+    def _without_dropped_rows(self, rows: DataFrame, patches: dict) -> DataFrame:
+        """Those of a table's stored rows that no patch has dropped, each with its place."""
+        if "masks" in patches:
+            masks = Measured(self._read_folders(patches["masks"], _MASK_SCHEMA), *patches["masks_measured"])
+            rows = rows.join(masks.for_join(), F.expr(_IS_MASKED), "left_anti")
+        if patches.get("dropped"):
+            dropped = Measured(self._read_folders(patches["dropped"], _DROPPED_SCHEMA), *patches["measured"])
+            rows = rows.join(dropped.for_join(), _is_dropped(_identity(rows, patches["identity"])), "left_anti")
+        return rows.drop("_added_in")
+
     def _with_dropped_rows(self, name: str, paths: Sequence[str]) -> DataFrame:
         """All rows in a patched table's files, each with the version that added it and its place."""
         schema = StructType.fromJson(self._tables[name]["schema"]).add("_added_in", "long")
@@ -135,27 +150,30 @@ class Draft(Version):
         read broadcasts the digests, so once they are no longer light they give way to masks of a bit per
         stored row. The kept rows are copied only after many patches, if the columns change, or if the masks
         become too many to broadcast, so that reading the table never takes a shuffle.
+
+        Turning digests into masks takes a pass over the table. Dropped rows that come from ``read_with_places``
+        are masked at once, without digests or that pass.
         """
-        schema, table = self.read(name).schema, self._tables[name]
+        schema, table, kept = self.read(name).schema, self._tables[name], kept.drop(*_PLACE)
         earlier = table.get("patches", {"identity": list(identity), "dropped": [], "measured": [0, 0]})
-        folder, number, observation = self._new_folder(name), F.lit(self.number).cast("long"), Observation()
-        digests = dropped.groupBy(_identity(dropped, identity).alias("_identity")).count()
-        digests = digests.observe(observation, F.sum("count").alias("rows")).drop("count")
-        new = materialize(digests.withColumn("_dropped_in", number), partial(self._write, folder))
+        patches, has_places = dict(earlier), set(_PLACE) <= set(dropped.columns)
+        if has_places:
+            noted, count = self._add_masks(name, patches, dropped)
+            patches["masked"] = earlier.get("masked", 0) + 1
+        else:
+            noted, count = self._add_digests(name, patches, dropped, identity)
+        number = F.lit(self.number).cast("long")
         written = materialize(added.withColumn("_added_in", number), partial(self._add_folder, name, kept={}))
 
-        count, size = earlier["measured"]
-        total = Measured(new.rows, count + new.count, size + new.size)
         same_layout = earlier["identity"] == list(identity) and written.rows.dtypes[:-1] == kept.dtypes
         patched = same_layout and earlier.get("masked", 0) + len(earlier["dropped"]) < _MOST_PATCHES
         if patched:
             self._record(name, schema, table["folders"] | self._folders(name))
-            patches = {"dropped": [*earlier["dropped"], folder], "measured": [total.count, total.size]}
-            self._tables[name]["patches"] = earlier | patches
-            patched = total.is_light or self._mask_dropped_rows(name).is_small
+            self._tables[name]["patches"] = patches
+            patched = noted.is_small if has_places else (noted.is_light or self._mask_dropped_rows(name).is_small)
         if not patched:
             self.replace(name, kept.unionByName(written.rows.drop("_added_in"), allowMissingColumns=True))
-        return observation.get["rows"] or 0, written.count
+        return count, written.count
 
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, emptied: Iterable[str | None] = ()
@@ -193,27 +211,55 @@ class Draft(Version):
             message = f"version {self.number} of {self._root.path} already exists"
             raise ConcurrentWriteError(message) from error
 
+    def _add_digests(
+        self, name: str, patches: dict, dropped: DataFrame, identity: Sequence[str]
+    ) -> tuple[Measured, int]:
+        """Note the digests of ``dropped`` in ``patches``. Return the measure of all digests and the number of rows."""
+        folder, number = self._new_folder(name), F.lit(self.number).cast("long")
+        digests = dropped.groupBy(_identity(dropped, identity).alias("_identity")).count()
+        new, rows = self._write_groups(folder, digests.withColumn("_dropped_in", number))
+        count, size = patches["measured"]
+        total = Measured(new.rows, count + new.count, size + new.size)
+        patches.update(dropped=[*patches["dropped"], folder], measured=[total.count, total.size])
+        return total, rows
+
+    def _add_masks(self, name: str, patches: dict, places: DataFrame) -> tuple[Measured, int]:
+        """Set the bits of ``places`` in the masks of ``patches``. Return all masks and the number of places."""
+        folder = self._new_folder(name)
+        bit = ", ".join(f"if({_WORD_OF_ROW} = {word}, {_BIT_OF_ROW}, 0L)" for word in range(_MASK_WORDS))
+        bits = places.selectExpr(
+            "_file_digest AS _masked_file", f"{_PAGE_OF_ROW} AS _masked_page", f"array({bit}) AS _mask", "1 AS count"
+        )
+        if "masks" in patches:
+            bits = bits.unionByName(self._read_folders(patches["masks"], _MASK_SCHEMA), allowMissingColumns=True)
+        united = ", ".join(f"bit_or(_mask[{word}])" for word in range(_MASK_WORDS))
+        totals = F.expr(f"array({united}) AS _mask"), F.sum("count").alias("count")
+        masks, rows = self._write_groups(folder, bits.groupBy("_masked_file", "_masked_page").agg(*totals))
+        patches.update(masks=[folder], masks_measured=[masks.count, masks.size])
+        return masks, rows
+
     def _mask_dropped_rows(self, name: str) -> Measured:
         """Move a patched table's digests into its masks, and return those. Only digests and places are shuffled."""
-        patches, folder = self._tables[name]["patches"], self._new_folder(name)
+        patches = self._tables[name]["patches"]
         rows = self._with_dropped_rows(name, self.paths(name))
         own = _identity(rows, patches["identity"]).alias("_own")
         digests = Measured(self._read_folders(patches["dropped"], _DROPPED_SCHEMA), *patches["measured"])
         places = rows.select(own, "_added_in", "_file_digest", "_row_in_file")
         if bloom := BloomFilter.for_broadcast(digests.transform(lambda table: table.select("_identity"))):
             places = bloom.candidates(places, ["_own"])
-        bit = ", ".join(f"if({_WORD_OF_ROW} = {word}, {_BIT_OF_ROW}, 0L)" for word in range(_MASK_WORDS))
-        bits = places.join(digests.rows.hint("merge"), _is_dropped(F.col("_own")), "left_semi").selectExpr(
-            "_file_digest AS _masked_file", f"{_PAGE_OF_ROW} AS _masked_page", f"array({bit}) AS _mask"
-        )
-        earlier = self._read_folders(patches.get("masks", []), _MASK_SCHEMA)
-        united = ", ".join(f"bit_or(_mask[{word}])" for word in range(_MASK_WORDS))
-        pages = bits.unionByName(earlier).groupBy("_masked_file", "_masked_page")
-        masks = materialize(pages.agg(F.expr(f"array({united}) AS _mask")), partial(self._write, folder))
+        places = places.join(digests.rows.hint("merge"), _is_dropped(F.col("_own")), "left_semi")
+        masks, _ = self._add_masks(name, patches, places)
         patches["masked"] = patches.get("masked", 0) + len(patches["dropped"])
-        patches.update(masks=[folder], masks_measured=[masks.count, masks.size], dropped=[], measured=[0, 0])
+        patches.update(dropped=[], measured=[0, 0])
         return masks
 
+    def _write_groups(self, folder: str, groups: DataFrame) -> tuple[Measured, int]:
+        """Write ``groups`` without their ``count``, and return them with its total."""
+        observation = Observation()
+        groups = groups.observe(observation, F.sum("count").alias("rows")).drop("count")
+        written = materialize(groups, partial(self._write, folder))
+        return written, observation.get["rows"] or 0
+
     def _add_folder(
         self, name: str, rows: DataFrame, kept: dict, partition: str | None = None
     ) -> DataFrame:

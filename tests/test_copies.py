@@ -4,7 +4,8 @@ import random
 from collections import Counter
 
 from joinwave.jobs import copies
-from tests.helpers import bag, stopped_before_commit, table
+from joinwave.settings import LIGHT_BYTES
+from tests.helpers import bag, recorded_writes, settings, stopped_before_commit, table
 
 ROWS = [(key, value) for key in ("a", "A", None) for value in (1, None)]
 CHANGES = "version long, operation string, copies long, key string, value int"
@@ -40,6 +41,19 @@ def inputs(spark):
     return table(spark, "key string, value int", FIRST_ROWS), table(spark, CHANGES, [*VALID, *INVALID, *INVALID])
 
 
+def odd_inputs(spark):
+    """Made-up rows with nulls and repeats, two of which differ only in where their null is."""
+    rows = [("x", None), (None, "x"), (None, None), (None, None), ("", "")]
+    changes = [(1, "delete", 3, "x", None), *[(2, "delete", 1, None, None)] * 2, (3, "insert", 1, "x", None)]
+    schema = "version int, operation string, copies int, a string, b string"
+    return table(spark, "a string, b string", rows), table(spark, schema, [*changes, (None,) * 5])
+
+
+def passes_over(rows, written):
+    """How many of the written tables were computed from the files of ``rows``."""
+    return sum(not set(rows.inputFiles()).isdisjoint(result.inputFiles()) for result in written)
+
+
 def test_a_copy_takes_each_version_once(spark, store):
     (first_rows, changes), (states, shortfalls) = inputs(spark), one_version_at_a_time()
     copies.merge_changes(store, first_rows, changes.where("version <= 3"))
@@ -65,3 +79,22 @@ def test_a_history_is_extended_from_new_versions_alone(spark, store):
 
     saved = store.latest().number
     assert bag(copies.extend_history(store, first_rows, changes)) == bag(stretches) and store.latest().number == saved
+
+
+def test_a_history_follows_null_and_repeated_rows(spark, store, any_size):
+    history = copies.extend_history(store, *odd_inputs(spark))
+    ended = [("x", None, 1, 0, 1), (None, None, 2, 0, 2)]
+    lasting = [("x", None, 1, 3, None), (None, "x", 1, 0, None), (None, None, 1, 2, None), ("", "", 1, 0, None)]
+    assert bag(history) == bag(ended + lasting)
+
+
+def test_a_history_can_start_without_rows_or_changes(spark, store):
+    first_rows, changes = odd_inputs(spark)
+    assert not bag(copies.extend_history(store, first_rows.limit(0), changes.limit(0)))
+    assert bag(copies.extend_history(store, first_rows.limit(0), changes)) == bag([("x", None, 1, 3, None)])
+
+
+def test_extending_a_history_takes_one_pass_over_the_stored_stretches(spark, store):
+    with settings(spark, {LIGHT_BYTES.key: 0}), recorded_writes() as written:
+        copies.extend_history(store, *inputs(spark))
+    assert passes_over(store.version(1).read(copies.OPEN_TABLE), written) == 1

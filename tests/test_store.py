@@ -6,11 +6,12 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from joinwave import FolderTables, ResultStore, scratch_scope
 from joinwave.concurrency import side_by_side
 from joinwave.errors import ConcurrentWriteError, ConfigurationError, MissingTableError
-from joinwave.settings import BROADCAST_BYTES
+from joinwave.settings import BROADCAST_BYTES, LIGHT_BYTES
 from joinwave.sources.scratch import materialize, shared_folder, write_scratch
 from tests.helpers import bag, physical_plan, settings, table
 
@@ -61,6 +62,33 @@ def test_partitions_may_have_any_value(spark, store):
     assert bag(store.latest().read("t", [None, "a/b=c", "gone"]).select("n")) == bag([(1,), (3,)])
 
 
+@pytest.mark.parametrize("limits", [{}, {LIGHT_BYTES.key: 0}, {BROADCAST_BYTES.key: 0}])
+def test_patches_by_place_and_by_digest_can_follow_each_other(spark, store, limits):
+    expected = spark.range(0, 5000, 1, 2).selectExpr("int(nullif(id % 3000, 0)) AS n")
+    store.publish({"t": expected})
+    for condition, by_place in ("n = 4", False), ("n % 2 = 0", True), ("n = 5", False), ("n IS NULL OR n < 4", True):
+        drops, added = F.expr(f"coalesce({condition}, false)"), numbers(spark, None, 3, 4, 4)
+        with settings(spark, limits), store.next_version() as draft:
+            rows = draft.read_with_places("t") if by_place else draft.read("t")
+            counts = draft.patch("t", rows.where(~drops), rows.where(drops), added, ["n"])
+        assert counts == (expected.where(drops).count(), 4)
+        assert bag(store.version(draft.number - 1).read("t")) == bag(expected)
+        expected = expected.where(~drops).union(added)
+        assert bag(store.read("t")) == bag(expected)
+    assert {str(file.parent) for file in files_of(store.read("t"))}.isdisjoint(store.unused_paths(keep_versions=1))
+
+
+def test_patches_by_place_are_folded_in_when_they_are_many(spark, store, monkeypatch):
+    monkeypatch.setattr("joinwave.sources.store._MOST_PATCHES", 2)
+    store.publish({"t": numbers(spark, 1, 3)})
+    for value, folders in (1, 2), (2, 3), (3, 1):
+        with store.next_version() as draft:
+            rows = draft.read_with_places("t")
+            draft.patch("t", rows.where(f"n != {value}"), rows.where(f"n = {value}"), numbers(spark, -value), ["n"])
+        assert len(store.latest().paths("t")) == folders
+    assert bag(store.read("t")) == bag([(-1,), (-2,), (-3,)])
+
+
 def test_a_declared_table_is_empty_until_rows_are_appended(spark, store):
     store.declare("t", numbers(spark).schema)
     assert store.read("t").collect() == []
