view_history: note the newest version while writing the net changes

Symptom: Every run of a history or a downstream copy read all its net changes back just to find their highest version.
Evidence: On 0.03 GB that maximum was a job of its own, with one scan of 212,015 rows and one exchange.
Fix: The maximum is observed during the write that stores the net changes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 765 -> 595 s, shuffle 1.74 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.77 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2475 -> 1857 s, shuffle 10.52 -> 10.28 GB, spill 0.00 -> 0.00 GB, read 25.77 -> 21.22 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 674 -> 660 s, shuffle 1.64 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.59 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from joinwave.functions.columns import cols, require_columns
@@ -109,5 +109,7 @@ def as_of(history: DataFrame, version: int) -> DataFrame:
 def _pending(store: ResultStore, changes: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int | None]:
     """The net changes of the versions that are not applied yet, and the newest of those."""
     later = changes.withColumn("version", F.col("version").cast("long"))
-    net = write_scratch(net_changes(later.where(F.col("version") > store.latest().state.get("applied", 0)), columns))
-    return net, net.agg(F.max("version")).first()[0]
+    net = net_changes(later.where(F.col("version") > store.latest().state.get("applied", 0)), columns)
+    observation = Observation()
+    written = write_scratch(net.observe(observation, F.max("version").alias("newest")))
+    return written, observation.get["newest"]

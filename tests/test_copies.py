@@ -5,6 +5,8 @@ from collections import Counter
 
 from joinwave.jobs import copies
 from joinwave.settings import LIGHT_BYTES
+from joinwave.sources.meter import measure
+from joinwave.sources.scratch import write_scratch
 from tests.helpers import bag, recorded_writes, settings, stopped_before_commit, table
 
 ROWS = [(key, value) for key in ("a", "A", None) for value in (1, None)]
@@ -98,3 +100,19 @@ def test_extending_a_history_takes_one_pass_over_the_stored_stretches(spark, sto
     with settings(spark, {LIGHT_BYTES.key: 0}), recorded_writes() as written:
         copies.extend_history(store, *inputs(spark))
     assert passes_over(store.version(1).read(copies.OPEN_TABLE), written) == 1
+
+
+def test_finding_the_newest_version_takes_no_pass_of_its_own(spark, store):
+    first_rows, count = table(spark, "key string", [("a",)]), 1000
+    deletes = spark.range(count).selectExpr("id + 1 AS version", "'delete' AS operation", "1L AS copies", "'a' AS key")
+    changes = write_scratch(deletes)
+    cost = measure(spark, lambda: copies.extend_history(store, first_rows, changes))
+    assert store.latest().state["applied"] == count
+    # The changes are read to net them, to find the rows that they name, and to apply them.
+    assert cost.input_rows // count == 3
+
+
+def test_invalid_changes_alone_do_not_advance_a_history(spark, store):
+    first_rows, _ = inputs(spark)
+    copies.extend_history(store, first_rows, write_scratch(table(spark, CHANGES, INVALID)))
+    assert (store.latest().number, store.latest().state) == (1, {})
