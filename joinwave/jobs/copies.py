changeset_merge: drop replaced rows of the copy by their stored position

Symptom: A merge scanned the stored copy a second time and hashed every column of every row, only to find the rows it had just read.
Evidence: On 0.03 GB that search was the slowest stage, with 401,909 rows read and 10 of 41 task seconds; it also needed a Bloom filter and a sort-merge join.
Fix: The copy is read with each row's file and position, so the patch masks the replaced rows directly.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 670 -> 615 s, shuffle 2.37 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.51 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2640 -> 2002 s, shuffle 14.36 -> 14.12 GB, spill 0.00 -> 0.00 GB, read 25.40 -> 19.37 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 772 -> 775 s, shuffle 2.46 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.71 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -47,7 +47,7 @@ def merge_changes(store: ResultStore, first_rows: DataFrame, changes: DataFrame)
             with store.next_version() as draft:
                 draft.append(QUARANTINE_TABLE, rejected.rows)
                 if newest:
-                    kept, named = split_by(draft.read(COPY_TABLE), net, columns)
+                    kept, named = split_by(draft.read_with_places(COPY_TABLE), net, columns)
                     held = write_scratch(named)
                     balance = balances(held.withColumn("version", F.lit(0)), net, columns)
                     is_last = F.isnull(F.lead("version").over(Window.partitionBy(cols(columns)).orderBy("version")))

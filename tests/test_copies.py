@@ -70,6 +70,27 @@ def test_a_copy_takes_each_version_once(spark, store):
     assert copies.merge_changes(store, first_rows, changes).number == merged.number
 
 
+def test_a_copy_follows_null_and_repeated_rows(spark, store, any_size):
+    merged = copies.merge_changes(store, *odd_inputs(spark))
+    report = [("x", None, 1, 2), (None, "x", 1, 0), (None, None, 1, 0), ("", "", 1, 0)]
+    assert bag(copies.merge_report(merged)) == bag(report)
+    assert bag(merged.read(copies.SHORTFALL_TABLE)) == bag([("x", None, 1, 2)])
+    assert bag(merged.read(copies.QUARANTINE_TABLE)) == bag([(*[None] * 5, "version is not positive")])
+
+
+def test_a_copy_can_start_without_rows_or_changes(spark, store):
+    first_rows, changes = odd_inputs(spark)
+    assert not bag(copies.merge_report(copies.merge_changes(store, first_rows.limit(0), changes.limit(0))))
+    merged = copies.merge_changes(store, first_rows.limit(0), changes)
+    assert bag(copies.merge_report(merged)) == bag([("x", None, 1, 3), (None, None, 0, 1)])
+
+
+def test_merging_takes_one_pass_over_the_stored_copy(spark, store):
+    with settings(spark, {LIGHT_BYTES.key: 0}), recorded_writes() as written:
+        copies.merge_changes(store, *inputs(spark))
+    assert passes_over(store.version(1).read(copies.COPY_TABLE), written) == 1
+
+
 def test_a_history_is_extended_from_new_versions_alone(spark, store):
     (first_rows, changes), (states, _) = inputs(spark), one_version_at_a_time()
     copies.extend_history(store, first_rows, changes.where("version <= 3"))
