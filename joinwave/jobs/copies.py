changeset_merge: store only the balances that the merge goes on to use

Symptom: Rows that were deleted without a shortfall were written to scratch space, read back twice and discarded both times.
Evidence: On 0.03 GB the window stage wrote 124,149 balances, of which the copy and the shortfall table need 53,053.
Fix: The filter on a positive final count now runs before that write.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 670 -> 615 s, shuffle 2.37 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.51 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2640 -> 2002 s, shuffle 14.36 -> 14.12 GB, spill 0.00 -> 0.00 GB, read 25.40 -> 19.37 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 772 -> 775 s, shuffle 2.46 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.71 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -51,10 +51,11 @@ def merge_changes(store: ResultStore, first_rows: DataFrame, changes: DataFrame)
                     held = write_scratch(named)
                     balance = balances(held.withColumn("version", F.lit(0)), net, columns)
                     is_last = F.isnull(F.lead("version").over(Window.partitionBy(cols(columns)).orderBy("version")))
-                    balance = write_scratch(balance.withColumn("_last", is_last).where("_last OR missed > 0"))
-                    final = balance.where("_last AND copies > 0").select(*cols(columns), "copies")
+                    balance = balance.withColumn("_stays", is_last & F.expr("copies > 0"))
+                    balance = write_scratch(balance.where("_stays OR missed > 0"))
+                    final = balance.where("_stays").select(*cols(columns), "copies")
                     draft.patch(COPY_TABLE, kept, held, final, columns)
-                    draft.append(SHORTFALL_TABLE, balance.where("missed > 0").drop("copies", "_last"))
+                    draft.append(SHORTFALL_TABLE, balance.where("missed > 0").drop("copies", "_stays"))
                     draft.state["applied"] = newest
     return store.latest()
 

@@ -2,6 +2,9 @@
 
 import random
 from collections import Counter
+from contextlib import nullcontext
+
+import pytest
 
 from joinwave.jobs import copies
 from joinwave.settings import LIGHT_BYTES
@@ -91,6 +94,17 @@ def test_merging_takes_one_pass_over_the_stored_copy(spark, store):
     assert passes_over(store.version(1).read(copies.COPY_TABLE), written) == 1
 
 
+def test_rows_that_are_gone_are_written_only_for_their_shortfalls(spark, store):
+    first_rows = table(spark, "key string, value int", [("gone", 1), ("short", 1), ("stays", 1), ("stays", 1)])
+    deletes = [(1, "delete", 1, "gone", 1), (1, "delete", 3, "short", 1), (1, "delete", 1, "stays", 1)]
+    with recorded_writes() as written, pytest.MonkeyPatch.context() as patch:
+        # Intermediate results stay, so that they can be looked at afterwards.
+        patch.setattr(copies, "scratch_scope", nullcontext)
+        merged = copies.merge_changes(store, first_rows, table(spark, CHANGES, deletes))
+    assert bag(copies.merge_report(merged)) == bag([("short", 1, 0, 2), ("stays", 1, 1, 0)])
+    assert {row.key for rows in written if "missed" in rows.columns for row in rows.collect()} == {"short", "stays"}
+
+
 def test_a_history_is_extended_from_new_versions_alone(spark, store):
     (first_rows, changes), (states, _) = inputs(spark), one_version_at_a_time()
     copies.extend_history(store, first_rows, changes.where("version <= 3"))
